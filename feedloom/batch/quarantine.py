@@ -11,8 +11,9 @@ from feedloom.operators.envelope import PerFeed, union_feeds
 from feedloom.operators.joins import join_group_summary
 from feedloom.operators.repair import repair
 from feedloom.storage.parquet import publish
+from feedloom.storage.workspace import materialise
 
-_RECORD = ["source", "record_key"]
+_RECORD = ["record_key", "source"]
 
 
 def quarantine_incomplete(landed: PerFeed, table: str) -> DataFrame:
@@ -27,7 +28,7 @@ def quarantine_incomplete(landed: PerFeed, table: str) -> DataFrame:
         found = keys.join(complete_keys, _RECORD, "left_semi")
         return found.withColumn("has_complete_copy", F.lit(True))
 
-    rejected = union_feeds(landed, _incomplete_rows).distinct()
+    rejected = materialise(union_feeds(landed, _incomplete_rows).distinct(), "rejected")
     checked = join_group_summary(rejected, _RECORD, ["record_id"], refine=with_a_complete_copy)
     return publish(checked.fillna({"has_complete_copy": False}), table, ["source"])
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,9 @@ from feedloom.functions.clock import utc_date
 from feedloom.functions.measures import total_bytes
 from feedloom.functions.records import record_key
 from feedloom.operators.dedup import keep_latest
+from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.parsing import read_json
+from feedloom.operators.running import Series, running_sum
 from feedloom.storage.parquet import publish
 from feedloom.storage.workspace import materialise
 
@@ -22,6 +23,9 @@ TARGET_FILE_BYTES = 256 << 20
 
 _DAILY = ("source", "ingest_date")
 
+# What an event weighs besides its payload: an id and two times.
+_ENVELOPE_BYTES = 24
+
 
 class RewriteMismatchError(RuntimeError):
     """A rewritten table doesn't hold the same events as its input."""
@@ -46,9 +50,9 @@ def compact(
 ) -> DataFrame:
     """Publish `events`, which now take `stored_bytes`, by source and day in large files.
 
-    Ranges of equal size are cut across the sorted table, so a large source or day is written by
-    many tasks and each file covers a short span of event time. The new table is published only
-    if every partition has the same manifest and checksum as in the input. Returns the manifest.
+    Each source and day gets as many files as its share of the bytes calls for, each written by
+    its own task and sorted by event time. The new table is published only if every partition has
+    the same manifest and checksum as in the input. Returns the manifest of the new table.
     """
     dated = events.withColumn("ingest_date", utc_date("ingest_ts"))
     expected = materialise(manifest(dated), "manifest")
@@ -59,9 +63,8 @@ def compact(
         if unmatched:
             raise RewriteMismatchError(f"{unmatched.source} differs on {unmatched.ingest_date}")
 
-    order = [*_DAILY, "timestamp", "event_id"]
-    files = max(1, math.ceil(stored_bytes / file_bytes))
-    publish(dated.repartitionByRange(files, *order).sortWithinPartitions(*order), table, _DAILY, check)
+    by_file = _one_task_per_file(dated, expected, stored_bytes / file_bytes)
+    publish(by_file.sortWithinPartitions(*_DAILY, "timestamp"), table, _DAILY, check)
     return expected
 
 
@@ -78,6 +81,24 @@ def manifest(dated: DataFrame) -> DataFrame:
     )
 
 
+def _one_task_per_file(dated: DataFrame, sizes: DataFrame, full_files: float) -> DataFrame:
+    weight = F.col("payload_bytes") + F.col("events") * _ENVELOPE_BYTES
+    total_weight, partitions = sizes.agg(F.sum(weight), F.count("*")).first()
+    if partitions == 0:
+        return dated
+    files = F.greatest(F.round(weight * (full_files / total_weight)).cast("int"), F.lit(1))
+    planned = sizes.select(*_DAILY, F.struct(*_DAILY).alias("_place"), files.alias("_files"))
+    numbered = running_sum(
+        planned, Series("_place", F.col("source")), include_own=False, _first_file="_files"
+    )
+    file_number = F.col("_first_file") + F.pmod(F.xxhash64("event_id"), F.col("_files"))
+    return (
+        dated.join(broadcast_if_small(numbered.drop("_place")), list(_DAILY))
+        .repartitionById(planned.agg(F.sum("_files")).first()[0], file_number.cast("int"))
+        .select(*dated.columns)
+    )
+
+
 def _with_payload_key(events: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     names = sorted({name for feed in feeds for name in feed.key if name != feed.event_time})
     as_text = StructType([StructField(name, StringType()) for name in names])

@@ -15,14 +15,13 @@ from feedloom.operators.envelope import union_feeds, unwrap
 from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, by_day, draining
 from feedloom.plans.deploy import CURRENT, deploy
 from feedloom.scoring.endpoint import digest_scorer
-from feedloom.sources.deliveries import InboxTopics, replay
+from feedloom.sources.deliveries import replay
 from feedloom.sources.tables import TOPIC_TABLES, Tables
 from feedloom.storage.files import join
 from feedloom.storage.workspace import new_folder
 from feedloom.streaming.dead_letters import run_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
 from feedloom.streaming.progress import read_metric_points
-from feedloom.streaming.queries import NO_PAUSE
 
 STOP_TIME = datetime(2025, 3, 13, tzinfo=timezone.utc)
 
@@ -69,8 +68,8 @@ def unified_ingest_restart(
 ) -> DataFrame:
     """Stop and restart the main job: which run first wrote each key, and were any rows repeated?"""
     tables = Tables(spark, data_dir)
-    with replay(union_feeds(tables.all_topics()), around("broker_ts", stop)) as messages:
-        job = replace(_backlog_job(tables), topics=InboxTopics(messages.inbox))
+    with replay(union_feeds(tables.all_topics()), around("broker_ts", stop), "source") as messages:
+        job = replace(_backlog_job(tables), topics=messages.inbox.topics())
         messages.land(BEFORE_STOP)
         stopped_at = run_ingest(spark, job).agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
         messages.land(AFTER_STOP)
@@ -92,10 +91,10 @@ def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the main job running while the topics arrive day by day, recording each batch's rates."""
     tables = Tables(spark, data_dir)
     job = replace(_backlog_job(tables), metrics=new_folder(spark, "metrics"))
-    live = replace(job.options, trigger=NO_PAUSE)
+    live = replace(job.options, trigger="100 milliseconds")
     with (
-        replay(union_feeds(tables.all_topics()), by_day("broker_ts")) as days,
-        start_ingest(spark, replace(job, topics=InboxTopics(days.inbox), options=live)) as running,
+        replay(union_feeds(tables.all_topics()), by_day("broker_ts"), "source") as days,
+        start_ingest(spark, replace(job, topics=days.inbox.topics(), options=live)) as running,
     ):
         for day in days.names:
             days.land(day)

@@ -2,7 +2,11 @@
 WITH texts AS (
     SELECT *, decode(msg_value) AS raw_payload FROM {{messages}}
 ), documents AS (
-    SELECT *, CASE WHEN json_valid(raw_payload) THEN raw_payload::JSON END AS doc FROM texts
+    -- DuckDB lets a trailing comma pass, which JSON doesn't.
+    SELECT *, CASE WHEN json_valid(raw_payload) AND NOT regexp_matches(
+            regexp_replace(raw_payload, '"([^"\\]|\\.)*"', '""', 'g'), ',\s*[\]}]')
+        THEN raw_payload::JSON END AS doc
+    FROM texts
 ), typed AS (
     SELECT *,
         CASE

@@ -33,9 +33,12 @@ def score_histogram(
     Events are scored before they meet their labels, so that a shuffle carries no payloads.
     """
     scored = with_log_odds(events, models).select("event_id", "source", "log_odds")
+    # For an inner explode, Spark would score each event again just to see that its map isn't empty.
+    by_model = F.explode_outer("log_odds").alias("model_name", "z")
     return (
         with_labels(scored, labels)
-        .select("source", "label", F.explode("log_odds").alias("model_name", "z"))
+        .select("source", "label", by_model)
+        .where(F.col("model_name").isNotNull())
         .groupBy(*_MODEL_AND_SOURCE, "z")
         .agg(
             F.count_if(F.col("label") == 1).alias("positives"),

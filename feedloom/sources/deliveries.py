@@ -7,16 +7,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.feeds import Feed
+from feedloom.feeds import FEEDS, Feed
 from feedloom.sources.files import stream_parquet
+from feedloom.sources.topics import FileTopics
 from feedloom.storage.files import Location, escape_glob, join
 from feedloom.storage.workspace import scratch_folder
 
 # By default a stream skips files that are a week older than the newest it has read.
 _FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+_ANY_DELIVERY = "[^_.]*"
 
 
 @dataclass(frozen=True)
@@ -42,20 +43,15 @@ class Inbox:
 
     def stream(self, delivery: str | None = None) -> DataFrame:
         """The files that a stream hasn't read yet: of one delivery, or of all as they land."""
-        folders = escape_glob(delivery) if delivery else "[^_.]*"
-        pattern = join(escape_glob(self.folder), folders, "*")
+        folders = f"{{{escape_glob(delivery)}}}" if delivery else _ANY_DELIVERY
+        pattern = join(escape_glob(self.folder), folders)
         return stream_parquet(self.spark, pattern, self.schema, _FILES_OF_ANY_AGE)
 
-
-@dataclass(frozen=True)
-class InboxTopics:
-    """The messages of several topics in one inbox, told apart by a `source` column."""
-
-    inbox: Inbox
-
-    def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
-        """Follow the feed's messages."""
-        return self.inbox.stream().where(F.col("source") == feed.source).drop("source")
+    def topics(self, feeds: Sequence[Feed] = FEEDS) -> FileTopics:
+        """The inbox as topics, if its deliveries hold messages partitioned by `source`."""
+        deliveries = join(escape_glob(self.folder), _ANY_DELIVERY)
+        paths = {feed.source: join(deliveries, f"source={feed.source}") for feed in feeds}
+        return FileTopics(paths, _FILES_OF_ANY_AGE)
 
 
 @dataclass(frozen=True)
@@ -80,7 +76,7 @@ class Replay:
 
 
 @contextmanager
-def replay(table: DataFrame, delivery: Column) -> Iterator[Replay]:
+def replay(table: DataFrame, delivery: Column, *partition_by: str) -> Iterator[Replay]:
     """Cut a stored table into deliveries, so that a stream meets its rows as it first did.
 
     `delivery` names the delivery of each row, such as its day of arrival. The table is copied
@@ -89,7 +85,8 @@ def replay(table: DataFrame, delivery: Column) -> Iterator[Replay]:
     spark = table.sparkSession
     with scratch_folder(spark) as scratch:
         waiting = join(scratch, "waiting")
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        named = table.withColumn("delivery", delivery)
+        named.write.partitionBy("delivery", *partition_by).parquet(waiting)
         names = [name.partition("=")[2] for name in Location(spark, waiting).children()]
         inbox = Inbox(spark, join(scratch, "inbox"), table.schema)
         Location(spark, inbox.folder).make_folder()

@@ -9,8 +9,6 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = result_statements()
 
 
-@pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, samples, folder, name):
-    expected = run_sql(samples / folder, STATEMENTS[name])
-    assert_same_rows(PLANS[name](spark, str(samples / folder)).toArrow(), expected)
+def test_plan_matches_its_statement(spark, data_dir, name):
+    assert_same_rows(PLANS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))
