@@ -1,4 +1,4 @@
-"""Build the unified table from stored feeds."""
+"""Build the unified table from stored feeds, or add what a stream left out of it."""
 
 from __future__ import annotations
 
@@ -10,11 +10,27 @@ from feedloom.operators.cleaning import clean
 from feedloom.operators.envelope import PerFeed, union_all, wrap
 from feedloom.storage.parquet import publish
 
+_RECORD = ["source", "record_key"]
+
 
 def backfill(records: PerFeed, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Clean and wrap each feed's records, and publish them partitioned by source.
 
     The columns in `keep` are stored beside the envelope. Returns the table as stored.
     """
-    events = union_all(wrap(clean(rows, feed), feed, keep) for feed, rows in records.items())
-    return publish(events, table, ["source"])
+    return publish(_events(records, keep), table, ["source"])
+
+
+def top_up(records: PerFeed, unified: DataFrame, table: str) -> DataFrame:
+    """Like `backfill`, for only those records whose key the `unified` table lacks.
+
+    This brings in late rows and recovered dead letters. Nothing but its stream may write to the
+    unified table, so they go to a table of their own, which readers add to it.
+    """
+    events = _events(records)
+    missing = events.join(unified.select(_RECORD), _RECORD, "left_anti").select(events.columns)
+    return publish(missing, table, ["source"])
+
+
+def _events(records: PerFeed, keep: Sequence[str] = ()) -> DataFrame:
+    return union_all(wrap(clean(rows, feed), feed, keep) for feed, rows in records.items())

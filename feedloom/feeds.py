@@ -15,6 +15,12 @@ LATENESS = timedelta(minutes=10)
 LANDING_ORDER = ("arrived_at", "record_id")
 BROKER_ORDER = ("broker_ts", "partition_id", "msg_offset")
 
+# The columns that jobs put beside a record's fields.
+RESERVED_NAMES = frozenset(
+    {*LANDING_ORDER, *BROKER_ORDER, "msg_key", "msg_value", "raw_payload", "reason", "outcome"}
+    | {"route", "recovered", "ingest_ts", "record_key", "origin_source"}
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:
@@ -44,6 +50,8 @@ class Feed:
         unknown = {*self.required, *self.key, *self.defaults} - set(self.fields)
         if unknown:
             raise ValueError(f"feed {self.source!r} has no fields named {sorted(unknown)}")
+        if taken := RESERVED_NAMES.intersection(self.cleaned_fields):
+            raise ValueError(f"feed {self.source!r} uses the reserved names {sorted(taken)}")
         if not self.key:
             raise ValueError(f"feed {self.source!r} needs a key")
         if self.event_time not in self.required:

@@ -5,10 +5,11 @@ Nothing here shuffles or keeps state, so every function takes a table and a stre
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -74,10 +75,19 @@ def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "recor
     return rows.withColumn(into, once).withColumn(into, result)
 
 
-def parse(messages: DataFrame, feed: Feed) -> DataFrame:
-    """Every message with its `raw_payload` text, its dead-letter `reason` and the feed's fields."""
+def parse(messages: DataFrame, feed: Feed, needed: Collection[str] | None = None) -> DataFrame:
+    """Every message with its `raw_payload` text, its dead-letter `reason` and the feed's fields.
+
+    Any value fits a text field, so text fields have no say in the reason. Name the fields that are
+    `needed`, and the other text fields are passed over instead of decoded.
+    """
+    fields = [
+        field
+        for field in feed.schema
+        if needed is None or field.name in needed or not isinstance(field.dataType, StringType)
+    ]
     texts = messages.withColumn("raw_payload", F.col("msg_value").cast("string"))
-    return read_json(texts, "raw_payload", feed.schema).select(
+    return read_json(texts, "raw_payload", StructType(fields)).select(
         *texts.columns, "record.reason", "record.fields.*"
     )
 
@@ -89,19 +99,23 @@ def well_formed(messages: DataFrame, feed: Feed) -> DataFrame:
 
 def dead_letters(messages: DataFrame, feed: Feed) -> DataFrame:
     """The messages that `well_formed` leaves out, with their text and the reason."""
-    unreadable = parse(messages, feed).where(F.col("reason").isNotNull())
+    unreadable = parse(messages, feed, needed=()).where(F.col("reason").isNotNull())
     return unreadable.select(
         F.lit(feed.source).alias("source"), *BROKER_ORDER, "raw_payload", "reason"
     )
 
 
-def outcome(feed: Feed) -> Column:
-    """On the rows of `parse`: `DEAD_LETTER`, `INCOMPLETE` or `USABLE`."""
-    return (
+def classify(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Every message with its key, its required fields and an `outcome`.
+
+    The outcome is `DEAD_LETTER`, `INCOMPLETE` or `USABLE`.
+    """
+    outcome = (
         F.when(F.col("reason").isNotNull(), DEAD_LETTER)
         .when(is_complete(feed), USABLE)
         .otherwise(INCOMPLETE)
     )
+    return parse(messages, feed, {*feed.required, *feed.key}).withColumn("outcome", outcome)
 
 
 def split_leniently(messages: DataFrame, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
-from feedloom.feeds import Feed
+from feedloom.feeds import BROKER_ORDER, Feed
 from feedloom.functions.json_text import is_json, stripped
 from feedloom.operators.parsing import read_json
 
@@ -40,12 +40,18 @@ def repair(letters: DataFrame, feed: Feed) -> DataFrame:
         checks.append(text.isNull() | values[field.name].isNotNull())
 
     return rows.withColumn("recovered", reduce(and_, checks)).select(
-        *letters.columns,
+        *(name for name in letters.columns if name not in feed.fields),
         "recovered",
         *(F.when(F.col("recovered"), value).alias(name) for name, value in values.items()),
     )
 
 
+def recovered_records(letters: DataFrame, feed: Feed) -> DataFrame:
+    """The typed records of the feed's letters that `repair` recovers, ready for cleaning."""
+    repaired = repair(letters.where(F.col("source") == feed.source), feed)
+    return repaired.where("recovered").select(*BROKER_ORDER, *feed.fields)
+
+
 def _unwrapped(raw: Column) -> Column:
     text = stripped(raw)
     inside_brackets = F.substring(text, 2, F.length(text) - 2)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BLOCK = "_block"
+_BLOCK_KEY = "_block_key"
 
 
 @dataclass(frozen=True)
@@ -72,4 +73,8 @@ def _running(
         name: combine(F.col(name), aggregate(column).over(own_block))
         for name, column in columns.items()
     }
-    return blocked.join(carried, block_key).withColumns(results).select(*rows.columns, *columns)
+    # Joining on a struct keeps the optimizer from adding a null filter to one side only, which
+    # would make it compute `rows` twice instead of reusing their shuffle.
+    packed = F.struct(*block_key).alias(_BLOCK_KEY)
+    joined = blocked.select("*", packed).join(carried.select(packed, *columns), _BLOCK_KEY)
+    return joined.withColumns(results).select(*rows.columns, *columns)

@@ -35,4 +35,5 @@ def stored_events_compaction(
     """Rewrite the unified table into large files per source and day, and give its manifest."""
     tables = Tables(spark, data_dir)
     events, stored_bytes = tables.read("stored_events"), tables.size("stored_events")
-    return compact(events, new_folder(spark, "compacted"), stored_bytes, file_bytes).drop("checksum")
+    manifest = compact(events, new_folder(spark, "compacted"), stored_bytes, file_bytes)
+    return manifest.drop("checksum")

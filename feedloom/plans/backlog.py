@@ -1,4 +1,4 @@
-"""What streaming plans share: a working folder, and options for draining stored tables."""
+"""What streaming plans share: how to drain stored tables, and how to cut them into deliveries."""
 
 from __future__ import annotations
 
@@ -10,25 +10,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedloom.functions.clock import utc_date
-from feedloom.sources.tables import Tables
+from feedloom.sources.tables import TOPIC_TABLES, Tables
 from feedloom.storage.files import join
+from feedloom.storage.workspace import new_folder
+from feedloom.streaming.ingest import IngestJob
 from feedloom.streaming.queries import DRAIN, StreamOptions
 
 BEFORE_STOP, AFTER_STOP = "1", "2"
 
-# Each state partition writes its own files in every batch, which isn't worth it for less input.
-_MIN_BYTES_PER_STATE_PARTITION = 1 << 20
+# The stored input per state partition. Each partition writes its own files in every batch, which
+# isn't worth it for less, and is worked through by one task, which would take too long for more.
+_MIN_BYTES_PER_PARTITION = 1 << 20
+_MAX_BYTES_PER_PARTITION = 1 << 30
 
 
 def draining(tables: Tables, folder: str, *inputs: str) -> StreamOptions:
     """Options for a job in `folder` that drains the tables named in `inputs` and stops."""
-    most = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
-    worthwhile = math.ceil(tables.size(*inputs) / _MIN_BYTES_PER_STATE_PARTITION)
+    size = tables.size(*inputs)
+    usual = int(tables.spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = math.ceil(size / _MIN_BYTES_PER_PARTITION)
+    necessary = math.ceil(size / _MAX_BYTES_PER_PARTITION)
     return StreamOptions(
         checkpoints=join(folder, "checkpoints"),
         trigger=DRAIN,
         name=basename(folder),
-        state_partitions=max(1, min(most, worthwhile)),
+        state_partitions=max(1, necessary, min(usual, worthwhile)),
+    )
+
+
+def backlog_ingest(tables: Tables) -> IngestJob:
+    """The main job, set up to drain the stored topics into a new folder."""
+    folder = new_folder(tables.spark, "ingest")
+    return IngestJob(
+        topics=tables.topic_streams(),
+        output=join(folder, "events"),
+        dead_letters=join(folder, "dead_letters"),
+        options=draining(tables, folder, *TOPIC_TABLES.values()),
     )
 
 

@@ -39,8 +39,9 @@ def sales_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that lack required fields, naming them and any complete copy."""
     landed = Tables(spark, data_dir).all_landed()
-    rejected = quarantine_incomplete(landed, new_folder(spark, "incomplete"))
-    return rejected.select("source", "record_id", "arrived_at", "missing_fields", "has_complete_copy")
+    return quarantine_incomplete(landed, new_folder(spark, "incomplete")).select(
+        "source", "record_id", "arrived_at", "missing_fields", "has_complete_copy"
+    )
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
-from feedloom.batch.backfill import backfill
+from feedloom.batch.backfill import backfill, top_up
 from feedloom.feeds import Feed
 from feedloom.operators.envelope import union_feeds, unwrap
-from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, by_day, draining
+from feedloom.operators.repair import recovered_records
+from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, backlog_ingest, by_day
 from feedloom.plans.deploy import CURRENT, deploy
 from feedloom.scoring.endpoint import digest_scorer
 from feedloom.sources.deliveries import replay
-from feedloom.sources.tables import TOPIC_TABLES, Tables
-from feedloom.storage.files import join
+from feedloom.sources.tables import Tables
 from feedloom.storage.workspace import new_folder
-from feedloom.streaming.dead_letters import run_dead_letters
-from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
+from feedloom.streaming.dead_letters import read_dead_letters, run_dead_letters
+from feedloom.streaming.ingest import run_ingest, start_ingest
 from feedloom.streaming.progress import read_metric_points
+from feedloom.streaming.state import remembered_keys, state_summary
 
 STOP_TIME = datetime(2025, 3, 13, tzinfo=timezone.utc)
 
@@ -47,29 +48,29 @@ _EVENT = ("source", "record_key", "timestamp", "payload_json")
 
 def unified_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three topics into one clean table partitioned by source, with dead letters."""
-    return run_ingest(spark, _backlog_job(Tables(spark, data_dir))).select(*_EVENT)
+    return run_ingest(spark, backlog_ingest(Tables(spark, data_dir))).select(*_EVENT)
 
 
 def unified_ingest_model_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, scoring every event with the deployed model before it is written."""
     tables = Tables(spark, data_dir)
-    job = replace(_backlog_job(tables), model=deploy(tables, CURRENT))
+    job = replace(backlog_ingest(tables), model=deploy(tables, CURRENT))
     return run_ingest(spark, job).select(*_EVENT, "probability", "prediction")
 
 
 def unified_ingest_endpoint_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job, storing an external scorer's reply beside every event: here a digest."""
-    job = replace(_backlog_job(Tables(spark, data_dir)), endpoint=digest_scorer)
+    job = replace(backlog_ingest(Tables(spark, data_dir)), endpoint=digest_scorer)
     return run_ingest(spark, job).select(*_EVENT, "prediction_raw")
 
 
 def unified_ingest_restart(
     spark: SparkSession, data_dir: str, stop: datetime = STOP_TIME
 ) -> DataFrame:
-    """Stop and restart the main job: which run first wrote each key, and were any rows repeated?"""
+    """Stop and restart the main job, and tell which run first wrote each key and any repeats."""
     tables = Tables(spark, data_dir)
     with replay(union_feeds(tables.all_topics()), around("broker_ts", stop), "source") as messages:
-        job = replace(_backlog_job(tables), topics=messages.inbox.topics())
+        job = replace(backlog_ingest(tables), topics=messages.inbox.topics())
         messages.land(BEFORE_STOP)
         stopped_at = run_ingest(spark, job).agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
         messages.land(AFTER_STOP)
@@ -83,14 +84,30 @@ def unified_ingest_restart(
 
 def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every unreadable message to its source's folder, with its raw text and a reason."""
-    job = _backlog_job(Tables(spark, data_dir))
+    job = backlog_ingest(Tables(spark, data_dir))
     return run_dead_letters(spark, job.topics, job.dead_letters, job.options).drop("broker_ts")
 
 
+def dead_letter_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, repair its dead letters, and publish the events that its table lacks."""
+    job = backlog_ingest(Tables(spark, data_dir))
+    unified = run_ingest(spark, job)
+    letters = read_dead_letters(spark, job.dead_letters)
+    recovered = {feed: recovered_records(letters, feed) for feed in job.feeds}
+    return top_up(recovered, unified, new_folder(spark, "top-up")).select(*_EVENT)
+
+
+def ingest_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, and report the keys that it still remembers of each source."""
+    job = backlog_ingest(Tables(spark, data_dir))
+    run_ingest(spark, job)
+    return state_summary(remembered_keys(spark, job.options.checkpoints))
+
+
 def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the main job running while the topics arrive day by day, recording each batch's rates."""
+    """Keep the main job running while the topics arrive by day, and record each batch's rates."""
     tables = Tables(spark, data_dir)
-    job = replace(_backlog_job(tables), metrics=new_folder(spark, "metrics"))
+    job = replace(backlog_ingest(tables), metrics=new_folder(spark, "metrics"))
     live = replace(job.options, trigger="100 milliseconds")
     with (
         replay(union_feeds(tables.all_topics()), by_day("broker_ts"), "source") as days,
@@ -116,13 +133,3 @@ def custom_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwrap(events, APP.source, APP.schema, keep=["source", "timestamp"]).select(
         "source", "event_id", "timestamp", "user_id", "event_type", "value", "props"
     )
-
-
-def _backlog_job(tables: Tables) -> IngestJob:
-    folder = new_folder(tables.spark, "ingest")
-    return IngestJob(
-        topics=tables.topic_streams(),
-        output=join(folder, "events"),
-        dead_letters=join(folder, "dead_letters"),
-        options=draining(tables, folder, *TOPIC_TABLES.values()),
-    )

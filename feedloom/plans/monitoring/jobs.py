@@ -43,6 +43,11 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_sweep(union_feeds(Tables(spark, data_dir).all_landed()))
 
 
+def repeat_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeats of each feed would outlive a memory of keys from a minute to a day."""
+    return lateness.repeat_sweep(Tables(spark, data_dir).all_landed())
+
+
 def shared_watermark_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's watermark minute by minute, and which feed holds back the shared one."""
     rows = union_feeds(Tables(spark, data_dir).all_landed())

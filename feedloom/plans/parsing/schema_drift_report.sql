@@ -10,8 +10,8 @@ SELECT source, field,
     END AS json_kind,
     field = 'timestamp' OR CASE source
         WHEN 'web' THEN field IN ('ip', 'method', 'url', 'status', 'user_agent', 'session_id')
-        WHEN 'sales'
-            THEN field IN ('transaction_id', 'user_id', 'product_id', 'price', 'quantity', 'currency')
+        WHEN 'sales' THEN field IN (
+            'transaction_id', 'user_id', 'product_id', 'price', 'quantity', 'currency')
         ELSE field IN ('post_id', 'user_id', 'text', 'source', 'lang')
     END AS in_schema,
     count(*) AS messages, min(broker_ts) AS first_seen, max(broker_ts) AS last_seen

@@ -13,7 +13,7 @@ from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, draining
 from feedloom.plans.deploy import CANDIDATE, CURRENT, deploy, weights_of
 from feedloom.scoring.classifier import train_classifier
 from feedloom.scoring.endpoint import digest_scorer, score_with_endpoint
-from feedloom.scoring.evaluation import compare_daily, evaluate
+from feedloom.scoring.evaluation import calibration, compare_daily, evaluate
 from feedloom.scoring.models import load_model, score_with_model
 from feedloom.scoring.prices import has_usable_price, train_price_model
 from feedloom.scoring.refit import refit, refit_report
@@ -63,6 +63,13 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate(tables.read("stored_events"), tables.read("event_labels"), models)
 
 
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's probabilities against the labelled share of abuse, in ten bands."""
+    tables = Tables(spark, data_dir)
+    models = term_models(tables.read("model_terms"))
+    return calibration(tables.read("stored_events"), tables.read("event_labels"), models)
+
+
 def prediction_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag rates of the deployed and the candidate model, and their disagreement, day by day."""
     tables = Tables(spark, data_dir)

@@ -70,9 +70,8 @@ def social_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count dead, incomplete and usable messages batch by batch, and total them per source."""
     tables, folder = Tables(spark, data_dir), new_folder(spark, "counters")
-    options = draining(tables, folder, *TOPIC_TABLES.values())
-    counters = run_quality_counters(spark, tables.topic_streams(), join(folder, "counters"), options)
-    return counter_totals(counters)
+    table, options = join(folder, "counters"), draining(tables, folder, *TOPIC_TABLES.values())
+    return counter_totals(run_quality_counters(spark, tables.topic_streams(), table, options))
 
 
 def stream_source_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ SELECT *,
         WHEN reason IS NOT NULL THEN 'dead_letter'
         WHEN timestamp IS NULL OR CASE source
             WHEN 'web' THEN (doc ->> '$.ip') || (doc ->> '$.url')
-            WHEN 'sales'
-                THEN (doc ->> '$.transaction_id') || (doc ->> '$.user_id') || (doc ->> '$.product_id')
+            WHEN 'sales' THEN (doc ->> '$.transaction_id') || (doc ->> '$.user_id')
+                || (doc ->> '$.product_id')
             ELSE (doc ->> '$.post_id') || (doc ->> '$.user_id') || (doc ->> '$.text')
         END IS NULL THEN 'incomplete'
         ELSE 'usable'

@@ -1,6 +1,6 @@
 """How late rows arrive and what that does to watermarks, for choosing a lateness limit.
 
-Each report takes the landed rows of all feeds with a `source` column.
+Unless it says otherwise, a report takes the landed rows of all feeds with a `source` column.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.feeds import LATENESS
-from feedloom.functions.clock import MINUTE, floor_time, utc_date, watermark_after
-from feedloom.operators.joins import broadcast_if_small
+from feedloom.feeds import LATENESS, Feed
+from feedloom.functions.clock import MINUTE, floor_time, longer_than, utc_date, watermark_after
+from feedloom.functions.records import is_complete, record_key
+from feedloom.operators.envelope import PerFeed, union_feeds
+from feedloom.operators.joins import broadcast_if_small, join_group_summary
 from feedloom.operators.running import Series, running_max
+from feedloom.storage.workspace import materialise
 
 DELAY_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
 PERCENTILES = (50, 90, 95, 99)
@@ -74,6 +77,37 @@ def delay_sweep(rows: DataFrame, delay_minutes: Sequence[int] = DELAY_MINUTES) -
     )
 
 
+def repeat_sweep(landed: PerFeed, memory_minutes: Sequence[int] = DELAY_MINUTES) -> DataFrame:
+    """Per feed and length of memory: the repeats that come too long after their first copy.
+
+    A repeat is a complete row whose key has arrived before; a row loaded twice counts once.
+    Where `delay_sweep` tells what a short lateness limit loses, this tells what it lets through.
+    """
+    copies = join_group_summary(
+        materialise(union_feeds(landed, _keyed_arrivals).distinct(), "arrivals"),
+        key=["source", "record_key"],
+        spread_by=["record_id"],
+        aggregates=[F.min("arrived_at").alias("first_arrival"), F.count("*").alias("copies")],
+        refine=lambda keys: keys.where(F.col("copies") > 1),
+    )
+    escaped = [
+        F.count_if(longer_than("first_arrival", "arrived_at", memory * MINUTE))
+        for memory in memory_minutes
+    ]
+    sources = (
+        copies.where(F.col("copies").isNotNull())
+        .groupBy("source")
+        .agg(
+            (F.count("*") - F.count_distinct("record_key")).alias("repeats"),
+            F.array(*escaped).alias("escaped"),
+        )
+    )
+    by_memory = F.explode(F.map_from_arrays(F.lit(list(memory_minutes)), "escaped"))
+    return sources.select("*", by_memory.alias("memory_minutes", "escaped_repeats")).select(
+        "source", "memory_minutes", "repeats", "escaped_repeats"
+    )
+
+
 def watermark_timeline(
     rows: DataFrame, sources: Sequence[str], lateness: timedelta = LATENESS
 ) -> DataFrame:
@@ -98,6 +132,11 @@ def watermark_timeline(
     return with_slowest.select("minute_start", *watermarks, "slowest.*")
 
 
+def _keyed_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
+    key = record_key(feed).alias("record_key")
+    return rows.where(is_complete(feed)).select("record_id", "arrived_at", key)
+
+
 def _timed(rows: DataFrame) -> DataFrame:
     with_time = rows.where(F.col("timestamp").isNotNull())
     return with_time.withColumn("minute_start", floor_time("arrived_at", MINUTE))

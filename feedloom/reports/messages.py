@@ -12,7 +12,7 @@ from feedloom.functions.measures import total
 from feedloom.functions.records import record_key
 from feedloom.operators.envelope import PerFeed, union_feeds
 from feedloom.operators.joins import join_group_summary
-from feedloom.operators.parsing import DEAD_LETTER, INCOMPLETE, REASONS, USABLE, outcome, parse
+from feedloom.operators.parsing import DEAD_LETTER, INCOMPLETE, REASONS, USABLE, classify, parse
 from feedloom.storage.workspace import materialise
 
 _SOURCE_DAY = ["source", "arrival_date"]
@@ -21,7 +21,7 @@ _SOURCE_DAY = ["source", "arrival_date"]
 def dead_letter_rates(topics: PerFeed) -> DataFrame:
     """Per source and hour of arrival: the dead letters by reason, and their share."""
     hour = floor_time("broker_ts", HOUR).alias("hour_start")
-    reasons = union_feeds(topics, lambda rows, feed: parse(rows, feed).select(hour, "reason"))
+    reasons = union_feeds(topics, lambda rows, feed: parse(rows, feed, ()).select(hour, "reason"))
     return reasons.groupBy("source", "hour_start").agg(
         F.count("*").alias("messages"),
         *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
@@ -70,9 +70,9 @@ def trace(messages: DataFrame, feed: Feed) -> DataFrame:
     only keys with several copies are joined back to them.
     """
     fate, position = F.col("outcome"), F.struct(*BROKER_ORDER)
-    judged = parse(messages, feed).withColumn("outcome", outcome(feed))
     key_fields = [F.when(fate != DEAD_LETTER, F.col(name)).alias(name) for name in feed.key]
-    stored = materialise(judged.select(*BROKER_ORDER, fate, *key_fields), "outcomes")
+    outcomes = classify(messages, feed).select(*BROKER_ORDER, fate, *key_fields)
+    stored = materialise(outcomes, "outcomes")
     traced = join_group_summary(
         stored.withColumn("record_key", F.when(fate == USABLE, record_key(feed))),
         key=["record_key"],
@@ -135,9 +135,9 @@ def _classes_by_day(topics: PerFeed) -> DataFrame:
 
 
 def _keyed_outcomes(messages: DataFrame, feed: Feed) -> DataFrame:
-    return parse(messages, feed).select(
+    return classify(messages, feed).select(
         utc_date("broker_ts").alias("day"),
         utc_date("broker_ts").alias("arrival_date"),
-        outcome(feed).alias("outcome"),
+        "outcome",
         record_key(feed).alias("record_key"),
     )

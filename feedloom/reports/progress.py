@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.clock import HOUR, MICROSECOND, MILLISECOND, MINUTE, floor_time, shifted
 from feedloom.functions.measures import total
 from feedloom.operators.dedup import keep_earliest
+from feedloom.operators.running import Series, running_max
 
 _RUN = ["app_name", "run_id"]
 _BATCH = [*_RUN, "batch_id"]
@@ -97,16 +98,23 @@ def restarts(polls: DataFrame) -> DataFrame:
         F.max("batch_id").alias("last_batch"),
         F.min("poll_id").alias("least_poll_id"),
     )
-    in_order = Window.partitionBy("app_name").orderBy("first_poll", "least_poll_id")
-    left_off, stopped = F.lag("last_batch").over(in_order), F.lag("last_poll").over(in_order)
+    # The greatest earlier run is the previous one, since a run compares by its start.
+    run = F.struct("first_poll", "least_poll_id", "last_poll", "first_batch", "last_batch")
+    in_order = Series("run", floor_time("first_poll", HOUR), ["app_name"])
+    chained = running_max(runs.withColumn("run", run), in_order, include_own=False, previous="run")
+
+    left_off = F.col("previous.last_batch")
     start_kind = (
         F.when(left_off.isNull(), "first")
         .when(F.col("first_batch") > left_off, "continued")
         .when(F.col("first_batch") == left_off, "repeated")
         .otherwise("reset")
     )
-    downtime = F.unix_millis("first_poll") - F.unix_millis(stopped)
-    return runs.withColumns({"start_kind": start_kind, "downtime_ms": downtime}).drop("least_poll_id")
+    return chained.select(
+        *runs.drop("least_poll_id").columns,
+        start_kind.alias("start_kind"),
+        (F.unix_millis("first_poll") - F.unix_millis("previous.last_poll")).alias("downtime_ms"),
+    )
 
 
 def stalls(polls: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:
@@ -128,8 +136,9 @@ def stalls(polls: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:
     search, parent = stalled.withColumn("spans", F.array(whole_run)), whole_run
     for width in _SEARCH_WIDTHS:
         span = floor_time("polled_at", width)
-        spans = polls.groupBy(F.struct(*_RUN, parent.alias("span")).alias("place"), span.alias("at"))
-        search = _narrow(search, spans.agg(F.max("batch_id").alias("newest_batch")))
+        place = F.struct(*_RUN, parent.alias("span")).alias("place")
+        spans = polls.groupBy(place, span.alias("at")).agg(F.max("batch_id").alias("newest_batch"))
+        search = _narrow(search, spans)
         parent = span
     return search.withColumn("resumed_at", F.col("spans")[1]).drop("spans")
 

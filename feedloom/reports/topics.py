@@ -5,6 +5,7 @@ Each report takes the messages of all topics with a `source` column, and parses
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -14,35 +15,41 @@ from pyspark.sql import functions as F
 from feedloom.feeds import LATENESS
 from feedloom.functions.clock import MICROSECOND, floor_time, longer_than, shifted, utc_date
 from feedloom.functions.measures import total_bytes
+from feedloom.operators.envelope import union_all
 from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.offsets import PARTITION, is_unread, with_position
 from feedloom.operators.running import Series, running_sum
 from feedloom.storage.workspace import materialise
 
 
-def offset_gaps(messages: DataFrame, block_bits: int = 16) -> DataFrame:
+def offset_gaps(messages: DataFrame, block_bits: int = 8, range_bits: int = 24) -> DataFrame:
     """The ranges of offsets missing between two messages of a partition.
 
-    A partition may hold much of a topic, so it is sorted in blocks of `2 ** block_bits` offsets.
-    The gaps between blocks are found from each block's first and last message.
+    A partition may hold much of a topic, so it is never sorted whole. Messages are summed up in
+    blocks of `2 ** block_bits` offsets, and those in ranges of `2 ** range_bits`. A gap lies
+    between two ranges, between two blocks of a range, or inside one of the few blocks that hold
+    fewer messages than they span. Only the messages of such blocks are shuffled.
     """
-    blocked = messages.withColumn("block", F.shiftright("msg_offset", block_bits))
-    single_messages = blocked.withColumns(
-        {
-            "first_offset": F.col("msg_offset"),
-            "first_ts": F.col("broker_ts"),
-            "last_offset": F.col("msg_offset"),
-            "last_ts": F.col("broker_ts"),
-        }
+    offset, block = F.col("msg_offset"), [*PARTITION, "block"]
+    singles = messages.select(
+        *PARTITION,
+        F.shiftright(offset, block_bits).alias("block"),
+        offset.alias("first_offset"),
+        offset.alias("last_offset"),
+        F.col("broker_ts").alias("first_ts"),
+        F.col("broker_ts").alias("last_ts"),
     )
-    blocks = blocked.groupBy(*PARTITION, "block").agg(
-        F.min("msg_offset").alias("first_offset"),
-        F.min_by("broker_ts", "msg_offset").alias("first_ts"),
-        F.max("msg_offset").alias("last_offset"),
-        F.max_by("broker_ts", "msg_offset").alias("last_ts"),
+    blocks = materialise(_spans(singles, block), "blocks")
+    with_holes = blocks.where(F.col("last_offset") - F.col("first_offset") >= F.col("parts"))
+    near_holes = singles.join(broadcast_if_small(with_holes.select(block)), block, "left_semi")
+    in_ranges = blocks.withColumn("range", F.shiftright("first_offset", range_bits))
+    return union_all(
+        [
+            _gaps_between(near_holes, block),
+            _gaps_between(in_ranges, [*PARTITION, "range"]),
+            _gaps_between(_spans(in_ranges, [*PARTITION, "range"]), PARTITION),
+        ]
     )
-    within_blocks = _gaps_between(single_messages, ["block", *PARTITION])
-    return within_blocks.unionByName(_gaps_between(blocks, PARTITION))
 
 
 def silences(messages: DataFrame, at_least: timedelta = LATENESS) -> DataFrame:
@@ -53,7 +60,8 @@ def silences(messages: DataFrame, at_least: timedelta = LATENESS) -> DataFrame:
     those up to its start: whole slots come from a running total, and only the two slots at its
     edges are counted message by message.
     """
-    slotted = messages.select("source", "broker_ts", floor_time("broker_ts", at_least).alias("slot"))
+    slot = floor_time("broker_ts", at_least).alias("slot")
+    slotted = messages.select("source", "broker_ts", slot)
     slots = materialise(
         slotted.groupBy("source", "slot").agg(
             F.min("broker_ts").alias("first_ts"),
@@ -96,17 +104,23 @@ def silences(messages: DataFrame, at_least: timedelta = LATENESS) -> DataFrame:
     )
 
 
-def hot_keys(messages: DataFrame, percent: float = 1) -> DataFrame:
-    """The routing keys that hold at least `percent` of their source's keyed messages.
+def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
+    """The routing keys that hold `share` or more of their source's keyed messages.
 
-    Counts are exact. Each task counts its own keys first, so a hot key is shuffled once per task.
+    Each task reduces its keys to a frequent-items sketch of fixed size, so no key is shuffled.
+    A count is off by less than an eighth of `share` times the keyed messages. To miss no hot key,
+    keys are listed from three quarters of `share`.
     """
-    keyed = messages.where(F.col("msg_key").isNotNull())
-    counts = keyed.groupBy("source", "msg_key").agg(F.count("*").alias("messages"))
-    one_row_per_source = counts.groupBy("source").agg(F.sum("messages").alias("keyed_messages"))
-    return counts.join(F.broadcast(one_row_per_source), "source").where(
-        F.col("messages") * 100 >= F.col("keyed_messages") * percent
+    listed_from = 0.75 * share
+    most_keys, tracked_keys = math.ceil(2 / share), math.ceil(24 / share)
+    top = F.call_function("approx_top_k", F.col("msg_key"), F.lit(most_keys), F.lit(tracked_keys))
+    sources = (
+        messages.where(F.col("msg_key").isNotNull())
+        .groupBy("source")
+        .agg(top.alias("top"), F.count("*").alias("keyed_messages"))
     )
+    keys = sources.select("source", F.inline("top").alias("msg_key", "messages"), "keyed_messages")
+    return keys.where(F.col("messages") >= F.col("keyed_messages") * listed_from)
 
 
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
@@ -130,6 +144,16 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _spans(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    return parts.groupBy(*group).agg(
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
+        F.min_by("first_ts", "first_offset").alias("first_ts"),
+        F.max_by("last_ts", "last_offset").alias("last_ts"),
+        F.count("*").alias("parts"),
+    )
+
+
 def _gaps_between(spans: DataFrame, group: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy("first_offset")
     before = F.lag("last_offset").over(in_order)

@@ -2,32 +2,28 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.scoring.evaluation import with_labels
-from feedloom.scoring.terms import logistic_model
+from feedloom.storage.workspace import materialise
 
 # Whole words in any script, the HTTP status and the source. Letters next to digits are no word,
-# which keeps the fragments of hexadecimal ids out.
+# which keeps the fragments of hexadecimal ids out. Every event has the word "(any)", so the
+# vocabulary is never empty.
 _WORDS = r"""
-    SELECT *, array_distinct(array_append(
+    SELECT *, concat(
         regexp_extract_all(
             lower(coalesce(payload_json, '')),
             r'status":-?\d+|(?<![\p{L}\d])\p{L}++(?!\d)',
             0),
-        concat('source=', source))) AS words
+        array(concat('source=', source), '(any)')) AS words
     FROM __THIS__
 """
-
-# Matches no word, and keeps the vocabulary from being empty.
-_NO_WORD = "(none)"
+_CONSTANT = "SELECT *, {probability}D AS probability, {prediction}D AS prediction FROM __THIS__"
 
 
 def train_classifier(
@@ -46,30 +42,29 @@ def train_classifier(
     classes the model gives every event the same probability.
     """
     split_words = SQLTransformer(statement=_WORDS)
-    examples = split_words.transform(with_labels(events, labels)).select("words", "label")
-    examples.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        vocabulary = [*_commonest_words(examples, max_words, min_events), _NO_WORD]
-        vectorise = CountVectorizerModel.from_vocabulary(
-            vocabulary, inputCol="words", outputCol="features", binary=True
-        )
-        if 0 < positives < count:
-            classifier = LogisticRegression(
-                regParam=1 / (weight_variance * count),
-                standardization=False,
-                maxIter=max_iterations,
-                tol=1e-4,
-            ).fit(vectorise.transform(examples))
-        else:
-            smoothed_odds = (positives + 1) / (count - positives + 1)
-            classifier = logistic_model([0.0] * len(vocabulary), math.log(smoothed_odds))
-    finally:
-        examples.unpersist()
-    return PipelineModel([split_words, vectorise, classifier])
+    labelled = split_words.transform(with_labels(events, labels))
+    examples = materialise(labelled.select("words", "label"), "examples")
+    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if not 0 < positives < count:
+        return _constant_classifier((positives + 1) / (count + 2))
+
+    vectorise = CountVectorizer(
+        inputCol="words",
+        outputCol="features",
+        vocabSize=max_words,
+        minDF=min(min_events, count),
+        binary=True,
+    )
+    classify = LogisticRegression(
+        regParam=1 / (weight_variance * count),
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-4,
+    )
+    fitted = Pipeline(stages=[vectorise, classify]).fit(examples)
+    return PipelineModel([split_words, *fitted.stages])
 
 
-def _commonest_words(examples: DataFrame, max_words: int, min_events: int) -> list[str]:
-    counts = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= min_events).orderBy(F.desc("count"), "word")
-    return [row.word for row in common.take(max_words)]
+def _constant_classifier(probability: float) -> PipelineModel:
+    statement = _CONSTANT.format(probability=probability, prediction=float(probability > 0.5))
+    return PipelineModel([SQLTransformer(statement=statement)])

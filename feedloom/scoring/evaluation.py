@@ -69,6 +69,27 @@ def evaluate(events: DataFrame, labels: DataFrame, models: Mapping[str, TermMode
     )
 
 
+def calibration(
+    events: DataFrame, labels: DataFrame, models: Mapping[str, TermModel], bands: int = 10
+) -> DataFrame:
+    """Per model and band of probability: how much abuse it predicts and how much was labelled.
+
+    Band 0 holds the lowest probabilities. Where `mean_probability` and `abusive_share` agree, a
+    threshold on the probability means what it says.
+    """
+    probability, labelled = _probability("z"), F.col("positives") + F.col("negatives")
+    band = F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int")
+    return (
+        score_histogram(events, labels, models)
+        .groupBy("model_name", band.alias("band"))
+        .agg(
+            F.sum(labelled).alias("events"),
+            (F.sum(probability * labelled) / F.sum(labelled)).alias("mean_probability"),
+            (F.sum("positives") / F.sum(labelled)).alias("abusive_share"),
+        )
+    )
+
+
 def compare_daily(events: DataFrame, current: TermModel, candidate: TermModel) -> DataFrame:
     """Per source and ingest day: what each model flags, and on how many events they disagree."""
     scored = with_log_odds(events, {"current": current, "candidate": candidate}).select(

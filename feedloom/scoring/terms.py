@@ -25,8 +25,10 @@ WEIGHTS_SCHEMA = "term string, weight double"
 # Every task holds the models in memory, so a larger table of weights is refused.
 MAX_WEIGHTS = 1_000_000
 
-# Everything else is blanked first, because some non-ASCII capitals lower-case to ASCII letters.
-_TERMS = "split(lower(regexp_replace(coalesce(payload_json, ''), '[^A-Za-z]+', ' ')), ' ')"
+# The dotted capital I and the Kelvin sign are blanked first, because they alone of all other
+# characters lower-case to ASCII letters.
+_BLANKED = r"replace(replace(coalesce(payload_json, ''), '\u0130', ' '), '\u212A', ' ')"
+_TERMS = f"array_remove(split(lower({_BLANKED}), '[^a-z]+'), '')"
 
 
 @dataclass(frozen=True)
@@ -96,17 +98,13 @@ def with_log_odds(events: DataFrame, models: Mapping[str, TermModel]) -> DataFra
     return scored.select(*events.columns, log_odds.alias("log_odds"))
 
 
-def logistic_model(coefficients: Sequence[float], intercept: float) -> LogisticRegressionModel:
+def _classifier(model: TermModel, vocabulary: Sequence[str]) -> LogisticRegressionModel:
     """A Spark ML classifier with given weights. Python has no constructor for it, the JVM has."""
+    coefficients = [model.weights.get(term, 0.0) for term in vocabulary]
     fitted = LogisticRegressionModel._new_java_obj(
         "org.apache.spark.ml.classification.LogisticRegressionModel",
         LogisticRegressionModel._randomUID(),
-        Vectors.dense(coefficients),
-        float(intercept),
+        Vectors.dense([*coefficients, 0.0]),
+        float(model.weights.get(BIAS, 0.0)),
     )
     return LogisticRegressionModel(fitted)
-
-
-def _classifier(model: TermModel, vocabulary: Sequence[str]) -> LogisticRegressionModel:
-    coefficients = [model.weights.get(term, 0.0) for term in vocabulary]
-    return logistic_model([*coefficients, 0.0], model.weights.get(BIAS, 0.0))

@@ -20,6 +20,10 @@ MESSAGE_SCHEMA = (
 class Topics(Protocol):
     """Anything that can stream the messages of a feed."""
 
+    @property
+    def skips_backlog(self) -> bool:
+        """Whether a new stream passes over the messages that are already there."""
+
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The feed's messages, with the columns of `MESSAGE_SCHEMA`."""
 
@@ -35,13 +39,16 @@ class BrokerTopics:
         options: Reader options, such as security settings or `maxOffsetsPerTrigger`. They win
             over the defaults.
         topic_names: The topic of a source, where it differs from the one its feed declares.
-        connector: The name of the data source to read with.
     """
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     topic_names: Mapping[str, str] = field(default_factory=dict)
-    connector: str = "kafka"
+
+    @property
+    def skips_backlog(self) -> bool:
+        """True unless the options name other starting offsets."""
+        return self.options.get("startingOffsets", "latest") == "latest"
 
     def reader_options(self, feed: Feed) -> dict[str, str]:
         """The options that the connector gets for one feed."""
@@ -53,10 +60,13 @@ class BrokerTopics:
             **self.options,
         }
 
+    def subscribe(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+        """The connector's stream of records."""
+        return spark.readStream.format("kafka").options(**options).load()
+
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """Subscribe to the feed's topic."""
-        records = spark.readStream.load(format=self.connector, **self.reader_options(feed))
-        return records.select(
+        return self.subscribe(spark, self.reader_options(feed)).select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("timestamp").alias("broker_ts"),
@@ -77,6 +87,8 @@ class FileTopics:
     paths: Mapping[str, str]
     options: Mapping[str, str] = field(default_factory=dict)
 
+    skips_backlog = False
+
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """Follow the feed's files."""
         return stream_parquet(spark, self.paths[feed.source], MESSAGE_SCHEMA, self.options)

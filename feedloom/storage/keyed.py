@@ -56,7 +56,7 @@ class KeyedTable:
     ) -> None:
         """Merge `changes`, one row per key, into the table and record `notes` in the same step.
 
-        `combine` also receives stored rows whose key has no change, and must pass them on.
+        `combine` also receives rows whose key is on one side only, and must pass them on.
         """
         number, current = self._versions.latest()
         files: dict[str, int] = current.get("files", {})
@@ -67,8 +67,8 @@ class KeyedTable:
                 changes.write.parquet(join(scratch, "changes"))
                 changes = self._spark.read.schema(changes.schema).parquet(join(scratch, "changes"))
                 replaced = self._files_holding(changes, files) | _small_files(files)
-            merged = combine(self._read(replaced), changes).select(*self._schema.fieldNames())
-            merged.write.parquet(join(self._path, folder))
+            merged = combine(self._read(replaced), changes) if replaced else changes
+            merged.select(*self._schema.fieldNames()).write.parquet(join(self._path, folder))
 
         written = Location(self._spark, join(self._path, folder)).children()
         listed = {name: size for name, size in files.items() if name not in replaced}

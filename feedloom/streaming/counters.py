@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.feeds import FEEDS, Feed
 from feedloom.functions.measures import total
 from feedloom.operators.envelope import union_all, union_feeds
-from feedloom.operators.parsing import DEAD_LETTER, INCOMPLETE, USABLE, outcome, parse
+from feedloom.operators.parsing import DEAD_LETTER, INCOMPLETE, USABLE, classify
 from feedloom.sources.topics import Topics
 from feedloom.streaming.queries import StreamOptions, run_stream
 
@@ -52,8 +52,7 @@ def counter_totals(counters: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFr
 
 def _task_counters(messages: DataFrame, feed: Feed) -> DataFrame:
     fate = F.col("outcome")
-    judged = parse(messages, feed).withColumn("outcome", outcome(feed))
-    per_message = judged.select(
+    per_message = classify(messages, feed).select(
         F.lit(1).cast("bigint").alias("messages"),
         F.zeroifnull(F.octet_length("msg_value")).cast("bigint").alias("payload_bytes"),
         *((fate == kind).cast("bigint").alias(name) for name, kind in _OUTCOME_COUNTERS.items()),

@@ -70,7 +70,8 @@ def clean_first_arrivals(
         )
         streams.append(feed.source, stamp(normalise(unique, feed)), output)
 
-    _run_waiting(inbox, options, start, [F.when(is_complete(feed), F.col(feed.event_time))], lateness)
+    clock = F.when(is_complete(feed), F.col(feed.event_time))
+    _run_waiting(inbox, options, start, [clock], lateness)
     return _cleaned_output(inbox, feed, output)
 
 

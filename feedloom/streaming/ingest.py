@@ -22,7 +22,10 @@ from feedloom.sources.topics import Topics
 from feedloom.storage.parquet import read_written
 from feedloom.streaming.dead_letters import start_dead_letters
 from feedloom.streaming.progress import ProgressRecorder
-from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
+from feedloom.streaming.queries import StreamGroup, StreamOptions
+
+# The name of the stream that writes the unified table, and of its checkpoint.
+EVENTS_STREAM = "events"
 
 _PARTITION_BY = ("source",)
 
@@ -99,11 +102,11 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> Iterator[RunningIngest]
     events = score(unified_events(messages, job.lateness), job.model, job.endpoint)
     with StreamGroup(spark, job.options) as streams:
         start_dead_letters(streams, messages, job.dead_letters)
-        if job.options.trigger != DRAIN:
+        if job.topics.skips_backlog:
             # Each stream looks up the latest offsets for itself. With the dead letters starting
             # first, no message that the events skip as unreadable is missed by both.
             streams.wait_until_reading()
-        streams.append("events", events, job.output, _PARTITION_BY)
+        streams.append(EVENTS_STREAM, events, job.output, _PARTITION_BY)
         yield RunningIngest(spark, job, streams, events.schema)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,11 +18,13 @@ _log = logging.getLogger(__name__)
 
 # Triggers, besides any interval such as "30 seconds".
 EVERY_MINUTE = "1 minute"
-NO_PAUSE = "0 seconds"
 DRAIN = "drain"
 
 _POLL_SECONDS = 0.5
 
+# Starting a stream changes the session's settings for a moment, so threads take turns.
+_STARTING = threading.Lock()
+
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -31,10 +34,17 @@ _REQUIRED = {
     f"{_STREAMING}.multipleWatermarkPolicy": "min",
     f"{_STREAMING}.noDataMicroBatches.enabled": "true",
 }
-# Unless the session says otherwise, state lives off the heap and a batch uploads only its changes.
+# Unless the session says otherwise, state lives off the heap, and a task keeps one file open for
+# each source instead of sorting its rows by source.
 _PREFERRED = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+# A running stream uploads only its changes, and snapshots its state in the background. A draining
+# one may stop before that happens, and would then replay all earlier changes at every start.
+_PREFERRED_WHEN_RUNNING = {
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.maintenanceInterval": "60s",
 }
 # On a mounted file system the default manager starts several processes for every file it renames.
 _PREFERRED_WHEN_MOUNTED = {
@@ -91,7 +101,7 @@ class StreamGroup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=options.trigger)
-        with _session_settings(self._spark, _stream_settings(self._spark, options)):
+        with _STARTING, _session_settings(self._spark, _stream_settings(self._spark, options)):
             query = writer.start(folder, format="parquet", partitionBy=list(partition_by))
         self.queries.append(query)
         _log.info("stream %s (run %s) appends to %s", query.name, query.runId, folder)
@@ -144,6 +154,8 @@ def run_stream(
 
 def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     preferred = dict(_PREFERRED)
+    if options.trigger != DRAIN:
+        preferred |= _PREFERRED_WHEN_RUNNING
     if Location(spark, options.checkpoints).is_local():
         preferred |= _PREFERRED_WHEN_MOUNTED
     settings = {key: spark.conf.get(key, None) or value for key, value in preferred.items()}

@@ -1,19 +1,24 @@
-"""One local session for all tests, and the folders of sample tables."""
+"""One local session for all tests, the folders of sample tables, and the results of plans."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from feedloom.plans.catalog import PLANS
 from tests.odd_tables import odd_tables, write_tables
 
+PLANS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with a half-hour offset and daylight saving shows up any reliance on the session zone.
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -21,6 +26,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -51,3 +58,25 @@ def sample_dir(samples):
 @pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def result(request, data_dir, started_plans):
+    """The Arrow table that the plan named in the test's `plan` mark returns for `data_dir`."""
+    return started_plans[request.node].result()
+
+
+@pytest.fixture(scope="module")
+def started_plans(request, spark):
+    """Run the plans of a module's selected tests side by side; one alone leaves most cores idle."""
+
+    def run(name, folder):
+        return PLANS[name](spark.newSession(), folder).toArrow()
+
+    started, pool = {}, ThreadPoolExecutor(PLANS_AT_ONCE)
+    for test in request.session.items:
+        if test.module is request.module and (mark := test.get_closest_marker("plan")):
+            folder = request.getfixturevalue(test.callspec.params["data_dir"])
+            started[test] = pool.submit(run, *mark.args, folder)
+    yield started
+    pool.shutdown(cancel_futures=True)

@@ -92,7 +92,8 @@ class _Maker(random.Random):
         rows = []
         for record_id in self.sample(range(1000), 400):
             arrival = self.arrival(3, *days)
-            rows.append({"record_id": record_id, "arrived_at": arrival, **self.record(feed, arrival)})
+            receipt = {"record_id": record_id, "arrived_at": arrival}
+            rows.append(receipt | self.record(feed, arrival))
         return rows + self.choices(rows, k=20) + rows[:1] * 50
 
     def payload(self, feed, arrival):

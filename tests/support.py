@@ -1,7 +1,9 @@
 """Build small tables, and compare Spark's rows with DuckDB's."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from uuid import uuid4
@@ -25,7 +27,8 @@ def at(minutes=0.0, micros=0):
 
 
 def request(minutes=0.0, session="s", **fields):
-    return {"timestamp": at(minutes), "ip": "192.0.2.1", "url": "/", "session_id": session, **fields}
+    required = {"timestamp": at(minutes), "ip": "192.0.2.1", "url": "/"}
+    return {**required, "session_id": session, **fields}
 
 
 def sale(transaction="t", minutes=0.0, **fields):
@@ -62,8 +65,8 @@ def encode(payload):
 
 def message_rows(payloads, first_offset=0):
     return [
-        {"partition_id": 0, "msg_offset": offset, "broker_ts": at(offset), "msg_value": encode(text)}
-        for offset, text in enumerate(payloads, first_offset)
+        {"partition_id": 0, "msg_offset": n, "broker_ts": at(n), "msg_value": encode(payload)}
+        for n, payload in enumerate(payloads, first_offset)
     ]
 
 
@@ -92,6 +95,13 @@ def values(rows, *columns):
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def physical_plan(rows):
+    """The plan as text: the one that adaptive execution ended on, if the rows were collected."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):

@@ -35,7 +35,7 @@ def test_a_bare_repeated_record_is_cleaned_once(spark, feed, record, expected):
 
 
 def test_the_latest_complete_copy_wins_whatever_its_event_time(spark):
-    copies = [sale(minutes=9), sale(minutes=1), sale(minutes=0, arrived_at=at(1)), sale(user_id=None)]
+    copies = [sale(minutes=9), sale(minutes=1), sale(arrived_at=at(1)), sale(user_id=None)]
     assert values(clean(landed(spark, SALES, copies), SALES), "record_id") == [2]
 
 
@@ -93,7 +93,14 @@ def test_different_compound_keys_never_share_a_text(spark):
 
 
 @pytest.mark.parametrize(
-    "mistake", [{"key": ("nope",)}, {"key": ()}, {"required": ("ip",)}, {"defaults": {"nope": 1}}]
+    "mistake",
+    [
+        {"key": ("nope",)},
+        {"key": ()},
+        {"required": ("ip",)},
+        {"defaults": {"nope": 1}},
+        {"computed": {"reason": "url"}},
+    ],
 )
 def test_a_faulty_declaration_is_refused(mistake):
     with pytest.raises(ValueError, match="web"):

@@ -17,7 +17,11 @@ from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
 from feedloom.streaming.progress import read_metric_points
 from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
-from tests.support import EPOCH, message_rows, post, request, sale, values, write_file
+from feedloom.streaming.state import remembered_keys, state_summary
+from tests.support import EPOCH, at, encode, message_rows, post, request, sale, values, write_file
+
+# The columns that Spark's Kafka connector delivers.
+RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
 @pytest.fixture
@@ -68,7 +72,8 @@ def test_keys_and_the_slowest_watermark_survive_a_restart(spark, job, send):
     send("social", post(minutes=60))
     first_files = set(run_ingest(spark, job).inputFiles())
 
-    send("sales", sale("expired", 70), sale("remembered", 70), sale("late", 50), sale("just", 50.001))
+    send("sales", sale("expired", 70), sale("remembered", 70))
+    send("sales", sale("late", 50), sale("just", 50.001))
     send("sales", sale("partly late", 10), sale("partly late", 70), sale("partly late", 20))
     events = run_ingest(spark, job)
     assert sales_in(events) == ["expired", "expired", "just", "newest", "partly late", "remembered"]
@@ -179,6 +184,41 @@ def test_counters_do_not_depend_on_batches_or_restarts(spark, job, send, tmp_pat
     ]
 
 
+def test_the_state_holds_only_keys_that_the_watermark_has_not_passed(spark, job, send):
+    assert remembered_keys(spark, job.options.checkpoints).isEmpty()
+    send("web", request(100))
+    send("sales", sale("gone", 80), sale("kept", 81), sale("fast clock", 900))
+    send("social", post(minutes=200))
+    run_ingest(spark, job)
+    keys = remembered_keys(spark, job.options.checkpoints)
+    assert sales_in(keys) == ["fast clock", "kept"]
+    assert values(state_summary(keys), "source", "remembered_keys", "key_bytes", "last_expiry") == [
+        ("sales", 2, 14, at(910)),
+        ("social", 1, 1, at(210)),
+        ("web", 1, 18, at(110)),
+    ]
+
+
+def test_broker_records_are_ingested_once_the_dead_letters_are_subscribed(spark, job, tmp_path):
+    class Recorded(BrokerTopics):
+        def subscribe(self, spark, options):
+            return spark.readStream.schema(RECORD_SCHEMA).parquet(str(tmp_path / "sales"))
+
+    job = replace(job, topics=Recorded("broker.example:9092"), feeds=[SALES])
+    options = replace(job.options, trigger="100 milliseconds")
+    with start_ingest(spark, replace(job, options=options)) as live:
+        assert live.streams.queries[0].lastProgress is not None
+        records = [
+            {"key": b"k", "value": encode(value), "partition": 3, "offset": n, "timestamp": at(n)}
+            for n, value in enumerate([sale(), "oops"])
+        ]
+        write_file(tmp_path / "sales", records, RECORD_SCHEMA)
+        live.catch_up()
+        assert sales_in(live.events()) == ["t"]
+    letters = read_dead_letters(spark, job.dead_letters)
+    assert values(letters, "partition_id", "msg_offset", "broker_ts") == [(3, 1, at(1))]
+
+
 def test_broker_options_have_defaults_that_the_caller_can_override():
     assert BrokerTopics("broker.example:9092").reader_options(SOCIAL) == {
         "kafka.bootstrap.servers": "broker.example:9092",
@@ -187,5 +227,7 @@ def test_broker_options_have_defaults_that_the_caller_can_override():
         "failOnDataLoss": "false",
     }
     own = {"startingOffsets": "earliest", "kafka.security.protocol": "SSL"}
-    options = BrokerTopics("broker.example:9092", own, {"web": "clicks"}).reader_options(WEB)
-    assert (own | {"subscribe": "clicks"}).items() <= options.items()
+    topics = BrokerTopics("broker.example:9092", own, {"web": "clicks"})
+    assert (own | {"subscribe": "clicks"}).items() <= topics.reader_options(WEB).items()
+    assert not topics.skips_backlog
+    assert "SSL" not in repr(topics)

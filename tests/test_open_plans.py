@@ -6,11 +6,13 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 
-from feedloom.plans.catalog import PLANS
-from tests.support import dicts, run_sql
+from feedloom.feeds import BROKER_ORDER, LANDING_ORDER
+from feedloom.plans.statements import result_statements
+from tests.support import run_sql
 
 REQUIRED = {
     "web": ("timestamp", "ip", "url"),
@@ -22,7 +24,11 @@ KEYS = {
     "sales": "transaction_id",
     "social": "post_id",
 }
-NOT_IN_PAYLOAD = {"broker_ts", "partition_id", "msg_offset", "record_key", "record_id", "arrived_at"}
+NOT_IN_PAYLOAD = {*BROKER_ORDER, *LANDING_ORDER, "record_key"}
+
+
+def only(folder):
+    return pytest.mark.parametrize("data_dir", [folder], indirect=True)
 
 
 def expected_payload(source, record):
@@ -55,12 +61,14 @@ def assert_one_whole_copy_per_key(events, data_dir):
         assert written in copies[event["source"], event["record_key"]]
 
 
-def test_the_main_job_writes_one_whole_copy_per_key(spark, data_dir):
-    assert_one_whole_copy_per_key(dicts(PLANS["unified_ingest_stream"](spark, data_dir)), data_dir)
+@pytest.mark.plan("unified_ingest_stream")
+def test_the_main_job_writes_one_whole_copy_per_key(result, data_dir):
+    assert_one_whole_copy_per_key(result.to_pylist(), data_dir)
 
 
-def test_model_scores_follow_from_each_written_payload(spark, data_dir):
-    events = dicts(PLANS["unified_ingest_model_scored"](spark, data_dir))
+@pytest.mark.plan("unified_ingest_model_scored")
+def test_model_scores_follow_from_each_written_payload(result, data_dir):
+    events = result.to_pylist()
     assert_one_whole_copy_per_key(events, data_dir)
     model = run_sql(data_dir, "SELECT term, weight FROM model_terms WHERE model_name = 'current'")
     weights = {row["term"]: row["weight"] for row in model.to_pylist()}
@@ -71,8 +79,9 @@ def test_model_scores_follow_from_each_written_payload(spark, data_dir):
         assert event["prediction"] == float(z > 0)
 
 
-def test_endpoint_replies_follow_from_each_written_payload(spark, data_dir):
-    events = dicts(PLANS["unified_ingest_endpoint_scored"](spark, data_dir))
+@pytest.mark.plan("unified_ingest_endpoint_scored")
+def test_endpoint_replies_follow_from_each_written_payload(result, data_dir):
+    events = result.to_pylist()
     assert_one_whole_copy_per_key(events, data_dir)
     for event in events:
         body = event["payload_json"].encode()
@@ -80,31 +89,35 @@ def test_endpoint_replies_follow_from_each_written_payload(spark, data_dir):
         assert event["prediction_raw"] == reply
 
 
-def test_the_backfill_wraps_each_surviving_row(spark, data_dir):
+@pytest.mark.plan("unified_batch_backfill")
+def test_the_backfill_wraps_each_surviving_row(result, data_dir):
     expected = {
         (source, row["record_id"]): (row["timestamp"], expected_payload(source, row))
         for source in KEYS
         for row in run_sql(data_dir, f"FROM {{{{clean_{source}}}}}").to_pylist()
     }
-    events = dicts(PLANS["unified_batch_backfill"](spark, data_dir))
+    events = result.to_pylist()
     assert len(events) == len(expected)
     assert expected == {
-        (event["source"], event["record_id"]): (event["timestamp"], json.loads(event["payload_json"]))
-        for event in events
+        (row["source"], row["record_id"]): (row["timestamp"], json.loads(row["payload_json"]))
+        for row in events
     }
 
 
-def test_the_web_stream_writes_a_copy_from_the_first_on_time_delivery(spark, data_dir):
+@pytest.mark.plan("web_stream_clean")
+def test_the_web_stream_writes_a_copy_from_the_first_on_time_delivery(result, data_dir):
     allowed = run_sql(data_dir, "FROM {{first_delivered_requests}}").to_pylist()
-    written = dicts(PLANS["web_stream_clean"](spark, data_dir))
+    written = result.to_pylist()
     assert Counter((row["session_id"], row["timestamp"]) for row in written) == Counter(
         {(row["session_id"], row["timestamp"]) for row in allowed}
     )
     assert {tuple(row.items()) for row in written} <= {tuple(row.items()) for row in allowed}
 
 
-def test_live_metrics_cover_every_batch_of_every_stream(spark, odd_dir):
-    points = dicts(PLANS["live_progress_metrics"](spark, odd_dir))
+@pytest.mark.plan("live_progress_metrics")
+@only("odd_dir")
+def test_live_metrics_cover_every_batch_of_every_stream(result):
+    points = result.to_pylist()
     batches = defaultdict(list)
     for point in points:
         batches[point["app_name"], point["metric_name"]].append(point["batch_id"])
@@ -113,12 +126,13 @@ def test_live_metrics_cover_every_batch_of_every_stream(spark, odd_dir):
     assert all(point["value"] > 0 for point in points if point["unit"] == "Milliseconds")
 
 
-def test_actor_estimates_are_close(spark, data_dir):
+@pytest.mark.plan("approx_daily_actors")
+def test_actor_estimates_are_close(result, data_dir):
     exact = {
         (row["source"], row["event_date"]): row
         for row in run_sql(data_dir, "FROM {{exact_daily_actors}}").to_pylist()
     }
-    estimates = dicts(PLANS["approx_daily_actors"](spark, data_dir))
+    estimates = result.to_pylist()
     assert len(estimates) == len(exact)
     for row in estimates:
         truth = exact.pop((row["source"], row["event_date"]))
@@ -126,18 +140,64 @@ def test_actor_estimates_are_close(spark, data_dir):
         assert row["actors"] == pytest.approx(truth["actors"], rel=0.03)
 
 
-def test_delay_percentiles_have_nearly_the_exact_rank(spark, data_dir):
+@pytest.mark.plan("hot_message_keys")
+def test_hot_keys_are_all_found_and_nearly_exactly_counted(result, data_dir):
+    exact = {
+        (row["source"], row["msg_key"]): (row["messages"], row["keyed_messages"])
+        for row in run_sql(data_dir, "FROM {{exact_key_counts}}").to_pylist()
+    }
+    for row in result.to_pylist():
+        messages, keyed = exact.pop((row["source"], row["msg_key"]))
+        assert row["keyed_messages"] == keyed
+        assert messages >= keyed * 0.005
+        assert abs(row["messages"] - messages) <= keyed * 0.00125
+    assert all(messages < keyed * 0.01 for messages, keyed in exact.values())
+
+
+@pytest.mark.plan("dead_letter_top_up")
+@only("odd_dir")
+def test_the_top_up_holds_the_recovered_sales_that_no_readable_message_delivered(result, data_dir):
+    replayed = run_sql(data_dir, result_statements()["dead_letter_replay"]).to_pylist()
+    readable = run_sql(data_dir, "FROM {{clean_topic_sales}}")["transaction_id"].to_pylist()
+    complete = [row for row in replayed if None not in map(row.get, REQUIRED["sales"])]
+    events = result.to_pylist()
+    assert {event["source"] for event in events} == set(KEYS)
+    assert sorted(event["record_key"] for event in events if event["source"] == "sales") == sorted(
+        {row["transaction_id"] for row in complete} - set(readable)
+    )
+
+
+@pytest.mark.plan("ingest_state_report")
+@only("sample_dir")
+def test_the_state_report_counts_the_web_keys_ahead_of_the_watermark(result, data_dir):
+    usable = run_sql(data_dir, "FROM {{message_outcomes}} WHERE outcome = 'usable'").to_pylist()
+    slowest = min(max(row["timestamp"] for row in usable if row["source"] == s) for s in KEYS)
+    forgotten_up_to = slowest - timedelta(minutes=20, microseconds=slowest.microsecond % 1000)
+    web = [row for row in usable if row["source"] == "web" and row["timestamp"] > forgotten_up_to]
+    report = {row["source"]: row for row in result.to_pylist()}
+    assert report["web"]["remembered_keys"] == len({row["record_key"] for row in web})
+
+
+@pytest.mark.plan("ingest_state_report")
+@only("empty_dir")
+def test_without_messages_nothing_is_remembered(result):
+    assert result.num_rows == 0
+
+
+@pytest.mark.plan("arrival_delay_quantiles")
+def test_delay_percentiles_have_nearly_the_exact_rank(result, data_dir):
     days = {
         (row["source"], row["arrival_date"]): row["delays"]
         for row in run_sql(data_dir, "FROM {{sorted_daily_delays}}").to_pylist()
     }
-    estimates = dicts(PLANS["arrival_delay_quantiles"](spark, data_dir))
+    estimates = result.to_pylist()
     assert sorted((row["source"], row["arrival_date"], row["percentile"]) for row in estimates) == [
         (*day, percentile) for day in sorted(days) for percentile in (50, 90, 95, 99)
     ]
     for row in estimates:
         delays = days[row["source"], row["arrival_date"]]
-        lowest, highest = bisect_left(delays, row["delay_ms"]) + 1, bisect_right(delays, row["delay_ms"])
+        lowest = bisect_left(delays, row["delay_ms"]) + 1
+        highest = bisect_right(delays, row["delay_ms"])
         wanted, slack = len(delays) * row["percentile"] / 100, len(delays) / 1000 + 1
         assert row["row_count"] == len(delays)
         assert lowest <= highest

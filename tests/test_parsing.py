@@ -7,27 +7,34 @@ import pytest
 
 from feedloom import SALES, SOCIAL, WEB
 from feedloom.operators.parsing import dead_letters, parse, split_leniently, well_formed
-from feedloom.operators.repair import repair
+from feedloom.operators.repair import recovered_records, repair
 from tests.support import EPOCH, at, dicts, messages, values
 
 REASON_EXAMPLES = {
     "null_payload": [None],
     "blank_payload": ["", " ", " \t\r\n"],
-    "malformed_json": ["not json", '{"ip":"10', "{ping}", " ", "\f", "404 not found", '{"a":1,}'],
+    "malformed_json": [
+        *(r'{"ip":"\x"}', '{"url":"a\nb"}', '{"ip":{"a":}}', '{"ip":[1,}'),
+        *("not json", '{"ip":"10', "{ping}", " ", "\f", "404 not found", '{"a":1,}'),
+    ],
     "schema_mismatch": [
         *("[]", '[{"ip":"a"}]', '"text"', "5", "null", "true"),
         *('{"status":"200"}', '{"status":1.5}', '{"status":2147483648}', '{"status":""}'),
         *('{"timestamp":"soon"}', '{"timestamp":"10:00"}', '{"timestamp":"2025"}'),
         *('{"timestamp":"2025-02-30T00:00:00Z"}', '{"timestamp":1741564800000}'),
     ],
-    None: ["{}", '{"Status":"x"}', '{"edge":{"status":"x"}}', '{"_corrupt_record":"x"}', '{"ip":7}'],
+    None: [
+        *("{}", '{"ip":7}', '{"Status":"x"}'),
+        *('{"edge":{"status":"x"}}', '{"_corrupt_record":"x"}'),
+    ],
 }
 
 
+@pytest.mark.parametrize("needed", [None, ()], ids=["all fields", "no text fields"])
 @pytest.mark.parametrize("reason", REASON_EXAMPLES)
-def test_each_message_gets_its_reason(spark, reason):
+def test_each_message_gets_its_reason(spark, reason, needed):
     texts = REASON_EXAMPLES[reason]
-    parsed = dicts(parse(messages(spark, texts), WEB))
+    parsed = dicts(parse(messages(spark, texts), WEB, needed))
     assert {row["raw_payload"]: row["reason"] for row in parsed} == dict.fromkeys(texts, reason)
 
 
@@ -83,14 +90,21 @@ def test_repair_unwraps_once_and_unquotes_plain_numbers(spark):
     inner = '{"price":"-1.50","quantity":"007","currency":"12"}'
     texts = [inner, f" [ {inner} ]\n", json.dumps(inner)]
     repaired = repair(dead_letters(messages(spark, texts), SALES), SALES)
-    assert values(repaired, "recovered", "price", "quantity", "currency") == [(True, -1.5, 7, "12")] * 3
+    found = values(repaired, "recovered", "price", "quantity", "currency")
+    assert found == [(True, -1.5, 7, "12")] * 3
+
+
+def test_a_recovered_post_keeps_its_own_source(spark):
+    letters = dead_letters(messages(spark, ['[{"source":"net"}]', "oops"]), SOCIAL)
+    assert values(recovered_records(letters, SOCIAL), "msg_offset", "source") == [(0, "net")]
 
 
 def test_repair_leaves_other_damage_alone(spark):
     good = '{"user_id":"u"}'
     texts = [None, "", good[:-2], f"[{good},{good}]", f"[[{good}]]", json.dumps([good])]
     texts += [json.dumps(f"[{good}]"), json.dumps(json.dumps(good)), f"[{good}"]
-    texts += [{"user_id": "u", "quantity": bad} for bad in ("1.5", "+1", " 1", "1\n", "٣", str(2**31))]
+    quantities = ("1.5", "+1", " 1", "1\n", "٣", str(2**31))
+    texts += [{"user_id": "u", "quantity": bad} for bad in quantities]
     texts += [{"user_id": "u", "price": bad} for bad in ("1e3", "1.", ".5", "12,50")]
     texts += [{"user_id": "u", "price": "1", "timestamp": "soon"}]
     repaired = repair(dead_letters(messages(spark, texts), SALES), SALES)

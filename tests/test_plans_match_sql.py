@@ -2,13 +2,15 @@
 
 import pytest
 
-from feedloom.plans.catalog import PLANS
 from feedloom.plans.statements import result_statements
 from tests.support import assert_same_rows, run_sql
 
-STATEMENTS = result_statements()
+STATEMENTS = [
+    pytest.param(statement, id=name, marks=pytest.mark.plan(name))
+    for name, statement in result_statements().items()
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_plan_matches_its_statement(spark, data_dir, name):
-    assert_same_rows(PLANS[name](spark, data_dir).toArrow(), run_sql(data_dir, STATEMENTS[name]))
+@pytest.mark.parametrize("statement", STATEMENTS)
+def test_plan_matches_its_statement(result, data_dir, statement):
+    assert_same_rows(result, run_sql(data_dir, statement))

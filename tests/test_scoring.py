@@ -2,6 +2,8 @@
 
 import math
 import re
+import string
+import sys
 import threading
 
 import numpy as np
@@ -23,7 +25,7 @@ PRICE_SCHEMA = "product_id string, currency string, price double"
 
 
 def events_of(spark, payloads):
-    rows = [{"event_id": n, "source": "web", "payload_json": text} for n, text in enumerate(payloads)]
+    rows = [{"event_id": n, "source": "web", "payload_json": p} for n, p in enumerate(payloads)]
     return frame(spark, rows, SCHEMAS["stored_events"])
 
 
@@ -60,6 +62,13 @@ def test_a_saved_term_model_counts_each_ascii_word_once(spark, tmp_path, form):
         assert row["prediction"] == float(z > 0)
 
 
+def test_no_other_character_passes_for_an_ascii_letter(spark):
+    others = [chr(code) for code in range(128, sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    model = TermModel({"": 1.0} | dict.fromkeys(string.ascii_lowercase, 1.0)).as_pipeline()
+    scored = score_with_model(events_of(spark, [" ".join(others)]), model)
+    assert values(scored, "probability") == [0.5]
+
+
 def test_a_table_of_too_many_weights_is_refused(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(terms, "MAX_WEIGHTS", 10)
     with pytest.raises(ValueError, match="too many"):
@@ -130,9 +139,8 @@ def test_the_refit_reaches_the_optimum(spark, request, folder):
         """SELECT coalesce(payload_json, '') AS text, label
         FROM stored_events JOIN event_labels USING (event_id) WHERE label IN (0, 1)""",
     )
-    words = [
-        {BIAS, *map(str.lower, re.findall("[A-Za-z]+", text))} for text in examples["text"].to_pylist()
-    ]
+    texts = examples["text"].to_pylist()
+    words = [{BIAS, *map(str.lower, re.findall("[A-Za-z]+", text))} for text in texts]
     features = np.array([[term in held for term in vocabulary] for held in words], dtype=float)
     optimum = newton_fit(features, examples["label"].to_numpy())
 
@@ -175,7 +183,8 @@ def test_prices_factor_into_product_and_currency_despite_outliers(spark):
 
     asked = [("p1", "USD"), ("p20", "jpy "), ("unseen", "USD"), ("unseen", None)]
     rows = frame(spark, [{"product_id": p, "currency": c} for p, c in asked], PRICE_SCHEMA)
-    prices = [row["predicted_price"] for row in dicts(score_with_model(rows, model, "predicted_price"))]
+    estimates = dicts(score_with_model(rows, model, "predicted_price"))
+    prices = [row["predicted_price"] for row in estimates]
     assert prices[:2] == pytest.approx([1, 3000], rel=0.05)
     assert 1 < prices[2] < 30
     assert 0 < prices[3] < math.inf

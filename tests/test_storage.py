@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom import SALES
+from feedloom import SALES, SOCIAL
 from feedloom.batch import upkeep
-from feedloom.batch.backfill import backfill
+from feedloom.batch.backfill import backfill, top_up
 from feedloom.batch.merge import merge_records
 from feedloom.batch.quarantine import quarantine_incomplete, replay_dead_letters
 from feedloom.operators.parsing import dead_letters
@@ -16,7 +16,7 @@ from feedloom.storage.journal import Journal
 from feedloom.storage.keyed import KeyedTable
 from feedloom.storage.parquet import append_new, publish, read_published
 from feedloom.storage.workspace import new_folder, scratch_folder, shared_folder
-from tests.support import assert_same_rows, at, landed, messages, sale, values
+from tests.support import assert_same_rows, at, landed, messages, post, sale, values
 
 
 def changes_win(stored, changes):
@@ -135,6 +135,20 @@ def test_a_second_backfill_leaves_each_event_once(spark, tmp_path):
     assert all("/source=sales/" in name for name in stored.inputFiles())
 
 
+def test_a_top_up_adds_only_the_records_that_the_table_lacks(spark, tmp_path):
+    unified = backfill({SALES: landed(spark, SALES, [sale("a")])}, str(tmp_path / "unified"))
+    extra = {
+        SALES: landed(spark, SALES, [sale("a"), sale("b", 1), sale("b", 2), sale(user_id=None)]),
+        SOCIAL: landed(spark, SOCIAL, [post("a")]),
+    }
+    added = top_up(extra, unified, str(tmp_path / "added"))
+    assert added.columns == unified.columns
+    assert values(added, "source", "record_key", "timestamp") == [
+        ("sales", "b", at(2)),
+        ("social", "a", at()),
+    ]
+
+
 def test_rejected_rows_are_stored_whole(spark, tmp_path):
     rows = landed(spark, SALES, [sale(), sale(user_id=None, product_id=None, price=2.0)])
     quarantine_incomplete({SALES: rows}, str(tmp_path))
