@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The four characters that JSON treats as white space.
-WHITE_SPACE = " \t\r\n"
-
 _PAYLOAD_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
@@ -15,23 +12,18 @@ _PAYLOAD_OPTIONS = {
 }
 
 
-def stripped(text: Column) -> Column:
-    """`text` without outer JSON white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def is_blank(text: Column) -> Column:
-    """Whether `text` is empty or holds only JSON white space."""
-    return stripped(text) == ""
+def stripped_sql(text: str) -> str:
+    """SQL for the expression `text` without outer JSON white space."""
+    return rf"btrim({text}, ' \t\r\n')"
 
 
-def is_json(text: Column) -> Column:
-    """Whether `text` is one JSON value.
+def is_json_sql(text: str) -> str:
+    """SQL for whether the expression `text` is one JSON value.
 
     Spark stops reading after the first value and would take `404 not found` for a number.
     Nesting the text in an object makes it read to the end.
     """
-    return F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return f"""(try_parse_json('{{"value":' || {text} || '}}') IS NOT NULL)"""
 
 
 def json_kind(value: Column) -> Column:

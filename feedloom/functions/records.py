@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 from itertools import starmap
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +12,14 @@ from pyspark.sql.types import DataType, StringType, TimestampType
 from feedloom.feeds import Feed
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this is pushed into a Parquet scan."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names), F.lit(True))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
 def is_complete(feed: Feed) -> Column:

@@ -6,16 +6,14 @@ Nothing here shuffles or keeps state, so every function takes a table and a stre
 from __future__ import annotations
 
 from collections.abc import Collection
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from feedloom.feeds import BROKER_ORDER, Feed
-from feedloom.functions.json_text import is_blank, is_json
-from feedloom.functions.records import is_complete
+from feedloom.functions.json_text import is_json_sql, stripped_sql
+from feedloom.functions.records import is_complete, quoted
 
 NULL_PAYLOAD = "null_payload"
 BLANK_PAYLOAD = "blank_payload"
@@ -40,7 +38,7 @@ _READ_OPTIONS = {
 }
 
 # Epoch seconds of the years 1 to 9999. Milliseconds sent in place of seconds fall outside.
-_CALENDAR = (-62_135_596_800, 253_402_300_799)
+_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
 
 
 def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "record") -> DataFrame:
@@ -54,24 +52,25 @@ def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "recor
     # The optimizer copies a plain expression into every filter that uses it. It cannot look
     # through a generator, so exploding a one-element array parses each text exactly once.
     once = F.explode(F.array(F.from_json(text, with_corrupt, _READ_OPTIONS)))
-    parsed, raw = F.col(into), F.col(text)
-
-    values = {name: parsed[name] for name in schema.fieldNames()}
-    checks = [parsed.isNotNull(), parsed[_CORRUPT].isNull()]
-    for name in (field.name for field in schema if isinstance(field.dataType, TimestampType)):
-        in_calendar = F.unix_seconds(parsed[name]).between(*_CALENDAR)
-        values[name] = F.when(in_calendar, parsed[name])
-        checks.append(parsed[name].isNull() | in_calendar)
-
-    reason = (
-        F.when(reduce(and_, checks), None)
-        .when(raw.isNull(), NULL_PAYLOAD)
-        .when(is_blank(raw), BLANK_PAYLOAD)
-        .when(is_json(raw), SCHEMA_MISMATCH)
-        .otherwise(MALFORMED_JSON)
-    )
-    fields = F.struct(*(value.alias(name) for name, value in values.items()))
-    result = F.struct(fields.alias("fields"), reason.alias("reason"))
+
+    raw, parsed = quoted(text), quoted(into)
+    fields, checks = [], [f"{parsed} IS NOT NULL", f"{parsed}.{_CORRUPT} IS NULL"]
+    for field in schema:
+        value = f"{parsed}.{quoted(field.name)}"
+        if isinstance(field.dataType, TimestampType):
+            in_calendar = f"unix_seconds({value}) {_IN_CALENDAR}"
+            checks.append(f"({value} IS NULL OR {in_calendar})")
+            value = f"if({in_calendar}, {value}, NULL)"
+        fields.append(f"{value} AS {quoted(field.name)}")
+
+    reason = f"""CASE
+        WHEN {" AND ".join(checks)} THEN NULL
+        WHEN {raw} IS NULL THEN '{NULL_PAYLOAD}'
+        WHEN {stripped_sql(raw)} = '' THEN '{BLANK_PAYLOAD}'
+        WHEN {is_json_sql(raw)} THEN '{SCHEMA_MISMATCH}'
+        ELSE '{MALFORMED_JSON}'
+    END"""
+    result = F.expr(f"struct(struct({', '.join(fields)}) AS fields, {reason} AS reason)")
     return rows.withColumn(into, once).withColumn(into, result)
 
 
@@ -86,20 +85,19 @@ def parse(messages: DataFrame, feed: Feed, needed: Collection[str] | None = None
         for field in feed.schema
         if needed is None or field.name in needed or not isinstance(field.dataType, StringType)
     ]
-    texts = messages.withColumn("raw_payload", F.col("msg_value").cast("string"))
-    return read_json(texts, "raw_payload", StructType(fields)).select(
-        *texts.columns, "record.reason", "record.fields.*"
-    )
+    texts = messages.selectExpr("*", "CAST(msg_value AS STRING) AS raw_payload")
+    records = read_json(texts, "raw_payload", StructType(fields))
+    return records.select("*", "record.reason", "record.fields.*").drop(records["record"])
 
 
 def well_formed(messages: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of the readable messages, each with its position at the broker."""
-    return parse(messages, feed).where(F.col("reason").isNull()).select(*BROKER_ORDER, *feed.fields)
+    return parse(messages, feed).where("reason IS NULL").select(*BROKER_ORDER, *feed.fields)
 
 
 def dead_letters(messages: DataFrame, feed: Feed) -> DataFrame:
     """The messages that `well_formed` leaves out, with their text and the reason."""
-    unreadable = parse(messages, feed, needed=()).where(F.col("reason").isNotNull())
+    unreadable = parse(messages, feed, needed=()).where("reason IS NOT NULL")
     return unreadable.select(
         F.lit(feed.source).alias("source"), *BROKER_ORDER, "raw_payload", "reason"
     )

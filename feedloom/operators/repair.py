@@ -10,12 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructField, StructType
 
 from feedloom.feeds import BROKER_ORDER, Feed
-from feedloom.functions.json_text import is_json, stripped
+from feedloom.functions.json_text import is_json_sql, stripped_sql
 from feedloom.operators.parsing import read_json
 
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
+# The element of a one-element array, the content of a string, or else the JSON text itself.
+_UNWRAPPED = f"""CASE
+    WHEN NOT {is_json_sql("_text")} THEN NULL
+    WHEN _text LIKE '[%' AND json_array_length(_text) = 1 THEN substr(_text, 2, length(_text) - 2)
+    WHEN _text LIKE '"%' THEN CAST(try_parse_json(_text) AS STRING)
+    ELSE _text
+END"""
+
 
 def repair(letters: DataFrame, feed: Feed) -> DataFrame:
     """Add `recovered` and the feed's fields, which are null unless the letter was recovered.
@@ -28,7 +36,8 @@ def repair(letters: DataFrame, feed: Feed) -> DataFrame:
     numbers_as_text = StructType(
         [StructField(f.name, StringType()) if f.name in numeric else f for f in feed.schema]
     )
-    rows = letters.withColumn("_text", _unwrapped(F.col("raw_payload")))
+    rows = letters.withColumn("_text", F.expr(stripped_sql("raw_payload")))
+    rows = rows.withColumn("_text", F.expr(_UNWRAPPED))
     rows = read_json(rows, "_text", feed.schema, into="_typed")
     rows = read_json(rows, "_text", numbers_as_text, into="_loose")
 
@@ -52,17 +61,6 @@ def recovered_records(letters: DataFrame, feed: Feed) -> DataFrame:
     return repaired.where("recovered").select(*BROKER_ORDER, *feed.fields)
 
 
-def _unwrapped(raw: Column) -> Column:
-    text = stripped(raw)
-    inside_brackets = F.substring(text, 2, F.length(text) - 2)
-    return (
-        F.when(~is_json(text), None)
-        .when(text.startswith("[") & (F.json_array_length(text) == 1), inside_brackets)
-        .when(text.startswith('"'), F.try_parse_json(text).cast("string"))
-        .otherwise(text)
-    )
-
-
 def _unquoted(text: Column, field: StructField) -> Column:
     spelling = _WHOLE_NUMBER if isinstance(field.dataType, IntegralType) else _DECIMAL_NUMBER
     return F.when(text.rlike(spelling), text.try_cast(field.dataType))

@@ -13,6 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.functions.measures import total
 from feedloom.scoring.evaluation import with_labels
 from feedloom.scoring.terms import BIAS, TermModel, term_features
 from feedloom.storage.workspace import materialise
@@ -42,17 +43,23 @@ def refit(
 ) -> Refit | None:
     """Minimise the mean log loss plus `penalty` times the sum of squared term weights.
 
-    Returns None unless both labels occur. Raises `NotConvergedError` unless the gradient shows
-    the weights to be within about `tolerance` of the optimum.
+    Events with the same terms and label are counted up first, and the fit iterates over those
+    counts. Returns None unless both labels occur. Raises `NotConvergedError` unless the gradient
+    shows the weights to be within about `tolerance` of the optimum.
     """
     featured = term_features(vocabulary).transform(with_labels(events, labels))
-    examples = materialise(featured.select("features", "label"), "examples")
-    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    patterns = featured.groupBy("features", "label").agg(F.count("*").alias("events"))
+    examples = materialise(patterns, "examples")
+    count, positives = examples.agg(total("events"), total(F.expr("events * label"))).first()
     if not 0 < positives < count:
         return None
 
     fitted = LogisticRegression(
-        regParam=2 * penalty, standardization=False, maxIter=max_iterations, tol=1e-9
+        weightCol="events",
+        regParam=2 * penalty,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-9,
     ).fit(examples)
     term_counts, gradient = _counts_and_gradient(fitted, examples, count, positives, penalty)
     distance = float(np.linalg.norm(gradient)) / (2 * penalty)
@@ -60,7 +67,7 @@ def refit(
         raise NotConvergedError(f"the weights may be {distance:.3g} from the optimum")
 
     weights = dict(zip(vocabulary, fitted.coefficients.toArray().tolist()))
-    counts = dict(zip(vocabulary, term_counts.astype(np.int64).tolist()))
+    counts = dict(zip(vocabulary, np.rint(term_counts).astype(np.int64).tolist()))
     return Refit(TermModel({BIAS: fitted.intercept, **weights}), {BIAS: count, **counts})
 
 
@@ -77,14 +84,15 @@ def refit_report(spark: SparkSession, result: Refit | None) -> DataFrame:
 def _counts_and_gradient(
     fitted: LogisticRegressionModel, examples: DataFrame, count: int, positives: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    features, probability = F.col("features"), vector_to_array(F.col("probability"))[1]
+    features, events = F.col("features"), F.col("events").cast("double")
+    probability = vector_to_array(F.col("probability"))[1]
     present, expected, observed, expected_positives = (
         fitted.transform(examples)
         .agg(
-            Summarizer.numNonZeros(features),
-            Summarizer.sum(features, probability),
-            Summarizer.sum(features, F.col("label").cast("double")),
-            F.sum(probability),
+            Summarizer.sum(features, events),
+            Summarizer.sum(features, events * probability),
+            Summarizer.sum(features, events * F.col("label")),
+            F.sum(events * probability),
         )
         .first()
     )

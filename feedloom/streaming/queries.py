@@ -34,11 +34,11 @@ _REQUIRED = {
     f"{_STREAMING}.multipleWatermarkPolicy": "min",
     f"{_STREAMING}.noDataMicroBatches.enabled": "true",
 }
-# Unless the session says otherwise, state lives off the heap, and a task keeps one file open for
-# each source instead of sorting its rows by source.
-_PREFERRED = {
+# The rest applies unless the session says otherwise. A task keeps one file open for each source
+# instead of sorting its rows by source.
+_PREFERRED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_PREFERRED_FOR_LARGE_STATE = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 # A running stream uploads only its changes, and snapshots its state in the background. A draining
 # one may stop before that happens, and would then replay all earlier changes at every start.
@@ -64,12 +64,15 @@ class StreamOptions:
         name: The job's name, which starts the name of each of its streams.
         state_partitions: How many tasks share a stream's state; by default the session's shuffle
             partitions. The first run fixes this for the life of the checkpoint.
+        small_state: Keep state on the heap instead of in RocksDB, which is quicker where it fits.
+            The first run fixes this too.
     """
 
     checkpoints: str
     trigger: str = EVERY_MINUTE
     name: str = "feedloom"
     state_partitions: int | None = None
+    small_state: bool = False
 
 
 class StreamGroup:
@@ -154,6 +157,8 @@ def run_stream(
 
 def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     preferred = dict(_PREFERRED)
+    if not options.small_state:
+        preferred |= _PREFERRED_FOR_LARGE_STATE
     if options.trigger != DRAIN:
         preferred |= _PREFERRED_WHEN_RUNNING
     if Location(spark, options.checkpoints).is_local():
