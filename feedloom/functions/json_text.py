@@ -1,4 +1,4 @@
-"""Tests on JSON text, and the one way records are written as JSON."""
+"""Tests on JSON text, times in JSON, and the one way records are written as JSON."""
 
 from __future__ import annotations
 
@@ -11,6 +11,14 @@ _PAYLOAD_OPTIONS = {
     "ignoreNullFields": "true",
 }
 
+# The parts of an ISO 8601 date and time.
+_UP_TO_MINUTES = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d{1,9})?"
+_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+
+# Epoch seconds of the years 1 to 9999. Milliseconds sent in place of seconds fall outside.
+_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
+
 
 def stripped_sql(text: str) -> str:
     """SQL for the expression `text` without outer JSON white space."""
@@ -26,6 +34,27 @@ def is_json_sql(text: str) -> str:
     return f"""(try_parse_json('{{"value":' || {text} || '}}') IS NOT NULL)"""
 
 
+def time_sql(value: str, text: str) -> str:
+    """SQL for the instant that a variant `value` gives as ISO 8601 `text` or as epoch seconds.
+
+    Anything else is null. A bare cast would read "10:00" as today and "12345" as a year, and one
+    such message would push a watermark past all real events. A time without a zone is UTC.
+    """
+    number = f"CAST({value} AS BIGINT)"
+    complete = rf"r'\A{_UP_TO_MINUTES}{_SECONDS}(?:{_ZONE})\z'"
+    shortened = rf"r'\A({_UP_TO_MINUTES})({_SECONDS})?({_ZONE})?\z'"
+    completed = " || ".join(
+        f"coalesce(nullif(regexp_extract({text}, {shortened}, {group}), ''), '{default}')"
+        for group, default in enumerate(["", ":00", "Z"], start=1)
+    )
+    return f"""CASE
+        WHEN {text} RLIKE {complete} THEN try_cast({text} AS TIMESTAMP_LTZ)
+        WHEN schema_of_variant({value}) = 'BIGINT'
+            THEN timestamp_seconds(if({number} {_IN_CALENDAR}, {number}, NULL))
+        WHEN {text} RLIKE {shortened} THEN try_cast({completed} AS TIMESTAMP_LTZ)
+    END"""
+
+
 def json_kind(value: Column) -> Column:
     """Which of JSON's six kinds a variant value is."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)

@@ -9,10 +9,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType, VariantType
 
 from feedloom.feeds import BROKER_ORDER, Feed
-from feedloom.functions.json_text import is_json_sql, stripped_sql
+from feedloom.functions.json_text import is_json_sql, stripped_sql, time_sql
 from feedloom.functions.records import is_complete, quoted
 
 NULL_PAYLOAD = "null_payload"
@@ -26,20 +26,13 @@ INCOMPLETE = "incomplete"
 USABLE = "usable"
 
 _CORRUPT = "_corrupt_record"
-
-# Without a format Spark reads "10:00" as today and "12345" as a year, and one such message would
-# push a watermark past all real events. A time without a zone is taken as UTC.
 _READ_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
-    "timestampFormat": "yyyy-MM-dd['T'][ ]HH:mm[:ss][.SSSSSSSSS][XXX][X]",
     "timeZone": "UTC",
 }
 
-# Epoch seconds of the years 1 to 9999. Milliseconds sent in place of seconds fall outside.
-_IN_CALENDAR = "BETWEEN -62135596800 AND 253402300799"
-
 
 def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "record") -> DataFrame:
     """Add a struct column `into` with the `fields` read from the column `text` and a `reason`.
@@ -48,19 +41,19 @@ def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "recor
     their type; otherwise it is one of `REASONS`. A field that doesn't fit is null and leaves the
     others intact.
     """
-    with_corrupt = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
-    # The optimizer copies a plain expression into every filter that uses it. It cannot look
-    # through a generator, so exploding a one-element array parses each text exactly once.
-    once = F.explode(F.array(F.from_json(text, with_corrupt, _READ_OPTIONS)))
-
     raw, parsed = quoted(text), quoted(into)
-    fields, checks = [], [f"{parsed} IS NOT NULL", f"{parsed}.{_CORRUPT} IS NULL"]
+    as_sent, spellings, times, fields = StructType(), {}, {}, []
+    checks = [f"{parsed} IS NOT NULL", f"{parsed}.{_CORRUPT} IS NULL"]
     for field in schema:
         value = f"{parsed}.{quoted(field.name)}"
         if isinstance(field.dataType, TimestampType):
-            in_calendar = f"unix_seconds({value}) {_IN_CALENDAR}"
-            checks.append(f"({value} IS NULL OR {in_calendar})")
-            value = f"if({in_calendar}, {value}, NULL)"
+            as_sent.add(field.name, VariantType())
+            sent, value = value, f"_time_{len(times)}"
+            spellings[value] = F.expr(f"CAST({sent} AS STRING)")
+            times[value] = F.expr(time_sql(sent, value))
+            checks.append(f"({value} IS NOT NULL OR {sent} IS NULL OR is_variant_null({sent}))")
+        else:
+            as_sent.add(field)
         fields.append(f"{value} AS {quoted(field.name)}")
 
     reason = f"""CASE
@@ -70,8 +63,16 @@ def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "recor
         WHEN {is_json_sql(raw)} THEN '{SCHEMA_MISMATCH}'
         ELSE '{MALFORMED_JSON}'
     END"""
-    result = F.expr(f"struct(struct({', '.join(fields)}) AS fields, {reason} AS reason)")
-    return rows.withColumn(into, once).withColumn(into, result)
+    record = f"struct(struct({', '.join(fields)}) AS fields, {reason} AS reason)"
+    # The optimizer copies a plain expression into every filter that uses it. It cannot look
+    # through a generator, so exploding a one-element array parses each text exactly once.
+    return (
+        rows.withColumn(into, F.from_json(text, as_sent.add(_CORRUPT, "string"), _READ_OPTIONS))
+        .withColumns(spellings)
+        .withColumns(times)
+        .withColumn(into, F.expr(f"explode(array({record}))"))
+        .drop(*times)
+    )
 
 
 def parse(messages: DataFrame, feed: Feed, needed: Collection[str] | None = None) -> DataFrame:

@@ -130,6 +130,7 @@ def custom_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest a fourth feed, which takes only its declaration, and read it back as typed rows."""
     records = Tables(spark, data_dir).read("events", APP.schema)
     events = backfill({APP: records}, new_folder(spark, "app"))
-    return unwrap(events, APP.source, APP.schema, keep=["source", "timestamp"]).select(
+    payload = StructType([field for field in APP.schema if field.name != APP.event_time])
+    return unwrap(events, APP.source, payload, keep=["source", "timestamp"]).select(
         "source", "event_id", "timestamp", "user_id", "event_type", "value", "props"
     )

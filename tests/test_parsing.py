@@ -15,6 +15,7 @@ REASON_EXAMPLES = {
     "blank_payload": ["", " ", " \t\r\n"],
     "malformed_json": [
         *(r'{"ip":"\x"}', '{"url":"a\nb"}', '{"ip":{"a":}}', '{"ip":[1,}'),
+        *('{"timestamp":"2025-03-1', '{"timestamp":', '{"timestamp":{"a"', '{"timestamp":17'),
         *("not json", '{"ip":"10', "{ping}", " ", "\f", "404 not found", '{"a":1,}'),
     ],
     "schema_mismatch": [
@@ -22,9 +23,13 @@ REASON_EXAMPLES = {
         *('{"status":"200"}', '{"status":1.5}', '{"status":2147483648}', '{"status":""}'),
         *('{"timestamp":"soon"}', '{"timestamp":"10:00"}', '{"timestamp":"2025"}'),
         *('{"timestamp":"2025-02-30T00:00:00Z"}', '{"timestamp":1741564800000}'),
+        *('{"timestamp":"1741564800"}', '{"timestamp":1741564800.0}', '{"timestamp":1e9}'),
+        *('{"timestamp":""}', '{"timestamp":"null"}', '{"timestamp":[]}', '{"timestamp":true}'),
+        *('{"timestamp":"2025-03-10T00:00:00+25:00"}', '{"timestamp":"2025-03-10T00:61Z"}'),
+        *(f'{{"timestamp":{2**63 - 1}}}', f'{{"timestamp":{10**40}}}'),
     ],
     None: [
-        *("{}", '{"ip":7}', '{"Status":"x"}'),
+        *("{}", '{"ip":7}', '{"Status":"x"}', '{"timestamp":null}'),
         *('{"edge":{"status":"x"}}', '{"_corrupt_record":"x"}'),
     ],
 }
@@ -54,6 +59,9 @@ def test_spellings_of_one_instant(spark):
         "2025-03-09T22:00:00-0200": at(),
         "2025-03-10T00:00Z": at(),
         "2025-03-10 00:00:00": at(),
+        "2025-03-10T00:00": at(),
+        "2025-03-10T02:00+02": at(),
+        "2025-03-10T00:00:00.123456789Z": at(micros=123_456),
         1741564800: at(),
         0: EPOCH,
     }
@@ -86,6 +94,12 @@ def test_lenient_split_keeps_what_can_be_read(spark):
     ]
 
 
+def test_a_bad_time_leaves_the_other_fields_of_a_lenient_split(spark):
+    texts = [{"timestamp": bad, "price": 3} for bad in ("soon", {"a": 1}, 10**15)]
+    rows = split_leniently(messages(spark, texts), SALES)
+    assert values(rows, "timestamp", "price") == [(None, 3.0)] * 3
+
+
 def test_repair_unwraps_once_and_unquotes_plain_numbers(spark):
     inner = '{"price":"-1.50","quantity":"007","currency":"12"}'
     texts = [inner, f" [ {inner} ]\n", json.dumps(inner)]
