@@ -8,7 +8,7 @@ from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.scoring.evaluation import with_labels
+from feedloom.scoring.examples import counted_patterns, with_labels
 from feedloom.storage.workspace import materialise
 
 # Whole words in any script, the HTTP status and the source. Letters next to digits are no word,
@@ -54,15 +54,15 @@ def train_classifier(
         vocabSize=max_words,
         minDF=min(min_events, count),
         binary=True,
-    )
+    ).fit(examples)
     classify = LogisticRegression(
+        weightCol="events",
         regParam=1 / (weight_variance * count),
         standardization=False,
         maxIter=max_iterations,
         tol=1e-4,
-    )
-    fitted = Pipeline(stages=[vectorise, classify]).fit(examples)
-    return PipelineModel([split_words, *fitted.stages])
+    ).fit(counted_patterns(vectorise.transform(examples)))
+    return PipelineModel([split_words, vectorise, classify])
 
 
 def _constant_classifier(probability: float) -> PipelineModel:

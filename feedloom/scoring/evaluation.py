@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.clock import utc_date
 from feedloom.functions.measures import total
 from feedloom.operators.running import Series, running_sum
+from feedloom.scoring.examples import with_labels
 from feedloom.scoring.terms import TermModel, with_log_odds
 from feedloom.storage.workspace import materialise
 
@@ -19,12 +20,6 @@ _MODEL_AND_SOURCE = ("model_name", "source")
 _SCORE_BLOCK = 1 / 1024
 
 
-def with_labels(events: DataFrame, labels: DataFrame) -> DataFrame:
-    """The events that are labelled 0 or 1, with their `label`."""
-    decided = labels.where(F.col("label").isin(0, 1)).select("event_id", "label")
-    return events.join(decided, "event_id")
-
-
 def score_histogram(
     events: DataFrame, labels: DataFrame, models: Mapping[str, TermModel]
 ) -> DataFrame:

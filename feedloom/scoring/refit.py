@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.measures import total
-from feedloom.scoring.evaluation import with_labels
+from feedloom.scoring.examples import counted_patterns, with_labels
 from feedloom.scoring.terms import BIAS, TermModel, term_features
-from feedloom.storage.workspace import materialise
 
 _REPORT_SCHEMA = pa.schema({"term": pa.string(), "events": pa.int64(), "odds_ratio": pa.float64()})
 
@@ -43,13 +42,10 @@ def refit(
 ) -> Refit | None:
     """Minimise the mean log loss plus `penalty` times the sum of squared term weights.
 
-    Events with the same terms and label are counted up first, and the fit iterates over those
-    counts. Returns None unless both labels occur. Raises `NotConvergedError` unless the gradient
-    shows the weights to be within about `tolerance` of the optimum.
+    Returns None unless both labels occur. Raises `NotConvergedError` unless the gradient shows
+    the weights to be within about `tolerance` of the optimum.
     """
-    featured = term_features(vocabulary).transform(with_labels(events, labels))
-    patterns = featured.groupBy("features", "label").agg(F.count("*").alias("events"))
-    examples = materialise(patterns, "examples")
+    examples = counted_patterns(term_features(vocabulary).transform(with_labels(events, labels)))
     count, positives = examples.agg(total("events"), total(F.expr("events * label"))).first()
     if not 0 < positives < count:
         return None

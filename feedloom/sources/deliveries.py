@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.feeds import FEEDS, Feed
@@ -41,10 +42,10 @@ class Inbox:
         folders = [join(self.folder, delivery) for delivery in deliveries]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def stream(self, delivery: str | None = None) -> DataFrame:
-        """The files that a stream hasn't read yet: of one delivery, or of all as they land."""
-        folders = f"{{{escape_glob(delivery)}}}" if delivery else _ANY_DELIVERY
-        pattern = join(escape_glob(self.folder), folders)
+    def stream(self, *deliveries: str) -> DataFrame:
+        """The files that a stream hasn't read yet: of some deliveries, or of all as they land."""
+        names = ",".join(map(escape_glob, deliveries))
+        pattern = join(escape_glob(self.folder), f"{{{names}}}" if deliveries else _ANY_DELIVERY)
         return stream_parquet(self.spark, pattern, self.schema, _FILES_OF_ANY_AGE)
 
     def topics(self, feeds: Sequence[Feed] = FEEDS) -> FileTopics:
@@ -54,6 +55,12 @@ class Inbox:
         return FileTopics(paths, _FILES_OF_ANY_AGE)
 
 
+def delivery_name() -> Column:
+    """On rows as they are read from an inbox: the delivery that each came in."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+
+
 @dataclass(frozen=True)
 class Replay:
     """Deliveries, named oldest first in `names`, that wait in `waiting` to land in `inbox`."""

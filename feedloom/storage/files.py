@@ -14,7 +14,7 @@ def join(folder: str, *names: str) -> str:
 
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
 class Location:

@@ -1,13 +1,13 @@
-"""Stream an inbox with one micro-batch per delivery.
+"""Stream an inbox, judging each delivery by the watermark that the earlier ones set.
 
-What is late depends on where the batches are cut. These jobs therefore resume their stream once
-for each waiting delivery and let it see only that delivery's files. The result is the same
-whether a job is run after every delivery or once after many.
+What is late depends on where the batches are cut. Jobs that remember keys therefore resume their
+stream once for each waiting delivery and let it see only that delivery's files. The result is the
+same whether a job is run after every delivery or once after many.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -19,16 +19,22 @@ from feedloom.functions.clock import watermark_after
 from feedloom.functions.records import is_complete
 from feedloom.operators.cleaning import clean, normalise, stamp
 from feedloom.operators.dedup import EVENT_CLOCK, keep_earliest, thin_copies, with_watermark
-from feedloom.sources.deliveries import Inbox
+from feedloom.sources.deliveries import Inbox, delivery_name
 from feedloom.storage.files import join
 from feedloom.storage.journal import Journal
 from feedloom.storage.parquet import read_written
 from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
 
+# A job without keys to remember takes this many waiting deliveries in one batch.
+_STATELESS_DELIVERIES_PER_BATCH = 32
+
+# For each event-time clock of a job: the newest epoch microsecond it has shown, if any.
+_Newest = list[int | None]
+
 
 @dataclass(frozen=True)
-class _Delivery:
-    """One delivery as a table and as a stream, with the watermark that the earlier ones set."""
+class _Batch:
+    """Deliveries as a table and as a stream, with the watermark that applies to each row."""
 
     rows: DataFrame
     stream: DataFrame
@@ -40,7 +46,7 @@ def clean_deliveries(
 ) -> DataFrame:
     """Clean the waiting deliveries, writing any one on-time copy of a key. Returns the output."""
 
-    def start(streams: StreamGroup, delivery: _Delivery) -> None:
+    def start(streams: StreamGroup, delivery: _Batch) -> None:
         streams.append(feed.source, clean(delivery.stream, feed, lateness), output)
 
     _run_waiting(inbox, options, start)
@@ -57,7 +63,7 @@ def clean_first_arrivals(
     rows go on to the state store. All complete rows move the watermark, written or not.
     """
 
-    def start(streams: StreamGroup, delivery: _Delivery) -> None:
+    def start(streams: StreamGroup, delivery: _Batch) -> None:
         on_time = is_complete(feed) & ~_is_late(feed.event_time, delivery.watermark)
         arrivals = delivery.rows.where(on_time).select(*feed.key, *LANDING_ORDER)
         firsts = keep_earliest(arrivals, feed.key, LANDING_ORDER).select("record_id")
@@ -89,15 +95,15 @@ def quarantine_late_rows(
     sources share the watermark of the slowest, which each quarantined row records.
     """
 
-    def start(streams: StreamGroup, delivery: _Delivery) -> None:
-        timed = delivery.stream.where(F.col("timestamp").isNotNull())
-        is_late = _is_late("timestamp", delivery.watermark)
-        late = timed.where(is_late).withColumn("watermark", delivery.watermark)
+    def start(streams: StreamGroup, batch: _Batch) -> None:
+        timed = batch.stream.where(F.col("timestamp").isNotNull())
+        is_late = _is_late("timestamp", batch.watermark)
+        late = timed.where(is_late).withColumn("watermark", batch.watermark)
         streams.append("on_time", timed.where(~is_late), output, ["source"])
         streams.append("late", late, quarantine, ["source"])
 
     clocks = [F.when(F.col("source") == source, F.col("timestamp")) for source in sources]
-    _run_waiting(inbox, options, start, clocks, lateness)
+    _run_waiting(inbox, options, start, clocks, lateness, _STATELESS_DELIVERIES_PER_BATCH)
     schema = inbox.read().withColumn("watermark", F.col("timestamp")).schema
     return read_written(inbox.spark, quarantine, schema, ["source"])
 
@@ -105,11 +111,12 @@ def quarantine_late_rows(
 def _run_waiting(
     inbox: Inbox,
     options: StreamOptions,
-    start: Callable[[StreamGroup, _Delivery], None],
+    start: Callable[[StreamGroup, _Batch], None],
     clocks: Sequence[Column] = (),
     lateness: timedelta = LATENESS,
+    per_batch: int = 1,
 ) -> None:
-    """Drain the streams that `start` adds, once for each delivery that isn't done yet.
+    """Drain the streams that `start` adds, over the waiting deliveries, `per_batch` at a time.
 
     Spark shows its watermark to no expression, and a checkpoint holds only the combined one. A
     journal beside the checkpoints therefore keeps the newest value of each of the event-time
@@ -119,31 +126,39 @@ def _run_waiting(
     finished, entry = journal.latest()
     newest = entry.get("newest_micros", [None] * len(clocks))
     waiting = [name for name in inbox.deliveries() if name > entry.get("delivery", "")]
-    for number, name in enumerate(waiting, start=finished + 1):
-        slowest = min(newest) if newest and None not in newest else None
-        watermark = watermark_after(F.timestamp_micros(F.lit(slowest).cast("bigint")), lateness)
-        delivery = _Delivery(inbox.read(name), inbox.stream(name), watermark)
+    shown = _newest_by_delivery(inbox.read(*waiting), clocks) if clocks and waiting else {}
+
+    for number, first in enumerate(range(0, len(waiting), per_batch), start=finished + 1):
+        names, slowest = waiting[first : first + per_batch], {}
+        for name in names:
+            slowest[name] = min(newest) if newest and None not in newest else None
+            newest = list(map(_later, newest, shown.get(name, newest)))
+        batch = _Batch(inbox.read(*names), inbox.stream(*names), _watermark(slowest, lateness))
         with StreamGroup(inbox.spark, replace(options, trigger=DRAIN)) as streams:
-            start(streams, delivery)
-            newest = _advanced(newest, delivery.rows, clocks)
+            start(streams, batch)
             streams.wait()
-        journal.add(number, {"delivery": name, "newest_micros": newest})
+        journal.add(number, {"delivery": names[-1], "newest_micros": newest})
+
+
+def _newest_by_delivery(rows: DataFrame, clocks: Sequence[Column]) -> dict[str, _Newest]:
+    maxima = rows.groupBy(delivery_name()).agg(*(F.max(F.unix_micros(clock)) for clock in clocks))
+    return {name: newest for name, *newest in maxima.collect()}
+
+
+def _later(*instants: int | None) -> int | None:
+    return max((instant for instant in instants if instant is not None), default=None)
 
 
-def _advanced(
-    newest: list[int | None], rows: DataFrame, clocks: Sequence[Column]
-) -> list[int | None]:
-    if not clocks:
-        return newest
-    maxima = [
-        F.greatest(F.max(F.unix_micros(clock)), F.lit(before).cast("bigint"))
-        for clock, before in zip(clocks, newest, strict=True)
-    ]
-    return list(rows.agg(*maxima).first())
+def _watermark(slowest: Mapping[str, int | None], lateness: timedelta) -> Column:
+    """Each row's watermark, given where the slowest clock stood before each delivery."""
+    instants = [F.lit(instant).cast("bigint") for instant in slowest.values()]
+    by_name = F.map_from_arrays(F.lit(list(slowest)), F.array(*instants))
+    own = by_name[delivery_name()] if len(instants) > 1 else instants[0]
+    return watermark_after(F.timestamp_micros(own), lateness)
 
 
 def _is_late(event_time: str, watermark: Column) -> Column:
-    return watermark.isNotNull() & (F.col(event_time) <= watermark)
+    return F.coalesce(F.col(event_time) <= watermark, F.lit(False))
 
 
 def _cleaned_output(inbox: Inbox, feed: Feed, output: str) -> DataFrame:

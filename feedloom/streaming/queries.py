@@ -37,8 +37,10 @@ _REQUIRED = {
 # The rest applies unless the session says otherwise. A task keeps one file open for each source
 # instead of sorting its rows by source.
 _PREFERRED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# Keeping count of the stored keys would cost RocksDB a read before every write.
 _PREFERRED_FOR_LARGE_STATE = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A running stream uploads only its changes, and snapshots its state in the background. A draining
 # one may stop before that happens, and would then replay all earlier changes at every start.
