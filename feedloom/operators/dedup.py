@@ -11,6 +11,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -75,26 +76,27 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     A key is remembered until the watermark is one lateness limit past its written copy. Which
     copy within one micro-batch is written is left open.
     """
-    return thin_copies(stream, key).dropDuplicatesWithinWatermark(list(key)).drop(EVENT_CLOCK)
+    # Thinning keeps the newest copy: if that one is late, all are.
+    thinned = thin_copies(stream, key, [-F.unix_micros(EVENT_CLOCK)])
+    return thinned.dropDuplicatesWithinWatermark(list(key)).drop(EVENT_CLOCK)
 
 
-def thin_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key out of each Arrow batch, without a shuffle.
+def thin_copies(stream: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Keep the row of each key that is least in `order` out of each Arrow batch, without a shuffle.
 
     Streaming de-duplication has no partial step of its own and would send every copy of a hot
-    key to one task. The copy kept is the newest by `EVENT_CLOCK`: if that one is late, all are.
-    Only the key and the clock cross into Python.
+    key to one task. Only the key and the order cross into Python.
     """
 
     @F.arrow_udf(BooleanType())
-    def is_newest_copy(keys: pa.Array, clocks: pa.Array) -> pa.Array:
-        by_age = np.argsort(clocks.to_numpy(zero_copy_only=False), kind="stable")
-        ranked = pa.Table.from_struct_array(keys.take(by_age))
-        ranked = ranked.append_column("_rank", pa.array(np.arange(len(keys))))
-        newest = ranked.group_by(list(key), use_threads=False).aggregate([("_rank", "max")])
+    def is_least_copy(keys: pa.Array, places: pa.Array) -> pa.Array:
+        ascending = [(field.name, "ascending") for field in places.type]
+        in_order = pc.sort_indices(pa.RecordBatch.from_struct_array(places), ascending)
+        copies = pa.Table.from_struct_array(keys.take(in_order)).append_column("_row", in_order)
+        least = copies.group_by(list(key), use_threads=False).aggregate([("_row", "first")])
         kept = np.zeros(len(keys), dtype=bool)
-        kept[by_age[newest["_rank_max"].to_numpy()]] = True
+        kept[least["_row_first"].to_numpy()] = True
         return pa.array(kept)
 
-    is_kept = is_newest_copy.asNondeterministic()
-    return stream.where(is_kept(F.struct(*key), F.unix_micros(EVENT_CLOCK)))
+    is_kept = is_least_copy.asNondeterministic()
+    return stream.where(is_kept(F.struct(*key), F.struct(*order)))

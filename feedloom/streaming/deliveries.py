@@ -7,8 +7,8 @@ same whether a job is run after every delivery or once after many.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -23,33 +23,22 @@ from feedloom.sources.deliveries import Inbox, delivery_name
 from feedloom.storage.files import join
 from feedloom.storage.journal import Journal
 from feedloom.storage.parquet import read_written
+from feedloom.storage.workspace import scratch_folder
 from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
 
 # A job without keys to remember takes this many waiting deliveries in one batch.
 _STATELESS_DELIVERIES_PER_BATCH = 32
 
-# For each event-time clock of a job: the newest epoch microsecond it has shown, if any.
-_Newest = list[int | None]
-
-
-@dataclass(frozen=True)
-class _Batch:
-    """Deliveries as a table and as a stream, with the watermark that applies to each row."""
-
-    rows: DataFrame
-    stream: DataFrame
-    watermark: Column
-
 
 def clean_deliveries(
     inbox: Inbox, feed: Feed, output: str, options: StreamOptions, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Clean the waiting deliveries, writing any one on-time copy of a key. Returns the output."""
 
-    def start(streams: StreamGroup, delivery: _Batch) -> None:
-        streams.append(feed.source, clean(delivery.stream, feed, lateness), output)
+    def start(streams: StreamGroup, names: Sequence[str]) -> None:
+        streams.append(feed.source, clean(inbox.stream(*names), feed, lateness), output)
 
-    _run_waiting(inbox, options, start)
+    _Backlog(inbox, options).drain(start)
     return _cleaned_output(inbox, feed, output)
 
 
@@ -59,25 +48,32 @@ def clean_first_arrivals(
     """Like `clean_deliveries`, but of a key's on-time copies the first to arrive is written.
 
     Spark's de-duplication keeps whichever copy it meets first, and a stream cannot be sorted. So
-    an aggregate over the delivery's key columns names each key's first arrival, and only those
-    rows go on to the state store. All complete rows move the watermark, written or not.
+    one aggregate over the key columns names the first arrival of each key that a delivery repeats,
+    and the stream drops the other copies on its way to the state store. They still move the
+    watermark.
     """
-
-    def start(streams: StreamGroup, delivery: _Batch) -> None:
-        on_time = is_complete(feed) & ~_is_late(feed.event_time, delivery.watermark)
-        arrivals = delivery.rows.where(on_time).select(*feed.key, *LANDING_ORDER)
-        firsts = keep_earliest(arrivals, feed.key, LANDING_ORDER).select("record_id")
-        rows = with_watermark(delivery.stream.where(is_complete(feed)), feed.event_time, lateness)
-        unique = (
-            thin_copies(rows, ["record_id"])
-            .join(firsts, "record_id", "left_semi")
-            .dropDuplicatesWithinWatermark(list(feed.key))
-            .drop(EVENT_CLOCK)
+    clock = F.when(is_complete(feed), F.col(feed.event_time))
+    backlog = _Backlog(inbox, options, [clock], lateness)
+
+    def is_on_time(names: Sequence[str]) -> Column:
+        return is_complete(feed) & ~_is_late(feed.event_time, backlog.watermark(names))
+
+    def start(streams: StreamGroup, names: Sequence[str]) -> None:
+        on_time = inbox.stream(*names).where(is_on_time(names))
+        timed = with_watermark(on_time, feed.event_time, lateness)
+        rows = thin_copies(timed, feed.key, LANDING_ORDER)
+        first = firsts.where(F.col("_delivery").isin(*names))
+        is_later_copy = [*_same_key(rows, first, feed), rows["record_id"] != first["record_id"]]
+        unique = rows.join(first, is_later_copy, "left_anti").dropDuplicatesWithinWatermark(
+            list(feed.key)
         )
-        streams.append(feed.source, stamp(normalise(unique, feed)), output)
+        streams.append(feed.source, stamp(normalise(unique.drop(EVENT_CLOCK), feed)), output)
 
-    clock = F.when(is_complete(feed), F.col(feed.event_time))
-    _run_waiting(inbox, options, start, [clock], lateness)
+    if backlog.names:
+        with scratch_folder(inbox.spark) as scratch:
+            waiting = inbox.read(*backlog.names).where(is_on_time(backlog.names))
+            firsts = _first_of_repeated_keys(waiting, feed, join(scratch, "firsts"))
+            backlog.drain(start)
     return _cleaned_output(inbox, feed, output)
 
 
@@ -94,67 +90,101 @@ def quarantine_late_rows(
     The rows carry a `source` and a `timestamp`; those without a timestamp are ignored. The
     sources share the watermark of the slowest, which each quarantined row records.
     """
+    clocks = [F.when(F.col("source") == source, F.col("timestamp")) for source in sources]
+    backlog = _Backlog(inbox, options, clocks, lateness)
 
-    def start(streams: StreamGroup, batch: _Batch) -> None:
-        timed = batch.stream.where(F.col("timestamp").isNotNull())
-        is_late = _is_late("timestamp", batch.watermark)
-        late = timed.where(is_late).withColumn("watermark", batch.watermark)
+    def start(streams: StreamGroup, names: Sequence[str]) -> None:
+        timed = inbox.stream(*names).where(F.col("timestamp").isNotNull())
+        watermark = backlog.watermark(names)
+        is_late = _is_late("timestamp", watermark)
+        late = timed.where(is_late).withColumn("watermark", watermark)
         streams.append("on_time", timed.where(~is_late), output, ["source"])
         streams.append("late", late, quarantine, ["source"])
 
-    clocks = [F.when(F.col("source") == source, F.col("timestamp")) for source in sources]
-    _run_waiting(inbox, options, start, clocks, lateness, _STATELESS_DELIVERIES_PER_BATCH)
+    backlog.drain(start, _STATELESS_DELIVERIES_PER_BATCH)
     schema = inbox.read().withColumn("watermark", F.col("timestamp")).schema
     return read_written(inbox.spark, quarantine, schema, ["source"])
 
 
-def _run_waiting(
-    inbox: Inbox,
-    options: StreamOptions,
-    start: Callable[[StreamGroup, _Batch], None],
-    clocks: Sequence[Column] = (),
-    lateness: timedelta = LATENESS,
-    per_batch: int = 1,
-) -> None:
-    """Drain the streams that `start` adds, over the waiting deliveries, `per_batch` at a time.
+class _Backlog:
+    """The `names` of the deliveries that a job hasn't finished, and the watermark of each.
 
     Spark shows its watermark to no expression, and a checkpoint holds only the combined one. A
     journal beside the checkpoints therefore keeps the newest value of each of the event-time
     `clocks`. A delivery that failed before its entry is run again under the same watermark.
     """
-    journal = Journal(inbox.spark, join(options.checkpoints, "_deliveries"))
-    finished, entry = journal.latest()
-    newest = entry.get("newest_micros", [None] * len(clocks))
-    waiting = [name for name in inbox.deliveries() if name > entry.get("delivery", "")]
-    shown = _newest_by_delivery(inbox.read(*waiting), clocks) if clocks and waiting else {}
 
-    for number, first in enumerate(range(0, len(waiting), per_batch), start=finished + 1):
-        names, slowest = waiting[first : first + per_batch], {}
-        for name in names:
-            slowest[name] = min(newest) if newest and None not in newest else None
-            newest = list(map(_later, newest, shown.get(name, newest)))
-        batch = _Batch(inbox.read(*names), inbox.stream(*names), _watermark(slowest, lateness))
-        with StreamGroup(inbox.spark, replace(options, trigger=DRAIN)) as streams:
-            start(streams, batch)
-            streams.wait()
-        journal.add(number, {"delivery": names[-1], "newest_micros": newest})
-
-
-def _newest_by_delivery(rows: DataFrame, clocks: Sequence[Column]) -> dict[str, _Newest]:
-    maxima = rows.groupBy(delivery_name()).agg(*(F.max(F.unix_micros(clock)) for clock in clocks))
-    return {name: newest for name, *newest in maxima.collect()}
+    def __init__(
+        self,
+        inbox: Inbox,
+        options: StreamOptions,
+        clocks: Sequence[Column] = (),
+        lateness: timedelta = LATENESS,
+    ) -> None:
+        self._spark = inbox.spark
+        self._options = replace(options, trigger=DRAIN)
+        self._lateness = lateness
+        self._journal = Journal(inbox.spark, join(options.checkpoints, "_deliveries"))
+        self._entries, last = self._journal.latest()
+        self.names = [name for name in inbox.deliveries() if name > last.get("delivery", "")]
+
+        shown = _newest_by_delivery(inbox, self.names, clocks)
+        newest = last.get("newest_micros", [None] * len(clocks))
+        self._slowest_before, self._newest_after = {}, {}
+        for name in self.names:
+            self._slowest_before[name] = min(newest) if newest and None not in newest else None
+            newest = self._newest_after[name] = list(map(_later, newest, shown.get(name, newest)))
+
+    def watermark(self, names: Sequence[str]) -> Column:
+        """On rows as they are read from these deliveries: the watermark of each, or null."""
+        instants = [F.lit(self._slowest_before[name]).cast("bigint") for name in names]
+        slowest = instants[0]
+        if len(names) > 1:
+            slowest = F.map_from_arrays(F.lit(list(names)), F.array(*instants))[delivery_name()]
+        return watermark_after(F.timestamp_micros(slowest), self._lateness)
+
+    def drain(
+        self, start: Callable[[StreamGroup, Sequence[str]], None], per_batch: int = 1
+    ) -> None:
+        """Run the streams that `start` adds to their end, for `per_batch` deliveries at a time."""
+        for first in range(0, len(self.names), per_batch):
+            names = self.names[first : first + per_batch]
+            with StreamGroup(self._spark, self._options) as streams:
+                start(streams, names)
+                streams.wait()
+            self._entries += 1
+            done = {"delivery": names[-1], "newest_micros": self._newest_after[names[-1]]}
+            self._journal.add(self._entries, done)
+
+
+def _newest_by_delivery(
+    inbox: Inbox, names: Sequence[str], clocks: Sequence[Column]
+) -> dict[str, list[int | None]]:
+    if not (names and clocks):
+        return {}
+    maxima = [F.max(F.unix_micros(clock)) for clock in clocks]
+    deliveries = inbox.read(*names).groupBy(delivery_name()).agg(*maxima)
+    return {name: newest for name, *newest in deliveries.collect()}
 
 
 def _later(*instants: int | None) -> int | None:
     return max((instant for instant in instants if instant is not None), default=None)
 
 
-def _watermark(slowest: Mapping[str, int | None], lateness: timedelta) -> Column:
-    """Each row's watermark, given where the slowest clock stood before each delivery."""
-    instants = [F.lit(instant).cast("bigint") for instant in slowest.values()]
-    by_name = F.map_from_arrays(F.lit(list(slowest)), F.array(*instants))
-    own = by_name[delivery_name()] if len(instants) > 1 else instants[0]
-    return watermark_after(F.timestamp_micros(own), lateness)
+def _first_of_repeated_keys(rows: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    arrivals = rows.select(*feed.key, *LANDING_ORDER, delivery_name().alias("_delivery"))
+    keys = keep_earliest(arrivals, [*feed.key, "_delivery"], LANDING_ORDER, _copies=F.count("*"))
+    repeated = keys.where(F.col("_copies") > 1).select(*feed.key, "record_id", "_delivery")
+    repeated.write.partitionBy("_delivery").parquet(folder)
+    return read_written(rows.sparkSession, folder, repeated.schema)
+
+
+def _same_key(left: DataFrame, right: DataFrame, feed: Feed) -> list[Column]:
+    """Required fields are joined by plain equality, so the state store can reuse the shuffle."""
+    return [
+        left[name] == right[name] if name in feed.required else left[name].eqNullSafe(right[name])
+        for name in feed.key
+    ]
 
 
 def _is_late(event_time: str, watermark: Column) -> Column:
