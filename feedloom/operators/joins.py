@@ -16,8 +16,12 @@ _SALT = "_salt"
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute `lookup` once and count it: broadcast up to `max_rows`, shuffled beyond."""
-    stored = materialise(lookup, "lookup")
+    """Compute `lookup` once, and join it as `hint_by_size` decides."""
+    return hint_by_size(materialise(lookup, "lookup"), max_rows)
+
+
+def hint_by_size(stored: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a stored lookup: it is broadcast up to `max_rows`, and shuffled beyond."""
     return stored.hint("broadcast" if stored.count() <= max_rows else "merge")
 
 

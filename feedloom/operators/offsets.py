@@ -17,6 +17,13 @@ def committed_positions(commits: DataFrame) -> DataFrame:
     return latest.select(*PARTITION, "next_offset")
 
 
+def starting_positions(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """The `next_offset` for a new reader of each partition: the committed one, or else its end."""
+    ends = messages.groupBy(*PARTITION).agg((F.max("msg_offset") + 1).alias("end_offset"))
+    known = ends.join(committed_positions(commits), list(PARTITION), "left")
+    return known.select(*PARTITION, F.coalesce("next_offset", "end_offset").alias("next_offset"))
+
+
 def with_position(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Add to each message the `next_offset` of its partition, null without a commit."""
     return messages.join(broadcast_if_small(committed_positions(commits)), list(PARTITION), "left")

@@ -89,6 +89,10 @@ class FileTopics:
 
     skips_backlog = False
 
+    def read(self, spark: SparkSession, feed: Feed) -> DataFrame:
+        """The feed's messages that are there now, as a table."""
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.paths[feed.source])
+
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """Follow the feed's files."""
         return stream_parquet(spark, self.paths[feed.source], MESSAGE_SCHEMA, self.options)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from feedloom.feeds import FEEDS, Feed
 from feedloom.operators.envelope import union_feeds
-from feedloom.operators.offsets import is_unread, with_position
-from feedloom.sources.topics import Topics
+from feedloom.operators.joins import hint_by_size
+from feedloom.operators.offsets import PARTITION, is_unread, starting_positions
+from feedloom.sources.topics import FileTopics
+from feedloom.storage.files import join
+from feedloom.storage.parquet import publish, read_published
 from feedloom.streaming.queries import StreamOptions, run_stream
 
 
 def resume_from_commits(
     spark: SparkSession,
-    topics: Topics,
+    topics: FileTopics,
     commits: DataFrame,
     output: str,
     options: StreamOptions,
@@ -24,15 +27,21 @@ def resume_from_commits(
 ) -> DataFrame:
     """Append the messages that the consumer had not read to `output`, and return them.
 
-    Lost offsets are passed over. A partition without a commit has no backlog to take over.
+    Lost offsets are passed over. A partition without a commit starts after its last message, and
+    one that appears later is read whole. The first run stores these positions with its checkpoint.
     """
-    messages = union_feeds({feed: topics.stream(spark, feed) for feed in feeds})
-    unread = with_position(messages, commits).where(is_unread())
-    texts = unread.select(
-        "source",
-        "partition_id",
-        "msg_offset",
-        "broker_ts",
-        F.col("msg_value").cast("string").alias("raw_payload"),
+    saved = join(options.checkpoints, "positions")
+    try:
+        positions = read_published(spark, saved)
+    except FileNotFoundError:
+        backlog = union_feeds({feed: topics.read(spark, feed) for feed in feeds})
+        positions = publish(starting_positions(backlog, commits), saved)
+
+    unread = (
+        union_feeds({feed: topics.stream(spark, feed) for feed in feeds})
+        .join(hint_by_size(positions), list(PARTITION), "left")
+        .where(F.col("next_offset").isNull() | is_unread())
     )
+    text = F.col("msg_value").cast("string").alias("raw_payload")
+    texts = unread.select(*PARTITION, "msg_offset", "broker_ts", text)
     return run_stream("resumed", texts, output, options)
