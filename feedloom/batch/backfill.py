@@ -6,8 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from feedloom.feeds import FEEDS, Feed
 from feedloom.operators.cleaning import clean
 from feedloom.operators.envelope import PerFeed, union_all, wrap
+from feedloom.operators.repair import recovered_records
 from feedloom.storage.parquet import publish
 
 _RECORD = ["source", "record_key"]
@@ -32,5 +34,12 @@ def top_up(records: PerFeed, unified: DataFrame, table: str) -> DataFrame:
     return publish(missing, table, ["source"])
 
 
+def recover(
+    letters: DataFrame, unified: DataFrame, table: str, feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """Repair dead letters, and `top_up` the unified table with the records that they held."""
+    return top_up({feed: recovered_records(letters, feed) for feed in feeds}, unified, table)
+
+
 def _events(records: PerFeed, keep: Sequence[str] = ()) -> DataFrame:
     return union_all(wrap(clean(rows, feed), feed, keep) for feed, rows in records.items())

@@ -1,4 +1,8 @@
-"""Upkeep of the unified table: remove lasting duplicates and merge small files."""
+"""Upkeep of the unified table: remove lasting duplicates and merge small files.
+
+Both jobs take the table as the main job writes it, with a `record_key`, or an archive of it that
+has an `event_id` instead.
+"""
 
 from __future__ import annotations
 
@@ -35,8 +39,12 @@ def deduplicate_stored(events: DataFrame, table: str, feeds: Sequence[Feed] = FE
     """Publish the latest ingested event of each record, with the number of its `copies`.
 
     A stream forgets keys after its lateness limit, so a repeat that comes later is stored again.
-    Keys are read from the payloads. An event whose key cannot be read is always kept.
+    An archive's keys are read from the payloads; an event whose key cannot be read is always kept.
     """
+    if "record_key" in events.columns:
+        kept = keep_latest(events, ["record_key", "source"], ["ingest_ts"], copies=F.count("*"))
+        return publish(kept, table, ["source"])
+
     keyed = _with_payload_key(events, feeds)
     # An event without a key is a group of its own, which also spreads such events evenly.
     grouped = keyed.withColumn("_alone", F.when(F.col("_key").isNull(), F.col("event_id")))
@@ -70,17 +78,22 @@ def compact(
 
 def manifest(dated: DataFrame) -> DataFrame:
     """Per source and `ingest_date`: size, extremes, and a checksum that ignores row order."""
+    identifier = _identifier(dated)
     return dated.groupBy(*_DAILY).agg(
         F.count("*").alias("events"),
         total_bytes("payload_json").alias("payload_bytes"),
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
-        F.min("event_id").alias("min_event_id"),
-        F.max("event_id").alias("max_event_id"),
+        F.min(identifier).alias(f"min_{identifier}"),
+        F.max(identifier).alias(f"max_{identifier}"),
         F.bit_xor(F.xxhash64(*dated.columns)).alias("checksum"),
     )
 
 
+def _identifier(events: DataFrame) -> str:
+    return "event_id" if "event_id" in events.columns else "record_key"
+
+
 def _one_task_per_file(dated: DataFrame, sizes: DataFrame, full_files: float) -> DataFrame:
     weight = F.col("payload_bytes") + F.col("events") * _ENVELOPE_BYTES
     total_weight, partitions = sizes.agg(F.sum(weight), F.count("*")).first()
@@ -91,7 +104,8 @@ def _one_task_per_file(dated: DataFrame, sizes: DataFrame, full_files: float) ->
     numbered = running_sum(
         planned, Series("_place", F.col("source")), include_own=False, _first_file="_files"
     )
-    file_number = F.col("_first_file") + F.pmod(F.xxhash64("event_id"), F.col("_files"))
+    spread = F.xxhash64(_identifier(dated), "ingest_ts")
+    file_number = F.col("_first_file") + F.pmod(spread, F.col("_files"))
     return (
         dated.join(broadcast_if_small(numbered.drop("_place")), list(_DAILY))
         .repartitionById(planned.agg(F.sum("_files")).first()[0], file_number.cast("int"))

@@ -1,4 +1,4 @@
-"""The command line: run the main job, or any ready-made job over a data folder.
+"""The command line: run the main job, keep up its tables, or run a ready-made job.
 
 Every option of `ingest` that takes one value can also be set in the environment, as
 `FEEDLOOM_<OPTION>`. The master and other Spark settings come from `spark-submit`.
@@ -10,20 +10,27 @@ import argparse
 import logging
 import os
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.batch.backfill import backfill, recover
+from feedloom.batch.upkeep import TARGET_FILE_BYTES, compact, deduplicate_stored
 from feedloom.feeds import FEEDS, LATENESS
 from feedloom.functions.clock import MINUTE
 from feedloom.plans.catalog import PLANS
 from feedloom.sources.topics import BrokerTopics, FileTopics
-from feedloom.storage.files import join
+from feedloom.storage.files import Location, join
+from feedloom.storage.parquet import current_folder
+from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest
 from feedloom.streaming.queries import DRAIN, EVERY_MINUTE, StreamOptions
 
+_MEGABYTE = 1 << 20
+_NAMED_OBJECT = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command named in `arguments`, by default those of the process."""
@@ -38,6 +45,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser = argparse.ArgumentParser(prog="feedloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
     _add_ingest_options(commands.add_parser("ingest", help="stream the feeds into one table"))
+    _add_table_commands(commands.add_parser)
 
     run = commands.add_parser("run", help="run a ready-made job over a data folder")
     run.add_argument("job", choices=PLANS, metavar="job", help="a name that `list` shows")
@@ -90,7 +98,6 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     def repeatable(flag: str, about: str, **details: Any) -> None:
         parser.add_argument(flag, help=about, action="append", default=[], **details)
 
-    named_object = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
     setting("--servers", "Kafka bootstrap servers")
     setting("--topic-folder", "instead of a broker: a folder with one Parquet folder per topic")
     setting("--output", "the unified table", required=True)
@@ -100,15 +107,41 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     setting("--lateness-minutes", "the lateness limit", type=float, default=LATENESS / MINUTE)
     setting("--state-partitions", "the tasks that share the state, fixed at first start", type=int)
     setting("--model", "the location of a saved model")
-    setting("--scorer", "an external scorer, used unless there is a model", **named_object)
+    setting("--scorer", "an external scorer, used unless there is a model", **_NAMED_OBJECT)
     setting("--metrics", "the table for the throughput of every batch")
     setting("--name", "the name of the application and its streams", default="feedloom")
     repeatable("--reader-option", "an option for the reader", type=_pair, metavar="KEY=VALUE")
     repeatable("--topic", "another topic name for a source", type=_pair, metavar="SOURCE=TOPIC")
-    repeatable("--feed", "a feed to ingest, instead of web, sales and social", **named_object)
+    _add_feed_option(parser)
     parser.set_defaults(command=_ingest)
 
 
+def _add_table_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    def command(name: str, about: str, run: Callable[..., None]) -> argparse.ArgumentParser:
+        parser = add_parser(name, help=about)
+        parser.add_argument("--output", required=True, help="the table to publish")
+        parser.set_defaults(command=run)
+        return parser
+
+    filling = command("backfill", "build the unified table from stored records", _backfill)
+    recovering = command("recover", "repair dead letters into the events still missing", _recover)
+    thinning = command("deduplicate", "keep the latest stored event of each key", _deduplicate)
+    compacting = command("compact", "rewrite stored events into large files", _compact)
+
+    for parser in (recovering, thinning, compacting):
+        parser.add_argument("events", help="the unified table")
+    for parser in (filling, recovering, thinning):
+        _add_feed_option(parser)
+    filling.add_argument("records", nargs="+", type=_pair, metavar="SOURCE=FOLDER")
+    recovering.add_argument("dead_letters", help="the folder of unreadable messages")
+    compacting.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
+
+
+def _add_feed_option(parser: argparse.ArgumentParser) -> None:
+    about = "a feed to work on, instead of web, sales and social"
+    parser.add_argument("--feed", help=about, action="append", default=[], **_NAMED_OBJECT)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -120,6 +153,33 @@ def _ingest(options: argparse.Namespace) -> None:
     run_ingest(_session(options.name), ingest_job(options))
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    feeds = {feed.source: feed for feed in options.feed or FEEDS}
+    if unknown := dict(options.records).keys() - feeds.keys():
+        raise SystemExit(f"there is no feed for the sources {sorted(unknown)}")
+    spark = _session("backfill")
+    records = {feeds[source]: _read(spark, folder) for source, folder in options.records}
+    backfill(records, options.output)
+
+
+def _recover(options: argparse.Namespace) -> None:
+    spark, feeds = _session("recover"), options.feed or FEEDS
+    letters = read_dead_letters(spark, options.dead_letters, feeds)
+    recover(letters, _read(spark, options.events), options.output, feeds)
+
+
+def _deduplicate(options: argparse.Namespace) -> None:
+    events = _read(_session("deduplicate"), options.events)
+    deduplicate_stored(events, options.output, options.feed or FEEDS)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    spark = _session("compact")
+    stored_bytes = Location(spark, current_folder(spark, options.events)).size()
+    file_bytes = options.file_megabytes * _MEGABYTE
+    compact(_read(spark, options.events), options.output, stored_bytes, file_bytes)
+
+
 def _run(options: argparse.Namespace) -> None:
     result = PLANS[options.job](_session(options.job), options.data_dir)
     if options.output:
@@ -133,5 +193,9 @@ def _list(_: argparse.Namespace) -> None:
     print("\n".join(f"{name:{width}}  {plan.__doc__}" for name, plan in PLANS.items()))
 
 
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(current_folder(spark, table))
+
+
 def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).getOrCreate()

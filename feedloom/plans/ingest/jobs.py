@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
-from feedloom.batch.backfill import backfill, top_up
+from feedloom.batch.backfill import backfill, recover
 from feedloom.feeds import Feed
 from feedloom.operators.envelope import union_feeds, unwrap
-from feedloom.operators.repair import recovered_records
 from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, backlog_ingest, by_day
 from feedloom.plans.deploy import CURRENT, deploy
 from feedloom.scoring.endpoint import digest_scorer
@@ -93,8 +92,7 @@ def dead_letter_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
     job = backlog_ingest(Tables(spark, data_dir))
     unified = run_ingest(spark, job)
     letters = read_dead_letters(spark, job.dead_letters)
-    recovered = {feed: recovered_records(letters, feed) for feed in job.feeds}
-    return top_up(recovered, unified, new_folder(spark, "top-up")).select(*_EVENT)
+    return recover(letters, unified, new_folder(spark, "top-up")).select(*_EVENT)
 
 
 def ingest_state_report(spark: SparkSession, data_dir: str) -> DataFrame:

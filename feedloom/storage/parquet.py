@@ -65,3 +65,9 @@ def read_published(spark: SparkSession, table: str) -> DataFrame:
         raise FileNotFoundError(f"nothing has been published to {table}")
     schema = StructType.fromJson(version["schema"])
     return read_written(spark, join(table, version["folder"]), schema, version["partition_by"])
+
+
+def current_folder(spark: SparkSession, table: str) -> str:
+    """Where any Parquet reader finds a table: its current version if published, else `table`."""
+    number, version = Journal(spark, join(table, "_versions")).latest()
+    return join(table, version["folder"]) if number else table

@@ -8,7 +8,8 @@ from feedloom import SALES, WEB, cli
 from feedloom.plans.catalog import PLANS
 from feedloom.scoring.endpoint import digest_scorer
 from feedloom.sources.topics import MESSAGE_SCHEMA
-from tests.support import message_rows, sale, values, write_file
+from feedloom.storage.parquet import read_published
+from tests.support import at, message_rows, sale, values, write_file
 
 
 @pytest.fixture
@@ -36,6 +37,33 @@ def test_ingest_drains_a_folder_of_topics_and_scores_it(spark, tmp_path, locatio
     assert values(letters, "raw_payload") == ["oops"]
 
 
+def test_the_table_commands_work_on_what_ingest_wrote(spark, tmp_path, locations):
+    def publish(command, *inputs):
+        folders = [str(tmp_path / name) for name in inputs]
+        cli.main([command, *folders, f"--output={tmp_path / command}"])
+        return read_published(spark, str(tmp_path / command))
+
+    ingest = ["ingest", *locations, f"--topic-folder={tmp_path}", "--feed=feedloom:SALES"]
+    quoted = [sale(name, quantity="2") for name in ("b", "c")]
+    for payloads in ([sale("a"), sale("b", 60), *quoted], [sale("a", 61)]):
+        write_file(tmp_path / SALES.topic, message_rows(payloads), MESSAGE_SCHEMA)
+        cli.main([*ingest, "--trigger=drain", "--state-partitions=1"])
+
+    assert values(publish("recover", "output", "dead-letters"), "record_key") == ["c"]
+    unique = [("a", at(61), 2), ("b", at(60), 1)]
+    assert values(publish("deduplicate", "output"), "record_key", "timestamp", "copies") == unique
+    assert values(publish("compact", "deduplicate"), "record_key", "timestamp", "copies") == unique
+
+
+def test_backfill_publishes_stored_records(spark, tmp_path):
+    write_file(tmp_path / "sales", [sale("a"), sale("a", 1), sale(user_id=None)], SALES.schema)
+    output = str(tmp_path / "events")
+    cli.main(["backfill", f"sales={tmp_path / 'sales'}", f"--output={output}"])
+    assert values(read_published(spark, output), "record_key", "timestamp") == [("a", at(1))]
+    with pytest.raises(SystemExit, match="orders"):
+        cli.main(["backfill", f"orders={tmp_path / 'sales'}", f"--output={output}"])
+
+
 def test_options_win_over_the_environment_and_that_over_defaults(monkeypatch, locations):
     monkeypatch.setenv("FEEDLOOM_SERVERS", "broker.example:9092")
     monkeypatch.setenv("FEEDLOOM_LATENESS_MINUTES", "30")
