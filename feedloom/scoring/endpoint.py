@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -30,11 +31,13 @@ class Endpoint:
         connect: Builds the scorer. Each task calls it once; if it raises, the task fails.
         concurrency: Requests in flight per task. Above 1 the scorer must be thread-safe.
         attempts: How often a request is tried before its reply is given up as null.
+        pause_seconds: The wait before the second attempt. It doubles with each further one.
     """
 
     connect: Callable[[], Scorer]
     concurrency: int = 1
     attempts: int = 1
+    pause_seconds: float = 0.1
 
 
 def score_with_endpoint(
@@ -52,11 +55,11 @@ def score_with_endpoint(
 
     @F.arrow_udf(StringType())
     def replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ask = partial(_ask, service.connect(), service.attempts)
+        ask = partial(_ask, service.connect(), service)
         with ThreadPoolExecutor(service.concurrency) as pool:
             for_each = pool.map if service.concurrency > 1 else map
             for batch in batches:
-                bodies = batch.dictionary_encode()
+                bodies = batch.cast(pa.large_binary()).dictionary_encode()
                 answers = list(for_each(ask, bodies.dictionary.to_pylist()))
                 yield pa.array(answers, pa.string()).take(bodies.indices)
 
@@ -64,6 +67,26 @@ def score_with_endpoint(
     return events.withColumn(output_column, replies.asNondeterministic()(input_column))
 
 
+def retry_failed(
+    scored: DataFrame,
+    endpoint: Endpoint | Scorer,
+    input_column: str = "payload_json",
+    output_column: str = "prediction_raw",
+) -> DataFrame:
+    """Send the rows that have an input but no reply once more, and mark them as `retried`.
+
+    A stream writes an event whether or not its request succeeded, so an outage of the scorer
+    leaves nulls behind. Replies that are already there are kept and cost no request.
+    """
+    has_failed = F.col(output_column).isNull() & F.col(input_column).isNotNull()
+    marked = scored.withColumns(
+        {"retried": has_failed, "_body": F.when(has_failed, F.col(input_column))}
+    )
+    asked = score_with_endpoint(marked, endpoint, "_body", "_reply")
+    reply = F.coalesce(output_column, "_reply")
+    return asked.withColumn(output_column, reply).drop("_body", "_reply")
+
+
 def digest_scorer(body: str) -> str:
     """A scorer for dry runs: replies with the body's SHA-256, and rejects large bodies."""
     encoded = body.encode()
@@ -72,10 +95,12 @@ def digest_scorer(body: str) -> str:
     return hashlib.sha256(encoded).hexdigest()
 
 
-def _ask(scorer: Scorer, attempts: int, body: str) -> bytes | None:
-    for _ in range(attempts):
+def _ask(scorer: Scorer, service: Endpoint, body: bytes) -> bytes | None:
+    for attempt in range(service.attempts):
+        if attempt:
+            time.sleep(service.pause_seconds * 2 ** (attempt - 1))
         try:
-            return scorer(body).encode()
+            return scorer(body.decode()).encode()
         except Exception as error:
             _log.info("a scoring request failed: %r", error)
     return None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 from feedloom.reports.progress import POINT_SCHEMA, points_of_batches
 from feedloom.storage.parquet import read_written
 
+_log = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = pa.schema(
     {
         "app_name": pa.string(),
@@ -58,14 +61,28 @@ class ProgressRecorder:
         self._spark = spark
         self._table = table
         self._watcher = BatchWatcher()
+        self._unwritten: list[dict[str, Any]] = []
 
     def record(self, queries: Iterable[StreamingQuery]) -> None:
-        """Write the points of the batches that have finished since the last call."""
+        """Write the points of the batches that have finished since the last call.
+
+        Metrics must not stop the job. If the table fails, the points wait for the next batch's.
+        """
         rows = [_as_row(report) for query in queries for report in self._watcher.finished(query)]
-        if rows:
-            batches = self._spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT_SCHEMA))
-            points = points_of_batches(batches.withColumn("polled_at", F.current_timestamp()))
-            points.coalesce(1).write.mode("append").parquet(self._table)
+        if not rows:
+            return
+        self._unwritten += rows
+        try:
+            self._write(self._unwritten)
+        except Exception:
+            _log.exception("the metrics of %d batches are not written yet", len(self._unwritten))
+        else:
+            self._unwritten.clear()
+
+    def _write(self, rows: list[dict[str, Any]]) -> None:
+        batches = self._spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT_SCHEMA))
+        points = points_of_batches(batches.withColumn("polled_at", F.current_timestamp()))
+        points.coalesce(1).write.mode("append").parquet(self._table)
 
 
 def read_metric_points(spark: SparkSession, table: str) -> DataFrame:

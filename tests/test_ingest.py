@@ -15,7 +15,7 @@ from feedloom.sources.topics import MESSAGE_SCHEMA, BrokerTopics, FileTopics
 from feedloom.streaming.counters import counter_totals, run_quality_counters
 from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
-from feedloom.streaming.progress import read_metric_points
+from feedloom.streaming.progress import ProgressRecorder, read_metric_points
 from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
 from feedloom.streaming.state import remembered_keys, state_summary
 from tests.support import EPOCH, at, encode, message_rows, post, request, sale, values, write_file
@@ -163,6 +163,24 @@ def test_each_batch_of_a_running_job_is_recorded_once(spark, job, send, tmp_path
         assert recorded == sorted(list(range(batches)) * 3)
 
 
+def test_metrics_that_cannot_be_written_wait_for_the_next_batch(spark, job, send, tmp_path):
+    obstacle = tmp_path / "metrics"
+    recorder = ProgressRecorder(spark, str(obstacle / "points"))
+
+    def run_one_batch():
+        send("sales", sale())
+        with StreamGroup(spark, job.options) as streams:
+            streams.append("copy", job.topics.stream(spark, SALES), job.output)
+            streams.wait(lambda: recorder.record(streams.queries))
+
+    obstacle.touch()
+    run_one_batch()
+    obstacle.unlink()
+    run_one_batch()
+    points = read_metric_points(spark, str(obstacle / "points"))
+    assert values(points, "batch_id") == [0, 0, 0, 1, 1, 1]
+
+
 def test_the_session_settings_are_left_as_they_were(spark, job, send):
     before = spark.conf.getAll
     send("sales", sale())

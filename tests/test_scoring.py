@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedloom.plans.scoring import jobs
 from feedloom.scoring import terms
 from feedloom.scoring.classifier import train_classifier
-from feedloom.scoring.endpoint import Endpoint, score_with_endpoint
+from feedloom.scoring.endpoint import Endpoint, retry_failed, score_with_endpoint
 from feedloom.scoring.models import load_model, score_with_model
 from feedloom.scoring.prices import train_price_model
 from feedloom.scoring.refit import NotConvergedError, refit
@@ -84,6 +84,24 @@ def test_a_failed_request_affects_only_its_own_row(spark):
     assert [row["a"] for row in dicts(scored)] == ["0.5", None, None, None, None, "0.5", "0.25"]
 
 
+def test_a_body_that_is_not_text_fails_only_its_own_request(spark):
+    raw = frame(spark, [{"q": b"\xff"}, {"q": b"a"}], "q binary").coalesce(1)
+    scored = score_with_endpoint(raw.select(F.col("q").cast("string")), str.upper, "q", "a")
+    assert values(scored, "a") == [None, "A"]
+
+
+def test_a_retry_asks_only_for_the_missing_replies(spark):
+    scored = score_with_endpoint(events_of(spark, ["a", "b", "c", None]), {"a": "first"}.get)
+    retried = retry_failed(scored, {"a": "second", "b": "second"}.get)
+    assert retried.columns == [*scored.columns, "retried"]
+    assert values(retried, "payload_json", "prediction_raw", "retried") == [
+        (None, None, False),
+        ("a", "first", False),
+        ("b", "second", True),
+        ("c", None, True),
+    ]
+
+
 def test_an_endpoint_connects_in_the_task_and_retries_concurrently(spark):
     def connect():
         all_in_flight, tried = threading.Barrier(4, timeout=20), set()
