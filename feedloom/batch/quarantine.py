@@ -25,8 +25,7 @@ def quarantine_incomplete(landed: PerFeed, table: str) -> DataFrame:
     complete_keys = union_feeds(landed, _complete_keys).distinct()
 
     def with_a_complete_copy(keys: DataFrame) -> DataFrame:
-        found = keys.join(complete_keys, _RECORD, "left_semi")
-        return found.withColumn("has_complete_copy", F.lit(True))
+        return keys.join(complete_keys, _RECORD).withColumn("has_complete_copy", F.lit(True))
 
     rejected = materialise(union_feeds(landed, _incomplete_rows).distinct(), "rejected")
     checked = join_group_summary(rejected, _RECORD, ["record_id"], refine=with_a_complete_copy)

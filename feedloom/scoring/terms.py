@@ -6,16 +6,15 @@ log-odds of a payload are the bias plus the weights of its terms.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,18 @@ MAX_WEIGHTS = 1_000_000
 _BLANKED = r"replace(replace(coalesce(payload_json, ''), '\u0130', ' '), '\u212A', ' ')"
 _TERMS = f"array_remove(split(lower({_BLANKED}), '[^a-z]+'), '')"
 
+_SCORES = """
+    SELECT *, 1 / (1 + exp(-log_odds)) AS probability, if(log_odds > 0, 1D, 0D) AS prediction
+    FROM (SELECT *, {log_odds} AS log_odds FROM __THIS__)
+"""
+
+
+class TermIndices(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that adds `term_indices`: the places at which the sparse `features` are set."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("term_indices", F.unwrap_udt("features")["indices"])
+
 
 @dataclass(frozen=True)
 class TermModel:
@@ -43,9 +54,10 @@ class TermModel:
         return sorted(self.weights.keys() - {BIAS})
 
     def as_pipeline(self) -> PipelineModel:
-        """The model as built-in Spark ML stages, which score inside the JVM without a shuffle."""
+        """The model as Spark ML stages, which score inside the JVM without a shuffle."""
         vocabulary = self.vocabulary
-        return PipelineModel([*term_features(vocabulary).stages, _classifier(self, vocabulary)])
+        scores = SQLTransformer(statement=_SCORES.format(log_odds=_log_odds_sql(self, vocabulary)))
+        return PipelineModel([*term_features(vocabulary).stages, TermIndices(), scores])
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the weights to a new folder, from which the scoring jobs can load them."""
@@ -87,24 +99,15 @@ def term_features(vocabulary: Sequence[str]) -> PipelineModel:
 def with_log_odds(events: DataFrame, models: Mapping[str, TermModel]) -> DataFrame:
     """Add `log_odds`, a map from model name to score. Each payload is split into terms once."""
     vocabulary = sorted({term for model in models.values() for term in model.vocabulary})
-    scored = term_features(vocabulary).transform(events)
-    entries = []
-    for index, (name, model) in enumerate(models.items()):
-        margins = f"_margins_{index}"
-        classifier = _classifier(model, vocabulary).setRawPredictionCol(margins)
-        scored = classifier.setProbabilityCol("").setPredictionCol("").transform(scored)
-        entries += [F.lit(name), vector_to_array(F.col(margins))[1]]
-    log_odds = F.create_map(*entries).cast("map<string, double>")
-    return scored.select(*events.columns, log_odds.alias("log_odds"))
-
-
-def _classifier(model: TermModel, vocabulary: Sequence[str]) -> LogisticRegressionModel:
-    """A Spark ML classifier with given weights. Python has no constructor for it, the JVM has."""
-    coefficients = [model.weights.get(term, 0.0) for term in vocabulary]
-    fitted = LogisticRegressionModel._new_java_obj(
-        "org.apache.spark.ml.classification.LogisticRegressionModel",
-        LogisticRegressionModel._randomUID(),
-        Vectors.dense([*coefficients, 0.0]),
-        float(model.weights.get(BIAS, 0.0)),
-    )
-    return LogisticRegressionModel(fitted)
+    indexed = TermIndices().transform(term_features(vocabulary).transform(events))
+    scores = [F.expr(_log_odds_sql(model, vocabulary)) for model in models.values()]
+    log_odds = F.map_from_arrays(F.lit(list(models)), F.array(*scores)).cast("map<string, double>")
+    return indexed.select(*events.columns, log_odds.alias("log_odds"))
+
+
+def _log_odds_sql(model: TermModel, vocabulary: Sequence[str]) -> str:
+    """The bias plus the weights at `term_indices`. The weights are one constant, the bias last."""
+    numbers = json.dumps([model.weights.get(term, 0.0) for term in [*vocabulary, BIAS]])
+    weights = f"from_json('{numbers}', 'array<double>')"
+    places = f"array_append(term_indices, {len(vocabulary)})"
+    return f"aggregate({places}, 0D, (total, place) -> total + {weights}[place])"

@@ -51,3 +51,9 @@ def test_scoring_with_a_model_stays_in_the_jvm(spark, odd_dir):
     plan = steps(spark, odd_dir, "prediction_daily_monitor")
     assert "Python" not in plan
     assert "Join" not in plan
+
+
+def test_a_payload_is_split_once_and_the_weights_are_a_constant(spark, odd_dir):
+    plan = steps(spark, odd_dir, "prediction_daily_monitor")
+    assert plan.count("split(") == 1
+    assert "from_json" not in plan
