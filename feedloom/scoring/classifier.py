@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feedloom.scoring.examples import counted_patterns, with_labels
-from feedloom.storage.workspace import materialise
+from feedloom.scoring.examples import class_sizes, counted_patterns, with_labels
 
 # Whole words in any script, the HTTP status and the source. Letters next to digits are no word,
-# which keeps the fragments of hexadecimal ids out. Every event has the word "(any)", so the
-# vocabulary is never empty.
+# which keeps the fragments of hexadecimal ids out.
 _WORDS = r"""
     SELECT *, concat(
         regexp_extract_all(
             lower(coalesce(payload_json, '')),
             r'status":-?\d+|(?<![\p{L}\d])\p{L}++(?!\d)',
             0),
-        array(concat('source=', source), '(any)')) AS words
+        array(concat('source=', source))) AS words
     FROM __THIS__
 """
 _CONSTANT = "SELECT *, {probability}D AS probability, {prediction}D AS prediction FROM __THIS__"
@@ -29,40 +26,34 @@ _CONSTANT = "SELECT *, {probability}D AS probability, {prediction}D AS predictio
 def train_classifier(
     events: DataFrame,
     labels: DataFrame,
-    max_words: int = 1 << 16,
-    min_events: int = 2,
+    slots: int = 1 << 16,
     weight_variance: float = 1.0,
     max_iterations: int = 40,
 ) -> PipelineModel:
     """Fit a logistic regression on the words of the labelled events.
 
-    The returned pipeline prepares its own features, so every scoring job can load it. It knows
-    the `max_words` commonest words that occur in at least `min_events` events. Weights have a
-    Gaussian prior of `weight_variance`, whose pull fades as labels accumulate. Without both
+    The returned pipeline prepares its own features, so every scoring job can load it. Words are
+    hashed into `slots`, so no vocabulary is gathered and the model's size is fixed. Weights have
+    a Gaussian prior of `weight_variance`, whose pull fades as labels accumulate. Without both
     classes the model gives every event the same probability.
     """
-    split_words = SQLTransformer(statement=_WORDS)
-    labelled = split_words.transform(with_labels(events, labels))
-    examples = materialise(labelled.select("words", "label"), "examples")
-    count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    prepare = [
+        SQLTransformer(statement=_WORDS),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=slots, binary=True),
+    ]
+    examples = counted_patterns(PipelineModel(prepare).transform(with_labels(events, labels)))
+    count, positives = class_sizes(examples)
     if not 0 < positives < count:
         return _constant_classifier((positives + 1) / (count + 2))
 
-    vectorise = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=max_words,
-        minDF=min(min_events, count),
-        binary=True,
-    ).fit(examples)
     classify = LogisticRegression(
         weightCol="events",
         regParam=1 / (weight_variance * count),
         standardization=False,
         maxIter=max_iterations,
         tol=1e-4,
-    ).fit(counted_patterns(vectorise.transform(examples)))
-    return PipelineModel([split_words, vectorise, classify])
+    )
+    return PipelineModel([*prepare, classify.fit(examples)])
 
 
 def _constant_classifier(probability: float) -> PipelineModel:

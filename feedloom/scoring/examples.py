@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.functions.measures import total
 from feedloom.storage.workspace import materialise
 
 
@@ -22,3 +23,8 @@ def counted_patterns(examples: DataFrame) -> DataFrame:
     """
     patterns = examples.groupBy("features", "label").agg(F.count("*").alias("events"))
     return materialise(patterns, "patterns")
+
+
+def class_sizes(patterns: DataFrame) -> tuple[int, int]:
+    """How many events `counted_patterns` stand for, and how many of those have the label 1."""
+    return tuple(patterns.agg(total("events"), total(F.col("events") * F.col("label"))).first())

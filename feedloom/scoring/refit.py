@@ -13,8 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.measures import total
-from feedloom.scoring.examples import counted_patterns, with_labels
+from feedloom.scoring.examples import class_sizes, counted_patterns, with_labels
 from feedloom.scoring.terms import BIAS, TermModel, term_features
 
 _REPORT_SCHEMA = pa.schema({"term": pa.string(), "events": pa.int64(), "odds_ratio": pa.float64()})
@@ -46,7 +45,7 @@ def refit(
     the weights to be within about `tolerance` of the optimum.
     """
     examples = counted_patterns(term_features(vocabulary).transform(with_labels(events, labels)))
-    count, positives = examples.agg(total("events"), total(F.expr("events * label"))).first()
+    count, positives = class_sizes(examples)
     if not 0 < positives < count:
         return None
 
