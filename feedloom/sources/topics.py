@@ -16,6 +16,9 @@ MESSAGE_SCHEMA = (
     "msg_offset bigint, partition_id bigint, broker_ts timestamp, msg_key string, msg_value binary"
 )
 
+# The connector otherwise reads each partition in one task, however much of the topic it holds.
+_SPLIT_HOT_PARTITIONS = {"maxRecordsPerPartition": "500000"}
+
 
 class Topics(Protocol):
     """Anything that can stream the messages of a feed."""
@@ -66,7 +69,7 @@ class BrokerTopics:
 
     def stream(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """Subscribe to the feed's topic."""
-        return self.subscribe(spark, self.reader_options(feed)).select(
+        return self.subscribe(spark, _SPLIT_HOT_PARTITIONS | self.reader_options(feed)).select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("timestamp").alias("broker_ts"),

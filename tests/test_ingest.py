@@ -220,6 +220,7 @@ def test_the_state_holds_only_keys_that_the_watermark_has_not_passed(spark, job,
 def test_broker_records_are_ingested_once_the_dead_letters_are_subscribed(spark, job, tmp_path):
     class Recorded(BrokerTopics):
         def subscribe(self, spark, options):
+            assert int(options["maxRecordsPerPartition"]) > 0
             return spark.readStream.schema(RECORD_SCHEMA).parquet(str(tmp_path / "sales"))
 
     job = replace(job, topics=Recorded("broker.example:9092"), feeds=[SALES])
