@@ -7,6 +7,7 @@ Every option of `ingest` that takes one value can also be set in the environment
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 import pkgutil
@@ -55,6 +56,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
     commands.add_parser("list", help="list the ready-made jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="tell what a ready-made job does and why")
+    describe.add_argument("job", choices=PLANS, metavar="job", help="a name that `list` shows")
+    describe.set_defaults(command=_describe)
+
     options = parser.parse_args(arguments)
     if options.command is _ingest and bool(options.servers) == bool(options.topic_folder):
         parser.error("ingest needs either --servers or --topic-folder")
@@ -190,7 +195,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     width = max(map(len, PLANS))
-    print("\n".join(f"{name:{width}}  {plan.__doc__}" for name, plan in PLANS.items()))
+    for name, plan in PLANS.items():
+        print(f"{name:{width}}  {inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(PLANS[options.job]))
 
 
 def _read(spark: SparkSession, table: str) -> DataFrame:

@@ -13,7 +13,11 @@ from feedloom.storage.workspace import new_folder
 
 
 def stored_sales_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales of the unified table, with their payloads unpacked into typed columns."""
+    """The sales of the unified table, with their payloads unpacked into typed columns.
+
+    Every stored sale gives a row. If its payload is damaged, `readable` is false and the fields are
+    null.
+    """
     fields = [field for field in SALES.schema if field.name != SALES.event_time]
     return unwrap(
         Tables(spark, data_dir).read("stored_events"),
@@ -24,7 +28,11 @@ def stored_sales_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the unified table without the duplicates that outlived the stream's memory."""
+    """Rewrite the unified table without the duplicates that outlived the stream's memory.
+
+    The latest ingested event of each key is kept, with the number of its `copies`. An event whose
+    payload gives no key is never dropped.
+    """
     events = Tables(spark, data_dir).read("stored_events")
     return deduplicate_stored(events, new_folder(spark, "deduplicated"))
 
@@ -32,7 +40,11 @@ def stored_events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_events_compaction(
     spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite the unified table into large files per source and day, and give its manifest."""
+    """Rewrite the unified table into large files per source and day, and give its manifest.
+
+    A stream leaves small files every minute. The rewrite is checked against its input before it is
+    published. The manifest has each partition's events, bytes and ranges of times and ids.
+    """
     tables = Tables(spark, data_dir)
     events, stored_bytes = tables.read("stored_events"), tables.size("stored_events")
     manifest = compact(events, new_folder(spark, "compacted"), stored_bytes, file_bytes)

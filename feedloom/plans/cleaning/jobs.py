@@ -15,29 +15,50 @@ from feedloom.storage.workspace import new_folder
 
 
 def web_logs_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest complete request per session and time, with defaults and an upper-case method."""
+    """The latest complete request per session and time, with defaults and an upper-case method.
+
+    A request needs a time, an address and a URL. Requests without a session share one, so those of
+    the same instant become one row. A null method is GET and a null status 0.
+    """
     return _cleaned(Tables(spark, data_dir), WEB)
 
 
 def sales_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest complete row of each transaction, with defaults and its amount."""
+    """The latest complete row of each transaction, with defaults and its amount.
+
+    A sale needs a time and the ids of its transaction, user and product. Latest means last to
+    arrive, so a correction wins even if it moves the event time back. A null price is 0 and a null
+    quantity 1.
+    """
     return _cleaned(Tables(spark, data_dir), SALES)
 
 
 def social_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest complete row of each post, with trimmed text and a lower-case language."""
+    """The latest complete row of each post, with trimmed text and a lower-case language.
+
+    A post needs a time, an id, a user and a text. Only outer spaces are trimmed, not tabs or line
+    breaks, and a null language is English.
+    """
     return _cleaned(Tables(spark, data_dir), SOCIAL)
 
 
 def sales_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the cleaned sales history, then merge the sales topic into it; the latest wins."""
+    """Store the cleaned sales history, then merge the sales topic into it; the latest wins.
+
+    A message replaces the stored sale whole unless that one arrived later, and nothing is deleted.
+    Returns the merged table, with the `action` taken on each transaction.
+    """
     tables, target = Tables(spark, data_dir), new_folder(spark, "sales")
     merge_records(tables.landed(SALES), SALES, target)
     return merge_records(well_formed(tables.topic(SALES), SALES), SALES, target)
 
 
 def incomplete_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the rows that lack required fields, naming them and any complete copy."""
+    """Set aside the rows that lack required fields, naming them and any complete copy.
+
+    Cleaning drops these rows without a trace. Here they are stored whole, per source. Where
+    `has_complete_copy` is false, the record is lost unless its producer sends it again.
+    """
     landed = Tables(spark, data_dir).all_landed()
     return quarantine_incomplete(landed, new_folder(spark, "incomplete")).select(
         "source", "record_id", "arrived_at", "missing_fields", "has_complete_copy"
@@ -45,17 +66,29 @@ def incomplete_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, empty strings and distinct values of every field of the uncleaned feeds."""
+    """Nulls, empty strings and distinct values of every field of the uncleaned feeds.
+
+    This shows how much cleaning will drop or fill in. Counts are exact, and `first_null_record_id`
+    points at the earliest example to look into.
+    """
     return field_profile(Tables(spark, data_dir).all_landed())
 
 
 def sales_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated transactions, telling plain retries from copies that disagree."""
+    """Repeated transactions, telling plain retries from copies that disagree.
+
+    Returns each transaction that has several complete rows, with the number of different `versions`
+    among them and the fields in which these differ.
+    """
     return duplicate_conflicts(Tables(spark, data_dir).landed(SALES), SALES)
 
 
 def null_session_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different sessionless requests that are merged only because they share a timestamp."""
+    """Different sessionless requests that are merged only because they share a timestamp.
+
+    Returns each such instant with its rows, distinct requests and addresses, and the one row that
+    cleaning keeps. Many of them mean that the web feed needs a finer key.
+    """
     return sessionless_collisions(Tables(spark, data_dir).landed(WEB))
 
 

@@ -46,19 +46,32 @@ _EVENT = ("source", "record_key", "timestamp", "payload_json")
 
 
 def unified_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the three topics into one clean table partitioned by source, with dead letters."""
+    """Stream the three topics into one clean table partitioned by source, with dead letters.
+
+    All stored messages are drained as one batch, so none is late. Returns the written events: one
+    whole copy of each source's `record_key`, with its event time and its cleaned fields as JSON.
+    """
     return run_ingest(spark, backlog_ingest(Tables(spark, data_dir))).select(*_EVENT)
 
 
 def unified_ingest_model_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job, scoring every event with the deployed model before it is written."""
+    """The main job, scoring every event with the deployed model before it is written.
+
+    The `current` model of `model_terms` is saved to a location, from which the job loads it. Each
+    event gets the `probability` of abuse and a `prediction` of 0 or 1, so readers need no second
+    pass over the table.
+    """
     tables = Tables(spark, data_dir)
     job = replace(backlog_ingest(tables), model=deploy(tables, CURRENT))
     return run_ingest(spark, job).select(*_EVENT, "probability", "prediction")
 
 
 def unified_ingest_endpoint_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job, storing an external scorer's reply beside every event: here a digest."""
+    """The main job, storing an external scorer's reply beside every event: here a digest.
+
+    The payload is the request. Where it fails, as the digest does for bodies over a kilobyte, the
+    event is written all the same with a null `prediction_raw`.
+    """
     job = replace(backlog_ingest(Tables(spark, data_dir)), endpoint=digest_scorer)
     return run_ingest(spark, job).select(*_EVENT, "prediction_raw")
 
@@ -66,7 +79,13 @@ def unified_ingest_endpoint_scored(spark: SparkSession, data_dir: str) -> DataFr
 def unified_ingest_restart(
     spark: SparkSession, data_dir: str, stop: datetime = STOP_TIME
 ) -> DataFrame:
-    """Stop and restart the main job, and tell which run first wrote each key and any repeats."""
+    """Stop and restart the main job, and tell which run first wrote each key and any repeats.
+
+    This rehearses a redeployment. Messages that reached the broker before `stop` make up run 1 and
+    the rest run 2, which goes on from the checkpoints and drops what is behind the restored
+    watermark. `repeats` counts a key's rows that share an event time, and is 0 if nothing was
+    written twice.
+    """
     tables = Tables(spark, data_dir)
     with replay(union_feeds(tables.all_topics()), around("broker_ts", stop), "source") as messages:
         job = replace(backlog_ingest(tables), topics=messages.inbox.topics())
@@ -82,13 +101,21 @@ def unified_ingest_restart(
 
 
 def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream every unreadable message to its source's folder, with its raw text and a reason."""
+    """Stream every unreadable message to its source's folder, with its raw text and a reason.
+
+    Three streams run side by side, each with its own checkpoint. A letter keeps its partition and
+    offset, so it can be traced to its producer and replayed.
+    """
     job = backlog_ingest(Tables(spark, data_dir))
     return run_dead_letters(spark, job.topics, job.dead_letters, job.options).drop("broker_ts")
 
 
 def dead_letter_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job, repair its dead letters, and publish the events that its table lacks."""
+    """Run the main job, repair its dead letters, and publish the events that its table lacks.
+
+    Returns the added events, in the common envelope. A repaired record whose key a readable message
+    has already delivered is left out.
+    """
     job = backlog_ingest(Tables(spark, data_dir))
     unified = run_ingest(spark, job)
     letters = read_dead_letters(spark, job.dead_letters)
@@ -96,14 +123,22 @@ def dead_letter_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job, and report the keys that it still remembers of each source."""
+    """Run the main job, and report the keys that it still remembers of each source.
+
+    The state is read from the checkpoint. Its size, its fullest partition and the span of its
+    expiry times show whether the lateness limit bounds it as it should.
+    """
     job = backlog_ingest(Tables(spark, data_dir))
     run_ingest(spark, job)
     return state_summary(remembered_keys(spark, job.options.checkpoints))
 
 
 def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the main job running while the topics arrive by day, and record each batch's rates."""
+    """Keep the main job running while the topics arrive by day, and record each batch's rates.
+
+    Returns the metrics table: for every batch of each of the four streams, the rows per second that
+    came in and that were processed, and the milliseconds it took.
+    """
     tables = Tables(spark, data_dir)
     job = replace(backlog_ingest(tables), metrics=new_folder(spark, "metrics"))
     live = replace(job.options, trigger="100 milliseconds")
@@ -118,14 +153,22 @@ def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the three landed tables and publish them as one table partitioned by source."""
+    """Clean the three landed tables and publish them as one table partitioned by source.
+
+    This builds the unified table for a period that no stream saw. The latest ingested copy of a key
+    survives. Returns the stored events, each with the `record_id` it came from.
+    """
     landed = Tables(spark, data_dir).all_landed()
     events = backfill(landed, new_folder(spark, "backfill"), keep=["record_id"])
     return events.select("source", "record_id", "timestamp", "payload_json")
 
 
 def custom_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest a fourth feed, which takes only its declaration, and read it back as typed rows."""
+    """Ingest a fourth feed, which takes only its declaration, and read it back as typed rows.
+
+    The `events` table has no arrival time, so the copy of an `event_id` with the latest event time
+    survives, and its other fields settle ties.
+    """
     records = Tables(spark, data_dir).read("events", APP.schema)
     events = backfill({APP: records}, new_folder(spark, "app"))
     payload = StructType([field for field in APP.schema if field.name != APP.event_time])

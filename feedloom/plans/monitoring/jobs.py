@@ -13,64 +13,112 @@ from feedloom.storage.workspace import new_folder
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges lost from each partition, which a tolerant reader skips in silence."""
+    """The offset ranges lost from each partition, which a tolerant reader skips in silence.
+
+    Returns each range with its length and the arrival times of the messages on either side, which
+    say what period to ask the producers for.
+    """
     return topics.offset_gaps(union_feeds(Tables(spark, data_dir).all_topics()))
 
 
 def feed_silence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outages of a topic that outlast the lateness limit, and the other topics' traffic in them."""
+    """Outages of a topic that outlast the lateness limit, and the other topics' traffic in them.
+
+    A silent feed holds back the shared watermark. If the other topics kept receiving, the fault lay
+    with its producers and not with the broker.
+    """
     return topics.silences(union_feeds(Tables(spark, data_dir).all_topics()))
 
 
 def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routing keys that hold 1% or more of a topic, and could overload a partition."""
+    """The routing keys that hold 1% or more of a topic, and could overload a partition.
+
+    Counts are estimated from a sketch, to within an eighth of a percent of the keyed messages. Keys
+    a little under 1% may be listed as well.
+    """
     return topics.hot_keys(union_feeds(Tables(spark, data_dir).all_topics()))
 
 
 def consumer_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's size, and how far the stopped consumer is behind."""
+    """Each partition's size, and how far the stopped consumer is behind.
+
+    Only messages that are still there count as unread, so lost offsets don't inflate the lag. The
+    lag is null for a partition that has no commit.
+    """
     tables = Tables(spark, data_dir)
     return topics.consumer_lag(union_feeds(tables.all_topics()), tables.read("offset_commits"))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the delay from event to arrival, per feed and day."""
+    """Estimated percentiles of the delay from event to arrival, per feed and day.
+
+    Returns the 50th, 90th, 95th and 99th percentile in milliseconds. A lateness limit below the
+    99th risks about one row in a hundred.
+    """
     return lateness.delay_quantiles(union_feeds(Tables(spark, data_dir).all_landed()))
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows each feed would lose as late, under limits from a minute to a day."""
+    """How many rows each feed would lose as late, under limits from a minute to a day.
+
+    Each feed is judged alone, as if a batch ran every minute. Returns the late rows and their share
+    for each feed and limit.
+    """
     return lateness.delay_sweep(union_feeds(Tables(spark, data_dir).all_landed()))
 
 
 def repeat_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many repeats of each feed would outlive a memory of keys from a minute to a day."""
+    """How many repeats of each feed would outlive a memory of keys from a minute to a day.
+
+    A repeat escapes if it arrives longer after its key's first copy than the memory lasts. The
+    stream may write such a repeat again.
+    """
     return lateness.repeat_sweep(Tables(spark, data_dir).all_landed())
 
 
 def shared_watermark_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's watermark minute by minute, and which feed holds back the shared one."""
+    """Each feed's watermark minute by minute, and which feed holds back the shared one.
+
+    There is a row for every minute in which anything arrived. While one feed stays in `held_by`,
+    the state of the others cannot be let go.
+    """
     rows = union_feeds(Tables(spark, data_dir).all_landed())
     return lateness.watermark_timeline(rows, [feed.source for feed in FEEDS])
 
 
 def progress_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three published metrics of every polled batch, each point once."""
+    """Store the three published metrics of every polled batch, each point once.
+
+    A job repeats its last report until another batch finishes, so only the first poll of a batch
+    counts. The metrics are the input rate, the processing rate and the batch's duration.
+    """
     batches = progress.first_reports(Tables(spark, data_dir).read("progress_polls"))
     points = progress.points_of_batches(batches)
     return append_new(points, new_folder(spark, "metrics"), progress.POINT_KEY)
 
 
 def progress_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployment's hourly throughput, batch durations, overruns and lagging batches."""
+    """Each deployment's hourly throughput, batch durations, overruns and lagging batches.
+
+    A batch overruns if its trigger takes over a minute, and lags if rows came in faster than they
+    were processed. Either calls for more executors.
+    """
     return progress.hourly_health(Tables(spark, data_dir).read("progress_polls"))
 
 
 def stalled_query_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams that reported the same batch for five minutes or more, and when they went on."""
+    """Streams that reported the same batch for five minutes or more, and when they went on.
+
+    Repeated reports make a stuck job look healthy on a dashboard. `resumed_at` is null if the run
+    never got further.
+    """
     return progress.stalls(Tables(spark, data_dir).read("progress_polls"))
 
 
 def query_restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployment's runs, their downtime, and whether they went on from the checkpoint."""
+    """Each deployment's runs, their downtime, and whether they went on from the checkpoint.
+
+    `start_kind` compares a run's first batch with the last one of the run before. `reset` means
+    that batch numbers fell back, as they do when a checkpoint is lost.
+    """
     return progress.restarts(Tables(spark, data_dir).read("progress_polls"))

@@ -13,49 +13,82 @@ from feedloom.storage.workspace import new_folder
 
 
 def web_topic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable web messages as typed rows, each with its partition and offset."""
+    """The readable web messages as typed rows, each with its partition and offset.
+
+    Nothing is cleaned or merged, so this is the view of what producers really sent.
+    """
     return _typed(Tables(spark, data_dir), WEB)
 
 
 def sales_topic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable sales messages as typed rows, each with its partition and offset."""
+    """The readable sales messages as typed rows, each with its partition and offset.
+
+    A quoted price or quantity makes a message unreadable. Nothing is cleaned or merged.
+    """
     return _typed(Tables(spark, data_dir), SALES)
 
 
 def social_topic_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable social messages as typed rows, each with its partition and offset."""
+    """The readable social messages as typed rows, each with its partition and offset.
+
+    Escapes are decoded and the text is otherwise left as it came. `source` is the post's network.
+    """
     return _typed(Tables(spark, data_dir), SOCIAL)
 
 
 def sales_lenient_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sales message with the fields that can be read; only empty ones are dead letters."""
+    """Every sales message with the fields that can be read; only empty ones are dead letters.
+
+    For consumers that prefer a partial record to none. `route` tells the two kinds apart, and text
+    that is no JSON object passes as a row of nulls.
+    """
     return split_leniently(Tables(spark, data_dir).topic(SALES), SALES).drop("broker_ts")
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo wrapping and quoted numbers in the sales dead letters, and tell which are recovered."""
+    """Undo wrapping and quoted numbers in the sales dead letters, and tell which are recovered.
+
+    Recovered records and the letters that stay unreadable are published in separate folders.
+    Returns one row per letter, with its fields if it was recovered.
+    """
     letters = dead_letters(Tables(spark, data_dir).topic(SALES), SALES)
     replayed = replay_dead_letters(letters, SALES, new_folder(spark, "replayed"))
     return replayed.select("partition_id", "msg_offset", "recovered", *SALES.fields)
 
 
 def dead_letter_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dead letters per source, hour and reason, which show a broken producer release."""
+    """Dead letters per source, hour and reason, which show a broken producer release.
+
+    Hours are those of arrival at the broker, in UTC. `dead_share` is the part of the hour's
+    messages that could not be read.
+    """
     return dead_letter_rates(Tables(spark, data_dir).all_topics())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and kinds of value that producers really send, against the fixed schemas."""
+    """The fields and kinds of value that producers really send, against the fixed schemas.
+
+    The parser ignores unknown fields in silence. This lists each top-level name and JSON kind per
+    source with its count and its first and last arrival; `in_schema` is false for the new ones.
+    """
     return schema_drift(Tables(spark, data_dir).all_topics())
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every message, per source and day: dead, incomplete, duplicate or kept."""
+    """Account for every message, per source and day: dead, incomplete, duplicate or kept.
+
+    Of a key's complete messages the last to reach the broker counts as kept, on whatever day that
+    is. The job fails if the four classes don't add up to the messages of a day.
+    """
     return reconcile(Tables(spark, data_dir).all_topics())
 
 
 def sales_message_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What cleaning does with each sales message, and which message replaces a duplicate."""
+    """What cleaning does with each sales message, and which message replaces a duplicate.
+
+    This answers why a given sale is missing or has other values than its producer sent. Returns one
+    row per message, with the position of the kept message of its transaction.
+    """
     return trace(Tables(spark, data_dir).topic(SALES), SALES)
 
 

@@ -31,7 +31,11 @@ PRICE_TRAINING_END = datetime(2025, 3, 8, tzinfo=timezone.utc)
 
 
 def model_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the unified table with the deployed model, and publish it with its scores."""
+    """Score the unified table with the deployed model, and publish it with its scores.
+
+    The model adds up the weights of the distinct words in a payload, so damaged and null payloads
+    are scored too. `prediction` is 1 where the log-odds are positive.
+    """
     tables = Tables(spark, data_dir)
     model = load_model(spark, deploy(tables, CURRENT))
     scored = score_with_model(tables.read("stored_events"), model)
@@ -40,13 +44,21 @@ def model_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def endpoint_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the unified table through an external scorer, here a digest; failures become null."""
+    """Score the unified table through an external scorer, here a digest; failures become null.
+
+    Returns every event with the scorer's reply as it came, in `prediction_raw`. The digest needs no
+    network and refuses bodies over a kilobyte.
+    """
     events = Tables(spark, data_dir).read("stored_events")
     return score_with_endpoint(events, digest_scorer).drop("payload_json")
 
 
 def model_swap_restart(spark: SparkSession, data_dir: str, swap: datetime = SWAP_TIME) -> DataFrame:
-    """Stop the scoring stream and restart it with the candidate model, scoring each event once."""
+    """Stop the scoring stream and restart it with the candidate model, scoring each event once.
+
+    Events ingested before `swap` meet the `current` model and the others `candidate`, on the same
+    output and checkpoint. Each row names the model that scored it.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "rollout")
     output, options = join(folder, "scored"), draining(tables, folder, "stored_events")
     with replay(tables.read("stored_events"), around("ingest_ts", swap)) as events:
@@ -57,21 +69,32 @@ def model_swap_restart(spark: SparkSession, data_dir: str, swap: datetime = SWAP
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's confusion matrix and area under the ROC curve, per source."""
+    """Each saved model's confusion matrix and area under the ROC curve, per source.
+
+    Only events labelled 0 or 1 count. Run this before choosing which model to deploy. The area is
+    exact, and null for a source that lacks one of the classes.
+    """
     tables = Tables(spark, data_dir)
     models = term_models(tables.read("model_terms"))
     return evaluate(tables.read("stored_events"), tables.read("event_labels"), models)
 
 
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved model's probabilities against the labelled share of abuse, in ten bands."""
+    """Each saved model's probabilities against the labelled share of abuse, in ten bands.
+
+    Where the two differ, a threshold on the probability doesn't mean what it says.
+    """
     tables = Tables(spark, data_dir)
     models = term_models(tables.read("model_terms"))
     return calibration(tables.read("stored_events"), tables.read("event_labels"), models)
 
 
 def prediction_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag rates of the deployed and the candidate model, and their disagreement, day by day."""
+    """Flag rates of the deployed and the candidate model, and their disagreement, day by day.
+
+    This needs no labels, so it shows drift in the data, or what a rollout would change, as soon as
+    events are stored. Returns one row per source and day of ingestion.
+    """
     tables = Tables(spark, data_dir)
     current, candidate = (term_model(weights_of(tables, name)) for name in (CURRENT, CANDIDATE))
     return compare_daily(tables.read("stored_events"), current, candidate)
@@ -80,7 +103,11 @@ def prediction_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_classifier_train(
     spark: SparkSession, data_dir: str, training_end: datetime = CLASSIFIER_TRAINING_END
 ) -> DataFrame:
-    """Train and save an abuse classifier on earlier events, then stream later ones through it."""
+    """Train and save an abuse classifier on earlier events, then stream later ones through it.
+
+    Nothing ingested from `training_end` on reaches the fit. The saved pipeline needs only the
+    envelope, so the main job can load it too. Returns the later events with their scores.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "classifier")
     is_earlier, location = F.col("ingest_ts") < training_end, join(folder, "model")
     earlier = tables.read("stored_events").where(is_earlier)
@@ -96,7 +123,12 @@ def event_classifier_train(
 
 
 def model_weights_refit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the deployed model's weights to the labels, save them, and give the odds ratios."""
+    """Refit the deployed model's weights to the labels, save them, and give the odds ratios.
+
+    The vocabulary stays and the old weights play no part. Returns each term with the training
+    events that hold it. There are no rows unless both labels occur, and a fit that doesn't converge
+    fails.
+    """
     tables = Tables(spark, data_dir)
     vocabulary = term_model(weights_of(tables, CURRENT)).vocabulary
     result = refit(tables.read("stored_events"), tables.read("event_labels"), vocabulary)
@@ -108,7 +140,11 @@ def model_weights_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_price_regression(
     spark: SparkSession, data_dir: str, training_end: datetime = PRICE_TRAINING_END
 ) -> DataFrame:
-    """Train and save a model of unit prices, and estimate every sale that it wasn't trained on."""
+    """Train and save a model of unit prices, and estimate every sale that it wasn't trained on.
+
+    Cleaning sets a missing price to 0, which understates revenue. The model learns from product and
+    currency of the sales with a finite positive price that arrived before `training_end`.
+    """
     columns = ["product_id", "currency", "price"]
     landed = Tables(spark, data_dir).landed(SALES)
     sales = materialise(latest_records(landed, SALES, columns), "sales")

@@ -27,7 +27,11 @@ from feedloom.streaming.windows import run_error_windows, run_source_volume
 
 
 def web_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the web logs in daily deliveries, dropping late rows and writing each request once."""
+    """Stream the web logs in daily deliveries, dropping late rows and writing each request once.
+
+    A row is late if it is ten minutes or more behind the newest event of the earlier deliveries.
+    Returns the written requests, each with the day it was delivered.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "web")
     options = draining(tables, folder, LANDED_TABLES[WEB])
     with _daily_deliveries(tables.landed(WEB)) as inbox:
@@ -36,7 +40,11 @@ def web_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sales in daily deliveries; the first arrival wins until its id is forgotten."""
+    """Stream the sales in daily deliveries; the first arrival wins until its id is forgotten.
+
+    Late rows are dropped. An id is forgotten once the watermark is ten minutes past its written
+    sale, which bounds the state, and a copy that comes after that is written again.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "sales")
     options = draining(tables, folder, LANDED_TABLES[SALES])
     with _daily_deliveries(tables.landed(SALES)) as inbox:
@@ -45,7 +53,11 @@ def sales_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_rows_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all feeds in daily deliveries under one watermark, and keep the late rows aside."""
+    """Stream all feeds in daily deliveries under one watermark, and keep the late rows aside.
+
+    The slowest feed sets the watermark. Rows behind it go to a quarantine, from which a top-up can
+    bring them in. Returns each late row once, with the watermark that it missed.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "late")
     with _daily_deliveries(union_feeds(tables.all_landed())) as inbox:
         late = quarantine_late_rows(
@@ -59,7 +71,11 @@ def late_rows_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def social_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of current posts from the social topic; the latest ingested version wins."""
+    """Keep a table of current posts from the social topic; the latest ingested version wins.
+
+    Unlike the main job this takes corrections in, however late they come. Returns the table: one
+    cleaned row per post, with the number of usable messages that it has had.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "posts")
     topic = TOPIC_TABLES[SOCIAL]
     options = draining(tables, folder, topic)
@@ -68,21 +84,33 @@ def social_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count dead, incomplete and usable messages batch by batch, and total them per source."""
+    """Count dead, incomplete and usable messages batch by batch, and total them per source.
+
+    Each batch's counters are committed with it, so a restart counts nothing twice. The totals also
+    give the bytes read and the newest usable event time.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "counters")
     table, options = join(folder, "counters"), draining(tables, folder, *TOPIC_TABLES.values())
     return counter_totals(run_quality_counters(spark, tables.topic_streams(), table, options))
 
 
 def stream_source_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the unified table and append each source's volume for every hour that has closed."""
+    """Follow the unified table and append each source's volume for every hour that has closed.
+
+    An hour of event time closes when the watermark reaches its end. It has its events, their
+    payload bytes, and how many of them were ingested over ten minutes after they happened.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "volume")
     options = draining(tables, folder, "stored_events")
     return run_source_volume(tables.stream("stored_events"), join(folder, "hours"), options)
 
 
 def web_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of server errors among distinct web requests, in sliding ten-minute windows."""
+    """The share of server errors among distinct web requests, in sliding ten-minute windows.
+
+    A window starts every five minutes. A request has failed if any copy of it has a 5xx status. The
+    stored table holds the open windows too, so an alert needn't wait for the watermark.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "errors")
     logs = LANDED_TABLES[WEB]
     options = draining(tables, folder, logs)
@@ -90,7 +118,11 @@ def web_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read on from a stopped consumer's committed positions, passing over lost offsets."""
+    """Read on from a stopped consumer's committed positions, passing over lost offsets.
+
+    A partition's latest commit counts even if it rewinds, and a partition without one starts at its
+    end. Returns the messages read, as unparsed text.
+    """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "resume")
     return resume_from_commits(
         spark,

@@ -95,3 +95,9 @@ def test_list_describes_every_job_in_one_line(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(PLANS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_describe_says_more_about_every_job_than_the_list_does(capsys):
+    for name in PLANS:
+        cli.main(["describe", name])
+        assert "\n\n" in capsys.readouterr().out, name
