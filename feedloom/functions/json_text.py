@@ -34,13 +34,19 @@ def is_json_sql(text: str) -> str:
     return f"""(try_parse_json('{{"value":' || {text} || '}}') IS NOT NULL)"""
 
 
-def time_sql(value: str, text: str) -> str:
-    """SQL for the instant that a variant `value` gives as ISO 8601 `text` or as epoch seconds.
+def is_quoted_sql(text: str, field: str) -> str:
+    """SQL for whether the JSON object `text` holds a string under the quoted name `field`."""
+    value = f"try_cast(try_parse_json({text}) AS STRUCT<{field}: VARIANT>).{field}"
+    return f"(schema_of_variant({value}) <=> 'STRING')"
+
+
+def time_sql(text: str, is_quoted: str) -> str:
+    """SQL for the instant that `text` gives in ISO 8601 or, unless `is_quoted`, as epoch seconds.
 
     Anything else is null. A bare cast would read "10:00" as today and "12345" as a year, and one
     such message would push a watermark past all real events. A time without a zone is UTC.
     """
-    number = f"CAST({value} AS BIGINT)"
+    seconds = f"try_cast({text} AS BIGINT)"
     complete = rf"r'\A{_UP_TO_MINUTES}{_SECONDS}(?:{_ZONE})\z'"
     shortened = rf"r'\A({_UP_TO_MINUTES})({_SECONDS})?({_ZONE})?\z'"
     completed = " || ".join(
@@ -49,9 +55,8 @@ def time_sql(value: str, text: str) -> str:
     )
     return f"""CASE
         WHEN {text} RLIKE {complete} THEN try_cast({text} AS TIMESTAMP_LTZ)
-        WHEN schema_of_variant({value}) = 'BIGINT'
-            THEN timestamp_seconds(if({number} {_IN_CALENDAR}, {number}, NULL))
         WHEN {text} RLIKE {shortened} THEN try_cast({completed} AS TIMESTAMP_LTZ)
+        WHEN {seconds} {_IN_CALENDAR} THEN if({is_quoted}, NULL, timestamp_seconds({seconds}))
     END"""
 
 

@@ -9,10 +9,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampType, VariantType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from feedloom.feeds import BROKER_ORDER, Feed
-from feedloom.functions.json_text import is_json_sql, stripped_sql, time_sql
+from feedloom.functions.json_text import is_json_sql, is_quoted_sql, stripped_sql, time_sql
 from feedloom.functions.records import is_complete, quoted
 
 NULL_PAYLOAD = "null_payload"
@@ -42,16 +42,15 @@ def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "recor
     others intact.
     """
     raw, parsed = quoted(text), quoted(into)
-    as_sent, spellings, times, fields = StructType(), {}, {}, []
+    as_sent, times, fields = StructType(), {}, []
     checks = [f"{parsed} IS NOT NULL", f"{parsed}.{_CORRUPT} IS NULL"]
     for field in schema:
         value = f"{parsed}.{quoted(field.name)}"
         if isinstance(field.dataType, TimestampType):
-            as_sent.add(field.name, VariantType())
+            as_sent.add(field.name, StringType())
             sent, value = value, f"_time_{len(times)}"
-            spellings[value] = F.expr(f"CAST({sent} AS STRING)")
-            times[value] = F.expr(time_sql(sent, value))
-            checks.append(f"({value} IS NOT NULL OR {sent} IS NULL OR is_variant_null({sent}))")
+            times[value] = F.expr(time_sql(sent, is_quoted_sql(raw, quoted(field.name))))
+            checks.append(f"({value} IS NOT NULL OR {sent} IS NULL)")
         else:
             as_sent.add(field)
         fields.append(f"{value} AS {quoted(field.name)}")
@@ -68,7 +67,6 @@ def read_json(rows: DataFrame, text: str, schema: StructType, into: str = "recor
     # through a generator, so exploding a one-element array parses each text exactly once.
     return (
         rows.withColumn(into, F.from_json(text, as_sent.add(_CORRUPT, "string"), _READ_OPTIONS))
-        .withColumns(spellings)
         .withColumns(times)
         .withColumn(into, F.expr(f"explode(array({record}))"))
         .drop(*times)

@@ -24,12 +24,14 @@ REASON_EXAMPLES = {
         *('{"timestamp":"soon"}', '{"timestamp":"10:00"}', '{"timestamp":"2025"}'),
         *('{"timestamp":"2025-02-30T00:00:00Z"}', '{"timestamp":1741564800000}'),
         *('{"timestamp":"1741564800"}', '{"timestamp":1741564800.0}', '{"timestamp":1e9}'),
+        *(r'{"timestamp":"\u0031741564800"}', '{"a":{"timestamp":17},"timestamp":"17"}'),
         *('{"timestamp":""}', '{"timestamp":"null"}', '{"timestamp":[]}', '{"timestamp":true}'),
         *('{"timestamp":"2025-03-10T00:00:00+25:00"}', '{"timestamp":"2025-03-10T00:61Z"}'),
         *(f'{{"timestamp":{2**63 - 1}}}', f'{{"timestamp":{10**40}}}'),
     ],
     None: [
         *("{}", '{"ip":7}', '{"Status":"x"}', '{"timestamp":null}'),
+        *('{"a":{"timestamp":"17"},"timestamp":17}', '{"Timestamp":"17","timestamp":17}'),
         *('{"edge":{"status":"x"}}', '{"_corrupt_record":"x"}'),
     ],
 }
