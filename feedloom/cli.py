@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from feedloom.batch.backfill import backfill, recover
 from feedloom.batch.upkeep import TARGET_FILE_BYTES, compact, deduplicate_stored
@@ -24,7 +24,7 @@ from feedloom.functions.clock import MINUTE
 from feedloom.plans.catalog import PLANS
 from feedloom.sources.topics import BrokerTopics, FileTopics
 from feedloom.storage.files import Location, join
-from feedloom.storage.parquet import current_folder
+from feedloom.storage.parquet import current_folder, read_table
 from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest
 from feedloom.streaming.queries import DRAIN, EVERY_MINUTE, StreamOptions
@@ -163,18 +163,18 @@ def _backfill(options: argparse.Namespace) -> None:
     if unknown := dict(options.records).keys() - feeds.keys():
         raise SystemExit(f"there is no feed for the sources {sorted(unknown)}")
     spark = _session("backfill")
-    records = {feeds[source]: _read(spark, folder) for source, folder in options.records}
+    records = {feeds[source]: read_table(spark, folder) for source, folder in options.records}
     backfill(records, options.output)
 
 
 def _recover(options: argparse.Namespace) -> None:
     spark, feeds = _session("recover"), options.feed or FEEDS
     letters = read_dead_letters(spark, options.dead_letters, feeds)
-    recover(letters, _read(spark, options.events), options.output, feeds)
+    recover(letters, read_table(spark, options.events), options.output, feeds)
 
 
 def _deduplicate(options: argparse.Namespace) -> None:
-    events = _read(_session("deduplicate"), options.events)
+    events = read_table(_session("deduplicate"), options.events)
     deduplicate_stored(events, options.output, options.feed or FEEDS)
 
 
@@ -182,7 +182,7 @@ def _compact(options: argparse.Namespace) -> None:
     spark = _session("compact")
     stored_bytes = Location(spark, current_folder(spark, options.events)).size()
     file_bytes = options.file_megabytes * _MEGABYTE
-    compact(_read(spark, options.events), options.output, stored_bytes, file_bytes)
+    compact(read_table(spark, options.events), options.output, stored_bytes, file_bytes)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -203,9 +203,5 @@ def _describe(options: argparse.Namespace) -> None:
     print(inspect.getdoc(PLANS[options.job]))
 
 
-def _read(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(current_folder(spark, table))
-
-
 def _session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).getOrCreate()

@@ -39,7 +39,7 @@ class Inbox:
 
     def read(self, *deliveries: str) -> DataFrame:
         """The rows of some deliveries."""
-        folders = [join(self.folder, delivery) for delivery in deliveries]
+        folders = [escape_glob(join(self.folder, delivery)) for delivery in deliveries]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def stream(self, *deliveries: str) -> DataFrame:
@@ -58,7 +58,8 @@ class Inbox:
 def delivery_name() -> Column:
     """On rows as they are read from an inbox: the delivery that each came in."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return F.when(folder.contains("%"), decoded).otherwise(folder)
 
 
 @dataclass(frozen=True)

@@ -71,3 +71,11 @@ def current_folder(spark: SparkSession, table: str) -> str:
     """Where any Parquet reader finds a table: its current version if published, else `table`."""
     number, version = Journal(spark, join(table, "_versions")).latest()
     return join(table, version["folder"]) if number else table
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A published table, the output of a stream, or a plain Parquet folder."""
+    try:
+        return read_published(spark, table)
+    except FileNotFoundError:
+        return spark.read.parquet(table)
