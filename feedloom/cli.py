@@ -17,10 +17,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedloom.batch.backfill import backfill, recover
+from feedloom.batch.backfill import backfill, recover, top_up
 from feedloom.batch.upkeep import TARGET_FILE_BYTES, compact, deduplicate_stored
 from feedloom.feeds import FEEDS, LATENESS
-from feedloom.functions.clock import MINUTE
 from feedloom.plans.catalog import PLANS
 from feedloom.sources.topics import BrokerTopics, FileTopics
 from feedloom.storage.files import Location, join
@@ -86,7 +85,8 @@ def ingest_job(options: argparse.Namespace) -> IngestJob:
             options.checkpoints, options.trigger, options.name, options.state_partitions
         ),
         feeds=feeds,
-        lateness=timedelta(minutes=options.lateness_minutes),
+        lateness=options.lateness_minutes,
+        max_clock_lead=options.clock_lead_minutes,
         model=options.model,
         endpoint=options.scorer,
         metrics=options.metrics,
@@ -109,7 +109,8 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     setting("--checkpoints", "the folder for the streams' checkpoints", required=True)
     setting("--dead-letters", "the folder for unreadable messages", required=True)
     setting("--trigger", f"the time between batches, or `{DRAIN}`", default=EVERY_MINUTE)
-    setting("--lateness-minutes", "the lateness limit", type=float, default=LATENESS / MINUTE)
+    setting("--lateness-minutes", "the lateness limit", type=_minutes, default=LATENESS)
+    setting("--clock-lead-minutes", "how far a fast clock may move the watermark", type=_minutes)
     setting("--state-partitions", "the tasks that share the state, fixed at first start", type=int)
     setting("--model", "the location of a saved model")
     setting("--scorer", "an external scorer, used unless there is a model", **_NAMED_OBJECT)
@@ -138,6 +139,7 @@ def _add_table_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> N
     for parser in (filling, recovering, thinning):
         _add_feed_option(parser)
     filling.add_argument("records", nargs="+", type=_pair, metavar="SOURCE=FOLDER")
+    filling.add_argument("--missing-from", metavar="EVENTS", help="only what this table lacks")
     recovering.add_argument("dead_letters", help="the folder of unreadable messages")
     compacting.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
 
@@ -147,6 +149,10 @@ def _add_feed_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feed", help=about, action="append", default=[], **_NAMED_OBJECT)
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -164,7 +170,10 @@ def _backfill(options: argparse.Namespace) -> None:
         raise SystemExit(f"there is no feed for the sources {sorted(unknown)}")
     spark = _session("backfill")
     records = {feeds[source]: read_table(spark, folder) for source, folder in options.records}
-    backfill(records, options.output)
+    if options.missing_from:
+        top_up(records, read_table(spark, options.missing_from), options.output)
+    else:
+        backfill(records, options.output)
 
 
 def _recover(options: argparse.Namespace) -> None:

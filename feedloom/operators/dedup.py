@@ -59,14 +59,14 @@ def _keep(
 
 
 def with_watermark(
-    stream: DataFrame, event_time: str = "timestamp", lateness: timedelta = LATENESS
+    stream: DataFrame, event_time: Column | str = "timestamp", lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Attach an event-time watermark, on the added column `EVENT_CLOCK`.
 
     A new stream's watermark is the epoch, so Spark would drop a zeroed or earlier clock as late
     before having seen any event. The added column lifts such times just above the epoch.
     """
-    clock = F.greatest(F.col(event_time), F.timestamp_micros(F.lit(1)))
+    clock = F.greatest(event_time, F.timestamp_micros(F.lit(1)))
     return stream.withColumn(EVENT_CLOCK, clock).withWatermark(EVENT_CLOCK, interval(lateness))
 
 

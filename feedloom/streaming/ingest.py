@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.feeds import FEEDS, LATENESS, Feed
+from feedloom.functions.clock import shifted
 from feedloom.functions.records import is_complete
 from feedloom.operators.cleaning import normalise, stamp
 from feedloom.operators.dedup import drop_repeats, with_watermark
@@ -21,9 +24,11 @@ from feedloom.scoring.endpoint import Endpoint, Scorer
 from feedloom.sources.topics import Topics
 from feedloom.storage.parquet import read_written
 from feedloom.streaming.dead_letters import start_dead_letters
-from feedloom.streaming.progress import ProgressRecorder
+from feedloom.streaming.progress import BatchWatcher, ProgressRecorder
 from feedloom.streaming.queries import StreamGroup, StreamOptions
 
+_log = logging.getLogger(__name__)
+
 # The name of the stream that writes the unified table, and of its checkpoint.
 EVENTS_STREAM = "events"
 
@@ -44,6 +49,8 @@ class IngestJob:
         model: The location of a saved model to score events with. It wins over `endpoint`.
         endpoint: An external scorer that gets each payload.
         metrics: The table in which to record the throughput of every batch.
+        max_clock_lead: How far past its arrival at the broker a message may move the watermark.
+            Without a limit, one far-future time in each feed makes all further messages late.
     """
 
     topics: Topics
@@ -55,15 +62,24 @@ class IngestJob:
     model: str | None = None
     endpoint: Endpoint | Scorer | None = None
     metrics: str | None = None
+    max_clock_lead: timedelta | None = None
 
 
 class RunningIngest:
-    """A started job: the stream of events and one stream of dead letters per feed."""
+    """A started job: the stream of events and one stream of dead letters per feed.
+
+    Attributes:
+        streams: The job's streams.
+        late_events: The events that this run has been seen to drop as late. Copies of a key that
+            were read together count once.
+    """
 
     def __init__(
         self, spark: SparkSession, job: IngestJob, streams: StreamGroup, schema: StructType
     ) -> None:
         self.streams = streams
+        self.late_events = 0
+        self._watcher = BatchWatcher()
         self._spark = spark
         self._output = job.output
         self._schema = schema
@@ -84,6 +100,11 @@ class RunningIngest:
         return read_written(self._spark, self._output, self._schema, _PARTITION_BY)
 
     def _record_progress(self) -> None:
+        for query in self.streams.queries:
+            for batch in self._watcher.finished(query):
+                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                    self.late_events += late
+                    _log.warning("%s batch %d: %d late events", batch.name, batch.batchId, late)
         if self._recorder:
             self._recorder.record(self.streams.queries)
 
@@ -101,7 +122,8 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> Iterator[RunningIngest]
     messages = {feed: job.topics.stream(spark, feed) for feed in job.feeds}
     with StreamGroup(spark, job.options) as streams:
         start_dead_letters(streams, messages, job.dead_letters)
-        events = score(unified_events(messages, job.lateness), job.model, job.endpoint)
+        unified = unified_events(messages, job.lateness, job.max_clock_lead)
+        events = score(unified, job.model, job.endpoint)
         if job.topics.skips_backlog:
             # Each stream looks up the latest offsets for itself. With the dead letters starting
             # first, no message that the events skip as unreadable is missed by both.
@@ -110,15 +132,20 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> Iterator[RunningIngest]
         yield RunningIngest(spark, job, streams, events.schema)
 
 
-def unified_events(messages: PerFeed, lateness: timedelta = LATENESS) -> DataFrame:
+def unified_events(
+    messages: PerFeed, lateness: timedelta = LATENESS, max_clock_lead: timedelta | None = None
+) -> DataFrame:
     """Parse, clean and wrap streams of messages, and drop repeated and late events.
 
     Each feed has its own watermark and the slowest counts, so a feed that lags isn't cut off by
     the others. All feeds share one shuffle and one state store, keyed by source and record key.
     """
+    clock = F.col("timestamp")
+    if max_clock_lead is not None:
+        clock = F.least(clock, shifted("broker_ts", max_clock_lead))
     envelopes = []
     for feed, stream in messages.items():
         usable = well_formed(stream, feed).where(is_complete(feed))
-        events = wrap(stamp(normalise(usable, feed)), feed)
-        envelopes.append(with_watermark(events, lateness=lateness))
+        events = wrap(stamp(normalise(usable, feed)), feed, keep=["broker_ts"])
+        envelopes.append(with_watermark(events, clock, lateness).drop("broker_ts"))
     return drop_repeats(union_all(envelopes), ["source", "record_key"])

@@ -57,9 +57,14 @@ def test_the_table_commands_work_on_what_ingest_wrote(spark, tmp_path, locations
 
 def test_backfill_publishes_stored_records(spark, tmp_path):
     write_file(tmp_path / "sales", [sale("a"), sale("a", 1), sale(user_id=None)], SALES.schema)
-    output = str(tmp_path / "events")
-    cli.main(["backfill", f"sales={tmp_path / 'sales'}", f"--output={output}"])
+    backfill, output = ["backfill", f"sales={tmp_path / 'sales'}"], str(tmp_path / "events")
+    cli.main([*backfill, f"--output={output}"])
     assert values(read_published(spark, output), "record_key", "timestamp") == [("a", at(1))]
+
+    write_file(tmp_path / "sales", [sale("b")], SALES.schema)
+    added = str(tmp_path / "added")
+    cli.main([*backfill, f"--missing-from={output}", f"--output={added}"])
+    assert values(read_published(spark, added), "record_key") == ["b"]
     with pytest.raises(SystemExit, match="orders"):
         cli.main(["backfill", f"orders={tmp_path / 'sales'}", f"--output={output}"])
 
@@ -72,6 +77,7 @@ def test_options_win_over_the_environment_and_that_over_defaults(monkeypatch, lo
     job = cli.ingest_job(cli.parse_arguments(arguments))
     assert (job.options.name, job.options.trigger) == ("nightly", "1 minute")
     assert job.lateness == timedelta(minutes=30)
+    assert job.max_clock_lead is None
     assert job.topics.reader_options(WEB)["minPartitions"] == "a=b"
     assert job.topics.reader_options(SALES)["kafka.bootstrap.servers"] == "broker.example:9092"
 

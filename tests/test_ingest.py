@@ -89,6 +89,24 @@ def test_nothing_is_late_while_a_feed_has_sent_nothing(spark, job, send):
     assert sales_in(run_ingest(spark, job)) == ["ancient", "new", "old", "zeroed"]
 
 
+@pytest.mark.parametrize(
+    ("lead", "written", "late"),
+    [(None, ["future"], 2), (timedelta(minutes=5), ["future", "present"], 1)],
+    ids=["unlimited", "limited"],
+)
+def test_a_clock_far_ahead_moves_the_watermark_up_to_the_limit(
+    spark, job, send, lead, written, late
+):
+    job = replace(job, feeds=[SALES], max_clock_lead=lead)
+    send("sales", sale("future", 10**6))
+    run_ingest(spark, job)
+    send("sales", sale("present", -4), sale("late", -5))
+    with start_ingest(spark, job) as running:
+        running.wait()
+        assert (sales_in(running.events()), running.late_events) == (written, late)
+        assert max(values(running.events(), "timestamp")) == at(10**6)
+
+
 def test_copies_of_a_hot_key_do_not_reach_the_shuffle(spark, job, send):
     send("sales", *[sale("hot")] * 30_000)
     with start_ingest(spark, job) as running:

@@ -2,6 +2,8 @@
 
 import json
 import math
+import random
+from datetime import timedelta, timezone
 
 import pytest
 
@@ -71,6 +73,19 @@ def test_spellings_of_one_instant(spark):
     assert [row["timestamp"] for row in dicts(well_formed(topic, WEB))] == list(spellings.values())
 
 
+def test_any_instant_survives_any_offset_and_number_of_decimals(spark):
+    chance, instants, spellings = random.Random(5), [], []
+    for _ in range(2000):
+        decimals = chance.randint(0, 6)
+        micros = chance.randrange(10 ** chance.randint(8, 17)) // 10 ** (6 - decimals)
+        instants.append(EPOCH + timedelta(microseconds=micros * 10 ** (6 - decimals)))
+        zone = timezone(timedelta(minutes=15 * chance.randint(-48, 56)))
+        text = instants[-1].astimezone(zone).isoformat(timespec="microseconds")
+        spellings.append(text[: 20 + decimals].rstrip(".") + text[26:])
+    topic = messages(spark, [{"timestamp": spelling} for spelling in spellings])
+    assert [row["timestamp"] for row in dicts(well_formed(topic, WEB))] == instants
+
+
 def test_text_is_kept_intact_and_other_values_become_their_json(spark):
     text = ' \t😀 é "quoted" \\ \n' + "long " * 20_000
     record = {"text": text, "user_id": 12, "lang": True, "source": {"a": [1, None]}}
