@@ -21,7 +21,7 @@ def merge_records(records: DataFrame, feed: Feed, table: str) -> DataFrame:
     arrival = F.col(ingest_order(records, feed)[0]).alias("arrived_at")
     cleaned = normalise(latest_records(records, feed), feed).select(*feed.cleaned_fields, arrival)
     schema = _numbered(cleaned, 0).schema
-    target = KeyedTable(records.sparkSession, table, schema, feed.key)
+    target = KeyedTable(records.sparkSession, table, schema, feed.key, dated_by="arrived_at")
     this_merge = target.version() + 1
 
     def latest(stored: DataFrame, changes: DataFrame) -> DataFrame:

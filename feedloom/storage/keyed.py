@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from posixpath import basename
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedloom.functions.clock import utc_date
 from feedloom.storage.files import Location, join
 from feedloom.storage.journal import Journal
 from feedloom.storage.workspace import scratch_folder
@@ -17,7 +19,7 @@ from feedloom.storage.workspace import scratch_folder
 # Given stored rows and changes, returns the rows that replace both.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Once more than this many files are small, the next upsert rewrites them along with its own.
+# Once more than this many of a day's files are small, the next upsert rewrites them with its own.
 _SMALL_FILE_BYTES = 1 << 20
 _SMALL_FILES_TOLERATED = 64
 
@@ -28,15 +30,24 @@ class KeyedTable:
     A version is a list of Parquet files. An upsert reads the key columns to find the files that
     hold a changed key, rewrites only those, and then publishes the new list. If it fails before
     that, the previous version stays current. No file is ever changed or removed.
+
+    Changes mostly concern recent rows. Name a time column in `dated_by` and each of its days gets
+    files of its own, so that old days settle instead of being rewritten by every upsert.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        dated_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._key = list(key)
+        self._day = utc_date(dated_by) if dated_by else F.lit("any")
         self._versions = Journal(spark, join(path, "_versions"))
 
     def version(self) -> int:
@@ -60,7 +71,6 @@ class KeyedTable:
         """
         number, current = self._versions.latest()
         files: dict[str, int] = current.get("files", {})
-        folder = f"v{number + 1}-{uuid4().hex}"
         replaced: set[str] = set()
         with scratch_folder(self._spark) as scratch:
             if files:
@@ -68,18 +78,27 @@ class KeyedTable:
                 changes = self._spark.read.schema(changes.schema).parquet(join(scratch, "changes"))
                 replaced = self._files_holding(changes, files) | _small_files(files)
             merged = combine(self._read(replaced), changes) if replaced else changes
-            merged.select(*self._schema.fieldNames()).write.parquet(join(self._path, folder))
-
-        written = Location(self._spark, join(self._path, folder)).children()
-        listed = {name: size for name, size in files.items() if name not in replaced}
-        listed |= {join(folder, name): size for name, size in written.items()}
-        self._versions.add(number + 1, {"files": listed, "notes": dict(notes or {})})
+            written = self._write(merged, f"v{number + 1}-{uuid4().hex}")
+
+        kept = {name: size for name, size in files.items() if name not in replaced}
+        self._versions.add(number + 1, {"files": kept | written, "notes": dict(notes or {})})
+
+    def _write(self, rows: DataFrame, version: str) -> dict[str, int]:
+        """Returns the sizes of the new files, by their names `<version>/<day>/<file>`."""
+        folder = join(self._path, version)
+        dated = rows.select(*self._schema.fieldNames(), self._day.alias("file_day"))
+        dated.write.partitionBy("file_day").parquet(folder)
+        return {
+            join(version, day, name): size
+            for day in Location(self._spark, folder).children()
+            for name, size in Location(self._spark, join(folder, day)).children().items()
+        }
 
     def _files_holding(self, changes: DataFrame, files: Iterable[str]) -> set[str]:
-        located = self._read(files).select(*self._key, "_metadata.file_name")
-        hits = located.join(changes, self._key, "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in hits.collect()}
-        return {name for name in files if basename(name) in names}
+        name = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        located = self._read(files).select(*self._key, name)
+        hits = located.join(changes, self._key, "left_semi").select("_file").distinct()
+        return {row["_file"] for row in hits.collect()}
 
     def _read(self, files: Iterable[str]) -> DataFrame:
         paths = [join(self._path, name) for name in sorted(files)]
@@ -87,5 +106,6 @@ class KeyedTable:
 
 
 def _small_files(files: Mapping[str, int]) -> set[str]:
-    small = {name for name, size in files.items() if size < _SMALL_FILE_BYTES}
-    return small if len(small) > _SMALL_FILES_TOLERATED else set()
+    days = {name: name.split("/")[1] for name, size in files.items() if size < _SMALL_FILE_BYTES}
+    per_day = Counter(days.values())
+    return {name for name, day in days.items() if per_day[day] > _SMALL_FILES_TOLERATED}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.storage.files import join
 
+_log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return join(shared_folder(spark), "feedloom", f"{label}-{uuid4().hex}")
+    folder = join(shared_folder(spark), "feedloom", f"{label}-{uuid4().hex}")
+    _log.info("the folder for %s is %s", label, folder)
+    return folder
 
 
 @contextmanager

@@ -34,11 +34,16 @@ _REMEMBERED_MILLIS = 3_600_000
 
 
 def upsert_stream(
-    changes: DataFrame, table: str, key: Sequence[str], reduce: Reduce, options: StreamOptions
+    changes: DataFrame,
+    table: str,
+    key: Sequence[str],
+    reduce: Reduce,
+    options: StreamOptions,
+    dated_by: str | None = None,
 ) -> DataFrame:
     """Reduce each micro-batch of `changes` into the `KeyedTable` at `table`. Returns its rows."""
     spark = changes.sparkSession
-    target = KeyedTable(spark, table, changes.schema, key)
+    target = KeyedTable(spark, table, changes.schema, key, dated_by)
     log_folder = join(table, "changes")
     logged = changes.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
     watcher = BatchWatcher()
@@ -72,7 +77,7 @@ def upsert_latest(
 
     records = normalise(well_formed(messages, feed).where(is_complete(feed)), feed)
     changes = records.withColumn("copies", F.lit(1).cast("bigint"))
-    return upsert_stream(changes, table, feed.key, latest, options)
+    return upsert_stream(changes, table, feed.key, latest, options, dated_by="broker_ts")
 
 
 def _apply(log: DataFrame, target: KeyedTable, reduce: Reduce) -> None:

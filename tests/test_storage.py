@@ -127,6 +127,22 @@ def test_merging_follows_arrival_times_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(again.drop("action").toArrow(), merged.drop("action").toArrow())
 
 
+def test_a_merge_leaves_the_files_of_unchanged_days_alone(spark, tmp_path):
+    def merge(**days):
+        records = [sale(name, arrived_at=at(1440 * day)) for name, day in days.items()]
+        return merge_records(landed(spark, SALES, records), SALES, str(tmp_path / "sales 50%"))
+
+    first = set(merge(old=0, recent=5, beside=5).inputFiles())
+    merged = merge(recent=6)
+    (untouched,) = first & set(merged.inputFiles())
+    assert "2025-03-10" in untouched
+    assert values(merged, "transaction_id", "action") == [
+        ("beside", "unchanged"),
+        ("old", "unchanged"),
+        ("recent", "updated"),
+    ]
+
+
 def test_a_second_backfill_leaves_each_event_once(spark, tmp_path):
     for _ in range(2):
         backfill({SALES: landed(spark, SALES, [sale("a"), sale("b")])}, str(tmp_path))
