@@ -25,13 +25,12 @@ def score_histogram(
 ) -> DataFrame:
     """Per model, source and log-odds `z`: the labelled `positives` and `negatives`.
 
-    Events are scored before they meet their labels, so that a shuffle carries no payloads.
+    Only labelled events are scored, since scoring a payload costs more than shuffling it.
     """
-    scored = with_log_odds(events, models).select("event_id", "source", "log_odds")
     # For an inner explode, Spark would score each event again just to see that its map isn't empty.
     by_model = F.explode_outer("log_odds").alias("model_name", "z")
     return (
-        with_labels(scored, labels)
+        with_log_odds(with_labels(events, labels), models)
         .select("source", "label", by_model)
         .where(F.col("model_name").isNotNull())
         .groupBy(*_MODEL_AND_SOURCE, "z")
