@@ -16,8 +16,9 @@ PLANS_AT_ONCE = 6
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with a half-hour offset and daylight saving shows up any reliance on the session zone.
+    # As on a cluster, a failed task gets another attempt.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")

@@ -1,10 +1,12 @@
 """The main job: restarts, lateness, failures, scoring and metrics."""
 
+import os
 import time
 from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -130,6 +132,23 @@ def test_a_failed_batch_stays_invisible_and_is_written_once_after_a_restart(spar
     assert read_dead_letters(spark, job.dead_letters).count() == 1
 
 
+def test_a_worker_that_dies_midway_loses_and_repeats_no_event(spark, job, send):
+    def connect():
+        attempt, requests = TaskContext.get().attemptNumber(), iter(range(10**6))
+
+        def reply(_):
+            if attempt == 0 and next(requests) > 11_000:
+                os._exit(1)
+            return str(attempt)
+
+        return reply
+
+    ids = sorted(map(str, range(30_000)))
+    send("sales", *map(sale, ids * 2))
+    events = run_ingest(spark, replace(job, endpoint=Endpoint(connect)))
+    assert values(events, "record_key", "prediction_raw") == [(key, "1") for key in ids]
+
+
 def test_any_failing_stream_stops_the_group(spark, job, send, tmp_path):
     send("sales", sale())
     failing = job.topics.stream(spark, SALES).select(F.raise_error("broken").cast("int"))
