@@ -15,7 +15,7 @@ from feedloom.scoring.classifier import train_classifier
 from feedloom.scoring.endpoint import digest_scorer, score_with_endpoint
 from feedloom.scoring.evaluation import calibration, compare_daily, evaluate
 from feedloom.scoring.models import load_model, score_with_model
-from feedloom.scoring.prices import has_usable_price, train_price_model
+from feedloom.scoring.prices import PriceModel, has_usable_price, train_price_model
 from feedloom.scoring.refit import refit, refit_report
 from feedloom.scoring.terms import term_model, term_models
 from feedloom.sources.deliveries import replay
@@ -150,6 +150,6 @@ def sale_price_regression(
     sales = materialise(latest_records(landed, SALES, columns), "sales")
     is_training = (F.col("arrived_at") < training_end) & has_usable_price()
     location = new_folder(spark, "model")
-    train_price_model(sales.where(is_training)).save(location)
+    train_price_model(sales.where(is_training)).save(spark, location)
     others = sales.where(~is_training).select("transaction_id", *columns)
-    return score_with_model(others, load_model(spark, location), "predicted_price")
+    return PriceModel.load(spark, location).transform(others)

@@ -1,30 +1,78 @@
-"""Estimate the unit price of a sale from its product and currency."""
+"""Estimate the unit price of a sale from its product and currency.
+
+A price is a product's list price times a currency's rate, so its logarithm is a sum of two
+effects. The effects are kept in tables, which lets the model grow with the catalogue.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.measures import is_finite
+from feedloom.operators.joins import hint_by_size
+from feedloom.storage.files import Location, join
 from feedloom.storage.workspace import materialise
 
-# A product has two hashed features, so two products that collide in one stay apart in the other.
-_LEVELS = """
-    SELECT *, array(
-        concat('currency=', upper(trim(coalesce(currency, '')))),
-        concat('product=', coalesce(product_id, '')),
-        concat(coalesce(product_id, ''), '=product')) AS levels
-    FROM __THIS__
-"""
-# The bounds keep the exponential a finite positive double.
-_PRICE = "SELECT *, exp(least(greatest(log_estimate, -700), 700)) AS predicted_price FROM __THIS__"
-_NO_PRICE = "SELECT *, CAST(NULL AS DOUBLE) AS predicted_price FROM __THIS__"
+# The SQL that gives a sale's level of each factor. Hashing makes the rows of effects fixed-width.
+_FACTORS = {
+    "currency_level": "xxhash64(upper(trim(currency)))",
+    "product_level": "xxhash64(product_id)",
+}
+_EFFECTS_SCHEMA = "level bigint, effect double"
+_SETTINGS_FILE = "model.json"
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    """An additive model of the logarithm of the price.
+
+    Attributes:
+        factors: The SQL that prepares each feature from a sale.
+        base: The typical logarithm, or None if there was no price to learn from.
+        effects: For each factor, a stored table of what each `level` adds to the base.
+    """
+
+    factors: Mapping[str, str]
+    base: float | None
+    effects: Mapping[str, DataFrame]
 
-_SLOTS_PER_PRODUCT = 8
-_MIN_SLOTS, _MAX_SLOTS = 1 << 12, 1 << 22
+    def transform(self, sales: DataFrame) -> DataFrame:
+        """Add `predicted_price` to a table or stream. An unseen level has no effect."""
+        estimated = self.with_log_estimate(sales.withColumns(_levels(self.factors)))
+        # The bounds keep the exponential a finite positive double.
+        price = F.expr("nvl2(log_estimate, exp(least(greatest(log_estimate, -700), 700)), NULL)")
+        return estimated.select(*sales.columns, price.alias("predicted_price"))
+
+    def with_log_estimate(self, prepared: DataFrame) -> DataFrame:
+        """Add `log_estimate` to rows that have a column for each factor."""
+        rows = prepared.withColumn("log_estimate", F.lit(self.base).cast("double"))
+        for factor, effects in self.effects.items():
+            joined = rows.join(hint_by_size(effects).toDF(factor, "_effect"), factor, "left")
+            added = F.col("log_estimate") + F.zeroifnull("_effect")
+            rows = joined.withColumn("log_estimate", added).drop("_effect")
+        return rows
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Write the model with its feature preparation to a new folder."""
+        for factor, effects in self.effects.items():
+            effects.write.parquet(join(location, factor))
+        settings = {"factors": dict(self.factors), "base": self.base}
+        Location(spark, join(location, _SETTINGS_FILE)).create(json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> PriceModel:
+        """The model that `save` wrote."""
+        settings = json.loads(Location(spark, join(location, _SETTINGS_FILE)).read_text())
+        effects = {
+            factor: spark.read.schema(_EFFECTS_SCHEMA).parquet(join(location, factor))
+            for factor in settings["factors"]
+        }
+        return cls(settings["factors"], settings["base"], effects)
 
 
 def has_usable_price() -> Column:
@@ -32,40 +80,29 @@ def has_usable_price() -> Column:
     return F.coalesce(is_finite("price") & (F.col("price") > 0), F.lit(False))
 
 
-def train_price_model(sales: DataFrame, max_iterations: int = 30) -> PipelineModel:
-    """Fit a pipeline that adds `predicted_price`, which is null if no sale has a usable price.
+def train_price_model(sales: DataFrame, sweeps: int = 2) -> PriceModel:
+    """Fit the effects by median polish, which wild prices don't pull.
 
-    The price is a product's list price times a currency's rate, hence linear in logarithms. The
-    fit runs on the median of each product and currency, so wild prices don't pull it and its
-    iterations don't grow with the number of sales. Features are hashed, which bounds the model's
-    size; an unseen product gets its currency's typical price.
+    Sales are first reduced to the median of each product and currency. A sweep then sets each
+    factor's effects to the medians of what the other factor leaves unexplained.
     """
-    medians = materialise(
-        sales.where(has_usable_price())
-        .groupBy("product_id", "currency")
-        .agg(
-            F.percentile_approx(F.log("price"), 0.5, 100).alias("log_price"),
-            F.log1p(F.count("*")).alias("support"),
-        ),
-        "median-prices",
-    )
-    cells, products = medians.agg(F.count("*"), F.approx_count_distinct("product_id")).first()
-    if cells == 0:
-        return PipelineModel([SQLTransformer(statement=_NO_PRICE)])
-
-    slots = min(max(1 << (_SLOTS_PER_PRODUCT * products).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-    regression = LinearRegression(
-        labelCol="log_price",
-        weightCol="support",
-        predictionCol="log_estimate",
-        solver="l-bfgs",
-        regParam=1e-3,
-        maxIter=max_iterations,
-    )
-    stages = [
-        SQLTransformer(statement=_LEVELS),
-        HashingTF(inputCol="levels", outputCol="features", numFeatures=slots),
-        regression,
-        SQLTransformer(statement=_PRICE),
-    ]
-    return Pipeline(stages=stages).fit(medians)
+    priced = sales.where(has_usable_price()).withColumns(_levels(_FACTORS))
+    medians = priced.groupBy(*_FACTORS).agg(_median(F.log("price")).alias("log_price"))
+    cells = materialise(medians, "median-prices")
+    model = PriceModel(_FACTORS, cells.agg(_median("log_price")).first()[0], {})
+
+    effect = _median(F.col("log_price") - F.col("log_estimate")).alias("effect")
+    for factor in [*_FACTORS] * sweeps:
+        others = {name: table for name, table in model.effects.items() if name != factor}
+        explained = replace(model, effects=others).with_log_estimate(cells)
+        effects = explained.groupBy(F.col(factor).alias("level")).agg(effect)
+        model = replace(model, effects={**others, factor: materialise(effects, "effects")})
+    return model
+
+
+def _levels(factors: Mapping[str, str]) -> dict[str, Column]:
+    return {factor: F.expr(expression) for factor, expression in factors.items()}
+
+
+def _median(values: Column | str) -> Column:
+    return F.percentile_approx(values, 0.5, 1000)

@@ -15,7 +15,7 @@ from feedloom.scoring import terms
 from feedloom.scoring.classifier import train_classifier
 from feedloom.scoring.endpoint import Endpoint, retry_failed, score_with_endpoint
 from feedloom.scoring.models import load_model, score_with_model
-from feedloom.scoring.prices import train_price_model
+from feedloom.scoring.prices import PriceModel, train_price_model
 from feedloom.scoring.refit import NotConvergedError, refit
 from feedloom.scoring.terms import BIAS, TermModel, term_models
 from feedloom.sources.tables import SCHEMAS, Tables
@@ -208,6 +208,16 @@ def test_prices_factor_into_product_and_currency_despite_outliers(spark):
     assert 0 < prices[3] < math.inf
 
 
+def test_a_reloaded_price_model_prepares_its_own_features(spark, tmp_path):
+    sales = [{"product_id": "p", "currency": c, "price": p} for c, p in (("EUR", 2.0), (None, 8.0))]
+    train_price_model(frame(spark, sales, PRICE_SCHEMA)).save(spark, str(tmp_path / "model"))
+    asked = frame(spark, [{"product_id": "p", "currency": c} for c in (" eur", None)], PRICE_SCHEMA)
+    estimates = PriceModel.load(spark, str(tmp_path / "model")).transform(asked)
+    assert dict(values(estimates, "currency", "predicted_price")) == pytest.approx(
+        {" eur": 2.0, None: 8.0}
+    )
+
+
 def test_price_estimates_cover_the_sales_not_trained_on(spark, data_dir, sample_dir):
     estimates = dicts(jobs.sale_price_regression(spark, data_dir))
     untrained = run_sql(
