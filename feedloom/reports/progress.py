@@ -14,7 +14,9 @@ from feedloom.operators.running import Series, running_max
 
 _RUN = ["app_name", "run_id"]
 _BATCH = [*_RUN, "batch_id"]
-_SEARCH_WIDTHS = (6 * HOUR, MINUTE, MICROSECOND)
+
+# A minute with more polls of one run than this is searched in steps, not poll by poll.
+_CROWDED_MINUTE = 500
 
 POINT_KEY = (*_BATCH, "metric_name")
 POINT_SCHEMA = (
@@ -134,7 +136,7 @@ def stalls(polls: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:
     )
     whole_run = F.timestamp_micros(F.lit(0))
     search, parent = stalled.withColumn("spans", F.array(whole_run)), whole_run
-    for width in _SEARCH_WIDTHS:
+    for width in _search_widths(polls):
         span = floor_time("polled_at", width)
         place = F.struct(*_RUN, parent.alias("span")).alias("place")
         spans = polls.groupBy(place, span.alias("at")).agg(F.max("batch_id").alias("newest_batch"))
@@ -143,6 +145,14 @@ def stalls(polls: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:
     return search.withColumn("resumed_at", F.col("spans")[1]).drop("spans")
 
 
+def _search_widths(polls: DataFrame) -> list[timedelta]:
+    """Ever shorter spans, each of which holds at most some hundred of the next."""
+    minutes = polls.groupBy(*_RUN, floor_time("polled_at", MINUTE)).count()
+    is_sparse = minutes.where(F.col("count") > _CROWDED_MINUTE).isEmpty()
+    steps = [] if is_sparse else [MICROSECOND * 100**power for power in (3, 2, 1)]
+    return [6 * HOUR, MINUTE, *steps, MICROSECOND]
+
+
 def _narrow(search: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace each stall's `spans` by two inside them that report a later batch.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.joins import broadcast_if_small, join_group_summary
 from feedloom.operators.running import Series, running_max, running_sum
+from feedloom.reports.progress import stalls
 from feedloom.reports.topics import hot_keys, offset_gaps
+from feedloom.sources.tables import POLL_SCHEMA
 from tests.support import at, frame, physical_plan, values
 
 
@@ -67,3 +69,19 @@ def test_hot_keys_stand_out_among_more_keys_than_the_sketch_holds(spark):
     )
     found = dict(values(hot_keys(messages), "msg_key", "messages"))
     assert found == pytest.approx({"third": 66_600, "": 2000}, abs=250)
+
+
+def test_stalls_that_end_in_one_crowded_minute_find_their_resumption(spark):
+    chance = random.Random(11)
+    ends = [at(10, micros=chance.randrange(6 * 10 ** chance.randint(1, 7))) for _ in range(800)]
+    polls = [
+        {"app_name": "app", "run_id": "run", "batch_id": batch, "polled_at": time}
+        for batch, end in enumerate(ends)
+        for time in (at(), end)
+    ]
+    resumptions = [
+        min((time for time in ends[batch + 1 :] if time > end), default=None)
+        for batch, end in enumerate(ends)
+    ]
+    found = stalls(frame(spark, polls, POLL_SCHEMA))
+    assert values(found, "batch_id", "resumed_at") == list(enumerate(resumptions))
