@@ -34,11 +34,13 @@ def clean_deliveries(
     inbox: Inbox, feed: Feed, output: str, options: StreamOptions, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Clean the waiting deliveries, writing any one on-time copy of a key. Returns the output."""
+    backlog = _Backlog(inbox, options, [_clock_of(feed)], lateness)
 
     def start(streams: StreamGroup, names: Sequence[str]) -> None:
-        streams.append(feed.source, clean(inbox.stream(*names), feed, lateness), output)
+        on_time = inbox.stream(*names).where(_is_on_time(feed, backlog.watermark(names)))
+        streams.append(feed.source, clean(on_time, feed, lateness), output)
 
-    _Backlog(inbox, options).drain(start)
+    backlog.drain(start)
     return _cleaned_output(inbox, feed, output)
 
 
@@ -52,14 +54,10 @@ def clean_first_arrivals(
     and the stream drops the other copies on its way to the state store. They still move the
     watermark.
     """
-    clock = F.when(is_complete(feed), F.col(feed.event_time))
-    backlog = _Backlog(inbox, options, [clock], lateness)
-
-    def is_on_time(names: Sequence[str]) -> Column:
-        return is_complete(feed) & ~_is_late(feed.event_time, backlog.watermark(names))
+    backlog = _Backlog(inbox, options, [_clock_of(feed)], lateness)
 
     def start(streams: StreamGroup, names: Sequence[str]) -> None:
-        on_time = inbox.stream(*names).where(is_on_time(names))
+        on_time = inbox.stream(*names).where(_is_on_time(feed, backlog.watermark(names)))
         timed = with_watermark(on_time, feed.event_time, lateness)
         rows = thin_copies(timed, feed.key, LANDING_ORDER)
         first = firsts.where(F.col("_delivery").isin(*names))
@@ -69,10 +67,10 @@ def clean_first_arrivals(
         )
         streams.append(feed.source, stamp(normalise(unique.drop(EVENT_CLOCK), feed)), output)
 
-    if backlog.names:
+    if waiting := backlog.names:
         with scratch_folder(inbox.spark) as scratch:
-            waiting = inbox.read(*backlog.names).where(is_on_time(backlog.names))
-            firsts = _first_of_repeated_keys(waiting, feed, join(scratch, "firsts"))
+            arrivals = inbox.read(*waiting).where(_is_on_time(feed, backlog.watermark(waiting)))
+            firsts = _first_of_repeated_keys(arrivals, feed, join(scratch, "firsts"))
             backlog.drain(start)
     return _cleaned_output(inbox, feed, output)
 
@@ -187,6 +185,15 @@ def _same_key(left: DataFrame, right: DataFrame, feed: Feed) -> list[Column]:
     ]
 
 
+def _clock_of(feed: Feed) -> Column:
+    return F.when(is_complete(feed), F.col(feed.event_time))
+
+
+def _is_on_time(feed: Feed, watermark: Column) -> Column:
+    """Spark drops late rows too, but after a crash its watermark may be one delivery behind."""
+    return is_complete(feed) & ~_is_late(feed.event_time, watermark)
+
+
 def _is_late(event_time: str, watermark: Column) -> Column:
     return F.coalesce(F.col(event_time) <= watermark, F.lit(False))
 
