@@ -21,7 +21,7 @@ from feedloom.llm.relational import with_fields
 Judge = Callable[[list[bytes]], Sequence[Any]]
 
 # A run of letters and digits. In scripts that are written without spaces, one character.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 
 _SLICE_BYTES = 2 << 20
