@@ -6,15 +6,57 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.decontamination import find_benchmark_items
+from feedloom.llm.embedding_dedup import near_duplicate_vectors
 from feedloom.llm.language import fit_language_model, identify_languages
+from feedloom.llm.licenses import scan_licenses
 from feedloom.llm.packing import Layout, cut_documents, place_pieces
+from feedloom.llm.secret_scan import (
+    PATTERN_KINDS,
+    find_secrets,
+    fit_markov_models,
+    samples_from_corpus,
+)
+from feedloom.llm.sharding import assign_shards, links_within_groups
+from feedloom.llm.simhash import near_duplicates
 from feedloom.llm.tables import read_corpus_table
 from feedloom.llm.token_counts import count_tokens
+from feedloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from feedloom.llm.vocabulary import tokenizer_path
+from feedloom.storage.workspace import materialise
 
 LAYOUT = Layout(capacity=4096)
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+SHARDS = 16
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+MIN_COSINE = 0.93
+MIN_TOXIC_SCORE = 0.7
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into 16 shards of equal row counts, keeping equal texts together.
+
+    Returns `doc_id`, `size` (the text's bytes and a separator), `text_crc32`, `law` (what is even:
+    `rows`), `shard`, `slot` and `grown_shard`. The last is null, because a further shard would need
+    a new assignment. A null text counts as an empty one.
+    """
+    measured = read_corpus_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(_text()).cast("bigint") + 1).alias("size"),
+        F.crc32(_text()).alias("text_crc32"),
+        F.xxhash64(_text()).alias("digest"),
+    )
+    measured = materialise(measured, "document-sizes")
+    shards = assign_shards(measured, links_within_groups(measured, "digest"), SHARDS)
+    return measured.join(shards, "doc_id", "left").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +71,23 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), LAYOUT)
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, holding a third of the labels out to measure accuracy.
+
+    Returns `doc_id`, `held_out`, `score`, `predicted` (1 from a score of 0.7) and the offending
+    `spans`, as `start:end` joined by commas.
+    """
+    docs, held_out = read_corpus_table(spark, folder, "documents"), _fold(3) == 1
+    model = fit_toxicity_model(docs, read_corpus_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_TOXIC_SCORE).cast("int").alias("predicted"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language, holding a fifth of the labels out to measure accuracy.
 
@@ -55,6 +114,63 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document under which licenses it says it stands.
+
+    Returns `doc_id` and `n_words`; of the base phrases their number `n_base`, the `first_word` and
+    `last_word` at which one starts, and their `base_labels`; then all `labels` and a `score`.
+    """
+    scanned = scan_licenses(read_corpus_table(spark, folder, "documents"))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("bigint").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("places.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHashes of four-word shingles differ in at most four bits.
+
+    Returns `doc_id`, the `fingerprint` as 16 hexadecimal digits, and `component_id`.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    groups = near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Locate the credentials in every document, without repeating any.
+
+    Returns `doc_id`, the counts `n_assign`, `n_access` and `n_hex`, the digest `base_sha256` of the
+    spans of these kinds, which no retraining changes, and all `spans` as `kind:start:end`.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    scanned = find_secrets(docs, fit_markov_models(samples_from_corpus(docs)))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(_listed(of_kind(*PATTERN_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the embeddings of each label that have a cosine of 0.93 or more.
+
+    Returns `vec_id`, `n_links`, `component_id` and `kept`.
+    """
+    return near_duplicate_vectors(read_corpus_table(spark, folder, "embeddings"), MIN_COSINE)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document whether it holds a test item, with up to a fifth of its words edited.
 
@@ -82,3 +198,9 @@ def _text() -> Column:
 def _fold(folds: int) -> Column:
     """A split by id that any tool can repeat."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans joined by commas, and their fields by colons."""
+    written = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
+    return F.array_join(written, ",")
