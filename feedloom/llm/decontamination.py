@@ -8,17 +8,20 @@ Myers' bit-parallel edit distance (1999).
 from __future__ import annotations
 
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.relational import with_position
-from feedloom.llm.texts import WORD, decode, judge_texts
+from feedloom.llm.texts import decode
+from feedloom.llm.words import WORD, WordJudge, exact_words, judge_words, rough_words
 from feedloom.operators.joins import hint_by_size
 from feedloom.storage.workspace import materialise
 
@@ -68,11 +71,12 @@ def find_benchmark_items(
 
     def search(part: DataFrame) -> DataFrame:
         texts = [(row["item_id"], decode(row["text"])) for row in part.collect()]
-        found = judge_texts(
-            docs.select("doc_id", "text"),
-            lambda: _PieceIndex(texts, error_rate, min_words).search,
-            _MATCHES,
-        )
+
+        def start() -> WordJudge:
+            index = _PieceIndex(texts, error_rate, min_words)
+            return WordJudge(rough_words, index.numbers, "uint32", index.search)
+
+        found = judge_words(docs.select("doc_id", "text"), start, _MATCHES)
         return materialise(found.select("doc_id", F.inline("matches")), "benchmark-matches")
 
     return reduce(DataFrame.union, map(search, parts))
@@ -121,7 +125,8 @@ class _PieceIndex:
         self._hashed_lengths: set[int] = set()
         self._screen = np.zeros(1 << _SCREEN_BITS, bool)
         for item_id, text in items:
-            words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in _words(text)]
+            folded = map(str.casefold, WORD.findall(text))
+            words = [self._numbers.setdefault(word, len(self._numbers) + 1) for word in folded]
             if len(words) >= max(1, min_words):
                 self._add(item_id, words, int(error_rate * len(words)))
 
@@ -135,31 +140,35 @@ class _PieceIndex:
             self._screen[digest >> 64 - _SCREEN_BITS] = True
         self._items.append((item_id, words, budget))
 
-    def search(self, texts: list[bytes]) -> tuple[list[list[tuple[int, int, int, int]]]]:
+    def numbers(self, rough: list[bytes]) -> Iterator[bytes]:
+        """The numbers of the words in each of the `rough_words`."""
+        known = self._numbers
+        for words in map(exact_words, rough):
+            yield array("I", [known.get(word.casefold(), 0) for word in words]).tobytes()
+
+    def search(self, texts: pa.Array, words: np.ndarray, firsts: np.ndarray) -> tuple[list[list]]:
         """The matches in each text."""
-        docs = [[*map(self._numbers.get, _words(decode(text)), repeat(0))] for text in texts]
+        docs = np.split(words, firsts[1:-1])
         origins: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
-        for doc, place, digest in self._hash_hits(docs):
+        for doc, place, digest in self._hash_hits(words, firsts):
             for item, start, end in self._pieces.get(digest, ()):
-                if docs[doc][place : place + end - start] == self._items[item][1][start:end]:
+                if docs[doc][place : place + end - start].tolist() == self._items[item][1][start:end]:
                     origins[doc][item].add(place - start)
 
-        matches: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        matches: list[list[tuple[int, int, int, int]]] = [[] for _ in docs]
         for doc, by_item in origins.items():
             verified = (self._verify(item, docs[doc], by_item[item]) for item in sorted(by_item))
             if passages := list(filter(None, verified)):
-                spans = [word.span() for word in WORD.finditer(decode(texts[doc]))]
+                spans = [word.span() for word in WORD.finditer(decode(texts[doc].as_py()))]
                 matches[doc] = [
                     (item_id, distance, spans[start][0], spans[end - 1][1])
                     for item_id, distance, start, end in passages
                 ]
         return (matches,)
 
-    def _hash_hits(self, docs: list[list[int]]) -> Iterator[tuple[int, int, int]]:
+    def _hash_hits(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The document, word position and hash of every run of words that may be a piece."""
-        firsts = np.cumsum([0, *map(len, docs)])
-        words = np.fromiter(chain.from_iterable(docs), np.uint64, firsts[-1])
-        words = np.append(words, np.zeros(_HASHED_WORDS, np.uint64))
+        words = np.append(words, np.zeros(_HASHED_WORDS, words.dtype))
         places = np.flatnonzero(words)
         digests = np.zeros(len(places), np.uint64)
         for length in range(1, max(self._hashed_lengths, default=0) + 1):
@@ -173,7 +182,7 @@ class _PieceIndex:
                 yield from zip(owners.tolist(), within.tolist(), digests[likely].tolist())
 
     def _verify(
-        self, item: int, doc: list[int], origins: set[int]
+        self, item: int, doc: np.ndarray, origins: set[int]
     ) -> tuple[int, int, int, int] | None:
         """The best passage near the `origins`, where the hits say that the item would start."""
         item_id, words, budget = self._items[item]
@@ -184,13 +193,9 @@ class _PieceIndex:
                 windows[-1][1] = high
             else:
                 windows.append([low, high])
-        closest = ((closest_passage(words, doc[low:high]), low) for low, high in windows)
+        closest = ((closest_passage(words, doc[low:high].tolist()), low) for low, high in windows)
         distance, end = min((distance, low + end) for (distance, end), low in closest)
         if distance > budget:
             return None
-        backwards = reversed(doc[max(0, end - len(words) - budget) : end])
+        backwards = reversed(doc[max(0, end - len(words) - budget) : end].tolist())
         return item_id, distance, end - closest_passage(words[::-1], backwards)[1], end
-
-
-def _words(text: str) -> Iterator[str]:
-    return map(str.casefold, WORD.findall(text))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, filterfalse
 from typing import Any, AnyStr, Generic
@@ -17,33 +16,40 @@ from pyspark.sql.types import StructType
 
 from feedloom.llm.relational import with_fields
 
-# Given texts as UTF-8, returns one sequence per result column, with a value for each text.
-Judge = Callable[[list[bytes]], Sequence[Any]]
-
-# A run of letters and digits. In scripts that are written without spaces, one character.
-_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
-WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
+# One sequence per result column, with a value for each text.
+Columns = Sequence[Any]
+Judge = Callable[[list[bytes]], Columns]
 
 _SLICE_BYTES = 2 << 20
 
 
 def judge_texts(docs: DataFrame, start: Callable[[], Judge], schema: str) -> DataFrame:
-    """Add the columns of `schema` to each row. A null text is judged as an empty one.
+    """Add the columns of `schema` to each row. `start` runs once in each task."""
+
+    def process(batches: Iterator[pa.Array]) -> Iterator[Columns]:
+        judge = start()
+        return (judge(texts.to_pylist()) for batch in batches for texts in slices(batch))
+
+    return with_results(docs, process, schema)
 
-    `start` runs once in each task. Only the text travels to Python, and nothing is shuffled.
+
+def with_results(
+    docs: DataFrame, process: Callable[[Iterator[pa.Array]], Iterator[Columns]], schema: str
+) -> DataFrame:
+    """Add the columns that `process` makes of a task's texts. A null text comes as an empty one.
+
+    Only the text travels to Python, as bytes, and nothing is shuffled.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
-    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        judge = start()
-        for texts in chain.from_iterable(map(_slices, batches)):
-            columns = zip(judge(texts), fields, strict=True)
-            arrays = [pa.array(values, field.type) for values, field in columns]
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in process(batch.cast(pa.binary()) for batch in batches):
+            arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    in_python = F.arrow_udf(judged, struct)
-    return with_fields(docs, in_python(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return with_fields(docs, F.arrow_udf(results, struct)(text))
 
 
 def decode(text: bytes) -> str:
@@ -51,11 +57,11 @@ def decode(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> list[pa.Array]:
+    """Runs of whole texts, of about `size` bytes each."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(filled, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(texts)]):
-        yield texts[start:end].to_pylist()
+    return [texts[start:end] for start, end in zip(starts, [*starts[1:], len(texts)])]
 
 
 class Memo(Generic[AnyStr]):

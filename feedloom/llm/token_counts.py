@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import struct
+from collections.abc import Iterator
 from itertools import filterfalse
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedloom.llm.texts import Judge, Memo, judge_texts
 from feedloom.llm.vocabulary import Vocabulary, vocabulary_loader
+from feedloom.llm.words import WordJudge, judge_words
+
+# What a pre-token adds to the tokens, and to the whole tokens.
+_COUNTS = "<2i"
+_ONE_WHOLE = struct.pack(_COUNTS, 1, 1)
 
 
 def whole_tokens(vocabulary: Vocabulary) -> frozenset[bytes]:
@@ -25,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The count is the one that the tokenizer's library gives for the whole text, without added
     special tokens. A pre-token among the `whole_tokens` counts as one. Only the rest is merged,
-    each distinct one once per task.
+    each distinct one once per batch.
 
     A null or empty text has no tokens. Texts of any length are counted whole, repeated rows are
     each counted, and an empty table gives no rows. Other columns pass through, null or not.
@@ -33,17 +41,19 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     load = vocabulary_loader(tokenizer_file)
     proven = whole_tokens(load())
 
-    def start() -> Judge:
+    def start() -> WordJudge:
         vocabulary = load()
-        merged = Memo(lambda words: map(len, vocabulary.encode(words)))
 
-        def judge(texts: list[bytes]) -> tuple[list[int], list[int]]:
-            whole, rest = [], []
-            for pre_tokens in map(vocabulary.split, texts):
-                rest.append(list(filterfalse(proven.__contains__, pre_tokens)))
-                whole.append(len(pre_tokens) - len(rest[-1]))
-            return [sum(sizes, direct) for sizes, direct in zip(merged.values(rest), whole)], whole
+        def counts(pre_tokens: list[bytes]) -> Iterator[bytes]:
+            merged = vocabulary.encode(list(filterfalse(proven.__contains__, pre_tokens)))
+            for word in pre_tokens:
+                yield _ONE_WHOLE if word in proven else struct.pack(_COUNTS, len(next(merged)), 0)
+
+        return WordJudge(vocabulary.cut, counts, "<i4", _add_up)
+
+    return judge_words(docs, start, "n_tokens bigint, n_whole_tokens bigint")
 
-        return judge
 
-    return judge_texts(docs, start, "n_tokens bigint, n_whole_tokens bigint")
+def _add_up(_: pa.Array, counts: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    totals = (np.append(0, np.cumsum(counts[first::2], dtype=np.int64)) for first in (0, 1))
+    return [np.diff(total[bounds // 2]) for total in totals]

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.crf import Tagger, features, fit_tagger, marginals
 from feedloom.llm.descent import descend
 from feedloom.llm.relational import sample_per_label
-from feedloom.llm.texts import WORD, Judge, Memo, decode, judge_texts
+from feedloom.llm.texts import Columns, decode
+from feedloom.llm.words import WORD, WordJudge, exact_words, judge_words, rough_words
 
 _RESULT = "score double, spans array<struct<start: bigint, end: bigint>>"
 
@@ -73,8 +77,9 @@ def fit_toxicity_model(
     tagger = fit_tagger(_passages(words, tags))
     if not tagger.weights:
         return ToxicityModel(tagger, np.array([-30.0, 0.0, 0.0]))
-    odds = Memo(lambda new: map(tagger.odds, new)).values(words)
-    return ToxicityModel(tagger, _calibrate(_summaries(*_tagged(odds, tagger)), toxic))
+    odds = np.fromiter(map(cache(tagger.odds), chain.from_iterable(words)), float)
+    tagged = _tagged(odds, np.cumsum([0, *map(len, words)]), tagger)
+    return ToxicityModel(tagger, _calibrate(_summaries(*tagged), toxic))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -89,18 +94,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     gives no rows. Other columns pass through, null or not.
     """
 
-    def start() -> Judge:
-        known = Memo(lambda new: map(model.tagger.odds, new))
+    def odds_of(rough: list[bytes]) -> Iterator[bytes]:
+        for words in map(exact_words, rough):
+            yield array("d", map(model.tagger.odds, words)).tobytes()
 
-        def judge(encoded: list[bytes]) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
-            texts = list(map(decode, encoded))
-            chances, firsts = _tagged(known.values(list(map(WORD.findall, texts))), model.tagger)
-            scores = _logistic(_summaries(chances, firsts) @ model.calibration)
-            return scores.round(6), list(map(_spans, texts, np.split(chances > 0.5, firsts[1:])))
+    def judge(texts: pa.Array, odds: np.ndarray, bounds: np.ndarray) -> Columns:
+        chances, firsts = _tagged(odds, bounds, model.tagger)
+        scores = _logistic(_summaries(chances, firsts) @ model.calibration)
+        return scores.round(6), list(map(_spans, texts, np.split(chances > 0.5, firsts[1:])))
 
-        return judge
-
-    return judge_texts(docs, start, _RESULT)
+    return judge_words(docs, lambda: WordJudge(rough_words, odds_of, "float64", judge), _RESULT)
 
 
 def _sample(
@@ -170,11 +173,10 @@ def _passages(docs: list[list[str]], tags: list[list[bool]]) -> list[list[tuple[
     return [list(zip(words[part], own[part])) for words, own, part in with_toxic + without[::stride]]
 
 
-def _tagged(odds: Iterable[Iterable[float]], tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
+def _tagged(odds: np.ndarray, bounds: np.ndarray, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
     """The marginals of some texts in a row, each followed by a 0, and where each text starts."""
-    chains = [np.fromiter(chain(own, [0.0]), float) for own in odds]
-    firsts = np.cumsum([0, *map(len, chains)])[:-1]
-    return marginals(np.concatenate(chains), tagger.coupling)[0], firsts
+    chances, _ = marginals(np.insert(odds, bounds[1:], 0), tagger.coupling)
+    return chances, bounds[:-1] + np.arange(len(bounds) - 1)
 
 
 def _summaries(chances: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -197,10 +199,10 @@ def _calibrate(summaries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return np.array([weights[0], *weights[1:].clip(min=0)])
 
 
-def _spans(text: str, toxic: np.ndarray) -> list[tuple[int, int]]:
+def _spans(text: pa.Scalar, toxic: np.ndarray) -> list[tuple[int, int]]:
     if not toxic.any():
         return []
-    words = [word.span() for word in WORD.finditer(text)]
+    words = [word.span() for word in WORD.finditer(decode(text.as_py()))]
     edges = np.flatnonzero(np.diff(toxic, prepend=False)).reshape(-1, 2)
     return [(words[first][0], words[beyond - 1][1]) for first, beyond in edges]
 

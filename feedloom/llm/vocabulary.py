@@ -10,10 +10,15 @@ from itertools import chain
 from pathlib import Path
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from feedloom.llm.words import at_white_space, cut_between
+
 _WORDS_PER_CALL = 512
+_SPACE = ord(" ")
 
 # Texts on which a tokenizer shows whether it looks across white space.
 _PROBES = (
@@ -27,8 +32,8 @@ _PROBES = (
 class Vocabulary(Protocol):
     """A text's ids are those of its pre-tokens, one after another."""
 
-    def split(self, text: bytes) -> list[bytes]:
-        """Cut a text at places that no token crosses."""
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """Cut each text at places that no token crosses."""
 
     def encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each pre-token, without added special tokens."""
@@ -56,12 +61,12 @@ def vocabulary_loader(path: str) -> Callable[[], Vocabulary]:
 class PieceVocabulary:
     """A SentencePiece model.
 
-    A text is cut at each space that follows another character, provided that no piece has a space
-    in that position. The space itself is left out, because the model puts one before every input.
+    A text is cut before each space that follows another character, provided that no piece has a
+    space in that position. The model puts a space before every input, so the first pre-token gets
+    one too, and each is encoded without its own.
     """
 
     _MARK = "▁"
-    _WORD_START = re.compile(rb" (?<=[^ ] )")
 
     def __init__(self, model: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -74,23 +79,21 @@ class PieceVocabulary:
         crossing = any(self._MARK in piece.lstrip(self._MARK) for piece in self._pieces)
         self._cuts = unchanged and not crossing
 
-    def split(self, text: bytes) -> list[bytes]:
-        """Cut a text at places that no token crosses."""
-        if not text:
-            return []
-        if not self._cuts:
-            return [text]
-        return self._WORD_START.split(text.replace(self._MARK.encode(), b" "))
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """Cut each text at places that no token crosses."""
+        spaced = pc.replace_substring(texts, self._MARK, " ") if self._cuts else texts
+        led = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(spaced, 0, 0, " "))
+        return cut_between(led, lambda left, right: self._cuts & (left != _SPACE) & (right == _SPACE))
 
     def encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
-        """The ids of each pre-token. An empty one stands for the space that ends a text."""
-        encoded = self._model.encode(list(pre_tokens), num_threads=1)
-        return (ids if word else self._lone_space for word, ids in zip(pre_tokens, encoded))
+        """The ids of each pre-token, without added special tokens."""
+        encoded = self._model.encode([word[1:] for word in pre_tokens], num_threads=1)
+        return (self._lone_space if word == b" " else ids for word, ids in zip(pre_tokens, encoded))
 
     def strings(self) -> list[bytes]:
-        """The pieces that start a word, without their first space."""
+        """The pieces that start a word."""
         starting = (piece for piece in self._pieces if piece.startswith(self._MARK))
-        return [piece[1:].replace(self._MARK, " ").encode() for piece in starting]
+        return [piece.replace(self._MARK, " ").encode() for piece in starting]
 
 
 class JsonVocabulary:
@@ -113,6 +116,12 @@ class JsonVocabulary:
         """Cut a text at places that no token crosses."""
         return self._cut(text) if self._cut else [text]
 
+    def cut(self, texts: pa.Array) -> pa.ListArray:
+        """Cut each text at places that no token crosses."""
+        if self._cut is bytes.split:
+            return at_white_space(texts)
+        return pa.array(map(self.split, texts.to_pylist()), pa.list_(pa.binary()))
+
     def encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each pre-token, without added special tokens."""
         for first in range(0, len(pre_tokens), _WORDS_PER_CALL):
