@@ -57,8 +57,8 @@ def near_duplicate_vectors(
         embeddings: Rows of `vec_id`, `embedding` and `label`.
         min_cosine: The least cosine of a link, above 0 and at most 1.
         recall: The share of pairs at exactly `min_cosine` that the tables are sized to find, as
-            tried on the sample. Closer pairs are found more surely.
-        max_sample: The most vectors from which codes are learned. Every vector is indexed.
+            tried on half of the sample. Closer pairs are found more surely.
+        max_sample: The most vectors on which codes are learned and tried. Every vector is indexed.
         tile_rows: Bounds the vectors that a task holds. Long vectors lower this and `max_sample`.
         seed: Fixes the rotations.
     """
@@ -195,13 +195,10 @@ def _fit_index(
         sample = _directions(drawn.sort_by("doc_id")["embedding"].combine_chunks(), max(2, usual))
 
     random = np.random.default_rng(seed)
-    quantiser = fit_quantiser(sample, _CODE_WORDS, random)
-    differences = np.vstack(
-        [
-            quantiser.encode(sample) ^ quantiser.encode(_turned(sample, min_cosine, random))
-            for _ in range(0, _TRIAL_PAIRS, len(sample))
-        ]
-    )
+    # Rotations keep their own examples away from the bits' boundaries, so recall is tried on others.
+    quantiser = fit_quantiser(sample[::2], _CODE_WORDS, random)
+    trials = np.resize(sample[1::2] if len(sample) > 1 else sample, (_TRIAL_PAIRS, sample.shape[1]))
+    differences = quantiser.encode(trials) ^ quantiser.encode(_turned(trials, min_cosine, random))
     max_distance = int(np.bitwise_count(differences).sum(axis=1).max())
 
     options = []
