@@ -15,13 +15,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.llm.relational import constant, with_position
-from feedloom.llm.texts import Judge, Memo, judge_texts
 from feedloom.llm.vocabulary import vocabulary_loader
+from feedloom.llm.words import WordJudge, judge_words
 from feedloom.storage.workspace import materialise
 
 ID_BYTES = 4
@@ -75,25 +77,24 @@ def cut_documents(
     """
     load = vocabulary_loader(tokenizer_file)
 
-    def pieces_of(ids: bytes) -> list[tuple[int, int, int, bytes]]:
-        tokens = len(ids) // ID_BYTES
-        lengths = list(layout.piece_lengths(tokens))
+    def pieces_of(ids: np.ndarray) -> list[tuple[int, int, int, bytes]]:
+        lengths = list(layout.piece_lengths(len(ids)))
         return [
-            (start, length, tokens, ids[start * ID_BYTES : (start + length) * ID_BYTES])
+            (start, length, len(ids), ids[start : start + length].tobytes())
             for start, length in zip(accumulate(lengths, initial=0), lengths)
         ]
 
-    def start() -> Judge:
-        vocabulary, end = load(), _as_bytes([end_id])
-        encoded = Memo(lambda words: map(_as_bytes, vocabulary.encode(words)))
+    def judge(_: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> tuple[list]:
+        ended = np.insert(ids, bounds[1:], end_id)
+        return (list(map(pieces_of, np.split(ended, (bounds + np.arange(len(bounds)))[1:-1]))),)
 
-        def judge(texts: list[bytes]) -> tuple[list]:
-            by_word = encoded.values([vocabulary.split(text) for text in texts])
-            return ([pieces_of(b"".join(ids) + end) for ids in by_word],)
+    def start() -> WordJudge:
+        vocabulary = load()
+        return WordJudge(
+            vocabulary.cut, lambda words: map(_as_bytes, vocabulary.encode(words)), "<u4", judge
+        )
 
-        return judge
-
-    cut = judge_texts(docs.select("doc_id", "text"), start, _PIECES)
+    cut = judge_words(docs.select("doc_id", "text"), start, _PIECES)
     return cut.select("doc_id", F.inline("pieces"))
 
 

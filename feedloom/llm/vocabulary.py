@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 from typing import Protocol
@@ -15,15 +15,20 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
+from feedloom.llm.texts import decode
 from feedloom.llm.words import at_white_space, cut_between
 
-_WORDS_PER_CALL = 512
 _SPACE = ord(" ")
 
+# Latin letters, and the marks that most often follow a word of them.
+_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
+_ENDINGS = ("", ".", ",")
+
 # Texts on which a tokenizer shows whether it looks across white space.
 _PROBES = (
     " ",
     " a  b ",
+    "Straße, Été. ØY",
     "It's 12 3.\n\n\tEnd\r\nof\vit\f",
     "e \N{COMBINING ACUTE ACCENT} \N{LATIN SMALL LIGATURE FI} \N{NO-BREAK SPACE} x  ",
 )
@@ -101,51 +106,79 @@ class JsonVocabulary:
 
     A text is cut at white space if the tokenizer drops it, before spaces if it joins them to the
     next word, and otherwise not at all.
-    """
 
-    _BEFORE_SPACE = re.compile(rb"(?<=[!-~])(?= )")
+    Normalising and splitting a word costs the library far more than merging it. So it is asked once
+    how it spells each Latin letter, and words of those go straight to its model. Like the cut, this
+    is used only if it gives the tokenizer's own ids on the probes.
+    """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        cuts = (bytes.split, self._BEFORE_SPACE.split) if self._separates_words() else ()
-        self._cut = next(filter(self._keeps_ids, cuts), None)
-
-    def split(self, text: bytes) -> list[bytes]:
-        """Cut a text at places that no token crosses."""
-        return self._cut(text) if self._cut else [text]
+        self._model = self._tokenizer.model
+        self._merged = lru_cache(1 << 16)(self._merge)
+        self._endings = {ending: self._whole(ending) for ending in _ENDINGS}
+        self._spelling = self._letter_spellings()
+        letters = "".join(map(chr, self._spelling))
+        plain = re.compile(f"([{letters}]+)([{''.join(_ENDINGS)}]?)") if letters else None
+
+        ways = [(_uncut, None)]
+        if len(self._pre_tokens("of the")) == 2:
+            ways[:0] = [(at_white_space, plain), (at_white_space, None), (_before_spaces, None)]
+        for way in ways:
+            self._cut, self._plain = way
+            if self._keeps_ids():
+                break
 
     def cut(self, texts: pa.Array) -> pa.ListArray:
         """Cut each text at places that no token crosses."""
-        if self._cut is bytes.split:
-            return at_white_space(texts)
-        return pa.array(map(self.split, texts.to_pylist()), pa.list_(pa.binary()))
+        return self._cut(texts)
 
     def encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each pre-token, without added special tokens."""
-        for first in range(0, len(pre_tokens), _WORDS_PER_CALL):
-            batch = pre_tokens[first : first + _WORDS_PER_CALL]
-            words = [word.decode(errors="replace") for word in batch]
-            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids: list[list[int]] = [[] for _ in words]
-            for word, token in zip(encoded.word_ids, encoded.ids):
-                ids[word].append(token)
-            yield from ids
+        for word in map(decode, pre_tokens):
+            if plain := self._plain and self._plain.fullmatch(word):
+                yield self._merged(plain[1].translate(self._spelling)) + self._endings[plain[2]]
+            else:
+                yield self._whole(word)
 
     def strings(self) -> list[bytes]:
         """Each entry of the vocabulary, decoded and without its end-of-word mark."""
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+        suffix = getattr(self._model, "end_of_word_suffix", None) or ""
         tokens = range(self._tokenizer.get_vocab_size())
         return [self._tokenizer.decode([token]).removesuffix(suffix).encode() for token in tokens]
 
-    def _separates_words(self) -> bool:
-        cutter = self._tokenizer.pre_tokenizer
-        return cutter is not None and len(cutter.pre_tokenize_str("of the")) == 2
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _merge(self, spelled: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(spelled)]
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normaliser.normalize_str(text) if normaliser else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def _keeps_ids(self, cut: Callable[[bytes], list[bytes]]) -> bool:
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model gets for each letter that stays inside its word."""
+        inside = {ord(letter): self._pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= {*_LETTERS, *_ENDINGS} for token in added):
+            return {}
+        return {code: words[0][1:-1] for code, words in inside.items() if len(words) == 1}
+
+    def _keeps_ids(self) -> bool:
+        cuts = self.cut(pa.array(_PROBES, pa.binary())).cast(pa.list_(pa.binary())).to_pylist()
         return all(
-            list(chain.from_iterable(self.encode(cut(probe.encode()))))
-            == self._tokenizer.encode(probe, add_special_tokens=False).ids
-            for probe in _PROBES
+            list(chain.from_iterable(self.encode(words))) == self._whole(probe)
+            for probe, words in zip(_PROBES, cuts)
         )
+
+
+def _before_spaces(texts: pa.Array) -> pa.ListArray:
+    return cut_between(texts, lambda left, right: (_SPACE < left) & (left < 127) & (right == _SPACE))
+
+
+def _uncut(texts: pa.Array) -> pa.ListArray:
+    return cut_between(texts, lambda *_: False)
