@@ -23,9 +23,6 @@ BEFORE_STOP, AFTER_STOP = "1", "2"
 _MIN_BYTES_PER_PARTITION = 1 << 20
 _MAX_BYTES_PER_PARTITION = 1 << 30
 
-# This much stored input has some hundred thousand keys, which fit on any heap.
-_SMALL_INPUT_BYTES = 8 << 20
-
 
 def draining(tables: Tables, folder: str, *inputs: str) -> StreamOptions:
     """Options for a job in `folder` that drains the tables named in `inputs` and stops."""
@@ -38,7 +35,6 @@ def draining(tables: Tables, folder: str, *inputs: str) -> StreamOptions:
         trigger=DRAIN,
         name=basename(folder),
         state_partitions=max(1, necessary, min(usual, worthwhile)),
-        small_state=size <= _SMALL_INPUT_BYTES,
     )
 
 

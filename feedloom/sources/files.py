@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from feedloom.storage.files import Location, escape_glob
 
+# By default a stream silently skips files that are a week older than the newest it has read.
+_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def stream_parquet(
     spark: SparkSession,
@@ -16,9 +19,13 @@ def stream_parquet(
     schema: StructType | str,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Stream a Parquet file, a folder, a glob pattern or the output of another stream."""
+    """Stream a Parquet file, a folder, a glob pattern or the output of another stream.
+
+    Every file is read once, whatever its date.
+    """
     if Location(spark, path).is_file():
         # The file source rejects the path of a single file, but takes a pattern that matches it.
         folder, slash, name = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
+    reader = spark.readStream.schema(schema).options(**_FILES_OF_ANY_AGE)
+    return reader.options(**(options or {})).parquet(path)

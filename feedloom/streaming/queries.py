@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent import futures
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ _log = logging.getLogger(__name__)
 EVERY_MINUTE = "1 minute"
 DRAIN = "drain"
 
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 0.25
 
 # Starting a stream changes the session's settings for a moment, so threads take turns.
 _STARTING = threading.Lock()
@@ -34,13 +35,15 @@ _REQUIRED = {
     f"{_STREAMING}.multipleWatermarkPolicy": "min",
     f"{_STREAMING}.noDataMicroBatches.enabled": "true",
 }
-# The rest applies unless the session says otherwise. A task keeps one file open for each source
-# instead of sorting its rows by source.
-_PREFERRED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
-# Keeping count of the stored keys would cost RocksDB a read before every write.
-_PREFERRED_FOR_LARGE_STATE = {
+# The rest applies unless the session says otherwise.
+_PREFERRED = {
+    # A task keeps one file open for each source instead of sorting its rows by source.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    # Keeping count of the stored keys would cost RocksDB a read before every write.
     f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # The events of a hot key reach the shuffle as a few sessions.
+    f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 # A running stream uploads only its changes, and snapshots its state in the background. A draining
 # one may stop before that happens, and would then replay all earlier changes at every start.
@@ -66,15 +69,12 @@ class StreamOptions:
         name: The job's name, which starts the name of each of its streams.
         state_partitions: How many tasks share a stream's state; by default the session's shuffle
             partitions. The first run fixes this for the life of the checkpoint.
-        small_state: Keep state on the heap instead of in RocksDB, which is quicker where it fits.
-            The first run fixes this too.
     """
 
     checkpoints: str
     trigger: str = EVERY_MINUTE
     name: str = "feedloom"
     state_partitions: int | None = None
-    small_state: bool = False
 
 
 class StreamGroup:
@@ -92,12 +92,18 @@ class StreamGroup:
         self.stop()
 
     def append(
-        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        folder: str,
+        partition_by: Sequence[str] = (),
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start appending a stream to a Parquet folder, each row exactly once.
 
         Spark lists the files of finished batches in the folder's `_spark_metadata`, and reads
-        only those, so a batch that failed or is under way is never seen.
+        only those, so a batch that failed or is under way is never seen. `settings` hold for
+        this stream alone.
         """
         options = self._options
         writer = rows.writeStream.queryName(f"{options.name}.{name}").outputMode("append")
@@ -106,7 +112,8 @@ class StreamGroup:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=options.trigger)
-        with _STARTING, _session_settings(self._spark, _stream_settings(self._spark, options)):
+        settings = {**_stream_settings(self._spark, options), **(settings or {})}
+        with _STARTING, _session_settings(self._spark, settings):
             query = writer.start(folder, format="parquet", partitionBy=list(partition_by))
         self.queries.append(query)
         _log.info("stream %s (run %s) appends to %s", query.name, query.runId, folder)
@@ -115,10 +122,23 @@ class StreamGroup:
     def wait(self, on_poll: Callable[[], None] | None = None) -> None:
         """Block until all streams have ended, and raise as soon as one fails.
 
-        `on_poll` is called about twice a second, and once more after the end.
+        `on_poll` is called several times a second, and once more after the end.
         """
         self._poll(lambda query: query.isActive, on_poll)
 
+    def catch_up(self, on_poll: Callable[[], None]) -> None:
+        """Block until every stream has processed what is there, calling `on_poll` as `wait` does."""
+        helper = futures.ThreadPoolExecutor(1)
+        try:
+            for query in self.queries:
+                caught_up = helper.submit(query.processAllAvailable)
+                while futures.wait([caught_up], _POLL_SECONDS).not_done:
+                    on_poll()
+                caught_up.result()
+        finally:
+            helper.shutdown(wait=False)
+        on_poll()
+
     def wait_until_reading(self) -> None:
         """Block until every stream has fixed the position that it starts from."""
         self._poll(lambda query: query.isActive and query.lastProgress is None, None)
@@ -159,8 +179,6 @@ def run_stream(
 
 def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
     preferred = dict(_PREFERRED)
-    if not options.small_state:
-        preferred |= _PREFERRED_FOR_LARGE_STATE
     if options.trigger != DRAIN:
         preferred |= _PREFERRED_WHEN_RUNNING
     if Location(spark, options.checkpoints).is_local():

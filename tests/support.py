@@ -3,14 +3,16 @@
 import io
 import json
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,7 +56,7 @@ def write_file(folder, rows, schema):
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{uuid4().hex}.parquet"
     pq.write_table(arrow_table(rows, schema), folder / f"_{name}")
-    (folder / f"_{name}").rename(folder / name)
+    return (folder / f"_{name}").rename(folder / name)
 
 
 def encode(payload):
@@ -102,6 +104,19 @@ def physical_plan(rows):
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_writes():
+    """A list that gets every frame which is written as Parquet during the block."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        frames.append(writer._df)
+        write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield frames
+
+
 def run_sql(folder, statement):
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
