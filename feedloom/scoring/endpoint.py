@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,7 +28,8 @@ class Endpoint:
     """A scorer that holds a connection, which cannot be sent to executors.
 
     Attributes:
-        connect: Builds the scorer. Each task calls it once; if it raises, the task fails.
+        connect: Builds the scorer, when a task first needs it and again after a `ConnectionError`
+            or a request that was given up. If it raises, that attempt has failed.
         concurrency: Requests in flight per task. Above 1 the scorer must be thread-safe.
         attempts: How often a request is tried before its reply is given up as null.
         pause_seconds: The wait before the second attempt. It doubles with each further one.
@@ -49,18 +50,18 @@ def score_with_endpoint(
     """Add the scorer's reply to each row: null if the input is null or the request failed.
 
     Only the input column crosses into Python, and equal inputs within an Arrow batch share one
-    request. A task that Spark retries sends its requests again.
+    request. A task that Spark retries sends its requests again. No failure of the scorer fails the
+    job; a task that had any logs one warning with their number.
     """
     service = endpoint if isinstance(endpoint, Endpoint) else Endpoint(lambda: endpoint)
 
     @F.arrow_udf(StringType())
     def replies(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ask = partial(_ask, service.connect(), service)
-        with ThreadPoolExecutor(service.concurrency) as pool:
+        with _Client(service) as client, ThreadPoolExecutor(service.concurrency) as pool:
             for_each = pool.map if service.concurrency > 1 else map
             for batch in batches:
                 bodies = batch.cast(pa.large_binary()).dictionary_encode()
-                answers = list(for_each(ask, bodies.dictionary.to_pylist()))
+                answers = list(for_each(client.ask, bodies.dictionary.to_pylist()))
                 yield pa.array(answers, pa.string()).take(bodies.indices)
 
     # Marked so that the optimizer never evaluates the call twice for one row.
@@ -95,12 +96,44 @@ def digest_scorer(body: str) -> str:
     return hashlib.sha256(encoded).hexdigest()
 
 
-def _ask(scorer: Scorer, service: Endpoint, body: bytes) -> bytes | None:
-    for attempt in range(service.attempts):
-        if attempt:
-            time.sleep(service.pause_seconds * 2 ** (attempt - 1))
-        try:
-            return scorer(body.decode()).encode()
-        except Exception as error:
-            _log.info("a scoring request failed: %r", error)
-    return None
+class _Client:
+    """One task's connection, shared by its threads. Leaving the `with` block reports failures."""
+
+    def __init__(self, service: Endpoint) -> None:
+        self._service = service
+        self._lock = threading.Lock()
+        self._scorer: Scorer | None = None
+        self._failures = 0
+        self._last_error: Exception | None = None
+
+    def __enter__(self) -> _Client:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._failures:
+            _log.warning("%d scoring requests failed, last with %r", self._failures, self._last_error)
+
+    def ask(self, body: bytes) -> bytes | None:
+        """The reply, or None once all attempts have failed."""
+        for attempt in range(self._service.attempts):
+            if attempt:
+                time.sleep(self._service.pause_seconds * 2 ** (attempt - 1))
+            try:
+                return self._connected()(body.decode()).encode()
+            except Exception as error:
+                self._last_error = error
+                if isinstance(error, ConnectionError):
+                    self._disconnect()
+        self._disconnect(failures=1)
+        return None
+
+    def _connected(self) -> Scorer:
+        with self._lock:
+            if self._scorer is None:
+                self._scorer = self._service.connect()
+            return self._scorer
+
+    def _disconnect(self, failures: int = 0) -> None:
+        with self._lock:
+            self._scorer = None
+            self._failures += failures
