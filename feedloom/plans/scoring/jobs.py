@@ -12,12 +12,12 @@ from feedloom.operators.cleaning import latest_records
 from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, draining
 from feedloom.plans.deploy import CANDIDATE, CURRENT, deploy, weights_of
 from feedloom.scoring.classifier import train_classifier
-from feedloom.scoring.endpoint import digest_scorer, score_with_endpoint
+from feedloom.scoring.endpoint import digest_scorer, retry_failed, score_with_endpoint
 from feedloom.scoring.evaluation import calibration, compare_daily, evaluate
 from feedloom.scoring.models import load_model, score_with_model
 from feedloom.scoring.prices import PriceModel, has_usable_price, train_price_model
 from feedloom.scoring.refit import refit, refit_report
-from feedloom.scoring.terms import term_model, term_models
+from feedloom.scoring.terms import term_model
 from feedloom.sources.deliveries import replay
 from feedloom.sources.tables import Tables
 from feedloom.storage.files import join
@@ -53,6 +53,16 @@ def endpoint_score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_endpoint(events, digest_scorer).drop("payload_json")
 
 
+def endpoint_retry_failed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After an outage of the external scorer, send only the events without a reply again.
+
+    Any stored reply stays as it is, even an empty one. Returns every scored event with its reply
+    and whether it was `retried`; a request that fails again leaves null.
+    """
+    retried = retry_failed(Tables(spark, data_dir).read("scored_events"), digest_scorer)
+    return retried.select("event_id", "source", "prediction_raw", "retried")
+
+
 def model_swap_restart(spark: SparkSession, data_dir: str, swap: datetime = SWAP_TIME) -> DataFrame:
     """Stop the scoring stream and restart it with the candidate model, scoring each event once.
 
@@ -75,7 +85,7 @@ def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     exact, and null for a source that lacks one of the classes.
     """
     tables = Tables(spark, data_dir)
-    models = term_models(tables.read("model_terms"))
+    models = tables.read("model_terms")
     return evaluate(tables.read("stored_events"), tables.read("event_labels"), models)
 
 
@@ -85,7 +95,7 @@ def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     Where the two differ, a threshold on the probability doesn't mean what it says.
     """
     tables = Tables(spark, data_dir)
-    models = term_models(tables.read("model_terms"))
+    models = tables.read("model_terms")
     return calibration(tables.read("stored_events"), tables.read("event_labels"), models)
 
 
@@ -96,8 +106,8 @@ def prediction_daily_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     events are stored. Returns one row per source and day of ingestion.
     """
     tables = Tables(spark, data_dir)
-    current, candidate = (term_model(weights_of(tables, name)) for name in (CURRENT, CANDIDATE))
-    return compare_daily(tables.read("stored_events"), current, candidate)
+    models = tables.read("model_terms")
+    return compare_daily(tables.read("stored_events"), models, CURRENT, CANDIDATE)
 
 
 def event_classifier_train(

@@ -1,17 +1,18 @@
-"""Compare term models with human labels and with each other."""
+"""Compare term models with human labels and with each other.
 
-from __future__ import annotations
+`models` is a table of `model_name`, `term` and `weight`, of any size.
+"""
 
-from collections.abc import Mapping
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.clock import utc_date
 from feedloom.functions.measures import total
 from feedloom.operators.running import Series, running_sum
 from feedloom.scoring.examples import with_labels
-from feedloom.scoring.terms import TermModel, with_log_odds
+from feedloom.scoring.terms import log_odds_by_model, probability
 from feedloom.storage.workspace import materialise
 
 _MODEL_AND_SOURCE = ("model_name", "source")
@@ -20,19 +21,16 @@ _MODEL_AND_SOURCE = ("model_name", "source")
 _SCORE_BLOCK = 1 / 1024
 
 
-def score_histogram(
-    events: DataFrame, labels: DataFrame, models: Mapping[str, TermModel]
-) -> DataFrame:
+def score_histogram(events: DataFrame, labels: DataFrame, models: DataFrame) -> DataFrame:
     """Per model, source and log-odds `z`: the labelled `positives` and `negatives`.
 
     Only labelled events are scored, since scoring a payload costs more than shuffling it.
     """
-    # For an inner explode, Spark would score each event again just to see that its map isn't empty.
-    by_model = F.explode_outer("log_odds").alias("model_name", "z")
+    names = [name for (name,) in models.select("model_name").distinct().collect()]
+    labelled = with_labels(events, labels).select("event_id", "source", "label", "payload_json")
     return (
-        with_log_odds(with_labels(events, labels), models)
-        .select("source", "label", by_model)
-        .where(F.col("model_name").isNotNull())
+        log_odds_by_model(labelled, models, names)
+        .select("source", "label", F.explode("log_odds").alias("model_name", "z"))
         .groupBy(*_MODEL_AND_SOURCE, "z")
         .agg(
             F.count_if(F.col("label") == 1).alias("positives"),
@@ -41,7 +39,7 @@ def score_histogram(
     )
 
 
-def evaluate(events: DataFrame, labels: DataFrame, models: Mapping[str, TermModel]) -> DataFrame:
+def evaluate(events: DataFrame, labels: DataFrame, models: DataFrame) -> DataFrame:
     """The confusion matrix and the exact area under the ROC curve, per model and source.
 
     The area needs no pairs: each positive beats the negatives of lower scores and half of those
@@ -64,33 +62,32 @@ def evaluate(events: DataFrame, labels: DataFrame, models: Mapping[str, TermMode
 
 
 def calibration(
-    events: DataFrame, labels: DataFrame, models: Mapping[str, TermModel], bands: int = 10
+    events: DataFrame, labels: DataFrame, models: DataFrame, bands: int = 10
 ) -> DataFrame:
     """Per model and band of probability: how much abuse it predicts and how much was labelled.
 
     Band 0 holds the lowest probabilities. Where `mean_probability` and `abusive_share` agree, a
     threshold on the probability means what it says.
     """
-    probability, labelled = _probability("z"), F.col("positives") + F.col("negatives")
-    band = F.least(F.floor(probability * bands), F.lit(bands - 1)).cast("int")
+    chance, labelled = probability("z"), F.col("positives") + F.col("negatives")
+    band = F.least(F.floor(chance * bands), F.lit(bands - 1)).cast("int")
     return (
         score_histogram(events, labels, models)
         .groupBy("model_name", band.alias("band"))
         .agg(
             F.sum(labelled).alias("events"),
-            (F.sum(probability * labelled) / F.sum(labelled)).alias("mean_probability"),
+            (F.sum(chance * labelled) / F.sum(labelled)).alias("mean_probability"),
             (F.sum("positives") / F.sum(labelled)).alias("abusive_share"),
         )
     )
 
 
-def compare_daily(events: DataFrame, current: TermModel, candidate: TermModel) -> DataFrame:
+def compare_daily(events: DataFrame, models: DataFrame, current: str, candidate: str) -> DataFrame:
     """Per source and ingest day: what each model flags, and on how many events they disagree."""
-    scored = with_log_odds(events, {"current": current, "candidate": candidate}).select(
-        "source",
-        utc_date("ingest_ts").alias("ingest_date"),
-        "log_odds.current",
-        "log_odds.candidate",
+    day = utc_date("ingest_ts").alias("ingest_date")
+    dated = events.select("event_id", "source", day, "payload_json")
+    scored = log_odds_by_model(dated, models, [current, candidate]).withColumns(
+        {"current": F.col("log_odds")[current], "candidate": F.col("log_odds")[candidate]}
     )
     by_current, by_candidate = F.col("current") > 0, F.col("candidate") > 0
     return scored.groupBy("source", "ingest_date").agg(
@@ -98,10 +95,6 @@ def compare_daily(events: DataFrame, current: TermModel, candidate: TermModel) -
         F.count_if(by_current).alias("current_flagged"),
         F.count_if(by_candidate).alias("candidate_flagged"),
         F.count_if(by_current != by_candidate).alias("disagreements"),
-        F.avg(_probability("current")).alias("current_mean"),
-        F.avg(_probability("candidate")).alias("candidate_mean"),
+        F.avg(probability("current")).alias("current_mean"),
+        F.avg(probability("candidate")).alias("candidate_mean"),
     )
-
-
-def _probability(log_odds: str) -> Column:
-    return 1 / (1 + F.exp(-F.col(log_odds)))

@@ -2,44 +2,43 @@
 
 A payload's terms are its maximal runs of ASCII letters, lower-cased, each counted once. The
 log-odds of a payload are the bias plus the weights of its terms.
+
+A deployed model becomes a Spark ML pipeline, which scores rows where they are, in tables and streams
+alike. Reports on any number of models join the terms to the table instead.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.joins import hint_by_size
+
 BIAS = "(bias)"
 WEIGHTS_SCHEMA = "term string, weight double"
 
-# Every task holds the models in memory, so a larger table of weights is refused.
-MAX_WEIGHTS = 1_000_000
-
 # The dotted capital I and the Kelvin sign are blanked first, because they alone of all other
 # characters lower-case to ASCII letters.
 _BLANKED = r"replace(replace(coalesce(payload_json, ''), '\u0130', ' '), '\u212A', ' ')"
 _TERMS = f"array_remove(split(lower({_BLANKED}), '[^a-z]+'), '')"
 
-_SCORES = """
-    SELECT *, 1 / (1 + exp(-log_odds)) AS probability, if(log_odds > 0, 1D, 0D) AS prediction
-    FROM (SELECT *, {log_odds} AS log_odds FROM __THIS__)
-"""
-
 
-class TermIndices(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage that adds `term_indices`: the places at which the sparse `features` are set."""
+class TermScores(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A stage that adds up the sparse `weights` into a `probability` and a `prediction`."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return dataset.withColumn("term_indices", F.unwrap_udt("features")["indices"])
+        summed = dataset.withColumn("log_odds", _total(F.unwrap_udt("weights")["values"]))
+        prediction = (F.col("log_odds") > 0).cast("double")
+        return summed.withColumns({"probability": probability("log_odds"), "prediction": prediction})
 
 
 @dataclass(frozen=True)
@@ -56,58 +55,58 @@ class TermModel:
     def as_pipeline(self) -> PipelineModel:
         """The model as Spark ML stages, which score inside the JVM without a shuffle."""
         vocabulary = self.vocabulary
-        scores = SQLTransformer(statement=_SCORES.format(log_odds=_log_odds_sql(self, vocabulary)))
-        return PipelineModel([*term_features(vocabulary).stages, TermIndices(), scores])
+        coefficients = Vectors.dense([self.weights.get(term, 0.0) for term in [*vocabulary, BIAS]])
+        weigh = ElementwiseProduct(scalingVec=coefficients, inputCol="features", outputCol="weights")
+        return PipelineModel([*term_features(vocabulary, bias=True).stages, weigh, TermScores()])
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Write the weights to a new folder, from which the scoring jobs can load them."""
         weights = pa.table({"term": list(self.weights), "weight": list(self.weights.values())})
-        spark.createDataFrame(weights, WEIGHTS_SCHEMA).coalesce(1).write.parquet(location)
+        spark.createDataFrame(weights, WEIGHTS_SCHEMA).write.parquet(location)
 
 
 def term_model(weights: DataFrame) -> TermModel:
     """The model in a table of `term` and `weight`."""
-    return term_models(weights.withColumn("model_name", F.lit(""))).get("", TermModel())
-
+    columns = weights.select("term", "weight").toArrow().to_pydict()
+    return TermModel(dict(zip(columns["term"], columns["weight"])))
 
-def term_models(weights: DataFrame) -> dict[str, TermModel]:
-    """The models in a table of `model_name`, `term` and `weight`."""
-    rows = weights.select("model_name", "term", "weight").take(MAX_WEIGHTS + 1)
-    if len(rows) > MAX_WEIGHTS:
-        raise ValueError(f"more than {MAX_WEIGHTS} weights are too many to send to every task")
-    by_name: dict[str, dict[str, float]] = defaultdict(dict)
-    for name, term, weight in rows:
-        by_name[name][term] = weight
-    return {name: TermModel(by_name[name]) for name in sorted(by_name)}
 
-
-def term_features(vocabulary: Sequence[str]) -> PipelineModel:
+def term_features(vocabulary: Sequence[str], bias: bool = False) -> PipelineModel:
     """Stages that add `features`: 1 at the index of each term of the payload, else 0.
 
-    One more feature follows the vocabulary. It is always 0, and keeps the vector from being empty.
+    One more feature follows the vocabulary. It is always 1 with `bias`, and always 0 without.
+    """
+    terms = f"array_append({_TERMS}, '{BIAS}')" if bias else _TERMS
+    split = SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__")
+    # What is no word can never occur, and only has to hold its index.
+    words = [term if re.fullmatch("[a-z]+", term) else f"({n})" for n, term in enumerate(vocabulary)]
+    # The JVM gets the words as one text; `from_vocabulary` would make a call for each.
+    jvm = SparkSession.active()._jvm
+    known = jvm.java.util.regex.Pattern.compile(" ").split(" ".join([*words, BIAS]))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(known))
+    return PipelineModel([split, counter.setInputCol("terms").setOutputCol("features").setBinary(True)])
+
+
+def log_odds_by_model(events: DataFrame, weights: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace `payload_json` by `log_odds`: a map from each of the model `names` to its score.
+
+    `weights` has `model_name`, `term` and `weight`. The other columns of `events` must tell its rows
+    apart; they are shuffled once, with the weights that were found.
     """
-    return PipelineModel(
-        [
-            SQLTransformer(statement=f"SELECT *, {_TERMS} AS terms FROM __THIS__"),
-            CountVectorizerModel.from_vocabulary(
-                [*vocabulary, BIAS], inputCol="terms", outputCol="features", binary=True
-            ),
-        ]
-    )
-
-
-def with_log_odds(events: DataFrame, models: Mapping[str, TermModel]) -> DataFrame:
-    """Add `log_odds`, a map from model name to score. Each payload is split into terms once."""
-    vocabulary = sorted({term for model in models.values() for term in model.vocabulary})
-    indexed = TermIndices().transform(term_features(vocabulary).transform(events))
-    scores = [F.expr(_log_odds_sql(model, vocabulary)) for model in models.values()]
-    log_odds = F.map_from_arrays(F.lit(list(models)), F.array(*scores)).cast("map<string, double>")
-    return indexed.select(*events.columns, log_odds.alias("log_odds"))
-
-
-def _log_odds_sql(model: TermModel, vocabulary: Sequence[str]) -> str:
-    """The bias plus the weights at `term_indices`. The weights are one constant, the bias last."""
-    numbers = json.dumps([model.weights.get(term, 0.0) for term in [*vocabulary, BIAS]])
-    weights = f"from_json('{numbers}', 'array<double>')"
-    places = f"array_append(term_indices, {len(vocabulary)})"
-    return f"aggregate({places}, 0D, (total, place) -> total + {weights}[place])"
+    chosen = weights.where(F.col("model_name").isin(*names))
+    terms = F.explode(F.array_append(F.array_distinct(F.expr(_TERMS)), BIAS)).alias("term")
+    others = events.drop("payload_json").columns
+    found = events.select(*others, terms).join(hint_by_size(chosen), "term", "left")
+    sums = [_total(F.collect_list(F.when(F.col("model_name") == name, F.col("weight")))) for name in names]
+    log_odds = F.map_from_arrays(F.lit(list(names)), F.array(*sums)).cast("map<string, double>")
+    return found.groupBy(*others).agg(log_odds.alias("log_odds"))
+
+
+def probability(log_odds: str) -> Column:
+    """The probability that the column `log_odds` stands for."""
+    return 1 / (1 + F.exp(-F.col(log_odds)))
+
+
+def _total(weights: Column) -> Column:
+    """Added in sorted order, so that the same terms always give exactly the same sum."""
+    return F.aggregate(F.sort_array(weights), F.lit(0.0), lambda total, weight: total + weight)

@@ -15,6 +15,9 @@ from feedloom.storage.files import Location, join
 TOPIC_TABLES = {WEB: "web_topic", SALES: "sales_topic", SOCIAL: "social_topic"}
 LANDED_TABLES = {WEB: "web_logs", SALES: "sales_transactions", SOCIAL: "social_posts"}
 
+_EVENT_SCHEMA = (
+    "event_id bigint, timestamp timestamp, ingest_ts timestamp, source string, payload_json string"
+)
 POLL_SCHEMA = (
     "poll_id bigint, app_name string, polled_at timestamp, run_id string, batch_id bigint, "
     "num_input_rows bigint, input_rows_per_second double, processed_rows_per_second double, "
@@ -32,10 +35,8 @@ def landed_schema(feed: Feed) -> StructType:
 SCHEMAS: dict[str, StructType | str] = {
     **dict.fromkeys(TOPIC_TABLES.values(), MESSAGE_SCHEMA),
     **{name: landed_schema(feed) for feed, name in LANDED_TABLES.items()},
-    "stored_events": (
-        "event_id bigint, timestamp timestamp, ingest_ts timestamp, source string, "
-        "payload_json string"
-    ),
+    "stored_events": _EVENT_SCHEMA,
+    "scored_events": f"{_EVENT_SCHEMA}, prediction_raw string",
     "event_labels": "event_id bigint, label int",
     "model_terms": "term string, model_name string, weight double",
     "offset_commits": (

@@ -39,6 +39,7 @@ DAMAGED = [
     *(None, "", " \t\r\n", " ", "plain text", "404 not found", "{ping}", '{"a":1,}'),
     *("null", "true", "7", '"text"', "[]", "[{}]", "[{},{}]", '["{}"]', "[[{}]]", "{}"),
 ]
+REPLIES = [None, None, "", " ", "null", '{"score":0.5}']
 MISFITS = {
     "timestamp": ["unknown", "", "10:00", "1741566196", True, 1.5, {}],
     "status": ["200", 200.5, True, 2**31],
@@ -67,6 +68,7 @@ def odd_tables(seed):
         "offset_commits": maker.commits(),
         "progress_polls": maker.polls(),
         "events": maker.app_events(),
+        "scored_events": [row | {"prediction_raw": maker.choice(REPLIES)} for row in stored],
     }
 
 

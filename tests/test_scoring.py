@@ -5,20 +5,20 @@ import re
 import string
 import sys
 import threading
+from itertools import islice, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from feedloom.plans.scoring import jobs
-from feedloom.scoring import terms
 from feedloom.scoring.classifier import train_classifier
-from feedloom.scoring.endpoint import Endpoint, retry_failed, score_with_endpoint
+from feedloom.scoring.endpoint import Endpoint, _Client, retry_failed, score_with_endpoint
 from feedloom.scoring.models import load_model, score_with_model
 from feedloom.scoring.prices import PriceModel, train_price_model
 from feedloom.scoring.refit import NotConvergedError, refit
-from feedloom.scoring.terms import BIAS, TermModel, term_models
-from feedloom.sources.tables import SCHEMAS, Tables
+from feedloom.scoring.terms import BIAS, TermModel
+from feedloom.sources.tables import SCHEMAS
 from tests.support import dicts, frame, run_sql, values
 
 PRICE_SCHEMA = "product_id string, currency string, price double"
@@ -69,10 +69,40 @@ def test_no_other_character_passes_for_an_ascii_letter(spark):
     assert values(scored, "probability") == [0.5]
 
 
-def test_a_table_of_too_many_weights_is_refused(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(terms, "MAX_WEIGHTS", 10)
-    with pytest.raises(ValueError, match="too many"):
-        term_models(Tables(spark, sample_dir).read("model_terms"))
+def test_a_model_of_over_a_million_terms_is_scored_without_growing_the_plan(spark, tmp_path):
+    words = list(map("".join, islice(product(string.ascii_lowercase, repeat=5), 1_100_000)))
+    weights = dict.fromkeys(words, 0.25) | {words[-1]: 2.0, BIAS: -1.0}
+    TermModel(weights).save(spark, str(tmp_path / "model"))
+    events = events_of(spark, [f"{words[0]} {words[-1]} unknown"])
+    scored = score_with_model(events, load_model(spark, str(tmp_path / "model")))
+    assert values(scored, "probability") == pytest.approx([1 / (1 + math.exp(-1.25))])
+    assert len(scored._jdf.queryExecution().analyzed().toString()) < 10_000
+
+
+@pytest.mark.parametrize(("attempts", "replies"), [(1, [None, None, "C"]), (3, ["A", "B", "C"])])
+def test_a_scorer_that_is_down_at_first_is_connected_to_later(spark, attempts, replies):
+    refusals = [ConnectionRefusedError(), ConnectionRefusedError()]
+
+    def connect():
+        if refusals:
+            raise refusals.pop()
+        return str.upper
+
+    endpoint = Endpoint(connect, attempts=attempts, pause_seconds=0)
+    scored = score_with_endpoint(events_of(spark, "abc").coalesce(1), endpoint)
+    assert [row["prediction_raw"] for row in dicts(scored)] == replies
+
+
+def test_a_broken_connection_is_replaced_and_failures_are_reported_once(caplog):
+    def broken(_):
+        raise ConnectionResetError("hung up")
+
+    connections = iter([broken] * 5 + [str.upper])
+    with _Client(Endpoint(connections.__next__, attempts=2, pause_seconds=0)) as client:
+        assert list(map(client.ask, [b"a", b"b", b"c", b"d"])) == [None, None, b"C", b"D"]
+    (warning,) = caplog.records
+    assert warning.levelname == "WARNING"
+    assert warning.getMessage().startswith("2 scoring requests failed")
 
 
 def test_a_failed_request_affects_only_its_own_row(spark):
