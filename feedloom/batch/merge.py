@@ -11,25 +11,28 @@ from feedloom.operators.dedup import keep_latest
 from feedloom.storage.keyed import KeyedTable
 
 
-def merge_records(records: DataFrame, feed: Feed, table: str) -> DataFrame:
+def merge_records(records: DataFrame, feed: Feed, table: str, compact: bool = False) -> DataFrame:
     """Clean landed rows or parsed messages and upsert them into the `KeyedTable` at `table`.
 
     A record replaces the stored one whole, unless that one arrived later, so merging the same
     records again changes no value. Returns the table, with the `action` that this merge took on
     each row: `inserted`, `updated` or `unchanged`.
+
+    A merge writes only its own records. Now and then ask it to `compact` the table, which rewrites
+    it so that readers have nothing left to merge.
     """
     arrival = F.col(ingest_order(records, feed)[0]).alias("arrived_at")
     cleaned = normalise(latest_records(records, feed), feed).select(*feed.cleaned_fields, arrival)
-    schema = _numbered(cleaned, 0).schema
-    target = KeyedTable(records.sparkSession, table, schema, feed.key, dated_by="arrived_at")
-    this_merge = target.version() + 1
 
-    def latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = stored.unionByName(changes)
+    def latest(rows: DataFrame) -> DataFrame:
         order = ["arrived_at", "last_merge"]
-        return keep_latest(both, feed.key, order, first_merge=F.min("first_merge"))
+        return keep_latest(rows, feed.key, order, first_merge=F.min("first_merge"))
 
-    target.upsert(_numbered(cleaned, this_merge), latest)
+    target = KeyedTable(records.sparkSession, table, _numbered(cleaned, 0).schema, latest)
+    this_merge = target.version() + 1
+    target.upsert(_numbered(cleaned, this_merge))
+    if compact:
+        target.compact()
     action = (
         F.when(F.col("first_merge") == this_merge, "inserted")
         .when(F.col("last_merge") == this_merge, "updated")

@@ -2,110 +2,79 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedloom.functions.clock import utc_date
-from feedloom.storage.files import Location, join
+from feedloom.storage.files import Location, escape_glob, join
 from feedloom.storage.journal import Journal
-from feedloom.storage.workspace import scratch_folder
 
-# Given stored rows and changes, returns the rows that replace both.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-# Once more than this many of a day's files are small, the next upsert rewrites them with its own.
-_SMALL_FILE_BYTES = 1 << 20
-_SMALL_FILES_TOLERATED = 64
+# Reduces rows to one per key, keeping their columns. Reducing in steps must give the same rows
+# as reducing at once.
+Reduce = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """One row per key, which is never null. The table takes one writer at a time.
-
-    A version is a list of Parquet files. An upsert reads the key columns to find the files that
-    hold a changed key, rewrites only those, and then publishes the new list. If it fails before
-    that, the previous version stays current. No file is ever changed or removed.
+    """One row per key, stored as layers that are reduced on reading. It takes one writer at a time.
 
-    Changes mostly concern recent rows. Name a time column in `dated_by` and each of its days gets
-    files of its own, so that old days settle instead of being rewritten by every upsert.
+    An upsert writes its changes as a new Parquet folder and reads nothing that is stored. It then
+    publishes the new list of folders; if it fails before that, the previous list stays current. No
+    file is ever changed or removed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        dated_by: str | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, reduce: Reduce) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._key = list(key)
-        self._day = utc_date(dated_by) if dated_by else F.lit("any")
+        self._reduce = reduce
         self._versions = Journal(spark, join(path, "_versions"))
 
     def version(self) -> int:
-        """How many upserts have succeeded."""
+        """How many upserts and compactions have succeeded."""
         return self._versions.latest()[0]
 
     def notes(self) -> dict[str, Any]:
         """What the last upsert recorded together with its rows."""
         return self._versions.latest()[1].get("notes", {})
 
+    def layers(self) -> list[str]:
+        """The folders that make up the table, oldest first."""
+        return self._versions.latest()[1].get("layers", [])
+
     def read(self) -> DataFrame:
         """The current rows. Later upserts don't affect the returned frame."""
-        return self._read(self._versions.latest()[1].get("files", {}))
+        return self._read(self.layers())
 
-    def upsert(
-        self, changes: DataFrame, combine: Combine, notes: Mapping[str, Any] | None = None
-    ) -> None:
-        """Merge `changes`, one row per key, into the table and record `notes` in the same step.
+    def upsert(self, changes: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+        """Add `changes`, one row per key, and record `notes` in the same step."""
+        number, current = self._versions.latest()
+        self._publish(number + 1, current.get("layers", []), changes, notes or {})
 
-        `combine` also receives rows whose key is on one side only, and must pass them on.
+    def compact(self, whole: bool = True) -> None:
+        """Fold the layers into one, so that readers need not.
+
+        Unless `whole`, old layers stay that are each larger than all newer ones together. However
+        often that is done, a row is rewritten only as its layer doubles.
         """
         number, current = self._versions.latest()
-        files: dict[str, int] = current.get("files", {})
-        replaced: set[str] = set()
-        with scratch_folder(self._spark) as scratch:
-            if files:
-                changes.write.parquet(join(scratch, "changes"))
-                changes = self._spark.read.schema(changes.schema).parquet(join(scratch, "changes"))
-                replaced = self._files_holding(changes, files) | _small_files(files)
-            merged = combine(self._read(replaced), changes) if replaced else changes
-            written = self._write(merged, f"v{number + 1}-{uuid4().hex}")
-
-        kept = {name: size for name, size in files.items() if name not in replaced}
-        self._versions.add(number + 1, {"files": kept | written, "notes": dict(notes or {})})
-
-    def _write(self, rows: DataFrame, version: str) -> dict[str, int]:
-        """Returns the sizes of the new files, by their names `<version>/<day>/<file>`."""
-        folder = join(self._path, version)
-        dated = rows.select(*self._schema.fieldNames(), self._day.alias("file_day"))
-        dated.write.partitionBy("file_day").parquet(folder)
-        return {
-            join(version, day, name): size
-            for day in Location(self._spark, folder).children()
-            for name, size in Location(self._spark, join(folder, day)).children().items()
-        }
-
-    def _files_holding(self, changes: DataFrame, files: Iterable[str]) -> set[str]:
-        name = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-        located = self._read(files).select(*self._key, name)
-        hits = located.join(changes, self._key, "left_semi").select("_file").distinct()
-        return {row["_file"] for row in hits.collect()}
-
-    def _read(self, files: Iterable[str]) -> DataFrame:
-        paths = [join(self._path, name) for name in sorted(files)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-
-def _small_files(files: Mapping[str, int]) -> set[str]:
-    days = {name: name.split("/")[1] for name, size in files.items() if size < _SMALL_FILE_BYTES}
-    per_day = Counter(days.values())
-    return {name for name, day in days.items() if per_day[day] > _SMALL_FILES_TOLERATED}
+        layers, settled = current.get("layers", []), 0
+        sizes = [Location(self._spark, join(self._path, layer)).size() for layer in layers]
+        while not whole and settled < len(sizes) and sizes[settled] > sum(sizes[settled + 1 :]):
+            settled += 1
+        if len(layers) - settled > 1:
+            self._publish(number + 1, layers[:settled], self._read(layers[settled:]), current["notes"])
+
+    def _publish(
+        self, number: int, kept: Sequence[str], rows: DataFrame, notes: Mapping[str, Any]
+    ) -> None:
+        layer = f"v{number}-{uuid4().hex}"
+        rows.select(*self._schema.fieldNames()).write.parquet(join(self._path, layer))
+        self._versions.add(number, {"layers": [*kept, layer], "notes": dict(notes)})
+
+    def _read(self, layers: Sequence[str]) -> DataFrame:
+        folders = [escape_glob(join(self._path, layer)) for layer in layers]
+        rows = self._spark.read.schema(self._schema).parquet(*folders)
+        return self._reduce(rows).select(*rows.columns) if len(layers) > 1 else rows

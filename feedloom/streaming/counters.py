@@ -6,9 +6,8 @@ taken from progress reports would be lost if the job died between a commit and i
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from feedloom.feeds import FEEDS, Feed
 from feedloom.functions.measures import total
 from feedloom.operators.envelope import union_all, union_feeds
 from feedloom.operators.parsing import DEAD_LETTER, INCOMPLETE, USABLE, classify
+from feedloom.operators.subtotals import task_subtotals
 from feedloom.sources.topics import Topics
 from feedloom.streaming.queries import StreamOptions, run_stream
 
@@ -58,16 +58,5 @@ def _task_counters(messages: DataFrame, feed: Feed) -> DataFrame:
         *((fate == kind).cast("bigint").alias(name) for name, kind in _OUTCOME_COUNTERS.items()),
         F.when(fate == USABLE, F.unix_micros(feed.event_time)).alias("newest_event"),
     )
-    per_task = per_message.mapInArrow(_add_up, per_message.schema.toNullable())
+    per_task = task_subtotals(per_message, [], **dict.fromkeys(_COUNTERS, "sum"), newest_event="max")
     return per_task.withColumn("newest_event", F.timestamp_micros("newest_event"))
-
-
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    subtotals = [_one_row(pa.table(batch)) for batch in batches]
-    if subtotals:
-        yield from _one_row(pa.concat_tables(subtotals)).to_batches()
-
-
-def _one_row(counters: pa.Table) -> pa.Table:
-    aggregates = [*((name, "sum") for name in _COUNTERS), ("newest_event", "max")]
-    return counters.group_by([]).aggregate(aggregates).rename_columns(counters.column_names)

@@ -1,15 +1,17 @@
 """Keep a keyed table up to date from a stream.
 
 A Parquet sink can only append. The stream therefore commits each micro-batch to a change log, and
-the job upserts every committed batch into the table, which notes in the same step that it holds
-that batch. After a stop at any point, a batch is applied exactly once.
+the job upserts every committed batch into the table, which notes the batch's number in the same
+step. After a stop at any point, a batch is applied exactly once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from itertools import count
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.feeds import BROKER_ORDER, Feed
@@ -17,46 +19,39 @@ from feedloom.functions.records import is_complete
 from feedloom.operators.cleaning import normalise
 from feedloom.operators.dedup import keep_latest
 from feedloom.operators.parsing import well_formed
-from feedloom.storage.files import join
-from feedloom.storage.keyed import KeyedTable
-from feedloom.storage.parquet import read_written
+from feedloom.storage.files import Location, escape_glob, join
+from feedloom.storage.keyed import KeyedTable, Reduce
 from feedloom.streaming.progress import BatchWatcher
 from feedloom.streaming.queries import StreamGroup, StreamOptions
 
-# Reduces rows to one per key, keeping their columns. Reducing in steps must give the same rows
-# as reducing at once.
-Reduce = Callable[[DataFrame], DataFrame]
-
-# A batch is known by its processing time, which Spark keeps when it repeats the batch. The table
-# remembers each batch of the last hour, in case a restart brings a clock that is behind.
-_BATCH = "batch_millis"
-_REMEMBERED_MILLIS = 3_600_000
+# The log keeps a list of files for each batch, instead of merging the lists every ten batches.
+_ONE_LIST_PER_BATCH = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
 
 
 def upsert_stream(
-    changes: DataFrame,
-    table: str,
-    key: Sequence[str],
-    reduce: Reduce,
-    options: StreamOptions,
-    dated_by: str | None = None,
+    changes: DataFrame, table: str, reduce: Reduce, options: StreamOptions, max_layers: int = 64
 ) -> DataFrame:
-    """Reduce each micro-batch of `changes` into the `KeyedTable` at `table`. Returns its rows."""
-    spark = changes.sparkSession
-    target = KeyedTable(spark, table, changes.schema, key, dated_by)
-    log_folder = join(table, "changes")
-    logged = changes.withColumn(_BATCH, F.unix_millis(F.current_timestamp()))
-    watcher = BatchWatcher()
+    """Reduce each micro-batch of `changes` into the `KeyedTable` at `table`. Returns its rows.
+
+    The table's recent layers are folded together whenever it has more than `max_layers`.
+    """
+    spark, log = changes.sparkSession, join(table, "changes")
+    target = KeyedTable(spark, table, changes.schema, reduce)
 
     def apply_log() -> None:
-        _apply(read_written(spark, log_folder, logged.schema), target, reduce)
+        files, next_batch = _committed_files(spark, log, target.notes().get("next_batch", 0))
+        if files:
+            pending = spark.read.schema(changes.schema).parquet(*files)
+            target.upsert(reduce(pending), {"next_batch": next_batch})
+        if len(target.layers()) > max_layers:
+            target.compact(whole=False)
 
     with StreamGroup(spark, options) as streams:
         apply_log()
-        query = streams.append("changes", logged, log_folder, [_BATCH])
+        watcher = BatchWatcher(streams.append("changes", changes, log, settings=_ONE_LIST_PER_BATCH))
 
         def apply_if_new() -> None:
-            if watcher.finished(query):
+            if watcher.finished():
                 apply_log()
 
         streams.wait(apply_if_new)
@@ -77,20 +72,15 @@ def upsert_latest(
 
     records = normalise(well_formed(messages, feed).where(is_complete(feed)), feed)
     changes = records.withColumn("copies", F.lit(1).cast("bigint"))
-    return upsert_stream(changes, table, feed.key, latest, options, dated_by="broker_ts")
-
-
-def _apply(log: DataFrame, target: KeyedTable, reduce: Reduce) -> None:
-    batch = F.col(_BATCH)
-    applied = target.notes().get("batches", [])
-    if applied:
-        log = log.where((batch > max(applied) - _REMEMBERED_MILLIS) & ~batch.isin(applied))
-    pending = [row[_BATCH] for row in log.select(batch).distinct().collect()]
-    if not pending:
-        return
-    held = sorted([*applied, *pending])
-    target.upsert(
-        reduce(log.drop(_BATCH)),
-        lambda stored, new: reduce(stored.unionByName(new)),
-        notes={"batches": [millis for millis in held if millis > held[-1] - _REMEMBERED_MILLIS]},
-    )
+    return upsert_stream(changes, table, latest, options)
+
+
+def _committed_files(spark: SparkSession, log: str, first_batch: int) -> tuple[list[str], int]:
+    """The files of the finished batches from `first_batch` on, and the number of the next batch."""
+    files: list[str] = []
+    for batch in count(first_batch):
+        listing = Location(spark, join(log, "_spark_metadata", str(batch)))
+        if not listing.exists():
+            return files, batch
+        _version, *entries = listing.read_text().split("\n")
+        files += [escape_glob(unquote(json.loads(entry)["path"])) for entry in entries]

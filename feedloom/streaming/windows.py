@@ -12,6 +12,7 @@ from feedloom.functions.clock import HOUR, MINUTE, floor_time, interval, longer_
 from feedloom.functions.measures import total_bytes
 from feedloom.functions.records import is_complete
 from feedloom.operators.dedup import EVENT_CLOCK, drop_repeats, with_watermark
+from feedloom.operators.subtotals import task_subtotals
 from feedloom.streaming.queries import StreamOptions, run_stream
 from feedloom.streaming.upsert import upsert_stream
 
@@ -67,7 +68,8 @@ def run_error_windows(
         (1 - F.col("failure")).cast("bigint").alias("requests"),
         F.col("failure").cast("bigint").alias("failed_requests"),
     )
-    windows = upsert_stream(increments, table, ["window_start"], _add_up_windows, options)
+    sums = task_subtotals(increments, ["window_start"], **dict.fromkeys(_REQUEST_COUNTS, "sum"))
+    windows = upsert_stream(sums, table, _add_up_windows, options)
     return windows.withColumn("error_share", F.col("failed_requests") / F.col("requests"))
 
 
