@@ -11,14 +11,16 @@ from feedloom.functions.clock import HOUR, MICROSECOND, MILLISECOND, MINUTE, flo
 from feedloom.functions.measures import total
 from feedloom.operators.dedup import keep_earliest
 from feedloom.operators.running import Series, running_max
+from feedloom.storage.files import join
+from feedloom.storage.parquet import append_new, publish
+from feedloom.storage.workspace import materialise
 
 _RUN = ["app_name", "run_id"]
 _BATCH = [*_RUN, "batch_id"]
 
-# A minute with more polls of one run than this is searched in steps, not poll by poll.
-_CROWDED_MINUTE = 500
+# The spans in which a stall's end is searched: from 12 days down to an instant, 1000 to the next.
+_SEARCH_WIDTHS = [MICROSECOND * 1000**power for power in (4, 3, 2, 1, 0)]
 
-POINT_KEY = (*_BATCH, "metric_name")
 POINT_SCHEMA = (
     "app_name string, run_id string, batch_id bigint, metric_name string, value double, "
     "unit string, polled_at timestamp"
@@ -50,6 +52,31 @@ def points_of_batches(batches: DataFrame) -> DataFrame:
     return batches.select(*_BATCH, F.inline(F.array(*points)), "polled_at")
 
 
+def store_points(polls: DataFrame, table: str) -> DataFrame:
+    """Add the points of the polled batches that `table` lacks, and return the table.
+
+    It is partitioned by run, and only the polled runs are read to find out what is new.
+    """
+    points = points_of_batches(first_reports(polls))
+    return append_new(points, table, key=[*_BATCH, "metric_name"], cluster_by=_RUN)
+
+
+def publish_health(polls: DataFrame, points: DataFrame, folder: str) -> DataFrame:
+    """Publish the reports `hourly_health`, `stalls` and `restarts` below `folder`.
+
+    Returns the last, with each run's `batches`, their `input_rows`, and its `metric_points`.
+    """
+    published = {
+        report: publish(report(polls), join(folder, report.__name__))
+        for report in (hourly_health, stalls, restarts)
+    }
+    batches = first_reports(polls).groupBy(*_RUN)
+    recorded = batches.agg(F.count("*").alias("batches"), total("num_input_rows").alias("input_rows"))
+    measured = points.groupBy(*_RUN).agg(F.count("*").alias("metric_points"))
+    runs = published[restarts].join(recorded, _RUN).join(measured, _RUN, "left")
+    return runs.fillna({"metric_points": 0})
+
+
 def hourly_health(polls: DataFrame, trigger: timedelta = MINUTE) -> DataFrame:
     """Per job and hour: throughput, batch durations, and batches that overran or fell behind.
 
@@ -124,35 +151,33 @@ def stalls(polls: DataFrame, at_least: timedelta = 5 * MINUTE) -> DataFrame:
 
     Reports may come out of order, so the resumption is searched for: in long spans of the run's
     time, then in shorter spans inside the two that can hold it, and so on down to single polls.
+    The polls are read once, and only the runs that stalled are searched.
     """
-    stalled = (
-        polls.groupBy(*_BATCH)
-        .agg(
-            F.min("polled_at").alias("first_poll"),
-            F.max("polled_at").alias("last_poll"),
-            F.count("*").alias("polls"),
-        )
-        .where(F.col("last_poll") >= shifted("first_poll", at_least))
+    groupings = [_BATCH, [*_RUN, "polled_at"]]
+    summaries = polls.groupingSets(groupings, *_BATCH, "polled_at").agg(
+        F.min("polled_at").alias("first_poll"),
+        F.max("polled_at").alias("last_poll"),
+        F.count("*").alias("polls"),
+        F.max("batch_id").alias("newest_batch"),
     )
+    is_instant = F.col("polled_at").isNotNull()
+    has_lasted = F.col("last_poll") >= shifted("first_poll", at_least)
+    summaries = materialise(summaries.where(is_instant | has_lasted), "polls")
+    stalled = summaries.where(~is_instant).drop("polled_at", "newest_batch")
+    instants = summaries.where(is_instant).select(*_RUN, "polled_at", "newest_batch")
+    instants = materialise(instants.join(stalled.select(*_RUN).distinct(), _RUN), "instants")
+
     whole_run = F.timestamp_micros(F.lit(0))
     search, parent = stalled.withColumn("spans", F.array(whole_run)), whole_run
-    for width in _search_widths(polls):
+    for width in _SEARCH_WIDTHS:
         span = floor_time("polled_at", width)
         place = F.struct(*_RUN, parent.alias("span")).alias("place")
-        spans = polls.groupBy(place, span.alias("at")).agg(F.max("batch_id").alias("newest_batch"))
-        search = _narrow(search, spans)
+        spans = instants.groupBy(place, span.alias("at"))
+        search = _narrow(search, spans.agg(F.max("newest_batch").alias("newest_batch")))
         parent = span
     return search.withColumn("resumed_at", F.col("spans")[1]).drop("spans")
 
 
-def _search_widths(polls: DataFrame) -> list[timedelta]:
-    """Ever shorter spans, each of which holds at most some hundred of the next."""
-    minutes = polls.groupBy(*_RUN, floor_time("polled_at", MINUTE)).count()
-    is_sparse = minutes.where(F.col("count") > _CROWDED_MINUTE).isEmpty()
-    steps = [] if is_sparse else [MICROSECOND * 100**power for power in (3, 2, 1)]
-    return [6 * HOUR, MINUTE, *steps, MICROSECOND]
-
-
 def _narrow(search: DataFrame, spans: DataFrame) -> DataFrame:
     """Replace each stall's `spans` by two inside them that report a later batch.
 

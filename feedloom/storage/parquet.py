@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedloom.storage.files import Location, join
@@ -22,12 +23,22 @@ def read_written(
     return rows.fillna({"source": ""}) if "source" in partition_by else rows
 
 
-def append_new(rows: DataFrame, folder: str, key: Sequence[str]) -> DataFrame:
-    """Append the rows whose `key`, unique and never null, isn't stored yet. Returns the table."""
-    spark = rows.sparkSession
-    stored_keys = read_written(spark, folder, rows.schema).select(*key)
-    new = rows.join(stored_keys, list(key), "left_anti").select(*rows.columns)
-    new.write.mode("append").parquet(folder)
+def append_new(
+    rows: DataFrame, folder: str, key: Sequence[str], cluster_by: Sequence[str]
+) -> DataFrame:
+    """Append the rows whose `key`, unique and never null, isn't stored yet. Returns the table.
+
+    The table has a folder for each value of `cluster_by`, a part of the key. Only the folders that
+    `rows` would go to are read.
+    """
+    # A hash makes a valid folder name of any value.
+    spark, new = rows.sparkSession, rows.withColumn("cluster", F.xxhash64(*cluster_by))
+    if Location(spark, folder).exists():
+        wanted = (f"cluster={name}" for (name,) in new.select("cluster").distinct().collect())
+        touched = [join(folder, name) for name in wanted if Location(spark, join(folder, name)).exists()]
+        stored_keys = spark.read.schema(rows.schema).parquet(*touched).select(*key)
+        new = new.join(stored_keys, list(key), "left_anti").select(*new.columns)
+    new.hint("rebalance", "cluster").write.mode("append").partitionBy("cluster").parquet(folder)
     return read_written(spark, folder, rows.schema)
 
 

@@ -16,11 +16,11 @@ from feedloom.storage.journal import Journal
 from feedloom.storage.keyed import KeyedTable
 from feedloom.storage.parquet import append_new, publish, read_published
 from feedloom.storage.workspace import new_folder, scratch_folder, shared_folder
-from tests.support import assert_same_rows, at, landed, messages, post, sale, values
+from tests.support import assert_same_rows, at, landed, messages, post, recorded_writes, sale, values
 
 
-def changes_win(stored, changes):
-    return stored.join(changes, "id", "left_anti").unionByName(changes)
+def greatest(rows):
+    return rows.groupBy("id").agg(F.max("value").alias("value"))
 
 
 def numbers(spark, start, end, value=0):
@@ -74,37 +74,46 @@ def test_a_version_that_fails_its_check_is_not_published(spark, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 5
 
 
-def test_appending_again_adds_only_new_keys(spark, tmp_path):
-    append_new(numbers(spark, 0, 2, value=1), str(tmp_path / "t"), ["id"])
-    stored = append_new(numbers(spark, 1, 3, value=2), str(tmp_path / "t"), ["id"])
+def test_appending_again_adds_only_new_keys_and_reads_only_their_folders(spark, tmp_path):
+    append_new(numbers(spark, 0, 2, value=1), str(tmp_path / "t"), ["id"], ["id"])
+    with recorded_writes() as written:
+        stored = append_new(numbers(spark, 1, 3, value=2), str(tmp_path / "t"), ["id"], ["id"])
     assert values(stored, "id", "value") == [(0, 1), (1, 1), (2, 2)]
+    assert values(spark.read.parquet(*written[0].inputFiles()), "id") == [1]
 
 
-def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), numbers(spark, 0, 0).schema, ["id"])
-    table.upsert(numbers(spark, 0, 10), changes_win)
+def test_an_upsert_reads_and_rewrites_no_stored_file(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), numbers(spark, 0, 0).schema, greatest)
+    table.upsert(numbers(spark, 0, 10))
     untouched = set(table.read().inputFiles())
-    table.upsert(numbers(spark, 10, 20), changes_win)
-    table.upsert(numbers(spark, 15, 25, value=1), changes_win, notes={"step": 3})
+    table.upsert(numbers(spark, 10, 20))
+    with recorded_writes() as written:
+        table.upsert(numbers(spark, 15, 25, value=1), notes={"step": 3})
+    assert [frame.inputFiles() for frame in written] == [[]]
     assert untouched < set(table.read().inputFiles())
     assert values(table.read(), "id", "value") == [(n, int(n >= 15)) for n in range(25)]
     assert (table.version(), table.notes()) == (3, {"step": 3})
 
 
-def test_small_files_are_merged_by_the_next_upsert(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), numbers(spark, 0, 0).schema, ["id"])
-    table.upsert(numbers(spark, 0, 80).repartition(80), changes_win)
-    table.upsert(numbers(spark, 80, 81), changes_win)
-    assert len(table.read().inputFiles()) < 64
-    assert values(table.read(), "id") == list(range(81))
+def test_compaction_folds_the_small_layers_or_all_and_keeps_rows_and_notes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), numbers(spark, 0, 0).schema, greatest)
+    table.upsert(numbers(spark, 0, 5000))
+    for value in (1, 2, 3):
+        table.upsert(numbers(spark, value, 5, value), notes={"step": value})
+    large = table.layers()[0]
+    for whole, layers in ((False, 2), (True, 1)):
+        table.compact(whole)
+        assert (len(table.layers()), large in table.layers()) == (layers, not whole)
+        assert values(table.read(), "value") == [0] * 4996 + [1, 2, 3, 3]
+        assert table.notes() == {"step": 3}
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), numbers(spark, 0, 0).schema, ["id"])
-    table.upsert(numbers(spark, 0, 3), changes_win)
+    table = KeyedTable(spark, str(tmp_path), numbers(spark, 0, 0).schema, greatest)
+    table.upsert(numbers(spark, 0, 3))
     failing = F.raise_error("disk full").cast("int")
     with pytest.raises(Exception, match="disk full"):
-        table.upsert(numbers(spark, 0, 9), lambda _, changes: changes.withColumn("value", failing))
+        table.upsert(numbers(spark, 0, 9).withColumn("value", failing))
     assert values(table.read(), "id") == [0, 1, 2]
 
 
@@ -127,15 +136,16 @@ def test_merging_follows_arrival_times_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(again.drop("action").toArrow(), merged.drop("action").toArrow())
 
 
-def test_a_merge_leaves_the_files_of_unchanged_days_alone(spark, tmp_path):
+@pytest.mark.parametrize("compact", [False, True])
+def test_a_merge_leaves_the_stored_files_alone_unless_it_compacts(spark, tmp_path, compact):
     def merge(**days):
         records = [sale(name, arrived_at=at(1440 * day)) for name, day in days.items()]
-        return merge_records(landed(spark, SALES, records), SALES, str(tmp_path / "sales 50%"))
+        table = str(tmp_path / "sales 50%")
+        return merge_records(landed(spark, SALES, records), SALES, table, compact)
 
     first = set(merge(old=0, recent=5, beside=5).inputFiles())
     merged = merge(recent=6)
-    (untouched,) = first & set(merged.inputFiles())
-    assert "2025-03-10" in untouched
+    assert first & set(merged.inputFiles()) == (set() if compact else first)
     assert values(merged, "transaction_id", "action") == [
         ("beside", "unchanged"),
         ("old", "unchanged"),
