@@ -8,7 +8,6 @@ from feedloom.feeds import FEEDS
 from feedloom.operators.envelope import union_feeds
 from feedloom.reports import lateness, progress, topics
 from feedloom.sources.tables import Tables
-from feedloom.storage.parquet import append_new
 from feedloom.storage.workspace import new_folder
 
 
@@ -68,10 +67,10 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many repeats of each feed would outlive a memory of keys from a minute to a day.
+    """How many repeats each feed would write again, under limits from a minute to a day.
 
-    A repeat escapes if it arrives longer after its key's first copy than the memory lasts. The
-    stream may write such a repeat again.
+    Each feed is judged alone, as if a batch ran every minute. A repeat is dropped as late, suppressed
+    as remembered, written in place of late copies, or written again because its key has expired.
     """
     return lateness.repeat_sweep(Tables(spark, data_dir).all_landed())
 
@@ -92,9 +91,8 @@ def progress_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     A job repeats its last report until another batch finishes, so only the first poll of a batch
     counts. The metrics are the input rate, the processing rate and the batch's duration.
     """
-    batches = progress.first_reports(Tables(spark, data_dir).read("progress_polls"))
-    points = progress.points_of_batches(batches)
-    return append_new(points, new_folder(spark, "metrics"), progress.POINT_KEY)
+    polls = Tables(spark, data_dir).read("progress_polls")
+    return progress.store_points(polls, new_folder(spark, "metrics"))
 
 
 def progress_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:

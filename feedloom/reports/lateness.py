@@ -8,14 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import LATENESS, Feed
-from feedloom.functions.clock import MINUTE, floor_time, longer_than, utc_date, watermark_after
+from feedloom.functions.clock import MINUTE, floor_time, shifted, utc_date, watermark_after
 from feedloom.functions.records import is_complete, record_key
 from feedloom.operators.envelope import PerFeed, union_feeds
-from feedloom.operators.joins import broadcast_if_small, join_group_summary
+from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.running import Series, running_max
 from feedloom.storage.workspace import materialise
 
@@ -53,17 +53,13 @@ def delay_sweep(rows: DataFrame, delay_minutes: Sequence[int] = DELAY_MINUTES) -
     All delays are judged in one pass, against the newest event time before each row's batch.
     """
     timed = _timed(rows).select("record_id", "source", "timestamp", "minute_start")
-    minutes = timed.groupBy("source", "minute_start").agg(F.max("timestamp").alias("newest"))
-    series = Series("minute_start", utc_date("minute_start"), ["source"])
-    clocks = running_max(minutes, series, include_own=False, newest_before="newest").drop("newest")
-
     late_counts = [
         F.count_if(F.col("timestamp") <= watermark_after("newest_before", delay * MINUTE))
         for delay in delay_minutes
     ]
     sources = (
         timed.distinct()
-        .join(broadcast_if_small(clocks), ["source", "minute_start"])
+        .join(_clocks(timed), ["source", "minute_start"])
         .groupBy("source")
         .agg(F.count("*").alias("row_count"), F.array(*late_counts).alias("late"))
     )
@@ -77,34 +73,53 @@ def delay_sweep(rows: DataFrame, delay_minutes: Sequence[int] = DELAY_MINUTES) -
     )
 
 
-def repeat_sweep(landed: PerFeed, memory_minutes: Sequence[int] = DELAY_MINUTES) -> DataFrame:
-    """Per feed and length of memory: the repeats that come too long after their first copy.
+def repeat_sweep(landed: PerFeed, delay_minutes: Sequence[int] = DELAY_MINUTES) -> DataFrame:
+    """What each feed's stream would do with its repeats under each delay, with a batch every minute.
 
-    A repeat is a complete row whose key has arrived before; a row loaded twice counts once.
+    A repeat is a complete row whose key has arrived before; a row loaded twice counts once. It is
+    `late`, `suppressed` as remembered, written for the `first` time because all earlier copies were
+    late, or has `escaped`: it is written again, since the watermark has passed its key's expiry.
     Where `delay_sweep` tells what a short lateness limit loses, this tells what it lets through.
     """
-    copies = join_group_summary(
-        materialise(union_feeds(landed, _keyed_arrivals).distinct(), "arrivals"),
-        key=["source", "record_key"],
-        spread_by=["record_id"],
-        aggregates=[F.min("arrived_at").alias("first_arrival"), F.count("*").alias("copies")],
-        refine=lambda keys: keys.where(F.col("copies") > 1),
-    )
-    escaped = [
-        F.count_if(longer_than("first_arrival", "arrived_at", memory * MINUTE))
-        for memory in memory_minutes
-    ]
-    sources = (
-        copies.where(F.col("copies").isNotNull())
-        .groupBy("source")
-        .agg(
-            (F.count("*") - F.count_distinct("record_key")).alias("repeats"),
-            F.array(*escaped).alias("escaped"),
+    key = ["source", "record_key"]
+    rows = materialise(_timed(union_feeds(landed, _keyed_arrivals)).distinct(), "arrivals")
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+    limits = [
+        F.struct(
+            F.lit(delay).alias("delay_minutes"),
+            watermark_after("newest_before", delay * MINUTE).alias("watermark"),
+            shifted("timestamp", delay * MINUTE).alias("expires_at"),
         )
+        for delay in delay_minutes
+    ]
+    copies = (
+        rows.join(materialise(repeated.select(*key), "repeated"), key, "left_semi")
+        .join(_clocks(rows), ["source", "minute_start"])
+        .select("*", F.inline(F.array(*limits)))
+        .withColumn("is_late", F.coalesce(F.col("timestamp") <= F.col("watermark"), F.lit(False)))
+    )
+
+    # Only a batch's first on-time copy can be written, so a hot key shrinks to a row per minute.
+    copy = F.struct("arrived_at", "record_id", "is_late", "watermark", "expires_at")
+    batches = copies.groupBy(*key, "delay_minutes", "minute_start").agg(
+        F.count("*").alias("copies"),
+        F.count_if("is_late").alias("late"),
+        F.min(copy).alias("first"),
+        F.min(F.when(~F.col("is_late"), copy)).alias("candidate"),
+    )
+    keys = batches.groupBy(*key, "delay_minutes").agg(
+        F.sum("copies").alias("copies"),
+        F.sum("late").alias("late"),
+        F.min("first")["is_late"].alias("began_late"),
+        _times_written(F.sort_array(F.collect_list("candidate"))).alias("written"),
     )
-    by_memory = F.explode(F.map_from_arrays(F.lit(list(memory_minutes)), "escaped"))
-    return sources.select("*", by_memory.alias("memory_minutes", "escaped_repeats")).select(
-        "source", "memory_minutes", "repeats", "escaped_repeats"
+    late, began_late, written = F.col("late"), F.col("began_late"), F.col("written")
+    return keys.groupBy("source", "delay_minutes").agg(
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.sum(late - began_late.cast("int")).alias("late_repeats"),
+        F.sum(F.col("copies") - late - written).alias("suppressed_repeats"),
+        F.count_if(began_late & (written > 0)).alias("first_written_repeats"),
+        F.sum(F.greatest(written - 1, F.lit(0))).alias("escaped_repeats"),
     )
 
 
@@ -132,9 +147,31 @@ def watermark_timeline(
     return with_slowest.select("minute_start", *watermarks, "slowest.*")
 
 
+def _clocks(timed: DataFrame) -> DataFrame:
+    """A lookup of each source's `newest_before` each of its minutes."""
+    minutes = timed.groupBy("source", "minute_start").agg(F.max("timestamp").alias("newest"))
+    series = Series("minute_start", utc_date("minute_start"), ["source"])
+    clocks = running_max(minutes, series, include_own=False, newest_before="newest")
+    return broadcast_if_small(clocks.drop("newest"))
+
+
+def _times_written(candidates: Column) -> Column:
+    """How many of a key's copies, in their order, find the key unknown or expired."""
+
+    def memory(times: Column, expiry: Column) -> Column:
+        return F.struct(times.alias("times"), expiry.alias("expires_at"))
+
+    def meet(known: Column, copy: Column) -> Column:
+        is_new = (known["times"] == 0) | (known["expires_at"] <= copy["watermark"])
+        return F.when(is_new, memory(known["times"] + 1, copy["expires_at"])).otherwise(known)
+
+    return F.aggregate(candidates, memory(F.lit(0), F.lit(None).cast("timestamp")), meet)["times"]
+
+
 def _keyed_arrivals(rows: DataFrame, feed: Feed) -> DataFrame:
     key = record_key(feed).alias("record_key")
-    return rows.where(is_complete(feed)).select("record_id", "arrived_at", key)
+    event_time = F.col(feed.event_time).alias("timestamp")
+    return rows.where(is_complete(feed)).select("record_id", "arrived_at", event_time, key)
 
 
 def _timed(rows: DataFrame) -> DataFrame:
