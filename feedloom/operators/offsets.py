@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.dedup import keep_latest
@@ -32,3 +35,20 @@ def with_position(messages: DataFrame, commits: DataFrame) -> DataFrame:
 def is_unread() -> Column:
     """On the rows of `with_position`: whether the consumer has yet to read the message."""
     return F.col("msg_offset") >= F.col("next_offset")
+
+
+def unread_bounds(positions: DataFrame, terms: int = 32) -> dict[str, Column]:
+    """Per source, a condition that every unread message meets and that Parquet can skip files by.
+
+    A source's partitions are cut into at most `terms` runs. One without a gap in its ids rules out
+    the offsets below its least position, so that a partition which appears later always passes.
+    """
+    run = F.ntile(terms).over(Window.partitionBy("source").orderBy("partition_id"))
+    runs = positions.withColumn("run", run).groupBy("source", "run")
+    bounds = runs.agg(F.min("partition_id"), F.max("partition_id"), F.count("*"), F.min("next_offset"))
+    conditions: dict[str, list[Column]] = {}
+    for source, _, first, last, partitions, least in sorted(bounds.collect()):
+        if last - first + 1 == partitions:
+            is_outside = ~F.col("partition_id").between(first, last)
+            conditions.setdefault(source, []).append(is_outside | (F.col("msg_offset") >= least))
+    return {source: reduce(and_, own) for source, own in conditions.items()}

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.feeds import FEEDS, Feed
-from feedloom.operators.envelope import union_feeds
+from feedloom.operators.envelope import PerFeed, union_feeds
 from feedloom.operators.joins import hint_by_size
-from feedloom.operators.offsets import PARTITION, is_unread, starting_positions
+from feedloom.operators.offsets import PARTITION, is_unread, starting_positions, unread_bounds
 from feedloom.sources.topics import FileTopics
 from feedloom.storage.files import join
 from feedloom.storage.parquet import publish, read_published
@@ -37,11 +37,17 @@ def resume_from_commits(
         backlog = union_feeds({feed: topics.read(spark, feed) for feed in feeds})
         positions = publish(starting_positions(backlog, commits), saved)
 
-    unread = (
-        union_feeds({feed: topics.stream(spark, feed) for feed in feeds})
-        .join(hint_by_size(positions), list(PARTITION), "left")
-        .where(F.col("next_offset").isNull() | is_unread())
-    )
+    unread = unread_messages({feed: topics.stream(spark, feed) for feed in feeds}, positions)
     text = F.col("msg_value").cast("string").alias("raw_payload")
     texts = unread.select(*PARTITION, "msg_offset", "broker_ts", text)
     return run_stream("resumed", texts, output, options)
+
+
+def unread_messages(messages: PerFeed, positions: DataFrame) -> DataFrame:
+    """The messages from the stored `positions` on. Files that lie before them are not read."""
+    bounds = unread_bounds(positions)
+    return (
+        union_feeds(messages, lambda rows, feed: rows.where(bounds.get(feed.source, F.lit(True))))
+        .join(hint_by_size(positions), list(PARTITION), "left")
+        .where(F.col("next_offset").isNull() | is_unread())
+    )

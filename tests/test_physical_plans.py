@@ -2,8 +2,11 @@
 
 import pytest
 
+from feedloom import WEB
 from feedloom.plans.catalog import PLANS
-from tests.support import physical_plan
+from feedloom.sources.tables import Tables
+from feedloom.streaming.resume import unread_messages
+from tests.support import frame, physical_plan, recorded_writes, values
 
 
 def steps(spark, data_dir, name):
@@ -47,13 +50,34 @@ def test_the_repeat_sweep_joins_on_a_stored_copy_instead_of_the_tables(spark, od
     assert not any(odd_dir in name for name in scanned)
 
 
-def test_scoring_with_a_model_stays_in_the_jvm(spark, odd_dir):
-    plan = steps(spark, odd_dir, "prediction_daily_monitor")
-    assert "Python" not in plan
-    assert "Join" not in plan
+def test_the_stall_report_scans_the_polls_once(spark, odd_dir):
+    with recorded_writes() as written:
+        report = PLANS["stalled_query_report"](spark, odd_dir)
+    (reader,) = (rows for rows in (*written, report) if odd_dir in "".join(rows.inputFiles()))
+    assert physical_plan(reader).count("FileScan") == 1
+
+
+def test_a_resumed_consumer_pushes_its_offsets_into_the_scan(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    position = {"source": "web", "partition_id": 1, "next_offset": 2**30}
+    positions = frame(session, [position], "source string, partition_id bigint, next_offset bigint")
+    unread = unread_messages({WEB: Tables(session, odd_dir).topic(WEB)}, positions)
+    assert f"GreaterThanOrEqual(msg_offset,{2**30})" in physical_plan(unread)
+    assert values(unread.select("partition_id").distinct(), "partition_id") == [0, 2]
 
 
-def test_a_payload_is_split_once_and_the_weights_are_a_constant(spark, odd_dir):
+def test_scoring_with_a_model_stays_in_the_jvm_and_splits_each_payload_once(spark, odd_dir):
+    with recorded_writes() as written:
+        PLANS["model_score_batch"](spark, odd_dir)
+    plan = physical_plan(written[-1])
+    assert not any(step in plan for step in ("Python", "Join", "Exchange", "from_json"))
+    assert plan.count("split(") == 1
+
+
+def test_models_are_compared_with_one_split_and_no_shuffle_of_payloads(spark, odd_dir):
     plan = steps(spark, odd_dir, "prediction_daily_monitor")
     assert plan.count("split(") == 1
-    assert "from_json" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "Python" not in plan
+    assert "payload_json" not in plan.rpartition("Exchange hashpartitioning")[0]
