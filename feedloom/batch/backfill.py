@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.feeds import FEEDS, Feed
+from feedloom.feeds import BROKER_ORDER, FEEDS, Feed
 from feedloom.operators.cleaning import clean
 from feedloom.operators.envelope import PerFeed, union_all, wrap
+from feedloom.operators.parsing import well_formed
 from feedloom.operators.repair import recovered_records
-from feedloom.storage.parquet import publish
+from feedloom.storage.parquet import publish, read_table
 
 _RECORD = ["source", "record_key"]
 
@@ -23,17 +24,34 @@ def backfill(records: PerFeed, table: str, keep: Sequence[str] = ()) -> DataFram
     return publish(_events(records, keep), table, ["source"])
 
 
-def top_up(records: PerFeed, unified: DataFrame, table: str) -> DataFrame:
+def top_up(records: PerFeed, unified: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Like `backfill`, for only those records whose key the `unified` table lacks.
 
     This brings in late rows and recovered dead letters. Nothing but its stream may write to the
-    unified table, so they go to a table of their own, which readers add to it.
+    unified table, so they go to a table of their own, which `read_complete` adds to it. Run again,
+    it publishes the same events in place of the earlier ones.
     """
-    events = _events(records)
+    events = _events(records, keep)
     missing = events.join(unified.select(_RECORD), _RECORD, "left_anti").select(events.columns)
     return publish(missing, table, ["source"])
 
 
+def top_up_from_topics(messages: PerFeed, unified: DataFrame, table: str) -> DataFrame:
+    """`top_up` the unified table from archived raw messages, such as with those it dropped as late.
+
+    A key's latest usable message wins, and is stored with its position at the broker.
+    """
+    records = {feed: well_formed(topic, feed) for feed, topic in messages.items()}
+    return top_up(records, unified, table, keep=BROKER_ORDER)
+
+
+def read_complete(spark: SparkSession, unified: str, top_up_table: str) -> DataFrame:
+    """The unified table and its top-up as one. A key that the stream has written since counts once."""
+    stored = read_table(spark, unified)
+    added = read_table(spark, top_up_table).join(stored.select(_RECORD), _RECORD, "left_anti")
+    return union_all([stored, added]).select(stored.columns)
+
+
 def recover(
     letters: DataFrame, unified: DataFrame, table: str, feeds: Sequence[Feed] = FEEDS
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """The command line: run the main job, keep up its tables, or run a ready-made job.
 
-Every option of `ingest` that takes one value can also be set in the environment, as
-`FEEDLOOM_<OPTION>`. The master and other Spark settings come from `spark-submit`.
+The log level, and every option of `ingest` that takes one value, can also be set in the environment
+as `FEEDLOOM_<OPTION>`. The master and other Spark settings come from `spark-submit`.
 """
 
 from __future__ import annotations
@@ -17,15 +17,17 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from feedloom.batch.backfill import backfill, recover, top_up
+from feedloom.batch.backfill import backfill, recover, top_up, top_up_from_topics
 from feedloom.batch.upkeep import TARGET_FILE_BYTES, compact, deduplicate_stored
 from feedloom.feeds import FEEDS, LATENESS
+from feedloom.operators.parsing import well_formed
 from feedloom.plans.catalog import PLANS
 from feedloom.sources.topics import BrokerTopics, FileTopics
 from feedloom.storage.files import Location, join
 from feedloom.storage.parquet import current_folder, read_table
 from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest
+from feedloom.streaming.progress import POLL_INTERVAL
 from feedloom.streaming.queries import DRAIN, EVERY_MINUTE, StreamOptions
 
 _MEGABYTE = 1 << 20
@@ -36,13 +38,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command named in `arguments`, by default those of the process."""
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("feedloom").setLevel(logging.INFO)
+    logging.getLogger("feedloom").setLevel(options.log_level)
     options.command(options)
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The parsed options, with the function that carries them out as `command`."""
     parser = argparse.ArgumentParser(prog="feedloom", description=__doc__)
+    parser.add_argument(
+        "--log-level",
+        type=str.upper,
+        choices=("DEBUG", "INFO", "WARNING", "ERROR"),
+        default=os.environ.get("FEEDLOOM_LOG_LEVEL", "INFO"),
+    )
     commands = parser.add_subparsers(required=True)
     _add_ingest_options(commands.add_parser("ingest", help="stream the feeds into one table"))
     _add_table_commands(commands.add_parser)
@@ -90,6 +98,7 @@ def ingest_job(options: argparse.Namespace) -> IngestJob:
         model=options.model,
         endpoint=options.scorer,
         metrics=options.metrics,
+        poll_interval=options.poll_seconds,
     )
 
 
@@ -114,7 +123,8 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     setting("--state-partitions", "the tasks that share the state, fixed at first start", type=int)
     setting("--model", "the location of a saved model")
     setting("--scorer", "an external scorer, used unless there is a model", **_NAMED_OBJECT)
-    setting("--metrics", "the table for the throughput of every batch")
+    setting("--metrics", "the folder for the progress of every batch")
+    setting("--poll-seconds", "how often progress is written", type=_seconds, default=POLL_INTERVAL)
     setting("--name", "the name of the application and its streams", default="feedloom")
     repeatable("--reader-option", "an option for the reader", type=_pair, metavar="KEY=VALUE")
     repeatable("--topic", "another topic name for a source", type=_pair, metavar="SOURCE=TOPIC")
@@ -139,6 +149,7 @@ def _add_table_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> N
     for parser in (filling, recovering, thinning):
         _add_feed_option(parser)
     filling.add_argument("records", nargs="+", type=_pair, metavar="SOURCE=FOLDER")
+    filling.add_argument("--raw", action="store_true", help="the folders are archived topics")
     filling.add_argument("--missing-from", metavar="EVENTS", help="only what this table lacks")
     recovering.add_argument("dead_letters", help="the folder of unreadable messages")
     compacting.add_argument("--file-megabytes", type=int, default=TARGET_FILE_BYTES // _MEGABYTE)
@@ -153,6 +164,10 @@ def _minutes(text: str) -> timedelta:
     return timedelta(minutes=float(text))
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -171,7 +186,10 @@ def _backfill(options: argparse.Namespace) -> None:
     spark = _session("backfill")
     records = {feeds[source]: read_table(spark, folder) for source, folder in options.records}
     if options.missing_from:
-        top_up(records, read_table(spark, options.missing_from), options.output)
+        add_missing = top_up_from_topics if options.raw else top_up
+        add_missing(records, read_table(spark, options.missing_from), options.output)
+    elif options.raw:
+        backfill({feed: well_formed(topic, feed) for feed, topic in records.items()}, options.output)
     else:
         backfill(records, options.output)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -9,18 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampType
 
-from feedloom.batch.backfill import backfill, recover
+from feedloom.batch.backfill import backfill, recover, top_up_from_topics
 from feedloom.feeds import Feed
 from feedloom.operators.envelope import union_feeds, unwrap
 from feedloom.plans.backlog import AFTER_STOP, BEFORE_STOP, around, backlog_ingest, by_day
 from feedloom.plans.deploy import CURRENT, deploy
+from feedloom.reports.progress import publish_health
 from feedloom.scoring.endpoint import digest_scorer
 from feedloom.sources.deliveries import replay
 from feedloom.sources.tables import Tables
 from feedloom.storage.workspace import new_folder
 from feedloom.streaming.dead_letters import read_dead_letters, run_dead_letters
-from feedloom.streaming.ingest import run_ingest, start_ingest
-from feedloom.streaming.progress import read_metric_points
+from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
+from feedloom.streaming.progress import read_metric_points, read_polls
 from feedloom.streaming.state import remembered_keys, state_summary
 
 STOP_TIME = datetime(2025, 3, 13, tzinfo=timezone.utc)
@@ -87,12 +89,8 @@ def unified_ingest_restart(
     written twice.
     """
     tables = Tables(spark, data_dir)
-    with replay(union_feeds(tables.all_topics()), around("broker_ts", stop), "source") as messages:
-        job = replace(backlog_ingest(tables), topics=messages.inbox.topics())
-        messages.land(BEFORE_STOP)
-        stopped_at = run_ingest(spark, job).agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
-        messages.land(AFTER_STOP)
-        events = run_ingest(spark, job)
+    before, events = _run_twice(tables, backlog_ingest(tables), stop)
+    stopped_at = before.agg(F.max(F.unix_micros("ingest_ts"))).first()[0]
     run = F.when(F.unix_micros("ingest_ts") <= F.lit(stopped_at), 1).otherwise(2)
     return events.groupBy("source", "record_key").agg(
         F.min(run).alias("first_run"),
@@ -100,6 +98,46 @@ def unified_ingest_restart(
     )
 
 
+def late_events_backfill(
+    spark: SparkSession, data_dir: str, stop: datetime = STOP_TIME
+) -> DataFrame:
+    """Bring back the events that the main job dropped as late, from the archived raw topics.
+
+    The job is stopped at `stop` and restarted, and its second run drops what is behind the
+    watermark. Each key that its table then lacks gets its latest usable message, however old, in a
+    table beside it. Returns the added events with their positions at the broker.
+    """
+    tables = Tables(spark, data_dir)
+    _, unified = _run_twice(tables, backlog_ingest(tables), stop)
+    added = top_up_from_topics(tables.all_topics(), unified, new_folder(spark, "top-up"))
+    return added.select(*_EVENT[:2], "partition_id", "msg_offset", *_EVENT[2:])
+
+
+def live_job_health(spark: SparkSession, data_dir: str, stop: datetime = STOP_TIME) -> DataFrame:
+    """Record the main job's progress across a restart, and run the health reports on the records.
+
+    The hourly, stall and restart reports are published. Returns one row for each run that read
+    messages: how it started, its batches, the messages they read and the metric points they left.
+    """
+    tables = Tables(spark, data_dir)
+    job = replace(backlog_ingest(tables), metrics=new_folder(spark, "metrics"))
+    job = replace(job, app_name="ingest-main")
+    before, polls = (read_polls(spark, job.metrics) for _ in _run_twice(tables, job, stop))
+    first_run = before.agg(F.max("run_id")).first()[0]
+    runs = publish_health(polls, read_metric_points(spark, job.metrics), job.metrics)
+    return runs.where(F.col("input_rows") > 0).select(
+        "app_name",
+        F.when(F.col("run_id") == first_run, 1).otherwise(2).alias("run_number"),
+        "run_id",
+        "start_kind",
+        "first_batch",
+        "last_batch",
+        "batches",
+        "input_rows",
+        "metric_points",
+    )
+
+
 def dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every unreadable message to its source's folder, with its raw text and a reason.
 
@@ -136,8 +174,8 @@ def ingest_state_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the main job running while the topics arrive by day, and record each batch's rates.
 
-    Returns the metrics table: for every batch of each of the four streams, the rows per second that
-    came in and that were processed, and the milliseconds it took.
+    Returns the metrics table: for every batch of events, the rows per second that came in and that
+    were processed, and the milliseconds it took.
     """
     tables = Tables(spark, data_dir)
     job = replace(backlog_ingest(tables), metrics=new_folder(spark, "metrics"))
@@ -175,3 +213,11 @@ def custom_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return unwrap(events, APP.source, payload, keep=["source", "timestamp"]).select(
         "source", "event_id", "timestamp", "user_id", "event_type", "value", "props"
     )
+
+
+def _run_twice(tables: Tables, job: IngestJob, stop: datetime) -> Iterator[DataFrame]:
+    """Run the job on the messages before `stop`, then on the rest. Yields its table after each."""
+    with replay(union_feeds(tables.all_topics()), around("broker_ts", stop), "source") as messages:
+        for delivery in (BEFORE_STOP, AFTER_STOP):
+            messages.land(delivery)
+            yield run_ingest(tables.spark, replace(job, topics=messages.inbox.topics()))

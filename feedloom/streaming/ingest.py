@@ -24,7 +24,7 @@ from feedloom.scoring.endpoint import Endpoint, Scorer
 from feedloom.sources.topics import Topics
 from feedloom.storage.parquet import read_written
 from feedloom.streaming.dead_letters import start_dead_letters
-from feedloom.streaming.progress import BatchWatcher, ProgressRecorder
+from feedloom.streaming.progress import POLL_INTERVAL, BatchWatcher, ProgressRecorder
 from feedloom.streaming.queries import StreamGroup, StreamOptions
 
 _log = logging.getLogger(__name__)
@@ -48,7 +48,9 @@ class IngestJob:
         lateness: How long keys are remembered, and how far behind a message may be.
         model: The location of a saved model to score events with. It wins over `endpoint`.
         endpoint: An external scorer that gets each payload.
-        metrics: The table in which to record the throughput of every batch.
+        metrics: The folder in which to record the progress of every batch of events.
+        app_name: The name under which progress is recorded; by default that of the `options`.
+        poll_interval: How often the recorded progress is written.
         max_clock_lead: How far past its arrival at the broker a message may move the watermark.
             Without a limit, one far-future time in each feed makes all further messages late.
     """
@@ -62,6 +64,8 @@ class IngestJob:
     model: str | None = None
     endpoint: Endpoint | Scorer | None = None
     metrics: str | None = None
+    app_name: str | None = None
+    poll_interval: timedelta = POLL_INTERVAL
     max_clock_lead: timedelta | None = None
 
 
@@ -69,7 +73,7 @@ class RunningIngest:
     """A started job: the stream of events and one stream of dead letters per feed.
 
     Attributes:
-        streams: The job's streams.
+        streams: The job's streams, with that of the events last.
         late_events: The events that this run has been seen to drop as late. Copies of a key that
             were read together count once.
     """
@@ -79,11 +83,14 @@ class RunningIngest:
     ) -> None:
         self.streams = streams
         self.late_events = 0
-        self._watcher = BatchWatcher()
+        self._watcher = BatchWatcher(streams.queries[-1])
         self._spark = spark
         self._output = job.output
         self._schema = schema
-        self._recorder = ProgressRecorder(spark, job.metrics) if job.metrics else None
+        self._recorder = None
+        if job.metrics:
+            name = job.app_name or job.options.name
+            self._recorder = ProgressRecorder(spark, job.metrics, name, job.poll_interval)
 
     def wait(self) -> None:
         """Block until all streams have ended, and raise as soon as one fails."""
@@ -91,22 +98,27 @@ class RunningIngest:
 
     def catch_up(self) -> None:
         """Block until every stream has processed the messages that are there, and keep running."""
-        for query in self.streams.queries:
-            query.processAllAvailable()
-        self._record_progress()
+        self.streams.catch_up(self._record_progress)
 
     def events(self) -> DataFrame:
         """The events written so far, by this run and earlier ones."""
         return read_written(self._spark, self._output, self._schema, _PARTITION_BY)
 
+    def stop(self) -> None:
+        """Stop all streams, and write the progress that has not been written yet."""
+        self.streams.stop()
+        self._record_progress()
+        if self._recorder:
+            self._recorder.flush()
+
     def _record_progress(self) -> None:
-        for query in self.streams.queries:
-            for batch in self._watcher.finished(query):
-                if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                    self.late_events += late
-                    _log.warning("%s batch %d: %d late events", batch.name, batch.batchId, late)
+        batches = self._watcher.finished()
+        for batch in batches:
+            if late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                self.late_events += late
+                _log.warning("%s batch %d: %d late events", batch.name, batch.batchId, late)
         if self._recorder:
-            self._recorder.record(self.streams.queries)
+            self._recorder.record(batches)
 
 
 def run_ingest(spark: SparkSession, job: IngestJob) -> DataFrame:
@@ -129,7 +141,11 @@ def start_ingest(spark: SparkSession, job: IngestJob) -> Iterator[RunningIngest]
             # first, no message that the events skip as unreadable is missed by both.
             streams.wait_until_reading()
         streams.append(EVENTS_STREAM, events, job.output, _PARTITION_BY)
-        yield RunningIngest(spark, job, streams, events.schema)
+        running = RunningIngest(spark, job, streams, events.schema)
+        try:
+            yield running
+        finally:
+            running.stop()
 
 
 def unified_events(

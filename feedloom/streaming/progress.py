@@ -1,101 +1,142 @@
-"""Record the throughput of running streams in a metrics table."""
+"""Record the progress of a running stream, in tables that the health reports can read."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import time
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
+from feedloom.functions.clock import MINUTE
 from feedloom.reports.progress import POINT_SCHEMA, points_of_batches
+from feedloom.sources.tables import POLL_SCHEMA
+from feedloom.storage.files import join
 from feedloom.storage.parquet import read_written
 
 _log = logging.getLogger(__name__)
 
-_REPORT_SCHEMA = pa.schema(
-    {
-        "app_name": pa.string(),
-        "run_id": pa.string(),
-        "batch_id": pa.int64(),
-        "input_rows_per_second": pa.float64(),
-        "processed_rows_per_second": pa.float64(),
-        "duration_ms": pa.struct({"add_batch": pa.int64()}),
-    }
-)
+POLL_INTERVAL = MINUTE
 
 
 class BatchWatcher:
-    """Tells which micro-batches have finished since the last look."""
-
-    def __init__(self) -> None:
-        self._last_report: dict[str, str] = {}
-        self._last_batch: dict[str, int] = {}
-
-    def finished(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
-        """The reports of the query's new batches. An idle stream's reports are no batches."""
-        run, newest = query.runId, query.lastProgress
-        if newest is None or newest.timestamp == self._last_report.get(run):
+    """Tells which micro-batches of one stream have finished since the last look.
+
+    Attributes:
+        missed: The batches whose reports Spark had already discarded at the next look.
+    """
+
+    def __init__(self, query: StreamingQuery) -> None:
+        self.missed = 0
+        self._query = query
+        self._last_report: str | None = None
+        self._last_batch: int | None = None
+
+    def finished(self) -> list[StreamingQueryProgress]:
+        """The reports of the new batches. An idle stream's reports are no batches."""
+        newest, seen = self._query.lastProgress, self._last_batch
+        if newest is None or newest.timestamp == self._last_report:
             return []
-        self._last_report[run] = newest.timestamp
-        seen = self._last_batch.get(run, -1)
+        self._last_report = newest.timestamp
+        is_next = newest.batchId == (0 if seen is None else seen + 1)
         reports = [
             report
-            for report in query.recentProgress
-            if report.batchId > seen and "addBatch" in report.durationMs
+            for report in ([newest] if is_next else self._query.recentProgress)
+            if (seen is None or report.batchId > seen) and "addBatch" in report.durationMs
         ]
         if reports:
-            self._last_batch[run] = reports[-1].batchId
+            if seen is not None and (gap := reports[0].batchId - seen - 1):
+                self.missed += gap
+                _log.warning("%s: no report of the %d batches after %d", newest.name, gap, seen)
+            self._last_batch = reports[-1].batchId
         return reports
 
 
 class ProgressRecorder:
-    """Appends the metric points of each batch once, with the stream's name as `app_name`."""
+    """Appends a stream's `polls` and metric `points` below `folder`, once per `interval`.
 
-    def __init__(self, spark: SparkSession, table: str) -> None:
-        self._spark = spark
-        self._table = table
-        self._watcher = BatchWatcher()
-        self._unwritten: list[dict[str, Any]] = []
+    Each finished batch gets one poll and its points. An interval without any repeats the last poll,
+    which is how a stall shows. Metrics must not stop the job: what cannot be written waits for the
+    next interval.
+    """
 
-    def record(self, queries: Iterable[StreamingQuery]) -> None:
-        """Write the points of the batches that have finished since the last call.
-
-        Metrics must not stop the job. If the table fails, the points wait for the next batch's.
-        """
-        rows = [_as_row(report) for query in queries for report in self._watcher.finished(query)]
-        if not rows:
+    def __init__(
+        self, spark: SparkSession, folder: str, app_name: str, interval: timedelta = POLL_INTERVAL
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._app_name = app_name
+        self._interval = interval.total_seconds()
+        self._due = time.monotonic() + self._interval
+        self._last_poll: dict[str, Any] | None = None
+        self._has_news = False
+        self._polls: list[dict[str, Any]] = []
+        self._batches: list[dict[str, Any]] = []
+
+    def record(self, batches: Sequence[StreamingQueryProgress]) -> None:
+        """Take note of newly finished batches, and write if the interval is over."""
+        for batch in batches:
+            self._batches.append(self._poll(_as_row(batch)))
+        if time.monotonic() >= self._due:
+            if self._last_poll and not self._has_news:
+                self._poll(self._last_poll)
+            self.flush()
+
+    def flush(self) -> None:
+        """Write what has been noted."""
+        self._append("polls", self._polls, lambda polls: polls)
+        self._append("points", self._batches, points_of_batches)
+        self._due, self._has_news = time.monotonic() + self._interval, False
+
+    def _poll(self, report: dict[str, Any]) -> dict[str, Any]:
+        now = time.time_ns() // 1000
+        poll_id = max(now, self._last_poll["poll_id"] + 1) if self._last_poll else now
+        self._last_poll = report | {"poll_id": poll_id, "app_name": self._app_name, "polled_at": now}
+        self._polls.append(self._last_poll)
+        self._has_news = True
+        return self._last_poll
+
+    def _append(
+        self, table: str, unwritten: list[dict[str, Any]], shape: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        if not unwritten:
             return
-        self._unwritten += rows
         try:
-            self._write(self._unwritten)
+            rows = pa.Table.from_pylist(unwritten, to_arrow_schema(StructType.fromDDL(POLL_SCHEMA)))
+            one_file = shape(self._spark.createDataFrame(rows)).coalesce(1)
+            one_file.write.mode("append").parquet(join(self._folder, table))
         except Exception:
-            _log.exception("the metrics of %d batches are not written yet", len(self._unwritten))
+            _log.exception("%d reports are not in the %s table yet", len(unwritten), table)
         else:
-            self._unwritten.clear()
+            unwritten.clear()
+
 
-    def _write(self, rows: list[dict[str, Any]]) -> None:
-        batches = self._spark.createDataFrame(pa.Table.from_pylist(rows, _REPORT_SCHEMA))
-        points = points_of_batches(batches.withColumn("polled_at", F.current_timestamp()))
-        points.coalesce(1).write.mode("append").parquet(self._table)
+def read_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The polls recorded so far, as `feedloom.reports.progress` takes them."""
+    return read_written(spark, join(folder, "polls"), StructType.fromDDL(POLL_SCHEMA))
 
 
-def read_metric_points(spark: SparkSession, table: str) -> DataFrame:
+def read_metric_points(spark: SparkSession, folder: str) -> DataFrame:
     """The points recorded so far."""
-    return read_written(spark, table, StructType.fromDDL(POINT_SCHEMA))
+    return read_written(spark, join(folder, "points"), StructType.fromDDL(POINT_SCHEMA))
 
 
 def _as_row(report: StreamingQueryProgress) -> dict[str, Any]:
     return {
-        "app_name": report.name,
         "run_id": str(report.runId),
         "batch_id": report.batchId,
+        "num_input_rows": report.numInputRows,
         "input_rows_per_second": report.inputRowsPerSecond,
         "processed_rows_per_second": report.processedRowsPerSecond,
-        "duration_ms": {"add_batch": report.durationMs["addBatch"]},
+        "duration_ms": {
+            "add_batch": report.durationMs["addBatch"],
+            "trigger_execution": report.durationMs["triggerExecution"],
+        },
     }

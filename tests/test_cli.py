@@ -1,10 +1,12 @@
 """The command line."""
 
+import logging
 from datetime import timedelta
 
 import pytest
 
 from feedloom import SALES, WEB, cli
+from feedloom.batch.backfill import read_complete
 from feedloom.plans.catalog import PLANS
 from feedloom.scoring.endpoint import digest_scorer
 from feedloom.sources.topics import MESSAGE_SCHEMA
@@ -69,6 +71,29 @@ def test_backfill_publishes_stored_records(spark, tmp_path):
         cli.main(["backfill", f"orders={tmp_path / 'sales'}", f"--output={output}"])
 
 
+def test_late_events_come_back_from_the_archived_topic_once(spark, tmp_path, locations):
+    def ingest(*payloads):
+        write_file(tmp_path / SALES.topic, message_rows(payloads), MESSAGE_SCHEMA)
+        source = [f"--topic-folder={tmp_path}", "--feed=feedloom:SALES"]
+        cli.main(["ingest", *locations, *source, "--trigger=drain", "--state-partitions=1"])
+
+    unified, added = str(tmp_path / "output"), str(tmp_path / "added")
+    backfill = ["backfill", "--raw", f"sales={tmp_path / SALES.topic}", f"--missing-from={unified}"]
+    ingest(sale("early", 60))
+    ingest(sale("late", 0), sale("resent", 0), "oops")
+    for _ in range(2):
+        cli.main([*backfill, f"--output={added}"])
+        assert values(read_published(spark, added), "record_key") == ["late", "resent"]
+    ingest(sale("resent", 61))
+    assert values(read_complete(spark, unified, added), "record_key") == ["early", "late", "resent"]
+
+
+def test_the_log_level_is_info_unless_another_is_named(capsys):
+    for arguments, level in ((["--log-level=error"], logging.ERROR), ([], logging.INFO)):
+        cli.main([*arguments, "list"])
+        assert logging.getLogger("feedloom").level == level
+
+
 def test_options_win_over_the_environment_and_that_over_defaults(monkeypatch, locations):
     monkeypatch.setenv("FEEDLOOM_SERVERS", "broker.example:9092")
     monkeypatch.setenv("FEEDLOOM_LATENESS_MINUTES", "30")
@@ -78,6 +103,7 @@ def test_options_win_over_the_environment_and_that_over_defaults(monkeypatch, lo
     assert (job.options.name, job.options.trigger) == ("nightly", "1 minute")
     assert job.lateness == timedelta(minutes=30)
     assert job.max_clock_lead is None
+    assert job.poll_interval == timedelta(seconds=60)
     assert job.topics.reader_options(WEB)["minPartitions"] == "a=b"
     assert job.topics.reader_options(SALES)["kafka.bootstrap.servers"] == "broker.example:9092"
 

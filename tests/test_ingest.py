@@ -4,6 +4,8 @@ import os
 import time
 from dataclasses import replace
 from datetime import timedelta
+from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -11,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedloom import FEEDS, SALES, SOCIAL, WEB
+from feedloom.reports.progress import stalls
 from feedloom.scoring.endpoint import Endpoint
 from feedloom.scoring.terms import TermModel
 from feedloom.sources.topics import MESSAGE_SCHEMA, BrokerTopics, FileTopics
 from feedloom.streaming.counters import counter_totals, run_quality_counters
 from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
-from feedloom.streaming.progress import ProgressRecorder, read_metric_points
+from feedloom.streaming.progress import BatchWatcher, ProgressRecorder, read_metric_points, read_polls
 from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
 from feedloom.streaming.state import remembered_keys, state_summary
 from tests.support import EPOCH, at, encode, message_rows, post, request, sale, values, write_file
@@ -119,12 +122,9 @@ def test_copies_of_a_hot_key_do_not_reach_the_shuffle(spark, job, send):
 
 
 def test_a_failed_batch_stays_invisible_and_is_written_once_after_a_restart(spark, job, send):
-    def unreachable():
-        raise ConnectionError("no route to the scorer")
-
     send("sales", sale("a"), sale("b"), "oops")
-    with pytest.raises(StreamingQueryException, match="no route to the scorer"):
-        run_ingest(spark, replace(job, endpoint=Endpoint(unreachable)))
+    with pytest.raises(StreamingQueryException, match="exited unexpectedly"):
+        run_ingest(spark, replace(job, endpoint=lambda _: os._exit(1)))
     assert not spark.streams.active
     assert spark.read.schema("record_key string").parquet(job.output).isEmpty()
 
@@ -132,6 +132,25 @@ def test_a_failed_batch_stays_invisible_and_is_written_once_after_a_restart(spar
     assert read_dead_letters(spark, job.dead_letters).count() == 1
 
 
+def test_a_scorer_that_cannot_be_reached_does_not_stop_the_stream(spark, job, send):
+    def unreachable():
+        raise ConnectionError("no route to the scorer")
+
+    send("sales", sale("a"))
+    events = run_ingest(spark, replace(job, feeds=[SALES], endpoint=Endpoint(unreachable)))
+    assert values(events, "record_key", "prediction_raw") == [("a", None)]
+
+
+def test_a_file_dated_long_before_the_others_is_read(spark, job, send, tmp_path):
+    job = replace(job, feeds=[SALES])
+    send("sales", sale("new"), "oops")
+    run_ingest(spark, job)
+    restored = write_file(tmp_path / "sales", message_rows([sale("old"), "oops"], 9), MESSAGE_SCHEMA)
+    os.utime(restored, (0, time.time() - 30 * 86_400))
+    assert sales_in(run_ingest(spark, job)) == ["new", "old"]
+    assert read_dead_letters(spark, job.dead_letters).count() == 2
+
+
 def test_a_worker_that_dies_midway_loses_and_repeats_no_event(spark, job, send):
     def connect():
         attempt, requests = TaskContext.get().attemptNumber(), iter(range(10**6))
@@ -180,42 +199,80 @@ def test_by_default_the_job_waits_a_minute_between_batches(spark, job, send):
             "nightly.events",
             *(f"nightly.dead_letters_{feed.source}" for feed in FEEDS),
         }
+        events = running.streams.queries[-1]
+        assert "rocksdbSstFileSize" in events.lastProgress.stateOperators[0].customMetrics
+        settings = events._jsq.streamingQuery().sparkSessionForStream().conf()
+        assert settings.get("spark.sql.streaming.stateStore.maintenanceInterval") == "60s"
     assert not spark.streams.active
 
 
-def test_each_batch_of_a_running_job_is_recorded_once(spark, job, send, tmp_path):
-    options = replace(job.options, trigger="100 milliseconds")
-    job = replace(job, feeds=[SOCIAL], options=options, metrics=str(tmp_path / "metrics"))
-    with start_ingest(spark, job) as running:
-        for minutes in range(3):
-            send("social", post(minutes=minutes))
-            running.catch_up()
-        time.sleep(0.3)
-        running.catch_up()
-    points = read_metric_points(spark, job.metrics)
-    for stream in ("events", "dead_letters_social"):
-        batches = len(list((tmp_path / "checkpoints" / stream / "commits").glob("[0-9]*")))
-        recorded = values(points.where(F.col("app_name") == f"feedloom.{stream}"), "batch_id")
-        assert batches >= 3
-        assert recorded == sorted(list(range(batches)) * 3)
+def report_of(batch):
+    """What Spark reports of a finished batch."""
+    return SimpleNamespace(
+        name="job.events",
+        runId="run",
+        batchId=batch,
+        timestamp=str(batch),
+        numInputRows=30,
+        inputRowsPerSecond=5.0,
+        processedRowsPerSecond=60.0,
+        durationMs={"addBatch": 400, "triggerExecution": 500},
+    )
 
 
-def test_metrics_that_cannot_be_written_wait_for_the_next_batch(spark, job, send, tmp_path):
-    obstacle = tmp_path / "metrics"
-    recorder = ProgressRecorder(spark, str(obstacle / "points"))
+def test_each_batch_is_recorded_once_though_spark_keeps_few_reports(spark, job, send, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")
+    job = replace(
+        job,
+        topics=replace(job.topics, options={"maxFilesPerTrigger": "1"}),
+        feeds=[SOCIAL],
+        options=replace(job.options, trigger="100 milliseconds", state_partitions=1),
+        metrics=str(tmp_path / "metrics"),
+    )
+    for minutes in range(8):
+        send("social", post(minutes=minutes))
+    with start_ingest(session, job) as running:
+        running.catch_up()
+    batches = len(list((tmp_path / "checkpoints" / "events" / "commits").glob("[0-9]*")))
+    assert batches >= 8
+    points = values(read_metric_points(spark, job.metrics), "app_name", "batch_id")
+    assert points == [("feedloom", batch) for batch in range(batches) for _ in range(3)]
+    assert sum(values(read_polls(spark, job.metrics), "num_input_rows")) == 8
+
+
+def test_batches_whose_reports_are_gone_are_counted_and_logged(caplog):
+    query = SimpleNamespace(lastProgress=report_of(0))
+    watcher = BatchWatcher(query)
+    assert (len(watcher.finished()), watcher.finished()) == (1, [])
+    query.recentProgress = [report_of(4), report_of(5)]
+    query.lastProgress = query.recentProgress[-1]
+    assert (watcher.finished(), watcher.missed) == (query.recentProgress, 3)
+    assert "no report of the 3 batches after 0" in caplog.text
+
+
+def test_an_idle_stream_repeats_its_poll_but_not_its_points(spark, tmp_path):
+    recorder = ProgressRecorder(spark, str(tmp_path), "app", interval=timedelta(0))
+    recorder.record([report_of(7)])
+    recorder.record([])
+    assert values(read_metric_points(spark, str(tmp_path)), "metric_name", "value") == [
+        ("BatchDurationMs", 400),
+        ("InputRowsPerSecond", 5),
+        ("ProcessedRowsPerSecond", 60),
+    ]
+    stalled = stalls(read_polls(spark, str(tmp_path)), at_least=timedelta(milliseconds=1))
+    assert values(stalled, "app_name", "batch_id", "polls") == [("app", 7, 2)]
 
-    def run_one_batch():
-        send("sales", sale())
-        with StreamGroup(spark, job.options) as streams:
-            streams.append("copy", job.topics.stream(spark, SALES), job.output)
-            streams.wait(lambda: recorder.record(streams.queries))
 
+def test_metrics_that_cannot_be_written_wait_for_the_next_interval(spark, tmp_path):
+    obstacle = tmp_path / "metrics"
+    recorder = ProgressRecorder(spark, str(obstacle), "app", interval=timedelta(0))
     obstacle.touch()
-    run_one_batch()
+    recorder.record([report_of(0)])
     obstacle.unlink()
-    run_one_batch()
-    points = read_metric_points(spark, str(obstacle / "points"))
-    assert values(points, "batch_id") == [0, 0, 0, 1, 1, 1]
+    recorder.record([report_of(1)])
+    assert values(read_metric_points(spark, str(obstacle)), "batch_id") == [0, 0, 0, 1, 1, 1]
+    assert values(read_polls(spark, str(obstacle)), "batch_id") == [0, 1]
 
 
 def test_the_session_settings_are_left_as_they_were(spark, job, send):
@@ -275,6 +332,13 @@ def test_broker_records_are_ingested_once_the_dead_letters_are_subscribed(spark,
     assert values(letters, "partition_id", "msg_offset", "broker_ts") == [(3, 1, at(1))]
 
 
+def test_a_subscription_hands_all_options_to_the_kafka_source():
+    session, topics = mock.Mock(), BrokerTopics("broker.example:9092")
+    options = topics.reader_options(WEB)
+    topics.subscribe(session, options)
+    assert session.mock_calls == mock.call.readStream.format("kafka").options(**options).load().call_list()
+
+
 def test_broker_options_have_defaults_that_the_caller_can_override():
     assert BrokerTopics("broker.example:9092").reader_options(SOCIAL) == {
         "kafka.bootstrap.servers": "broker.example:9092",

@@ -10,7 +10,8 @@ from datetime import timedelta
 
 import pytest
 
-from feedloom.feeds import BROKER_ORDER, LANDING_ORDER
+from feedloom.feeds import BROKER_ORDER, LANDING_ORDER, LATENESS, SALES
+from feedloom.plans.ingest.jobs import STOP_TIME
 from feedloom.plans.statements import result_statements
 from tests.support import run_sql
 
@@ -47,14 +48,22 @@ def expected_payload(source, record):
     return fields | {"source": source}
 
 
-def assert_one_whole_copy_per_key(events, data_dir):
+def usable_copies(data_dir):
+    """The usable messages of each source and key."""
     copies = defaultdict(list)
     for source, key in KEYS.items():
         records = run_sql(data_dir, f"SELECT *, {key} AS record_key FROM {{{{parsed_{source}}}}}")
         for record in records.to_pylist():
             if all(record[name] is not None for name in REQUIRED[source]):
-                copy = (record["timestamp"], expected_payload(source, record))
-                copies[source, record["record_key"]].append(copy)
+                copies[source, record["record_key"]].append(record)
+    return copies
+
+
+def assert_one_whole_copy_per_key(events, data_dir):
+    copies = {
+        key: [(record["timestamp"], expected_payload(key[0], record)) for record in records]
+        for key, records in usable_copies(data_dir).items()
+    }
     assert sorted((event["source"], event["record_key"]) for event in events) == sorted(copies)
     for event in events:
         written = (event["timestamp"], json.loads(event["payload_json"]))
@@ -116,16 +125,43 @@ def test_the_web_stream_writes_a_copy_from_the_first_on_time_delivery(result, da
 
 @pytest.mark.plan("live_progress_metrics")
 @only("odd_dir")
-def test_live_metrics_cover_every_batch_of_every_stream(result):
+def test_live_metrics_cover_every_batch_under_one_name(result):
     points = result.to_pylist()
     batches = defaultdict(list)
     for point in points:
         batches[point["app_name"], point["metric_name"]].append(point["batch_id"])
-    assert len(batches) == 4 * 3
+    assert len(batches) == 3
     assert all(len(ids) >= 2 and sorted(ids) == list(range(len(ids))) for ids in batches.values())
     assert all(point["value"] > 0 for point in points if point["unit"] == "Milliseconds")
 
 
+@pytest.mark.plan("live_job_health")
+def test_the_health_of_a_restarted_job_accounts_for_every_message(result, data_dir):
+    arrivals = run_sql(data_dir, "SELECT broker_ts FROM {{messages}}")["broker_ts"].to_pylist()
+    runs = sorted(result.to_pylist(), key=lambda run: run["run_number"])
+    assert {run["run_number"]: run["input_rows"] for run in runs} == Counter(
+        1 + (arrival >= STOP_TIME) for arrival in arrivals
+    )
+    assert len({run["run_id"] for run in runs}) == len(runs)
+    for run, start_kind in zip(runs, ("first", "continued")):
+        assert (run["app_name"], run["start_kind"]) == ("ingest-main", start_kind)
+        assert run["batches"] == run["last_batch"] - run["first_batch"] + 1
+        assert run["metric_points"] == 3 * run["batches"]
+
+
+@pytest.mark.plan("late_events_backfill")
+def test_the_backfill_adds_the_latest_message_of_each_key_that_was_dropped(result, data_dir):
+    missing = usable_copies(data_dir)
+    for row in run_sql(data_dir, result_statements()["unified_ingest_restart"]).to_pylist():
+        del missing[row["source"], row["record_key"]]
+    assert result.num_rows == len(missing)
+    for event in result.to_pylist():
+        copies = missing.pop((event["source"], event["record_key"]))
+        latest = max(copies, key=lambda record: [record[name] for name in BROKER_ORDER])
+        assert all(event[name] == latest[name] for name in ("partition_id", "msg_offset", "timestamp"))
+        assert json.loads(event["payload_json"]) == expected_payload(event["source"], latest)
+
+
 @pytest.mark.plan("approx_daily_actors")
 def test_actor_estimates_are_close(result, data_dir):
     exact = {
@@ -165,6 +201,13 @@ def test_the_top_up_holds_the_recovered_sales_that_no_readable_message_delivered
     assert sorted(event["record_key"] for event in events if event["source"] == "sales") == sorted(
         {row["transaction_id"] for row in complete} - set(readable)
     )
+    repaired = [expected_payload("sales", {name: row[name] for name in SALES.fields}) for row in complete]
+    delivered = usable_copies(data_dir)
+    for event in events:
+        payload = json.loads(event["payload_json"])
+        assert (event["source"], event["record_key"]) not in delivered
+        assert payload.keys() >= set(REQUIRED[event["source"]])
+        assert event["source"] != "sales" or payload in repaired
 
 
 @pytest.mark.plan("ingest_state_report")
@@ -175,7 +218,15 @@ def test_the_state_report_counts_the_web_keys_ahead_of_the_watermark(result, dat
     forgotten_up_to = slowest - timedelta(minutes=20, microseconds=slowest.microsecond % 1000)
     web = [row for row in usable if row["source"] == "web" and row["timestamp"] > forgotten_up_to]
     report = {row["source"]: row for row in result.to_pylist()}
-    assert report["web"]["remembered_keys"] == len({row["record_key"] for row in web})
+    keys, expiries = {row["record_key"] for row in web}, [row["timestamp"] + LATENESS for row in web]
+    assert 0 < report["web"].pop("fullest_partition_keys") <= len(keys)
+    assert report["web"] == {
+        "source": "web",
+        "remembered_keys": len(keys),
+        "key_bytes": sum(len(key.encode()) for key in keys),
+        "first_expiry": min(expiries),
+        "last_expiry": max(expiries),
+    }
 
 
 @pytest.mark.plan("ingest_state_report")
