@@ -16,8 +16,6 @@ from feedloom.sources.topics import FileTopics
 from feedloom.storage.files import Location, escape_glob, join
 from feedloom.storage.workspace import scratch_folder
 
-# By default a stream skips files that are a week older than the newest it has read.
-_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 _ANY_DELIVERY = "[^_.]*"
 
 
@@ -42,17 +40,16 @@ class Inbox:
         folders = [escape_glob(join(self.folder, delivery)) for delivery in deliveries]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def stream(self, *deliveries: str) -> DataFrame:
-        """The files that a stream hasn't read yet: of some deliveries, or of all as they land."""
-        names = ",".join(map(escape_glob, deliveries))
-        pattern = join(escape_glob(self.folder), f"{{{names}}}" if deliveries else _ANY_DELIVERY)
-        return stream_parquet(self.spark, pattern, self.schema, _FILES_OF_ANY_AGE)
+    def stream(self) -> DataFrame:
+        """The rows of all deliveries, as they land."""
+        pattern = join(escape_glob(self.folder), _ANY_DELIVERY)
+        return stream_parquet(self.spark, pattern, self.schema)
 
     def topics(self, feeds: Sequence[Feed] = FEEDS) -> FileTopics:
         """The inbox as topics, if its deliveries hold messages partitioned by `source`."""
         deliveries = join(escape_glob(self.folder), _ANY_DELIVERY)
         paths = {feed.source: join(deliveries, f"source={feed.source}") for feed in feeds}
-        return FileTopics(paths, _FILES_OF_ANY_AGE)
+        return FileTopics(paths)
 
 
 def delivery_name() -> Column:

@@ -1,78 +1,79 @@
 """Stream an inbox, judging each delivery by the watermark that the earlier ones set.
 
-What is late depends on where the batches are cut. Jobs that remember keys therefore resume their
-stream once for each waiting delivery and let it see only that delivery's files. The result is the
-same whether a job is run after every delivery or once after many.
+Spark's own watermark moves from batch to batch, so what it drops depends on how a backlog is cut.
+These jobs give each row the watermark of its delivery instead. One batch can then take all waiting
+deliveries, with the same result as a run after each.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Any
+from uuid import uuid4
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.feeds import LANDING_ORDER, LATENESS, Feed
-from feedloom.functions.clock import watermark_after
-from feedloom.functions.records import is_complete
-from feedloom.operators.cleaning import clean, normalise, stamp
-from feedloom.operators.dedup import EVENT_CLOCK, keep_earliest, thin_copies, with_watermark
+from feedloom.functions.clock import shifted, watermark_after
+from feedloom.functions.records import is_complete, record_key
+from feedloom.operators.cleaning import normalise, stamp
+from feedloom.operators.dedup import keep_earliest
+from feedloom.operators.envelope import union_all
+from feedloom.operators.joins import hint_by_size
 from feedloom.sources.deliveries import Inbox, delivery_name
 from feedloom.storage.files import join
 from feedloom.storage.journal import Journal
 from feedloom.storage.parquet import read_written
 from feedloom.storage.workspace import scratch_folder
-from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
+from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions, run_stream
 
-# A job without keys to remember takes this many waiting deliveries in one batch.
-_STATELESS_DELIVERIES_PER_BATCH = 32
+_MEMORY_SCHEMA = "record_key string, expires_at timestamp"
+
+# Where a row lies. Even rows that were loaded twice differ in this.
+_PLACE = ("_file", "_row")
 
 
 def clean_deliveries(
     inbox: Inbox, feed: Feed, output: str, options: StreamOptions, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """Clean the waiting deliveries, writing any one on-time copy of a key. Returns the output."""
-    backlog = _Backlog(inbox, options, [_clock_of(feed)], lateness)
+    """Clean the waiting deliveries, writing each key's first on-time arrival. Returns the output.
 
-    def start(streams: StreamGroup, names: Sequence[str]) -> None:
-        on_time = inbox.stream(*names).where(_is_on_time(feed, backlog.watermark(names)))
-        streams.append(feed.source, clean(on_time, feed, lateness), output)
+    A key is remembered until the watermark is `lateness` past its written copy, and may then be
+    written again. Spark's de-duplication keeps whichever copy it meets first, and a stream cannot
+    be sorted. So the copies are chosen from the key columns, and the stream writes those.
+    """
+    options = replace(options, trigger=DRAIN)
 
-    backlog.drain(start)
-    return _cleaned_output(inbox, feed, output)
+    def run(backlog: _Backlog) -> dict[str, Any]:
+        memory = join("_remembered", uuid4().hex)
+        with scratch_folder(inbox.spark) as scratch:
+            chosen = _first_arrivals(backlog, feed, remembered_keys(inbox, options))
+            chosen.write.parquet(join(scratch, "chosen"))
+            chosen = read_written(inbox.spark, join(scratch, "chosen"), chosen.schema)
 
+            arrivals = backlog.on_time(inbox.stream(), feed)
+            written = arrivals.join(hint_by_size(chosen.select(*_PLACE)), list(_PLACE), "left_semi")
+            records = written.select(*inbox.schema.fieldNames())
+            run_stream(feed.source, stamp(normalise(records, feed)), output, options)
 
-def clean_first_arrivals(
-    inbox: Inbox, feed: Feed, output: str, options: StreamOptions, lateness: timedelta = LATENESS
-) -> DataFrame:
-    """Like `clean_deliveries`, but of a key's on-time copies the first to arrive is written.
+            unexpired = chosen.where(~_is_late("expires_at", backlog.final_watermark()))
+            unexpired.drop(*_PLACE).write.parquet(join(options.checkpoints, memory))
+        return {"memory": memory}
 
-    Spark's de-duplication keeps whichever copy it meets first, and a stream cannot be sorted. So
-    one aggregate over the key columns names the first arrival of each key that a delivery repeats,
-    and the stream drops the other copies on its way to the state store. They still move the
-    watermark.
-    """
-    backlog = _Backlog(inbox, options, [_clock_of(feed)], lateness)
-
-    def start(streams: StreamGroup, names: Sequence[str]) -> None:
-        on_time = inbox.stream(*names).where(_is_on_time(feed, backlog.watermark(names)))
-        timed = with_watermark(on_time, feed.event_time, lateness)
-        rows = thin_copies(timed, feed.key, LANDING_ORDER)
-        first = firsts.where(F.col("_delivery").isin(*names))
-        is_later_copy = [*_same_key(rows, first, feed), rows["record_id"] != first["record_id"]]
-        unique = rows.join(first, is_later_copy, "left_anti").dropDuplicatesWithinWatermark(
-            list(feed.key)
-        )
-        streams.append(feed.source, stamp(normalise(unique.drop(EVENT_CLOCK), feed)), output)
-
-    if waiting := backlog.names:
-        with scratch_folder(inbox.spark) as scratch:
-            arrivals = inbox.read(*waiting).where(_is_on_time(feed, backlog.watermark(waiting)))
-            firsts = _first_of_repeated_keys(arrivals, feed, join(scratch, "firsts"))
-            backlog.drain(start)
-    return _cleaned_output(inbox, feed, output)
+    _drain(inbox, options, [F.when(is_complete(feed), F.col(feed.event_time))], lateness, run)
+    return read_written(inbox.spark, output, stamp(normalise(inbox.read(), feed)).schema)
+
+
+def remembered_keys(inbox: Inbox, options: StreamOptions) -> DataFrame:
+    """Each `record_key` that `clean_deliveries` still holds, and the watermark it `expires_at`."""
+    memory = _journal(inbox, options).latest()[1].get("memory")
+    folders = [join(options.checkpoints, memory)] if memory else []
+    return inbox.spark.read.schema(_MEMORY_SCHEMA).parquet(*folders)
 
 
 def quarantine_late_rows(
@@ -88,115 +89,134 @@ def quarantine_late_rows(
     The rows carry a `source` and a `timestamp`; those without a timestamp are ignored. The
     sources share the watermark of the slowest, which each quarantined row records.
     """
-    clocks = [F.when(F.col("source") == source, F.col("timestamp")) for source in sources]
-    backlog = _Backlog(inbox, options, clocks, lateness)
 
-    def start(streams: StreamGroup, names: Sequence[str]) -> None:
-        timed = inbox.stream(*names).where(F.col("timestamp").isNotNull())
-        watermark = backlog.watermark(names)
+    def run(backlog: _Backlog) -> dict[str, Any]:
+        timed = inbox.stream().where(F.col("timestamp").isNotNull())
+        watermark = backlog.watermark(backlog.turn())
         is_late = _is_late("timestamp", watermark)
         late = timed.where(is_late).withColumn("watermark", watermark)
-        streams.append("on_time", timed.where(~is_late), output, ["source"])
-        streams.append("late", late, quarantine, ["source"])
+        with StreamGroup(inbox.spark, replace(options, trigger=DRAIN)) as streams:
+            streams.append("on_time", timed.where(~is_late), output, ["source"])
+            streams.append("late", late, quarantine, ["source"])
+            streams.wait()
+        return {}
 
-    backlog.drain(start, _STATELESS_DELIVERIES_PER_BATCH)
+    clocks = [F.when(F.col("source") == source, F.col("timestamp")) for source in sources]
+    _drain(inbox, options, clocks, lateness, run)
     schema = inbox.read().withColumn("watermark", F.col("timestamp")).schema
     return read_written(inbox.spark, quarantine, schema, ["source"])
 
 
+@dataclass(frozen=True)
 class _Backlog:
-    """The `names` of the deliveries that a job hasn't finished, and the watermark of each.
-
-    Spark shows its watermark to no expression, and a checkpoint holds only the combined one. A
-    journal beside the checkpoints therefore keeps the newest value of each of the event-time
-    `clocks`. A delivery that failed before its entry is run again under the same watermark.
+    """Deliveries in their turns. `newest` has each clock's value before each, and after the last."""
+
+    inbox: Inbox
+    names: list[str]
+    newest: list[list[int | None]]
+    lateness: timedelta
+
+    def turn(self) -> Column:
+        """On rows as they are read: the turn of their delivery. Any other delivery is an error."""
+        turns = json.dumps({name: turn for turn, name in enumerate(self.names)})
+        turn = F.from_json(F.lit(turns), "map<string, int>")[delivery_name()]
+        return F.coalesce(turn, F.raise_error("a delivery landed while the job was starting"))
+
+    def watermark(self, turn: Column) -> Column:
+        """The watermark of the delivery in that turn, or null before there is one."""
+        slowest = [None if None in clocks else min(clocks) for clocks in self.newest]
+        instants = F.from_json(F.lit(json.dumps(slowest)), "array<bigint>")
+        return watermark_after(F.timestamp_micros(instants[turn]), self.lateness)
+
+    def final_watermark(self) -> Column:
+        """The watermark that the next delivery will meet."""
+        return self.watermark(F.lit(len(self.names)))
+
+    def on_time(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        """Of rows as they are read: the complete ones that aren't late, with `_turn` and place."""
+        is_late = _is_late(feed.event_time, self.watermark(self.turn()))
+        place = F.xxhash64(self.turn(), "_metadata.file_name"), F.col("_metadata.row_index")
+        located = {"_turn": self.turn(), **dict(zip(_PLACE, place))}
+        return rows.where(is_complete(feed) & ~is_late).withColumns(located)
+
+
+def _drain(
+    inbox: Inbox,
+    options: StreamOptions,
+    clocks: Sequence[Column],
+    lateness: timedelta,
+    run: Callable[[_Backlog], dict[str, Any]],
+) -> None:
+    """Call `run` for the deliveries that aren't finished, and journal what it returns with them.
+
+    Their turns are journaled first, so that a run after a crash judges them as before. One that
+    lands out of order takes the next turn. One that lands while the stream starts fails its batch,
+    which is repeated once that delivery has a turn too.
     """
-
-    def __init__(
-        self,
-        inbox: Inbox,
-        options: StreamOptions,
-        clocks: Sequence[Column] = (),
-        lateness: timedelta = LATENESS,
-    ) -> None:
-        self._spark = inbox.spark
-        self._options = replace(options, trigger=DRAIN)
-        self._lateness = lateness
-        self._journal = Journal(inbox.spark, join(options.checkpoints, "_deliveries"))
-        self._entries, last = self._journal.latest()
-        self.names = [name for name in inbox.deliveries() if name > last.get("delivery", "")]
-
-        shown = _newest_by_delivery(inbox, self.names, clocks)
-        newest = last.get("newest_micros", [None] * len(clocks))
-        self._slowest_before, self._newest_after = {}, {}
-        for name in self.names:
-            self._slowest_before[name] = min(newest) if newest and None not in newest else None
-            newest = self._newest_after[name] = list(map(_later, newest, shown.get(name, newest)))
-
-    def watermark(self, names: Sequence[str]) -> Column:
-        """On rows as they are read from these deliveries: the watermark of each, or null."""
-        instants = [F.lit(self._slowest_before[name]).cast("bigint") for name in names]
-        slowest = instants[0]
-        if len(names) > 1:
-            slowest = F.map_from_arrays(F.lit(list(names)), F.array(*instants))[delivery_name()]
-        return watermark_after(F.timestamp_micros(slowest), self._lateness)
-
-    def drain(
-        self, start: Callable[[StreamGroup, Sequence[str]], None], per_batch: int = 1
-    ) -> None:
-        """Run the streams that `start` adds to their end, for `per_batch` deliveries at a time."""
-        for first in range(0, len(self.names), per_batch):
-            names = self.names[first : first + per_batch]
-            with StreamGroup(self._spark, self._options) as streams:
-                start(streams, names)
-                streams.wait()
-            self._entries += 1
-            done = {"delivery": names[-1], "newest_micros": self._newest_after[names[-1]]}
-            self._journal.add(self._entries, done)
-
-
-def _newest_by_delivery(
-    inbox: Inbox, names: Sequence[str], clocks: Sequence[Column]
-) -> dict[str, list[int | None]]:
-    if not (names and clocks):
-        return {}
+    journal = _journal(inbox, options)
+    number, state = journal.latest()
+    state = {"finished": [], "begun": [], "newest": [None] * len(clocks)} | state
+
+    def unknown() -> list[str]:
+        return sorted(set(inbox.deliveries()) - {*state["finished"], *state["begun"]})
+
+    while names := [*state["begun"], *unknown()]:
+        number, state = number + 1, state | {"begun": names}
+        journal.add(number, state)
+        newest = _newest_so_far(inbox, names, clocks, state["newest"])
+        try:
+            notes = run(_Backlog(inbox, names, newest, lateness))
+        except StreamingQueryException:
+            if not unknown():
+                raise
+        else:
+            done = {"finished": state["finished"] + names, "begun": [], "newest": newest[-1]}
+            number, state = number + 1, done | notes
+            journal.add(number, state)
+
+
+def _journal(inbox: Inbox, options: StreamOptions) -> Journal:
+    return Journal(inbox.spark, join(options.checkpoints, "_deliveries"))
+
+
+def _newest_so_far(
+    inbox: Inbox, names: Sequence[str], clocks: Sequence[Column], before: list[int | None]
+) -> list[list[int | None]]:
     maxima = [F.max(F.unix_micros(clock)) for clock in clocks]
     deliveries = inbox.read(*names).groupBy(delivery_name()).agg(*maxima)
-    return {name: newest for name, *newest in deliveries.collect()}
+    shown = {name: instants for name, *instants in deliveries.collect()}
+    newest = [before]
+    for name in names:
+        newest.append(list(map(_later, newest[-1], shown.get(name, newest[-1]))))
+    return newest
 
 
 def _later(*instants: int | None) -> int | None:
     return max((instant for instant in instants if instant is not None), default=None)
 
 
-def _first_of_repeated_keys(rows: DataFrame, feed: Feed, folder: str) -> DataFrame:
-    arrivals = rows.select(*feed.key, *LANDING_ORDER, delivery_name().alias("_delivery"))
-    keys = keep_earliest(arrivals, [*feed.key, "_delivery"], LANDING_ORDER, _copies=F.count("*"))
-    repeated = keys.where(F.col("_copies") > 1).select(*feed.key, "record_id", "_delivery")
-    repeated.write.partitionBy("_delivery").parquet(folder)
-    return read_written(rows.sparkSession, folder, repeated.schema)
-
+def _first_arrivals(backlog: _Backlog, feed: Feed, remembered: DataFrame) -> DataFrame:
+    """The key, expiry and place of each copy to write. `remembered` keys stay, without a place."""
+    arrivals = backlog.on_time(backlog.inbox.read(*backlog.names), feed).select(
+        record_key(feed).alias("record_key"),
+        shifted(feed.event_time, backlog.lateness).alias("expires_at"),
+        "_turn",
+        *LANDING_ORDER,
+        *_PLACE,
+    )
+    firsts = keep_earliest(arrivals, ["record_key", "_turn"], LANDING_ORDER)
 
-def _same_key(left: DataFrame, right: DataFrame, feed: Feed) -> list[Column]:
-    """Required fields are joined by plain equality, so the state store can reuse the shuffle."""
-    return [
-        left[name] == right[name] if name in feed.required else left[name].eqNullSafe(right[name])
-        for name in feed.key
-    ]
+    def admit(written: Column, copy: Column) -> Column:
+        expiry = F.element_at(written, -1)["expires_at"]
+        has_expired = expiry <= backlog.watermark(copy["_turn"])
+        return F.when(has_expired, F.array_append(written, copy)).otherwise(written)
 
-
-def _clock_of(feed: Feed) -> Column:
-    return F.when(is_complete(feed), F.col(feed.event_time))
-
-
-def _is_on_time(feed: Feed, watermark: Column) -> Column:
-    """Spark drops late rows too, but after a crash its watermark may be one delivery behind."""
-    return is_complete(feed) & ~_is_late(feed.event_time, watermark)
+    # A key has at most one copy per delivery here. The remembered one has no turn and sorts first.
+    in_turn = F.sort_array(F.collect_list(F.struct("_turn", "expires_at", *_PLACE)))
+    keys = union_all([firsts, remembered]).groupBy("record_key").agg(in_turn.alias("copies"))
+    first, others = F.array(F.get("copies", 0)), F.slice("copies", 2, F.size("copies"))
+    return keys.select("record_key", F.inline(F.aggregate(others, first, admit))).drop("_turn")
 
 
 def _is_late(event_time: str, watermark: Column) -> Column:
     return F.coalesce(F.col(event_time) <= watermark, F.lit(False))
-
-
-def _cleaned_output(inbox: Inbox, feed: Feed, output: str) -> DataFrame:
-    return read_written(inbox.spark, output, stamp(normalise(inbox.read(), feed)).schema)
