@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feeds import FEEDS, SALES, SOCIAL, WEB
 from feedloom.functions.clock import utc_date
-from feedloom.operators.envelope import union_feeds
+from feedloom.operators.envelope import tag_source, union_feeds
 from feedloom.plans.backlog import by_day, draining
+from feedloom.plans.deploy import CURRENT, deploy
+from feedloom.reports.topics import hot_keys
 from feedloom.sources.deliveries import Inbox, replay
 from feedloom.sources.tables import LANDED_TABLES, TOPIC_TABLES, Tables
 from feedloom.storage.files import join
 from feedloom.storage.workspace import new_folder
+from feedloom.streaming.attribution import run_attribution
 from feedloom.streaming.counters import counter_totals, run_quality_counters
-from feedloom.streaming.deliveries import (
-    clean_deliveries,
-    clean_first_arrivals,
-    quarantine_late_rows,
-)
+from feedloom.streaming.deliveries import clean_deliveries, quarantine_late_rows
+from feedloom.streaming.incidents import run_incidents
 from feedloom.streaming.resume import resume_from_commits
 from feedloom.streaming.upsert import upsert_latest
 from feedloom.streaming.windows import run_error_windows, run_source_volume
@@ -48,7 +48,7 @@ def sales_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = Tables(spark, data_dir), new_folder(spark, "sales")
     options = draining(tables, folder, LANDED_TABLES[SALES])
     with _daily_deliveries(tables.landed(SALES)) as inbox:
-        written = clean_first_arrivals(inbox, SALES, join(folder, "sales"), options)
+        written = clean_deliveries(inbox, SALES, join(folder, "sales"), options)
     return written.select("record_id", *SALES.cleaned_fields, "arrived_at")
 
 
@@ -117,6 +117,36 @@ def web_stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_error_windows(tables.stream(logs), join(folder, "windows"), options)
 
 
+def sales_post_attribution_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each sale once, with its buyer's latest post of the 24 hours before it.
+
+    A sale is written when the watermark of the slower topic has passed it, as no post for it can
+    come after that. Returns those sales, each with the number of the buyer's recent posts.
+    """
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "attribution")
+    topics = TOPIC_TABLES[SALES], TOPIC_TABLES[SOCIAL]
+    # Sales are routed by their buyer, so the hot routing keys name the hot buyers without a parse.
+    hot = hot_keys(tag_source(tables.topic(SALES), SALES), share=0.05).select("msg_key")
+    return run_attribution(
+        *map(tables.stream, topics),
+        output=join(folder, "sales"),
+        options=draining(tables, folder, *topics),
+        hot_users=[user for (user,) in hot.collect()],
+    )
+
+
+def flagged_incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the unified table as a stream, and append each actor's bursts of flagged events.
+
+    An incident ends after 30 minutes without a flagged event of that visitor, buyer or author, and
+    is written once the watermark has reached that end. It has its span, size and worst score.
+    """
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "incidents")
+    events, model = tables.stream("stored_events"), deploy(tables, CURRENT)
+    options = draining(tables, folder, "stored_events")
+    return run_incidents(events, model, join(folder, "incidents"), options)
+
+
 def topic_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read on from a stopped consumer's committed positions, passing over lost offsets.
 
