@@ -140,3 +140,14 @@ def test_repair_leaves_other_damage_alone(spark):
     texts += [{"user_id": "u", "price": "1", "timestamp": "soon"}]
     repaired = repair(dead_letters(messages(spark, texts), SALES), SALES)
     assert values(repaired, "recovered", "user_id") == [(False, None)] * len(texts)
+
+
+def test_a_decimal_in_a_text_field_is_spelled_as_a_double(spark):
+    parsed = parse(messages(spark, ['{"user_id":12345678.5}', '{"user_id":12345678901234567890}']), SALES)
+    assert values(parsed, "user_id") == ["1.23456785E7", "12345678901234567890"]
+
+
+def test_an_unknown_field_beyond_the_parsers_limits_makes_a_dead_letter(spark):
+    extremes = ["[" * 1100 + "]" * 1100, "1" * 1100]
+    letters = dead_letters(messages(spark, [f'{{"extra":{value}}}' for value in extremes]), SALES)
+    assert values(letters, "reason") == ["malformed_json"] * 2
