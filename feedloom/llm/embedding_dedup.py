@@ -3,6 +3,9 @@
 Each vector gets a code by iterative quantisation. Parts of the code are the keys of several Hamming
 tables (Norouzi et al., 2012). The tables are searched with codes alone. A vector is then sent only
 to the tiles in which it has a candidate, to be compared there in double precision.
+
+Each label is spread over as many cells as its own size needs, and small labels share theirs. The
+work for a vector thus grows with its label and not with the table.
 """
 
 from __future__ import annotations
@@ -11,17 +14,17 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import Forest, connected_components
-from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, tiled
+from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, bits_for_cells, tiled
 from feedloom.llm.quantisation import WORD_BITS, Quantiser, fit_quantiser
-from feedloom.llm.relational import intermediate_tables, lookup, sample_per_label
+from feedloom.llm.relational import Store, intermediate_tables, lookup, sample_per_label
+from feedloom.operators.joins import hint_by_size
 from feedloom.storage.workspace import materialise
 
 _log = logging.getLogger(__name__)
@@ -68,22 +71,14 @@ def near_duplicate_vectors(
     with intermediate_tables(embeddings.sparkSession) as store:
         distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", "embedding")
         nodes = store(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        index = _fit_index(nodes, min_cosine, recall, max_sample, tile_rows, seed)
-
-        keyed = nodes.select("node", "embedding", F.xxhash64("label", F.size("embedding")).alias("kind"))
-        routed = keyed.mapInArrow(index.route, f"node bigint, code binary, {ROUTE_SCHEMA}")
-        tiles = tiled(routed, index.tables[0].tile_rows, store)
-        wanted = tiles.groupBy(*TILE).applyInArrow(lambda tile: index.screen(tile), tiles.schema)
-        loaded = store(wanted).join(nodes.drop("digest"), "node").groupBy(*TILE)
-        found = store(
-            loaded.applyInArrow(
-                lambda tile: index.rerank(tile, min_cosine), "node bigint, other bigint, links bigint"
-            )
-        )
+        kinds = store(nodes.groupBy(_kind(), F.size("embedding").alias("length")).count())
+        index = _fit_index(nodes, kinds, min_cosine, recall, max_sample, tile_rows, seed)
+        found = store(_search(nodes, kinds, index, min_cosine, store))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         members = connected_components(found.select("node", "other"), store)
-        results = nodes.join(links, "node", "left").join(members, "node", "left").select(
+        linked = nodes.join(links, "node", "left").join(members, "node", "left")
+        results = linked.select(
             "digest",
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component_id"),
@@ -101,39 +96,47 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class _Index:
-    """Candidates lie within `radius` in some table, and within `max_distance` over the whole code."""
+    """Candidates lie within `radius` in some table, and `max_distance` in the whole code."""
 
     quantiser: Quantiser
-    tables: list[Table]
+    tables: int
+    width: int
     radius: int
     max_distance: int
-
-    def keys(self, codes: np.ndarray) -> np.ndarray:
-        """(table, vector): the part of each code that is its key in each table."""
-        width = self.tables[0].width
-        word, part = np.divmod(np.arange(len(self.tables)), WORD_BITS // width)
-        shifted = codes.T[word] >> (part * width).astype(np.uint64)[:, None]
-        return shifted & np.uint64((1 << width) - 1)
+    vectors: int
+    tile_rows: int
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Enter and probe every vector in every table."""
-        for batch in filter(len, batches):
-            codes = self.quantiser.encode(_directions(batch["embedding"], len(self.quantiser.mean)))
-            packed = pa.array(list(map(bytes, codes)), pa.binary())
-            # Bits above any key keep the labels apart, without a table for each.
-            kinds = batch["kind"].to_numpy() >> 32 << 32
-            radii = np.full(len(batch), self.radius)
-            for table, keys in zip(self.tables, self.keys(codes)):
-                for rows, columns in table.route(keys, radii, upwards=True):
-                    columns["key"] |= kinds[rows]
-                    own = {"node": batch["node"].take(rows), "code": packed.take(rows)}
-                    yield pa.record_batch(own | columns)
+        for batch in batches:
+            sizes = batch["count"].to_pylist()
+            needed = np.array([bits_for_cells(size, self.tile_rows) for size in sizes])
+            for cell_bits in np.unique(needed).tolist():
+                yield from self._route(batch.filter(needed == cell_bits), cell_bits)
+
+    def _route(self, batch: pa.RecordBatch, cell_bits: int) -> Iterator[pa.RecordBatch]:
+        codes = self.quantiser.encode(_directions(batch["embedding"], len(self.quantiser.mean)))
+        packed = pa.array(list(map(bytes, codes)), pa.binary())
+        kinds, radii = batch["kind"].to_numpy(), np.full(len(batch), self.radius)
+        # The label picks the cell as far as the key need not, and stands above the key's bits there.
+        spare_bits = bits_for_cells(self.vectors, self.tile_rows) - cell_bits
+        homes, marks = kinds % (1 << spare_bits) << cell_bits, kinds >> 32 << 32
+        for number, keys in enumerate(_keys(codes, self.width)[: self.tables]):
+            table = Table(number, self.width, cell_bits)
+            for rows, columns in table.route(keys, radii, upwards=True):
+                columns["table"] += cell_bits * self.tables
+                columns["cell"] |= homes[rows]
+                columns["key"] |= marks[rows]
+                own = {"node": batch["node"].take(rows), "code": packed.take(rows)}
+                yield pa.record_batch(own | columns)
 
     def candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The tile's candidate pairs. Each is given once, by the first table that holds it."""
-        table = self.tables[tile["table"][0].as_py()]
+        cell_bits, number = divmod(tile["table"][0].as_py(), self.tables)
+        table = Table(number, self.width, cell_bits)
         codes = np.frombuffer(b"".join(tile["code"].to_pylist()), "<u8").reshape(len(tile), -1)
-        keys, nodes = self.keys(codes), np.unique(tile["node"].to_numpy(), return_inverse=True)[1]
+        keys = _keys(codes, self.width)
+        _, nodes = np.unique(tile["node"].to_numpy(), return_inverse=True)
         order = keys[table.number].astype(np.int64) * len(tile) + nodes
         for left, right in table.probe(tile["key"].to_numpy(), tile["radius"].to_numpy()):
             left, right = _where(order[left] < order[right], left, right)
@@ -151,7 +154,7 @@ class _Index:
         return tile.filter(wanted)
 
     def rerank(self, tile: pa.Table, min_cosine: float) -> pa.Table:
-        """For each linked vector of a tile: its links there, and the smallest one that it reaches."""
+        """For each linked vector of a tile: its links there, and the smallest it reaches."""
         vectors = _directions(tile["embedding"].combine_chunks())
         lengths = tile["embedding"].combine_chunks().value_lengths().to_numpy()
         labels = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -167,32 +170,70 @@ class _Index:
                 np.add.at(links, numbers[left], copies[right])
                 np.add.at(links, numbers[right], copies[left])
                 forest.link(numbers[left], numbers[right])
-        return pa.table({"node": nodes, "other": nodes[forest.roots], "links": links}).filter(links > 0)
+        found = pa.table({"node": nodes, "other": nodes[forest.roots], "links": links})
+        return found.filter(links > 0)
+
+
+def _search(
+    nodes: DataFrame, kinds: DataFrame, index: _Index, min_cosine: float, store: Store
+) -> DataFrame:
+    """What `rerank` finds in all tiles."""
+    large = store(kinds.where(2 * F.col("count") >= index.tile_rows).drop("length"))
+    sized = nodes.select("node", "embedding", _kind()).join(hint_by_size(large), "kind", "left")
+    schema = f"node bigint, code binary, {ROUTE_SCHEMA}"
+    routed = sized.fillna({"count": 0}).mapInArrow(index.route, schema)
+    tiles = tiled(routed, index.tile_rows, store)
+    wanted = tiles.groupBy(*TILE).applyInArrow(lambda tile: index.screen(tile), tiles.schema)
+    loaded = store(wanted).join(nodes.drop("digest"), "node")
+    return loaded.groupBy(*TILE).applyInArrow(
+        lambda tile: index.rerank(tile, min_cosine), "node bigint, other bigint, links bigint"
+    )
+
+
+def _kind() -> Column:
+    """A hash of what two vectors must share to be compared."""
+    return F.xxhash64("label", F.size("embedding")).alias("kind")
+
+
+def _keys(codes: np.ndarray, width: int) -> np.ndarray:
+    """(table, vector): the codes cut into as many keys as they hold."""
+    shifts = np.arange(0, WORD_BITS - width + 1, width, dtype=np.uint64)[:, None]
+    return np.vstack([word >> shifts for word in codes.T]) & np.uint64((1 << width) - 1)
 
 
 def _with_digests(embeddings: DataFrame) -> DataFrame:
     """Add a 128-bit `digest` of label and vector, which is null where a row can have no link."""
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    usable = F.isnotnull("vec_id") & F.isnotnull("label") & is_finite & F.exists(vector, lambda v: v != 0)
+    has_direction = is_finite & F.exists(vector, lambda value: value != 0)
+    usable = F.isnotnull("vec_id") & F.isnotnull("label") & has_direction
     halves = (F.xxhash64(F.lit(half), "label", vector).alias(half) for half in ("high", "low"))
     typed = embeddings.select(F.col("vec_id").cast("bigint"), F.col("label").cast("string"), vector)
     return typed.withColumn("digest", F.when(usable, F.struct(*halves)))
 
 
 def _fit_index(
-    nodes: DataFrame, min_cosine: float, recall: float, max_sample: int, tile_rows: int, seed: int
+    nodes: DataFrame,
+    kinds: DataFrame,
+    min_cosine: float,
+    recall: float,
+    max_sample: int,
+    tile_rows: int,
+    seed: int,
 ) -> _Index:
     """Learn the codes, and take the cheapest tables that reach `recall` on trial pairs."""
-    total, longest, usual = nodes.select(F.size("embedding").alias("length")).agg(
-        F.count("*"), F.max("length"), F.mode("length", deterministic=True)
+    size = F.col("count")
+    total, pairs, longest, usual = kinds.agg(
+        F.sum(size), F.sum(F.pow(size, 2)), F.max("length"), F.percentile("length", 0.5, size)
     ).first()
     held = max(16, _COMPONENTS_HELD // (longest or 1))
-    sample = np.eye(2)
+    tile_rows, sample, rivals = min(tile_rows, held), np.eye(2), 0
     if total:
+        rivals = round(pairs / total)
         rows = nodes.select(F.col("node").alias("doc_id"), F.lit("any").alias("label"), "embedding")
         drawn = sample_per_label(rows, {"any": total}, max(16, min(max_sample, held))).toArrow()
-        sample = _directions(drawn.sort_by("doc_id")["embedding"].combine_chunks(), max(2, usual))
+        vectors = drawn.sort_by("doc_id")["embedding"].combine_chunks()
+        sample = _directions(vectors, max(2, math.ceil(usual)))
 
     random = np.random.default_rng(seed)
     # Rotations keep their own examples away from the bits' boundaries, so recall is tried on others.
@@ -202,15 +243,17 @@ def _fit_index(
     max_distance = int(np.bitwise_count(differences).sum(axis=1).max())
 
     options = []
-    for width, count in product(_KEY_WIDTHS, range(1, _CODE_WORDS * WORD_BITS)):
-        if count <= _CODE_WORDS * (WORD_BITS // width):
-            tables = [Table(number, width, total, min(tile_rows, held)) for number in range(count)]
-            index = _Index(quantiser, tables, 0, max_distance)
-            nearest = np.bitwise_count(index.keys(differences)).min(axis=0)
-            options.append(replace(index, radius=int(np.quantile(nearest, recall, method="higher"))))
-    best = min(options, key=lambda index: len(index.tables) * index.tables[0].cost(index.radius))
-    _log.info("%d tables of %d bits, radius %d", len(best.tables), best.tables[0].width, best.radius)
-    return best
+    for width in _KEY_WIDTHS:
+        typical = Table(0, width, bits_for_cells(rivals, tile_rows))
+        nearest = np.minimum.accumulate(np.bitwise_count(_keys(differences, width)))
+        radii = np.quantile(nearest, recall, axis=1, method="higher").tolist()
+        options += [
+            (tables * typical.cost(radius, rivals), tables, width, radius)
+            for tables, radius in enumerate(radii, 1)
+        ]
+    _, tables, width, radius = min(options)
+    _log.info("%d tables of %d bits, radius %d", tables, width, radius)
+    return _Index(quantiser, tables, width, radius, max_distance, total or 0, tile_rows)
 
 
 def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:

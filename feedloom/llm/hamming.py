@@ -43,27 +43,32 @@ def flips(bits: int, count: int) -> np.ndarray:
     return np.array([sum(chosen) for chosen in combinations(powers, count)], np.int64)
 
 
+def bits_for_cells(entries: int, tile_rows: int) -> int:
+    """How many bits spread so many entries over cells of up to half a tile each."""
+    return (2 * entries // tile_rows).bit_length()
+
+
 @dataclass(frozen=True)
 class Table:
-    """The table `number`, which holds `entries` keys of `width` bits, `tile_rows` to a tile."""
+    """The table `number`, with keys of `width` bits, of which up to `cell_bits` name a cell."""
 
     number: int
     width: int
-    entries: int
-    tile_rows: int
+    cell_bits: int
 
     @property
     def inner_bits(self) -> int:
-        """The bits that are searched within a cell. An even cell fills up to half a tile."""
-        return max(0, self.width - (2 * self.entries // self.tile_rows).bit_length())
+        """The bits that are searched within a cell."""
+        return max(0, self.width - self.cell_bits)
 
     def effort(self, radius: int) -> float:
         """The cost of sending one probe and looking it up, without its candidates."""
-        return _ROW_COST * ball_size(self.width - self.inner_bits, radius) + ball_size(self.width, radius)
+        cells = ball_size(self.width - self.inner_bits, radius)
+        return _ROW_COST * cells + ball_size(self.width, radius)
 
-    def cost(self, radius: int) -> float:
+    def cost(self, radius: int, entries: int) -> float:
         """The cost of one entry and one probe, with its candidates if keys are spread evenly."""
-        candidates = self.entries * ball_size(self.width, radius) / 2**self.width
+        candidates = entries * ball_size(self.width, radius) / 2**self.width
         return _ROW_COST + self.effort(radius) + candidates
 
     def route(

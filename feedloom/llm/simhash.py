@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import Forest, connected_components
-from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, flips, tiled
+from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, bits_for_cells, flips, tiled
 from feedloom.llm.relational import Store, intermediate_tables, lookup
 from feedloom.llm.texts import judge_texts
 from feedloom.storage.workspace import materialise
@@ -146,6 +146,7 @@ class _Partition:
 
     bits: np.ndarray
     table: Table
+    entries: int
     near: list[np.ndarray]
 
     def costs(self, bits: np.ndarray) -> np.ndarray:
@@ -157,7 +158,7 @@ class _Partition:
             own = near[:, _number(bits, block)]
             shares = np.array([(shares[: d + 1] * own[d::-1]).sum(axis=0) for d in range(reach)])
         effort = np.array([[self.table.effort(radius)] for radius in range(reach)], float)
-        return np.pad(effort + self.table.entries * shares.cumsum(axis=0), ((1, 0), (0, 0)))
+        return np.pad(effort + self.entries * shares.cumsum(axis=0), ((1, 0), (0, 0)))
 
 
 def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int, store: Store) -> DataFrame:
@@ -191,13 +192,14 @@ def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int, store:
 def _plan(nodes: DataFrame, max_distance: int, tile_rows: int) -> list[_Partition]:
     """Choose the partitions and describe them, from counts over all distinct fingerprints."""
     total = max(1, nodes.count())
+    cell_bits = bits_for_cells(total, tile_rows)
 
     def tables_of(parts: int) -> list[Table]:
-        return [Table(at, width, total, tile_rows) for at, width in enumerate(_widths(parts))]
+        return [Table(at, width, cell_bits) for at, width in enumerate(_widths(parts))]
 
     def even_cost(tables: list[Table]) -> float:
         units = np.array_split(range(max_distance + 1), len(tables))
-        return sum(table.cost(len(share) - 1) for table, share in zip(tables, units))
+        return sum(table.cost(len(share) - 1, total) for table, share in zip(tables, units))
 
     def pair_counts(bits: np.ndarray) -> np.ndarray:
         return bits.T.astype(float) @ bits
@@ -216,7 +218,7 @@ def _plan(nodes: DataFrame, max_distance: int, tile_rows: int) -> list[_Partitio
         for counts in _summed(nodes, histograms)
     )
     return [
-        _Partition(bits, table, [next(near) for _ in _blocks(bits)])
+        _Partition(bits, table, total, [next(near) for _ in _blocks(bits)])
         for bits, table in zip(groups, tables)
     ]
 

@@ -66,7 +66,7 @@ def test_a_hot_group_is_counted_exactly_across_tiles(spark):
     others = unit(random.normal(size=(200, 32)))
     near = at_cosine(np.repeat(others[:1], 150, axis=0), 0.999, random)
     vectors = random.permutation(np.vstack([others, near, np.repeat(near[:2], 40, axis=0), 3 * near[:5]]))
-    labels = random.choice([1, 1, 1, 2], len(vectors)).tolist()
+    labels = random.choice([1] * 20 + [2] * 5 + [3, 4, 5], len(vectors)).tolist()
     found = near_duplicate_vectors(table_of(spark, vectors.tolist(), labels), tile_rows=64)
     assert values(found, *RESULT) == brute_force(vectors, labels)
 
