@@ -56,7 +56,7 @@ class Forest:
 
 
 def _small_stars(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
-    """Point nodes, which come sorted, at the smallest one that each run of links connects them to."""
+    """Point sorted nodes at the smallest one that each run of links connects them to."""
     held = np.empty((2, 0), np.int64)
     for batch in batches:
         held = np.hstack([held, [column.to_numpy() for column in batch.columns]])

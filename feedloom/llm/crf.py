@@ -8,7 +8,7 @@ Many texts form one chain, separated by tokens that cannot be on.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
 
@@ -25,6 +25,14 @@ def features(word: str) -> list[str]:
     return [f"{word} ", *(word[:length] for length in _STEM_LENGTHS if length <= len(word))]
 
 
+def feature_table(words: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct features of some words, and as two indexes each word with each of its own."""
+    names: dict[str, int] = {}
+    lists = [[names.setdefault(name, len(names)) for name in features(word)] for word in words]
+    word_of = np.repeat(np.arange(len(lists)), list(map(len, lists)))
+    return list(names), word_of, np.fromiter(chain.from_iterable(lists), np.int64)
+
+
 @dataclass(frozen=True)
 class Tagger:
     """The weights of a field."""
@@ -40,7 +48,7 @@ class Tagger:
 
 
 def marginals(odds: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward: the probability that each token is on, and that it and the next both are."""
+    """Forward-backward: the chance that each token is on, and that it and the next both are."""
     bond = math.exp(coupling)
     forward = odds * _messages(odds, bond)
     from_behind = _messages(odds[::-1], bond)[::-1]
@@ -61,10 +69,7 @@ def fit_tagger(
 
     words: dict[str, int] = {"": 0}
     word_at = np.array([words.setdefault(word, len(words)) for word, _ in tokens])
-    names: dict[str, int] = {}
-    word_of, feature_of = np.array(
-        [(at, names.setdefault(name, len(names))) for word, at in words.items() for name in features(word)]
-    ).T
+    names, word_of, feature_of = feature_table(words)
     weights, shared = np.zeros(len(names)), np.array([math.log(tags.mean()), 0.0])
 
     def gradients() -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +90,8 @@ def fit_tagger(
 def _messages(odds: np.ndarray, bond: float) -> np.ndarray:
     """The factor by which all earlier tokens change each token's odds.
 
-    The chain is cut into blocks that advance side by side. A first sweep finds what each block makes
-    of whatever enters it, which gives the exact message into each; a second fills them in.
+    The chain is cut into blocks that advance side by side. A first sweep finds what each block
+    makes of whatever enters it, which gives the exact message into each; a second fills them in.
     """
     length = math.isqrt(len(odds)) + 1
     steps = np.pad(odds, (0, -len(odds) % length)).reshape(-1, length).T.copy()

@@ -152,7 +152,8 @@ class _PieceIndex:
         origins: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for doc, place, digest in self._hash_hits(words, firsts):
             for item, start, end in self._pieces.get(digest, ()):
-                if docs[doc][place : place + end - start].tolist() == self._items[item][1][start:end]:
+                piece = self._items[item][1][start:end]
+                if docs[doc][place : place + len(piece)].tolist() == piece:
                     origins[doc][item].add(place - start)
 
         matches: list[list[tuple[int, int, int, int]]] = [[] for _ in docs]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +118,7 @@ class _Index:
         codes = self.quantiser.encode(_directions(batch["embedding"], len(self.quantiser.mean)))
         packed = pa.array(list(map(bytes, codes)), pa.binary())
         kinds, radii = batch["kind"].to_numpy(), np.full(len(batch), self.radius)
-        # The label picks the cell as far as the key need not, and stands above the key's bits there.
+        # The label picks the cell as far as the key need not, and leads the key within it.
         spare_bits = bits_for_cells(self.vectors, self.tile_rows) - cell_bits
         homes, marks = kinds % (1 << spare_bits) << cell_bits, kinds >> 32 << 32
         for number, keys in enumerate(_keys(codes, self.width)[: self.tables]):
@@ -236,7 +236,7 @@ def _fit_index(
         sample = _directions(vectors, max(2, math.ceil(usual)))
 
     random = np.random.default_rng(seed)
-    # Rotations keep their own examples away from the bits' boundaries, so recall is tried on others.
+    # Rotations keep their own examples off the bits' boundaries, so recall is tried on others.
     quantiser = fit_quantiser(sample[::2], _CODE_WORDS, random)
     trials = np.resize(sample[1::2] if len(sample) > 1 else sample, (_TRIAL_PAIRS, sample.shape[1]))
     differences = quantiser.encode(trials) ^ quantiser.encode(_turned(trials, min_cosine, random))

@@ -57,7 +57,7 @@ class ByteNetwork:
         return self._normalised(scores, windows)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Backpropagate through time the mean cross-entropy of all bytes, with a label per window."""
+        """Backpropagate through time the bytes' mean cross-entropy, with a label per window."""
         symbols = _both_ways(windows)
         states, squashed, slack, recalled = map(np.stack, zip(*self._steps(symbols)))
         before = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
@@ -71,7 +71,8 @@ class ByteNetwork:
         from_output = errors.transpose(0, 1, 3, 2) @ self.output
 
         # How each state changes with its three gates' inputs, and with their recurrent parts.
-        reset, update, candidate = (1 + squashed[:, 0]) / 2, (1 + squashed[:, 1]) / 2, squashed[:, 2]
+        reset, update = (1 + squashed[:, 0]) / 2, (1 + squashed[:, 1]) / 2
+        candidate = squashed[:, 2]
         by_input = slack * slack
         by_input[:, 2] *= update
         by_input[:, 1] *= (candidate - before) / 2

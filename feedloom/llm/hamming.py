@@ -112,7 +112,7 @@ class Table:
 
 
 def tiled(routed: DataFrame, tile_rows: int, store: Store) -> DataFrame:
-    """Add the columns of `TILE`. A tile has about `tile_rows` entries and as many probes at most."""
+    """Add the columns of `TILE`. A tile has up to about `tile_rows` entries, and as many probes."""
     is_entry = F.col("radius") == ENTRY
     parts = routed.groupBy("table", "cell").agg(
         F.ceil(F.count_if(is_entry) / tile_rows).alias("entry_parts"),

@@ -174,7 +174,8 @@ def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for every document whether it holds a test item, with up to a fifth of its words edited.
 
-    Returns `doc_id`, `contaminated`, `n_items`, and the `closest_item` with its `distance` in words.
+    Returns `doc_id`, `contaminated`, `n_items`, and the `closest_item` with its `distance` in
+    words.
     """
     docs = read_corpus_table(spark, folder, "documents")
     matches = find_benchmark_items(docs, read_corpus_table(spark, folder, "benchmark"))

@@ -23,7 +23,7 @@ _LEARNING_RATE = 0.04
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network that tells `languages` apart within `window` bytes. Without languages it is None."""
+    """A network that tells `languages` apart within `window` bytes, or None without any."""
 
     languages: tuple[str, ...]
     network: ByteNetwork | None

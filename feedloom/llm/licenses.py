@@ -73,11 +73,11 @@ def scan_licenses(
     Repeated rows are each scanned, and an empty table gives no rows. Other columns pass through,
     null or not.
     """
-    text = F.coalesce("text", F.lit(""))
+    text, rules = F.coalesce("text", F.lit("")), read_rules() if rules is None else rules
     found = F.struct(
         F.regexp_count(text, F.lit(_WORD)).cast("bigint").alias("n_words"),
         _places(text, phrases).alias("places"),
-        let(_matches(text, read_rules() if rules is None else rules), _standing).alias("detections"),
+        let(_matches(text, rules), _standing).alias("detections"),
     )
 
     def summarised(found: Column) -> Column:
@@ -98,10 +98,8 @@ def _places(text: Column, phrases: Mapping[str, str]) -> Column:
             parts = enumerate(phrase.split())
             return reduce(and_, (F.get(words, at + offset) == part for offset, part in parts))
 
-        return F.transform(
-            F.filter(indexes(words), stands_at),
-            lambda at: F.struct(at.cast("bigint").alias("word"), F.lit(phrases[phrase]).alias("label")),
-        )
+        starts, label = F.filter(indexes(words), stands_at), F.lit(phrases[phrase]).alias("label")
+        return F.transform(starts, lambda at: F.struct(at.cast("bigint").alias("word"), label))
 
     def may_hold(lowered: Column, phrase: str) -> Column:
         parts = phrase.split()
@@ -120,6 +118,7 @@ def _places(text: Column, phrases: Mapping[str, str]) -> Column:
 def _matches(text: Column, rules: Sequence[Rule]) -> Column:
     """All matches of the rules whose keyword the text holds, sorted by `start`."""
     records = [{**vars(rule), "regex": rule.regex, "order": at} for at, rule in enumerate(rules)]
+    table = constant(records, _RULES)
     keywords = constant(sorted({rule.keyword for rule in rules}), "array<string>")
 
     def matches_of(rule: Column) -> Column:
@@ -132,7 +131,7 @@ def _matches(text: Column, rules: Sequence[Rule]) -> Column:
         )
 
     def gated(present: Column) -> Column:
-        due = F.filter(constant(records, _RULES), lambda rule: F.array_contains(present, rule["keyword"]))
+        due = F.filter(table, lambda rule: F.array_contains(present, rule["keyword"]))
         return only_if(F.size(present) > 0, F.sort_array(F.flatten(F.transform(due, matches_of))))
 
     return let(F.array_intersect(F.split(F.lower(text), "[^a-z]+"), keywords), gated)

@@ -53,7 +53,7 @@ class Layout:
             raise ValueError("classes must lie between 2 and the capacity")
 
     def piece_lengths(self, tokens: int) -> Iterator[int]:
-        """Cut a document. A piece that fills its share badly gives way to one that fills 1/(k+1)."""
+        """Cut a document. A piece that fills its 1/k badly gives way to one that fills 1/(k+1)."""
         full, rest = divmod(tokens, self.capacity)
         yield from [self.capacity] * full
         while rest:
@@ -143,7 +143,7 @@ def place_pieces(pieces: DataFrame, layout: Layout = Layout()) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame, layout: Layout = Layout(), pad_id: int = 0) -> DataFrame:
-    """One row per sequence: `sequence_id`, `n_tokens`, `doc_ids`, `offsets` and the padded `ids`."""
+    """One row per sequence: `sequence_id`, `n_tokens`, `doc_ids`, `offsets` and padded `ids`."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     grouped = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), parts.alias("parts")

@@ -42,7 +42,7 @@ def fit_quantiser(
 
 
 def learn_rotation(points: np.ndarray, random: np.random.Generator, iterations: int) -> np.ndarray:
-    """Alternate between taking the points' signs and the rotation that brings them closest to those."""
+    """In turn take the points' signs, and the rotation that brings them closest to those."""
     rotation = np.linalg.qr(random.normal(size=(points.shape[1],) * 2))[0]
     for _ in range(iterations):
         # The small pull towards the last rotation settles the directions that no point spans.

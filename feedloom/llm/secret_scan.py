@@ -23,7 +23,9 @@ PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
 REDACTED = "[REDACTED]"
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _MIN_ASSIGNED_LENGTH = 6
 _ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 _HEX = "[0-9a-f]{24,}"
@@ -56,7 +58,8 @@ def fit_markov_models(samples: DataFrame) -> MarkovModels:
     there is nothing to compare, and no token gets any evidence.
     """
     token = F.regexp_replace("token", f"[^{_TOKEN_CHARACTERS}]", "")
-    pairs = samples.select(F.col("is_random").cast("boolean"), F.explode(_pairs(token)).alias("pair"))
+    label = F.col("is_random").cast("boolean")
+    pairs = samples.select(label, F.explode(_pairs(token)).alias("pair"))
     counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
     for is_random, pair, count in pairs.dropna().groupBy("is_random", "pair").count().collect():
         counts[is_random][pair] = count
@@ -166,7 +169,8 @@ def find_secrets(
 def redact_secrets(scanned: DataFrame, replacement: str = REDACTED) -> DataFrame:
     """Replace the `secrets` of `find_secrets` in each `text`. A text without any stays as it is."""
     redacted = replace_spans(F.make_valid_utf8("text"), F.col("secrets"), replacement)
-    return scanned.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
+    text = F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text"))
+    return scanned.withColumn("text", text)
 
 
 def _assigned_values(text: Column) -> Column:
@@ -200,7 +204,7 @@ def _pairs(token: Column) -> Column:
 
 
 def _transitions(counts: Mapping[int, int]) -> list[float]:
-    """P(second | first) for each pair. Rare pairs lean on how often their classes follow each other."""
+    """P(second | first) for each pair. Rare pairs lean on the counts of their classes."""
     pairs = [(first, second) for first in _ALPHABET for second in _ALPHABET]
     after_character, after_class, class_pairs = Counter(), Counter(), Counter()
     for number, count in counts.items():
@@ -210,7 +214,8 @@ def _transitions(counts: Mapping[int, int]) -> list[float]:
         class_pairs[_CLASS_OF[first], _CLASS_OF[second]] += count
 
     def by_class(source: str, target: str) -> float:
-        return (class_pairs[source, target] + 1) / (after_class[source] + len(_CLASSES)) / len(target)
+        share = (class_pairs[source, target] + 1) / (after_class[source] + len(_CLASSES))
+        return share / len(target)
 
     return [
         (counts.get(number, 0) + _SMOOTHING * by_class(_CLASS_OF[first], _CLASS_OF[second]))

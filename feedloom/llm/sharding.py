@@ -31,7 +31,9 @@ def links_within_groups(docs: DataFrame, group: str) -> DataFrame:
     return linked.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id")
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_sweeps: int = 12) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, links: DataFrame, shards: int, max_sweeps: int = 12
+) -> DataFrame:
     """One row per document: `doc_id`, its `shard`, and its `slot` there, gapless from 0.
 
     The shards' row counts are at most one apart. Neighbours never move at once, so each move cuts
@@ -59,7 +61,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_sweeps: in
         room = [most - held for most, held in zip(capacity, load)]
 
         in_turn = (F.col("position") % shards).cast("int").alias("shard")
-        placed = store(with_position(nodes.where(is_linked), ["node"]).select(*nodes.columns, in_turn))
+        lined_up = with_position(nodes.where(is_linked), ["node"])
+        placed = store(lined_up.select(*nodes.columns, in_turn))
         for sweep in range(max_sweeps):
             wishes = store(_wishes(placed, edges, room, sweep))
             if wishes.isEmpty():
@@ -80,7 +83,9 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_sweeps: in
         return materialise(slotted.union(filling).toDF("doc_id", "shard", "slot"), "shards")
 
 
-def grant_moves(demand: Mapping[Route, int], room: Sequence[int]) -> tuple[dict[Route, int], list[int]]:
+def grant_moves(
+    demand: Mapping[Route, int], room: Sequence[int]
+) -> tuple[dict[Route, int], list[int]]:
     """How many documents may go from one shard to another, and the room that this leaves.
 
     Equal numbers may always swap. Further moves need room, which others may have just vacated.
@@ -121,7 +126,8 @@ def _nodes(docs: DataFrame, edges: DataFrame) -> DataFrame:
     """Each document once, with the `salts` of its edges."""
     known = docs.select(F.col("doc_id").alias("node"), F.lit(None).alias("salt")).dropna("all")
     grouped = known.union(edges.select("node", "salt")).groupBy("node")
-    nodes = grouped.agg(F.collect_set("salt").alias("salts"), F.bool_or(F.isnull("salt")).alias("known"))
+    is_known = F.bool_or(F.isnull("salt")).alias("known")
+    nodes = grouped.agg(F.collect_set("salt").alias("salts"), is_known)
     return nodes.where("known").drop("known")
 
 
@@ -157,7 +163,8 @@ def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     told = _tell_neighbours(wishes, edges, "priority")
     rivals = told.groupBy("node").agg(F.max("priority").alias("rival"))
     leads = F.col("rival").isNull() | (F.col("priority") > F.col("rival"))
-    return wishes.join(rivals, "node", "left").where(leads).select("node", "shard", "target", "gain")
+    unopposed = wishes.join(rivals, "node", "left").where(leads)
+    return unopposed.select("node", "shard", "target", "gain")
 
 
 def _within(movers: DataFrame, quotas: Mapping[Route, int]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Group near copies by SimHash (Charikar, 2002), searched by the generalised pigeonhole principle.
 
-If two fingerprints differ in at most d bits, and m partitions of the bits get thresholds that add up
-to d - m + 1, then some partition differs by no more than its threshold (Qin et al., 2018). The
+If two fingerprints differ in at most d bits, and m partitions of the bits get thresholds that add
+up to d - m + 1, then some partition differs by no more than its threshold (Qin et al., 2018). The
 thresholds may be unequal, and -1 leaves a partition out. Each fingerprint picks its own, so as to
 stay away from the partitions in which it has many look-alikes. The search is exact.
 """
@@ -89,15 +89,13 @@ def group_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 16
     with intermediate_tables(prints.sparkSession) as store:
         first = F.min("doc_id").alias("first_id")
         nodes = store(prints.groupBy(F.col("fingerprint").alias("node")).agg(first))
-        members = connected_components(_spanning_links(nodes, max_distance, tile_rows, store), store)
+        links = _spanning_links(nodes.select("node"), max_distance, tile_rows, store)
+        members = nodes.join(connected_components(links, store), "node", "left")
 
-        rooted = nodes.join(members, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
-        rooted = store(rooted)
+        rooted = store(members.withColumn("component", F.coalesce("component", "node")))
         names = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = lookup(rooted, names, "component", "node")
-        named = materialise(named.select(F.col("node").alias("fingerprint"), "component_id"), "groups")
+        named = lookup(rooted, names, "component", "node").withColumnRenamed("node", "fingerprint")
+        named = materialise(named.select("fingerprint", "component_id"), "groups")
     return lookup(prints, named, "fingerprint", "doc_id").select(*prints.columns, "component_id")
 
 
@@ -150,7 +148,7 @@ class _Partition:
     near: list[np.ndarray]
 
     def costs(self, bits: np.ndarray) -> np.ndarray:
-        """(threshold + 1, fingerprint): the effort and the candidates, if blocks are independent."""
+        """(threshold + 1, fingerprint): effort and candidates, if the blocks are independent."""
         reach = len(self.near[0])
         shares = np.zeros((reach, len(bits)))
         shares[0] = 1
@@ -162,8 +160,8 @@ class _Partition:
 
 
 def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int, store: Store) -> DataFrame:
-    """Links that connect the same fingerprints as all close pairs do, at most one per row of a tile."""
-    partitions = _plan(nodes.select("node"), max_distance, tile_rows)
+    """Links that connect what all close pairs connect, at most one for each row of a tile."""
+    partitions = _plan(nodes, max_distance, tile_rows)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +182,7 @@ def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int, store:
         linked = distinct != distinct[forest.roots]
         return pa.table({"node": distinct[linked], "other": distinct[forest.roots[linked]]})
 
-    routed = nodes.select("node").repartition("node").mapInArrow(route, f"node bigint, {ROUTE_SCHEMA}")
+    routed = nodes.repartition("node").mapInArrow(route, f"node bigint, {ROUTE_SCHEMA}")
     tiles = tiled(routed, tile_rows, store).groupBy(*TILE)
     return tiles.applyInArrow(verify, "node bigint, other bigint")
 
@@ -224,7 +222,7 @@ def _plan(nodes: DataFrame, max_distance: int, tile_rows: int) -> list[_Partitio
 
 
 def _summed(nodes: DataFrame, count: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up an array of fixed size that `count` makes of the bits of each batch of fingerprints."""
+    """Add up the arrays of fixed size that `count` makes of the bits of each batch."""
     sums = count(np.zeros((0, BITS), np.uint8)).astype(np.int64)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once however often, or inside whatever loop, it is used."""
+    """`use(value)`, with `value` computed once however often it is used, even inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
@@ -76,10 +76,9 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
             F.array_append(F.transform(spans, lambda span: span["start"]), F.size(characters)),
             lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")),
         )
-        real = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | (at == 0) | (at == F.size(spans)))
+        real = F.filter(gaps, lambda gap, at: (gap["length"] > 0) | at.isin(0, F.size(spans)))
         return F.transform(
             real, lambda gap: F.array_join(F.slice(characters, gap["start"] + 1, gap["length"]), "")
         )
 
-    replaced = F.array_join(let(F.split(text, ""), between), replacement)
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    return F.array_join(let(F.split(text, ""), between), replacement)

@@ -25,7 +25,8 @@ def whole_tokens(vocabulary: Vocabulary) -> frozenset[bytes]:
     is encoded once.
     """
     strings = vocabulary.strings()
-    return frozenset(word for word, ids in zip(strings, vocabulary.encode(strings)) if len(ids) == 1)
+    encoded = zip(strings, vocabulary.encode(strings))
+    return frozenset(word for word, ids in encoded if len(ids) == 1)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:

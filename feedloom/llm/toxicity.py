@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.crf import Tagger, features, fit_tagger, marginals
+from feedloom.llm.crf import Tagger, feature_table, fit_tagger, marginals
 from feedloom.llm.descent import descend
 from feedloom.llm.relational import sample_per_label
 from feedloom.llm.texts import Columns, decode
@@ -72,7 +72,8 @@ def fit_toxicity_model(
         tags = [_marked(text, row["spans"] or ()) for text, row in zip(texts, sample)]
     else:
         telling = _telling_words(words, toxic)
-        tags = [[bad and word in telling for word in own] for own, bad in zip(words, toxic.tolist())]
+        lexicons = (telling if is_toxic else () for is_toxic in toxic)
+        tags = [[word in known for word in own] for own, known in zip(words, lexicons)]
 
     tagger = fit_tagger(_passages(words, tags))
     if not tagger.weights:
@@ -147,16 +148,14 @@ def _telling_words(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
     in_toxic = toxic[owners]
     if in_toxic.all() or not in_toxic.any():
         return set()
-    by_word = np.array([np.bincount(tokens[side], minlength=len(numbers)) for side in (~in_toxic, in_toxic)])
-
-    names: dict[str, int] = {}
-    feature_lists = [[names.setdefault(name, len(names)) for name in features(word)] for word in numbers]
-    feature_of = np.fromiter(chain.from_iterable(feature_lists), np.int64)
-    word_of = np.repeat(np.arange(len(numbers)), list(map(len, feature_lists)))
+    sides = tokens[~in_toxic], tokens[in_toxic]
+    by_word = np.array([np.bincount(side, minlength=len(numbers)) for side in sides])
+    _, word_of, feature_of = feature_table(numbers)
     counts = np.array([np.bincount(feature_of, side[word_of]) for side in by_word])
 
     shares = by_word.sum(axis=1, keepdims=True) / by_word.sum()
-    surprise = 2 * (counts * np.log(counts.clip(min=1e-9) / (shares * counts.sum(axis=0)))).sum(axis=0)
+    expected = shares * counts.sum(axis=0)
+    surprise = 2 * (counts * np.log(counts.clip(min=1e-9) / expected)).sum(axis=0)
     rates, word_rates = counts / shares, by_word / shares
     telling = (surprise >= _MIN_SIGNIFICANCE) & (rates[1] >= _MIN_LIFT * rates[0])
     chosen = (np.bincount(word_of, telling[feature_of]) > 0) & (word_rates[1] > word_rates[0])
@@ -170,7 +169,8 @@ def _passages(docs: list[list[str]], tags: list[list[bool]]) -> list[list[tuple[
             part = slice(first, first + _PASSAGE_WORDS)
             (with_toxic if any(own[part]) else without).append((words, own, part))
     stride = max(1, len(without) // max(1, len(with_toxic)))
-    return [list(zip(words[part], own[part])) for words, own, part in with_toxic + without[::stride]]
+    chosen = with_toxic + without[::stride]
+    return [list(zip(words[part], own[part])) for words, own, part in chosen]
 
 
 def _tagged(odds: np.ndarray, bounds: np.ndarray, tagger: Tagger) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +188,7 @@ def _summaries(chances: np.ndarray, firsts: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(summaries: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression with a slight L2 penalty, in which more toxic words never lower a score."""
+    """Logistic regression with a slight L2 penalty, in which toxic words never lower a score."""
     weights = np.zeros(summaries.shape[1])
 
     def gradients() -> tuple[np.ndarray]:

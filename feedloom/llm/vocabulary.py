@@ -88,7 +88,9 @@ class PieceVocabulary:
         """Cut each text at places that no token crosses."""
         spaced = pc.replace_substring(texts, self._MARK, " ") if self._cuts else texts
         led = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(spaced, 0, 0, " "))
-        return cut_between(led, lambda left, right: self._cuts & (left != _SPACE) & (right == _SPACE))
+        if not self._cuts:
+            return _uncut(led)
+        return cut_between(led, lambda left, right: (left != _SPACE) & (right == _SPACE))
 
     def encode(self, pre_tokens: Sequence[bytes]) -> Iterator[list[int]]:
         """The ids of each pre-token, without added special tokens."""
@@ -177,7 +179,8 @@ class JsonVocabulary:
 
 
 def _before_spaces(texts: pa.Array) -> pa.ListArray:
-    return cut_between(texts, lambda left, right: (_SPACE < left) & (left < 127) & (right == _SPACE))
+    """Cut before each space that follows visible ASCII."""
+    return cut_between(texts, lambda one, then: (one > _SPACE) & (one < 127) & (then == _SPACE))
 
 
 def _uncut(texts: pa.Array) -> pa.ListArray:

@@ -49,8 +49,8 @@ class WordJudge:
         """Judge the texts, slice by slice."""
         parts, width = slices(texts), np.dtype(self.dtype).itemsize
         distinct, occurrences = _distinct_words(list(map(self.cut, parts)))
-        batches = (self.translate(words.to_pylist()) for words in slices(distinct, _TRANSLATED_BYTES))
-        translations = pa.array(chain.from_iterable(batches), pa.binary())
+        batches = (words.to_pylist() for words in slices(distinct, _TRANSLATED_BYTES))
+        translations = pa.array(chain.from_iterable(map(self.translate, batches)), pa.binary())
         for part, (words, firsts) in zip(parts, occurrences):
             data, bounds = flattened(translations.take(words))
             yield self.judge(part, data.view(self.dtype), bounds[firsts] // width)
@@ -116,4 +116,5 @@ def _distinct_words(
     encoded = pa.chunked_array([pa.array([b""]), *words]).dictionary_encode().chunks
     indexes = np.concatenate([chunk.indices.to_numpy() for chunk in encoded])[1:]
     by_part = np.split(indexes, np.cumsum(list(map(len, words))))
-    return encoded[0].dictionary, [(own, part.offsets.to_numpy()) for own, part in zip(by_part, parts)]
+    firsts = [part.offsets.to_numpy() for part in parts]
+    return encoded[0].dictionary, list(zip(by_part, firsts))

@@ -43,13 +43,15 @@ def documents(spark, texts, langs=None, ids=None):
 
 
 def odd_documents(spark):
-    """`ODD_TEXTS` under their indexes, one row twice and one without an id, with clashing columns."""
+    """`ODD_TEXTS` by index, one row twice and one without an id, with clashing columns."""
     docs = documents(spark, [*ODD_TEXTS, "a", "no id"], ids=[*range(len(ODD_TEXTS)), 4, None])
     return with_clashing_columns(docs)
 
 
 def with_clashing_columns(rows):
-    return rows.withColumns({name: F.lit("own") for name in CLASHING_NAMES if name not in rows.columns})
+    return rows.withColumns(
+        {name: F.lit("own") for name in CLASHING_NAMES if name not in rows.columns}
+    )
 
 
 def judged_odd_rows(spark, operator):
@@ -63,14 +65,17 @@ def judged_odd_rows(spark, operator):
     rows = dicts(operator(docs))
     kept = [name for name in docs.columns if name not in added]
     assert list(rows[0]) == kept + added
-    before, after = (Counter(tuple(map(row.get, kept)) for row in side) for side in (dicts(docs), rows))
+    before, after = (
+        Counter(tuple(map(row.get, kept)) for row in side) for side in (dicts(docs), rows)
+    )
     assert before == after
     return rows
 
 
 def prose(seed, words, syllables=("ta", "ne", "ri", "so", "lu", "mi", "ka", "de", "po", "ven")):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    drawn = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def components_of(nodes, links):
@@ -89,4 +94,6 @@ def without_python():
     with recorded_writes() as frames:
         yield frames
     for plan in map(physical_plan, frames):
-        assert not any(step in plan for step in ("EvalPython", "InPandas", "InArrow", "ExistingRDD"))
+        assert not any(
+            step in plan for step in ("EvalPython", "InPandas", "InArrow", "ExistingRDD")
+        )

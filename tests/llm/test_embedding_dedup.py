@@ -46,14 +46,20 @@ def test_the_learned_rotation_lowers_the_quantisation_error_and_bits_are_balance
     assert np.abs(points @ learned).sum() > np.abs(points @ first).sum()
 
     codes = fit_quantiser(points + 5, 2, np.random.default_rng(2)).encode(points + 5)
-    assert np.unpackbits(codes.view(np.uint8), axis=1).mean(axis=0) == pytest.approx([0.5] * 128, abs=0.05)
+    assert np.unpackbits(codes.view(np.uint8), axis=1).mean(axis=0) == pytest.approx(
+        [0.5] * 128, abs=0.05
+    )
 
 
 @pytest.mark.parametrize(("length", "offset"), [(64, 0.0), (200, 1.0)], ids=["even", "in a cone"])
-def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark, length, offset):
+def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(
+    spark, length, offset
+):
     random = np.random.default_rng(3)
     bases = unit(random.normal(size=(800, length)) + offset)
-    vectors = np.vstack([bases, at_cosine(bases[:500], 0.9301, random), at_cosine(bases[500:], 0.9299, random)])
+    vectors = np.vstack(
+        [bases, at_cosine(bases[:500], 0.9301, random), at_cosine(bases[500:], 0.9299, random)]
+    )
     found = near_duplicate_vectors(table_of(spark, vectors.tolist(), [1] * 1600), max_sample=500)
     links = np.array([count for _, count in values(found, "vec_id", "n_links")])
     exact = np.array([count for _, count, *_ in brute_force(vectors, [1] * 1600)])
@@ -65,7 +71,9 @@ def test_a_hot_group_is_counted_exactly_across_tiles(spark):
     random = np.random.default_rng(4)
     others = unit(random.normal(size=(200, 32)))
     near = at_cosine(np.repeat(others[:1], 150, axis=0), 0.999, random)
-    vectors = random.permutation(np.vstack([others, near, np.repeat(near[:2], 40, axis=0), 3 * near[:5]]))
+    vectors = random.permutation(
+        np.vstack([others, near, np.repeat(near[:2], 40, axis=0), 3 * near[:5]])
+    )
     labels = random.choice([1] * 20 + [2] * 5 + [3, 4, 5], len(vectors)).tolist()
     found = near_duplicate_vectors(table_of(spark, vectors.tolist(), labels), tile_rows=64)
     assert values(found, *RESULT) == brute_force(vectors, labels)

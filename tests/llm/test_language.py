@@ -30,7 +30,9 @@ def model(spark):
 
 def test_backpropagation_through_time_matches_finite_differences():
     random = np.random.default_rng(0)
-    network = ByteNetwork(*(array.astype(float) for array in ByteNetwork.untrained(3, 2, random).weights))
+    network = ByteNetwork(
+        *(array.astype(float) for array in ByteNetwork.untrained(3, 2, random).weights)
+    )
     windows, labels = random.integers(3, size=(6, 4)), np.array([0, 1, 1, 0])
     windows[4:, 0] = PADDING
 
@@ -71,19 +73,27 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
 
 def test_the_partitioning_of_the_examples_does_not_change_the_model(spark):
     docs = examples(spark)
-    one, other = (fit_language_model(own, max_examples=12, steps=2) for own in (docs, docs.repartition(5)))
+    one, other = (
+        fit_language_model(own, max_examples=12, steps=2) for own in (docs, docs.repartition(5))
+    )
     assert all(map(np.array_equal, one.network.weights, other.network.weights))
 
 
 @pytest.mark.parametrize("texts", [[], ["no label here"]])
 def test_without_labels_every_text_is_undetermined(spark, texts):
-    labelled = identify_languages(documents(spark, ["word"]), fit_language_model(documents(spark, texts)))
+    labelled = identify_languages(
+        documents(spark, ["word"]), fit_language_model(documents(spark, texts))
+    )
     assert values(labelled, "lang_pred", "score") == [("und", 0)]
 
 
 def test_the_job_is_accurate_on_held_out_documents(spark, sample_dir):
-    langs = dict(zip(*run_sql(sample_dir, "SELECT doc_id, lang FROM documents").to_pydict().values()))
+    langs = dict(
+        zip(*run_sql(sample_dir, "SELECT doc_id, lang FROM documents").to_pydict().values())
+    )
     rows = dicts(jobs.document_languages(spark, sample_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(langs)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
-    assert np.mean([row["lang_pred"] == langs[row["doc_id"]] for row in rows if row["held_out"]]) > 0.97
+    assert np.mean(
+        [row["lang_pred"] == langs[row["doc_id"]] for row in rows if row["held_out"]]
+    ) > 0.97

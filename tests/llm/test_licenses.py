@@ -45,15 +45,15 @@ def detections_in(text, rules):
         for order, rule in enumerate(rules)
         for match in re.finditer(rule.regex, text, re.ASCII)
     ]
-    return sorted(
-        (start, end, label, priority)
-        for start, end, label, priority, order in found
-        if not any(
-            (rank > priority and low < end and start < high)
-            or (rank == priority and low <= start and end <= high and (low, -high, nth) < (start, -end, order))
-            for low, high, _, rank, nth in found
-        )
-    )
+
+    def is_beaten(start, end, _, priority, order):
+        stronger = [(low, high) for low, high, _, rank, _ in found if rank > priority]
+        equal = [(low, -high, nth) for low, high, _, rank, nth in found if rank == priority]
+        covering = [other for other in equal if other[0] <= start and end <= -other[1]]
+        is_overlapped = any(low < end and start < high for low, high in stronger)
+        return is_overlapped or min(covering) != (start, -end, order)
+
+    return sorted(match[:4] for match in found if not is_beaten(*match))
 
 
 def alternatives(pattern):
@@ -83,10 +83,16 @@ def test_gating_and_suppression_give_what_running_everything_gives(spark, own_ru
     if own_rules:
         fragments = ["a", "b", "c"]
         phrases = [chance.choices(fragments, k=chance.randint(1, 4)) for _ in range(25)]
-        rules = [Rule(f"r{n}", chance.randint(1, 3), own[0], " ".join(own)) for n, own in enumerate(phrases)]
+        rules = [
+            Rule(f"r{n}", chance.randint(1, 3), own[0], " ".join(own)) for n, own in enumerate(
+                phrases
+            )
+        ]
     texts = [" ".join(fragments), *(" ".join(chance.choices(fragments, k=40)) for _ in range(20))]
     for row in dicts(scan_licenses(documents(spark, texts), rules)):
-        assert [tuple(found.values()) for found in row["detections"]] == detections_in(row["text"], rules)
+        assert [tuple(found.values()) for found in row["detections"]] == detections_in(
+            row["text"], rules
+        )
 
 
 def test_base_phrases_are_counted_in_ascii_words_and_are_never_suppressed(spark):

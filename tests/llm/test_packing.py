@@ -48,7 +48,9 @@ def test_each_class_fills_its_sequences_with_a_fixed_count_in_any_row_order(spar
     lengths = [60] * 3 + [40] * 41 + [34] * 4 + [26] * 31 + [7] * 100
     rows = [{"doc_id": n, "start": 0, "length": length} for n, length in enumerate(lengths)]
     schema, layout = "doc_id bigint, start bigint, length bigint", Layout(100, classes=5)
-    placed, again = (dicts(place_pieces(frame(spark, own, schema), layout)) for own in (rows, rows[::-1]))
+    placed, again = (
+        dicts(place_pieces(frame(spark, own, schema), layout)) for own in (rows, rows[::-1])
+    )
     assert sorted(map(str, placed)) == sorted(map(str, again))
 
     classes = Counter(
@@ -61,7 +63,9 @@ def test_each_class_fills_its_sequences_with_a_fixed_count_in_any_row_order(spar
 
 def test_odd_documents_come_back_whole_from_their_sequences(spark):
     docs, layout = odd_documents(spark), Layout(512, classes=8)
-    placed = place_pieces(cut_documents(docs, tokenizer_path(jobs.PACKING_TOKENIZER), 2, layout), layout)
+    placed = place_pieces(
+        cut_documents(docs, tokenizer_path(jobs.PACKING_TOKENIZER), 2, layout), layout
+    )
     sequences = sequences_of(dicts(placed), 512)
     originals = dicts(docs)
     ids = dict(zip((row["doc_id"] for row in originals), ids_of(row["text"] for row in originals)))
@@ -72,7 +76,8 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
         assert packed[sequence["n_tokens"] :].tolist() == [7] * (512 - sequence["n_tokens"])
         for piece in sequences.pop(sequence["sequence_id"]):
             part = slice(piece["start"], piece["start"] + piece["length"])
-            assert (packed[piece["offset"] :][: piece["length"]] == ids[piece["doc_id"]][part]).all()
+            stored = packed[piece["offset"] :][: piece["length"]]
+            assert (stored == ids[piece["doc_id"]][part]).all()
             covered[piece["doc_id"]][part] += 1
     copies = Counter(row["doc_id"] for row in originals)
     assert all((covered[doc_id] == count).all() for doc_id, count in copies.items())

@@ -8,7 +8,13 @@ import corpus_pipeline
 from feedloom.llm.jobs import PACKING_TOKENIZER
 from feedloom.llm.vocabulary import tokenizer_path
 from feedloom.storage.workspace import materialise
-from tests.llm.support import DOCUMENT_SCHEMA, documents, odd_documents, prose, with_clashing_columns
+from tests.llm.support import (
+    DOCUMENT_SCHEMA,
+    documents,
+    odd_documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import dicts, values, write_file
 
 ITEM = prose(77, 25)
@@ -29,7 +35,11 @@ ID = {name: doc_id for doc_id, name in enumerate(CASES)}
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    write_file(tmp_path / "benchmark.parquet", [{"item_id": 1, "text": ITEM}], "item_id bigint, text string")
+    write_file(
+        tmp_path / "benchmark.parquet", [
+            {"item_id": 1, "text": ITEM}
+        ], "item_id bigint, text string"
+    )
     write_file(tmp_path / "documents.parquet", [], DOCUMENT_SCHEMA)
     return str(tmp_path)
 
@@ -55,7 +65,9 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
     tokenizer = Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
     pieces = values(pack(spark, docs, folder), "doc_id", "start", "ids")
     packed = np.frombuffer(b"".join(piece[2] for piece in pieces), "<u4").tolist()
-    assert packed == [token for row in survivors for token in (*tokenizer.encode(row["text"]).ids, 2)]
+    assert packed == [
+        token for row in survivors for token in (*tokenizer.encode(row["text"]).ids, 2)
+    ]
 
 
 def test_without_any_language_label_texts_with_a_letter_stay(spark, folder):

@@ -19,7 +19,9 @@ from feedloom.llm.secret_scan import (
 from tests.llm.support import documents, judged_odd_rows, odd_documents, prose, without_python
 from tests.support import dicts, frame, run_sql, values
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 PATTERNS = ((ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24))
 SAMPLE_SCHEMA = "token string, is_random boolean"
 
@@ -43,8 +45,9 @@ def models(spark):
 def test_patterns_match_leftmost_and_in_code_points(spark, models):
     chance = random.Random(4)
     fragments = [
-        *("token", "PassWord", "api_key", "APIKEY", "to\N{KELVIN SIGN}en", "ſecret", "token:", "=", ": "),
-        *('"', "'", " ", "\n", "😀", "é", "AKIA", "ABCDEFGH", "0123456789ab", "0123456789a", "x.y"),
+        *("token", "PassWord", "api_key", "APIKEY", "to\N{KELVIN SIGN}en", "ſecret", "token:"),
+        *("=", ": ", '"', "'", " "),
+        *("\n", "😀", "é", "AKIA", "ABCDEFGH", "0123456789ab", "0123456789a", "x.y"),
     ]
     texts = ["".join(chance.choices(fragments, k=60)) for _ in range(150)]
     texts += ["token:token: abcdefg", "token=abcdef é " * 5000]
@@ -61,11 +64,8 @@ def test_held_out_random_strings_are_told_from_held_out_identifiers(spark, model
     alphabets = [string.ascii_letters + string.digits, string.ascii_uppercase + "234567"] * 100
     keys = ["".join(chance.choices(alphabet, k=32)) for alphabet in alphabets]
     phrases = [prose(seed, 7) for seed in range(1000, 1100)]
-    names = [
-        name
-        for words in phrases
-        for name in (words.title().replace(" ", ""), words.upper().replace(" ", "_"), words.replace(" ", "/"))
-    ]
+    styles = ((str.title, ""), (str.upper, "_"), (str.lower, "/"))
+    names = [case(words).replace(" ", joint) for words in phrases for case, joint in styles]
     scanned = find_secrets(documents(spark, [*keys, *names, "-" * 80, "4000123412341234"]), models)
     flagged = values(scanned.where(F.size("secrets") > 0), "doc_id")
     assert len(flagged) >= 0.98 * len(keys)
@@ -74,9 +74,13 @@ def test_held_out_random_strings_are_told_from_held_out_identifiers(spark, model
 
 def test_the_evidence_follows_the_labelled_samples(spark):
     labelled = [("abababab", True), ("aaaa é bbbb", False), (None, True), ("", False), ("ba", None)]
-    samples = frame(spark, [{"token": t, "is_random": label} for t, label in labelled] * 20, SAMPLE_SCHEMA)
+    samples = frame(
+        spark, [{"token": t, "is_random": label} for t, label in labelled] * 20, SAMPLE_SCHEMA
+    )
     tokens = documents(spark, ["aaabbb", "a", "bababa"])
-    evidence = values(tokens, "doc_id", fit_markov_models(samples).evidence(F.col("text")).alias("bits"))
+    evidence = values(
+        tokens, "doc_id", fit_markov_models(samples).evidence(F.col("text")).alias("bits")
+    )
     assert evidence[0][1] < evidence[1][1] == 0 < evidence[2][1]
     assert not any(fit_markov_models(samples.where("is_random")).pair_bits)
 
@@ -84,7 +88,9 @@ def test_the_evidence_follows_the_labelled_samples(spark):
 def test_odd_and_empty_corpora_can_be_learned_from_and_scanned(spark):
     assert not any(fit_markov_models(samples_from_corpus(documents(spark, []))).pair_bits)
     own = fit_markov_models(samples_from_corpus(odd_documents(spark)))
-    assert not any(row["secrets"] for row in judged_odd_rows(spark, lambda docs: find_secrets(docs, own)))
+    assert not any(
+        row["secrets"] for row in judged_odd_rows(spark, lambda docs: find_secrets(docs, own))
+    )
 
 
 def test_overlapping_secrets_are_redacted_once_and_leave_none(spark, models):

@@ -8,7 +8,13 @@ from hypothesis import given, settings, strategies
 
 from feedloom.llm import jobs
 from feedloom.llm.sharding import assign_shards, grant_moves, links_within_groups
-from tests.llm.support import ODD_TEXTS, documents, odd_documents, with_clashing_columns, without_python
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    odd_documents,
+    with_clashing_columns,
+    without_python,
+)
 from tests.support import dicts, frame, run_sql
 
 ROUTES = strategies.tuples(*[strategies.integers(0, 3)] * 2).filter(lambda ends: ends[0] != ends[1])
@@ -21,7 +27,9 @@ def links_of(spark, pairs):
 
 def shard_of(rows, shards):
     """Each document's shard, once the shards are seen to be even and their slots gapless."""
-    slots = [sorted(row["slot"] for row in rows if row["shard"] == shard) for shard in range(shards)]
+    slots = [
+        sorted(row["slot"] for row in rows if row["shard"] == shard) for shard in range(shards)
+    ]
     assert all(own == list(range(len(own))) for own in slots)
     assert max(map(len, slots)) - min(map(len, slots)) <= 1
     assert sum(map(len, slots)) == len(rows) == len({row["doc_id"] for row in rows})
@@ -81,7 +89,9 @@ def test_the_job_keeps_equal_texts_together_natively(spark, sample_dir):
     with without_python() as frames:
         frames.append(jobs.document_shards(spark, sample_dir))
     rows = dicts(frames[-1])
-    shards, by_id, homes = shard_of(rows, 16), {row["doc_id"]: row for row in rows}, defaultdict(set)
+    shards, by_id, homes = shard_of(rows, 16), {row["doc_id"]: row for row in rows}, defaultdict(
+        set
+    )
     for doc in run_sql(sample_dir, "FROM documents").to_pylist():
         row, text = by_id.pop(doc["doc_id"]), doc["text"].encode()
         assert (row["size"], row["text_crc32"]) == (len(text) + 1, zlib.crc32(text))

@@ -43,15 +43,20 @@ def test_a_bit_is_set_by_a_strict_majority_of_shingles(width):
 
 
 def test_thresholds_are_the_cheapest_that_the_pigeonhole_principle_allows():
-    costs = np.pad(np.random.default_rng(1).random((3, 5, 50)).cumsum(axis=1), ((0, 0), (1, 0), (0, 0)))
+    costs = np.pad(
+        np.random.default_rng(1).random((3, 5, 50)).cumsum(axis=1), ((0, 0), (1, 0), (0, 0))
+    )
     allowed = [own for own in product(range(-1, 5), repeat=3) if sum(own) == 4 - 3 + 1]
     for nth, chosen in enumerate(allocate_thresholds(costs).T):
-        assert tuple(chosen) == min(allowed, key=lambda own: costs[range(3), np.add(own, 1), nth].sum())
+        assert tuple(chosen) == min(
+            allowed, key=lambda own: costs[range(3), np.add(own, 1), nth].sum()
+        )
 
 
 def test_correlated_bits_share_a_partition():
     chance = np.random.default_rng(2)
-    bits = chance.integers(2, size=(2000, 4))[:, np.arange(64) % 4] ^ (chance.random((2000, 64)) < 0.2)
+    noise = chance.random((2000, 64)) < 0.2
+    bits = chance.integers(2, size=(2000, 4))[:, np.arange(64) % 4] ^ noise
     partitions = group_correlated_bits(bits.T @ bits, len(bits), 4)
     assert sorted(map(sorted, partitions)) == [list(range(first, 64, 4)) for first in range(4)]
 
@@ -93,7 +98,9 @@ def test_components_are_found_when_no_task_can_hold_one(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     with intermediate_tables(session) as store:
-        members = connected_components(frame(session, rows, "a int, b int"), store, links_at_once=16)
+        members = connected_components(
+            frame(session, rows, "a int, b int"), store, links_at_once=16
+        )
         found = values(members, "node", "component")
     expected = components_of({node for link in links for node in link}, links)
     assert found == sorted((node, root) for node, root in expected.items() if node != root)

@@ -17,7 +17,9 @@ from tests.support import dicts, run_sql, values
 
 FILES = ("piece_bpe_32k.model", "word_bpe_49k.json", "byte_bpe_50k.json")
 FRAGMENTS = strategies.one_of(
-    strategies.sampled_from([" ", " ", "  ", "\n", "▁", ".", ",", "'s", "the", "Été", "<|endoftext|>"]),
+    strategies.sampled_from(
+        [" ", " ", "  ", "\n", "▁", ".", ",", "'s", "the", "Été", "<|endoftext|>"]
+    ),
     strategies.text(strategies.characters(max_codepoint=0x36F), max_size=4),
     strategies.text(max_size=2),
 )
@@ -78,7 +80,9 @@ def test_an_unknown_kind_of_file_is_refused():
 
 
 def test_the_job_counts_every_document(spark, sample_dir):
-    counted = {row.pop("doc_id"): row for row in dicts(jobs.document_token_counts(spark, sample_dir))}
+    counted = {
+        row.pop("doc_id"): row for row in dicts(jobs.document_token_counts(spark, sample_dir))
+    }
     for doc in run_sql(sample_dir, "FROM documents").to_pylist():
         tokens = len(library_encoder(FILES[0])(doc["text"]))
         row = counted.pop(doc["doc_id"])

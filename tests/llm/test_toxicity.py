@@ -20,7 +20,9 @@ LABEL_SCHEMA = "doc_id bigint, toxic int, marks array<struct<start: bigint, end:
 
 
 def labels_of(spark, labels):
-    return frame(spark, [{"doc_id": n, "toxic": label} for n, label in enumerate(labels)], LABEL_SCHEMA)
+    return frame(
+        spark, [{"doc_id": n, "toxic": label} for n, label in enumerate(labels)], LABEL_SCHEMA
+    )
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,9 @@ def test_marginals_equal_the_sum_over_all_taggings(odds, coupling):
 
 
 def test_a_word_is_tagged_by_its_neighbour_where_that_tells():
-    passages = [[("a", False), ("total", True), ("snarkwit", True)], [("a", False), ("total", False)]]
+    passages = [
+        [("a", False), ("total", True), ("snarkwit", True)], [("a", False), ("total", False)]
+    ]
     tagger = fit_tagger(passages * 50, steps=200)
     beside, alone = (
         marginals(np.array([tagger.odds(word) for word in words]), tagger.coupling)[0][0]
@@ -65,7 +69,9 @@ def test_offending_words_are_located_and_raise_the_score(spark, model):
         prose(901, 30),
         f"{prose(902, 60_000)} snarkwit",
     ]
-    rows = sorted(dicts(score_toxicity(documents(spark, texts), model)), key=lambda row: row["doc_id"])
+    rows = sorted(
+        dicts(score_toxicity(documents(spark, texts), model)), key=lambda row: row["doc_id"]
+    )
     found = [[row["text"][span["start"] : span["end"]] for span in row["spans"]] for row in rows]
     assert found == [["GRUMBLEFISH snarkwit", "grumblebeast"], [], ["snarkwit"]]
     assert rows[1]["score"] < 0.1 < 0.9 < rows[0]["score"]
@@ -79,13 +85,19 @@ def test_odd_texts_score_low_and_have_no_spans(spark, model):
 
 def test_marked_spans_teach_a_word_that_is_too_rare_to_stand_out(spark):
     docs = documents(spark, ["you snarkwit there", "you friend there"])
-    marks = [{"doc_id": 0, "toxic": 1, "marks": [{"start": 4, "end": 12}]}, {"doc_id": 1, "toxic": 0}]
+    marks = [
+        {"doc_id": 0, "toxic": 1, "marks": [{"start": 4, "end": 12}]}, {"doc_id": 1, "toxic": 0}
+    ]
     model = fit_toxicity_model(docs, frame(spark, marks, LABEL_SCHEMA), spans_column="marks")
-    assert values(score_toxicity(docs, model), "doc_id", "spans") == [(0, marks[0]["marks"]), (1, [])]
+    assert values(score_toxicity(docs, model), "doc_id", "spans") == [
+        (0, marks[0]["marks"]), (1, [])
+    ]
 
 
 @pytest.mark.parametrize(
-    ("texts", "labels"), [([], []), (["a", "b"], [0, 0]), (["a", "b"], [1, None]), ([None, ""], [0, 1])]
+    ("texts", "labels"), [
+        ([], []), (["a", "b"], [0, 0]), (["a", "b"], [1, None]), ([None, ""], [0, 1])
+    ]
 )
 def test_with_nothing_to_learn_every_score_is_zero(spark, texts, labels):
     model = fit_toxicity_model(documents(spark, texts), labels_of(spark, labels))
@@ -98,7 +110,9 @@ def test_the_job_separates_held_out_documents(spark, samples):
     rows = dicts(jobs.document_toxicity(spark, folder))
     assert len(rows) == run_sql(folder, "SELECT doc_id FROM documents").num_rows
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
-    assert all(row["predicted"] == (row["score"] >= 0.7) and math.isfinite(row["score"]) for row in rows)
+    assert all(
+        row["predicted"] == (row["score"] >= 0.7) and math.isfinite(row["score"]) for row in rows
+    )
     clean, bad = (
         [row["predicted"] for row in rows if row["held_out"] and toxic.get(row["doc_id"]) == label]
         for label in (0, 1)
