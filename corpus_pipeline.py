@@ -29,7 +29,7 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are clearly in none of the learned languages.
+    """Drop the texts that are null, have no letter, or fit none of the learned languages.
 
     If no document has a `lang` to learn from, every text with a letter stays.
     """
@@ -64,7 +64,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     redacted = redact_secrets(find_secrets(_boxed(docs), models))
     changed = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", length)
     document = F.when(F.size("secrets") > 0, changed).otherwise(F.col("document"))
     return redacted.select(F.inline(F.array(document)))
 
@@ -72,8 +73,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids` and its place in a sequence.
 
-    A null or empty text is one end token. `feedloom.llm.packing.assemble_sequences` turns the pieces
-    into one padded row per sequence.
+    A null or empty text is one end token. `feedloom.llm.packing.assemble_sequences` turns the
+    pieces into one padded row per sequence.
     """
     pieces = cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, LAYOUT)
     return place_pieces(pieces, LAYOUT).withColumn("ids_crc32", F.crc32("ids"))
