@@ -46,7 +46,7 @@ def top_up_from_topics(messages: PerFeed, unified: DataFrame, table: str) -> Dat
 
 
 def read_complete(spark: SparkSession, unified: str, top_up_table: str) -> DataFrame:
-    """The unified table and its top-up as one. A key that the stream has written since counts once."""
+    """The unified table and its top-up as one. A key that is by now in both counts once."""
     stored = read_table(spark, unified)
     added = read_table(spark, top_up_table).join(stored.select(_RECORD), _RECORD, "left_anti")
     return union_all([stored, added]).select(stored.columns)

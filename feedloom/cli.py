@@ -189,7 +189,8 @@ def _backfill(options: argparse.Namespace) -> None:
         add_missing = top_up_from_topics if options.raw else top_up
         add_missing(records, read_table(spark, options.missing_from), options.output)
     elif options.raw:
-        backfill({feed: well_formed(topic, feed) for feed, topic in records.items()}, options.output)
+        parsed = {feed: well_formed(topic, feed) for feed, topic in records.items()}
+        backfill(parsed, options.output)
     else:
         backfill(records, options.output)
 

@@ -45,7 +45,9 @@ def unread_bounds(positions: DataFrame, terms: int = 32) -> dict[str, Column]:
     """
     run = F.ntile(terms).over(Window.partitionBy("source").orderBy("partition_id"))
     runs = positions.withColumn("run", run).groupBy("source", "run")
-    bounds = runs.agg(F.min("partition_id"), F.max("partition_id"), F.count("*"), F.min("next_offset"))
+    bounds = runs.agg(
+        F.min("partition_id"), F.max("partition_id"), F.count("*"), F.min("next_offset")
+    )
     conditions: dict[str, list[Column]] = {}
     for source, _, first, last, partitions, least in sorted(bounds.collect()):
         if last - first + 1 == partitions:

@@ -69,8 +69,9 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many repeats each feed would write again, under limits from a minute to a day.
 
-    Each feed is judged alone, as if a batch ran every minute. A repeat is dropped as late, suppressed
-    as remembered, written in place of late copies, or written again because its key has expired.
+    Each feed is judged alone, as if a batch ran every minute. A repeat is dropped as late,
+    suppressed as remembered, written in place of late copies, or written again because its key has
+    expired.
     """
     return lateness.repeat_sweep(Tables(spark, data_dir).all_landed())
 

@@ -10,7 +10,8 @@ WITH flagged AS (
     FROM flagged
     WHERE actor IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY source, actor ORDER BY timestamp) AS incident
+    SELECT *,
+        count(*) FILTER (is_new) OVER (PARTITION BY source, actor ORDER BY timestamp) AS incident
     FROM marked
 )
 SELECT source, actor, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS events,

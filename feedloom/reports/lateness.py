@@ -74,7 +74,7 @@ def delay_sweep(rows: DataFrame, delay_minutes: Sequence[int] = DELAY_MINUTES) -
 
 
 def repeat_sweep(landed: PerFeed, delay_minutes: Sequence[int] = DELAY_MINUTES) -> DataFrame:
-    """What each feed's stream would do with its repeats under each delay, with a batch every minute.
+    """What a feed's stream would do with its repeats under each delay, with a batch a minute.
 
     A repeat is a complete row whose key has arrived before; a row loaded twice counts once. It is
     `late`, `suppressed` as remembered, written for the `first` time because all earlier copies were

@@ -71,7 +71,9 @@ def publish_health(polls: DataFrame, points: DataFrame, folder: str) -> DataFram
         for report in (hourly_health, stalls, restarts)
     }
     batches = first_reports(polls).groupBy(*_RUN)
-    recorded = batches.agg(F.count("*").alias("batches"), total("num_input_rows").alias("input_rows"))
+    recorded = batches.agg(
+        F.count("*").alias("batches"), total("num_input_rows").alias("input_rows")
+    )
     measured = points.groupBy(*_RUN).agg(F.count("*").alias("metric_points"))
     runs = published[restarts].join(recorded, _RUN).join(measured, _RUN, "left")
     return runs.fillna({"metric_points": 0})

@@ -111,7 +111,7 @@ class _Client:
 
     def __exit__(self, *_: object) -> None:
         if self._failures:
-            _log.warning("%d scoring requests failed, last with %r", self._failures, self._last_error)
+            _log.warning("%d scoring requests failed: %r", self._failures, self._last_error)
 
     def ask(self, body: bytes) -> bytes | None:
         """The reply, or None once all attempts have failed."""

@@ -3,8 +3,8 @@
 A payload's terms are its maximal runs of ASCII letters, lower-cased, each counted once. The
 log-odds of a payload are the bias plus the weights of its terms.
 
-A deployed model becomes a Spark ML pipeline, which scores rows where they are, in tables and streams
-alike. Reports on any number of models join the terms to the table instead.
+A deployed model becomes a Spark ML pipeline, which scores rows where they are, in tables and
+streams alike. Reports on any number of models join the terms to the table instead.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ class TermScores(Transformer, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         summed = dataset.withColumn("log_odds", _total(F.unwrap_udt("weights")["values"]))
-        prediction = (F.col("log_odds") > 0).cast("double")
-        return summed.withColumns({"probability": probability("log_odds"), "prediction": prediction})
+        flagged = (F.col("log_odds") > 0).cast("double")
+        return summed.withColumns({"probability": probability("log_odds"), "prediction": flagged})
 
 
 @dataclass(frozen=True)
@@ -55,8 +55,8 @@ class TermModel:
     def as_pipeline(self) -> PipelineModel:
         """The model as Spark ML stages, which score inside the JVM without a shuffle."""
         vocabulary = self.vocabulary
-        coefficients = Vectors.dense([self.weights.get(term, 0.0) for term in [*vocabulary, BIAS]])
-        weigh = ElementwiseProduct(scalingVec=coefficients, inputCol="features", outputCol="weights")
+        vector = Vectors.dense([self.weights.get(term, 0.0) for term in [*vocabulary, BIAS]])
+        weigh = ElementwiseProduct(scalingVec=vector, inputCol="features", outputCol="weights")
         return PipelineModel([*term_features(vocabulary, bias=True).stages, weigh, TermScores()])
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -79,25 +79,29 @@ def term_features(vocabulary: Sequence[str], bias: bool = False) -> PipelineMode
     terms = f"array_append({_TERMS}, '{BIAS}')" if bias else _TERMS
     split = SQLTransformer(statement=f"SELECT *, {terms} AS terms FROM __THIS__")
     # What is no word can never occur, and only has to hold its index.
-    words = [term if re.fullmatch("[a-z]+", term) else f"({n})" for n, term in enumerate(vocabulary)]
+    words = [
+        term if re.fullmatch("[a-z]+", term) else f"({n})" for n, term in enumerate(vocabulary)
+    ]
     # The JVM gets the words as one text; `from_vocabulary` would make a call for each.
     jvm = SparkSession.active()._jvm
     known = jvm.java.util.regex.Pattern.compile(" ").split(" ".join([*words, BIAS]))
     counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(known))
-    return PipelineModel([split, counter.setInputCol("terms").setOutputCol("features").setBinary(True)])
+    counter.setInputCol("terms").setOutputCol("features").setBinary(True)
+    return PipelineModel([split, counter])
 
 
 def log_odds_by_model(events: DataFrame, weights: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace `payload_json` by `log_odds`: a map from each of the model `names` to its score.
 
-    `weights` has `model_name`, `term` and `weight`. The other columns of `events` must tell its rows
-    apart; they are shuffled once, with the weights that were found.
+    `weights` has `model_name`, `term` and `weight`. The other columns of `events` must tell its
+    rows apart; they are shuffled once, with the weights that were found.
     """
     chosen = weights.where(F.col("model_name").isin(*names))
     terms = F.explode(F.array_append(F.array_distinct(F.expr(_TERMS)), BIAS)).alias("term")
     others = events.drop("payload_json").columns
     found = events.select(*others, terms).join(hint_by_size(chosen), "term", "left")
-    sums = [_total(F.collect_list(F.when(F.col("model_name") == name, F.col("weight")))) for name in names]
+    own = (F.when(F.col("model_name") == name, F.col("weight")) for name in names)
+    sums = [_total(F.collect_list(weight)) for weight in own]
     log_odds = F.map_from_arrays(F.lit(list(names)), F.array(*sums)).cast("map<string, double>")
     return found.groupBy(*others).agg(log_odds.alias("log_odds"))
 

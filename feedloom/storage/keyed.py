@@ -65,7 +65,8 @@ class KeyedTable:
         while not whole and settled < len(sizes) and sizes[settled] > sum(sizes[settled + 1 :]):
             settled += 1
         if len(layers) - settled > 1:
-            self._publish(number + 1, layers[:settled], self._read(layers[settled:]), current["notes"])
+            folded = self._read(layers[settled:])
+            self._publish(number + 1, layers[:settled], folded, current["notes"])
 
     def _publish(
         self, number: int, kept: Sequence[str], rows: DataFrame, notes: Mapping[str, Any]

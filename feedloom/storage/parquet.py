@@ -34,8 +34,9 @@ def append_new(
     # A hash makes a valid folder name of any value.
     spark, new = rows.sparkSession, rows.withColumn("cluster", F.xxhash64(*cluster_by))
     if Location(spark, folder).exists():
-        wanted = (f"cluster={name}" for (name,) in new.select("cluster").distinct().collect())
-        touched = [join(folder, name) for name in wanted if Location(spark, join(folder, name)).exists()]
+        clusters = new.select("cluster").distinct().collect()
+        wanted = (join(folder, f"cluster={cluster}") for (cluster,) in clusters)
+        touched = [path for path in wanted if Location(spark, path).exists()]
         stored_keys = spark.read.schema(rows.schema).parquet(*touched).select(*key)
         new = new.join(stored_keys, list(key), "left_anti").select(*new.columns)
     new.hint("rebalance", "cluster").write.mode("append").partitionBy("cluster").parquet(folder)

@@ -58,5 +58,6 @@ def _task_counters(messages: DataFrame, feed: Feed) -> DataFrame:
         *((fate == kind).cast("bigint").alias(name) for name, kind in _OUTCOME_COUNTERS.items()),
         F.when(fate == USABLE, F.unix_micros(feed.event_time)).alias("newest_event"),
     )
-    per_task = task_subtotals(per_message, [], **dict.fromkeys(_COUNTERS, "sum"), newest_event="max")
+    sums = dict.fromkeys(_COUNTERS, "sum")
+    per_task = task_subtotals(per_message, [], **sums, newest_event="max")
     return per_task.withColumn("newest_event", F.timestamp_micros("newest_event"))

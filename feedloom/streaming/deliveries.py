@@ -109,7 +109,7 @@ def quarantine_late_rows(
 
 @dataclass(frozen=True)
 class _Backlog:
-    """Deliveries in their turns. `newest` has each clock's value before each, and after the last."""
+    """Deliveries in their turns. `newest` has the clocks before each, and after the last."""
 
     inbox: Inbox
     names: list[str]

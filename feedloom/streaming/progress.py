@@ -98,7 +98,7 @@ class ProgressRecorder:
     def _poll(self, report: dict[str, Any]) -> dict[str, Any]:
         now = time.time_ns() // 1000
         poll_id = max(now, self._last_poll["poll_id"] + 1) if self._last_poll else now
-        self._last_poll = report | {"poll_id": poll_id, "app_name": self._app_name, "polled_at": now}
+        self._last_poll = dict(report, poll_id=poll_id, app_name=self._app_name, polled_at=now)
         self._polls.append(self._last_poll)
         self._has_news = True
         return self._last_poll

@@ -127,7 +127,7 @@ class StreamGroup:
         self._poll(lambda query: query.isActive, on_poll)
 
     def catch_up(self, on_poll: Callable[[], None]) -> None:
-        """Block until every stream has processed what is there, calling `on_poll` as `wait` does."""
+        """Block until every stream has processed what is there, polling as `wait` does."""
         helper = futures.ThreadPoolExecutor(1)
         try:
             for query in self.queries:

@@ -48,7 +48,8 @@ def upsert_stream(
 
     with StreamGroup(spark, options) as streams:
         apply_log()
-        watcher = BatchWatcher(streams.append("changes", changes, log, settings=_ONE_LIST_PER_BATCH))
+        query = streams.append("changes", changes, log, settings=_ONE_LIST_PER_BATCH)
+        watcher = BatchWatcher(query)
 
         def apply_if_new() -> None:
             if watcher.finished():

@@ -20,7 +20,12 @@ from feedloom.sources.topics import MESSAGE_SCHEMA, BrokerTopics, FileTopics
 from feedloom.streaming.counters import counter_totals, run_quality_counters
 from feedloom.streaming.dead_letters import read_dead_letters
 from feedloom.streaming.ingest import IngestJob, run_ingest, start_ingest
-from feedloom.streaming.progress import BatchWatcher, ProgressRecorder, read_metric_points, read_polls
+from feedloom.streaming.progress import (
+    BatchWatcher,
+    ProgressRecorder,
+    read_metric_points,
+    read_polls,
+)
 from feedloom.streaming.queries import DRAIN, StreamGroup, StreamOptions
 from feedloom.streaming.state import remembered_keys, state_summary
 from tests.support import EPOCH, at, encode, message_rows, post, request, sale, values, write_file
@@ -145,7 +150,9 @@ def test_a_file_dated_long_before_the_others_is_read(spark, job, send, tmp_path)
     job = replace(job, feeds=[SALES])
     send("sales", sale("new"), "oops")
     run_ingest(spark, job)
-    restored = write_file(tmp_path / "sales", message_rows([sale("old"), "oops"], 9), MESSAGE_SCHEMA)
+    restored = write_file(
+        tmp_path / "sales", message_rows([sale("old"), "oops"], 9), MESSAGE_SCHEMA
+    )
     os.utime(restored, (0, time.time() - 30 * 86_400))
     assert sales_in(run_ingest(spark, job)) == ["new", "old"]
     assert read_dead_letters(spark, job.dead_letters).count() == 2
@@ -336,7 +343,8 @@ def test_a_subscription_hands_all_options_to_the_kafka_source():
     session, topics = mock.Mock(), BrokerTopics("broker.example:9092")
     options = topics.reader_options(WEB)
     topics.subscribe(session, options)
-    assert session.mock_calls == mock.call.readStream.format("kafka").options(**options).load().call_list()
+    expected = mock.call.readStream.format("kafka").options(**options).load()
+    assert session.mock_calls == expected.call_list()
 
 
 def test_broker_options_have_defaults_that_the_caller_can_override():

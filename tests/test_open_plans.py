@@ -158,7 +158,9 @@ def test_the_backfill_adds_the_latest_message_of_each_key_that_was_dropped(resul
     for event in result.to_pylist():
         copies = missing.pop((event["source"], event["record_key"]))
         latest = max(copies, key=lambda record: [record[name] for name in BROKER_ORDER])
-        assert all(event[name] == latest[name] for name in ("partition_id", "msg_offset", "timestamp"))
+        assert all(
+            event[name] == latest[name] for name in ("partition_id", "msg_offset", "timestamp")
+        )
         assert json.loads(event["payload_json"]) == expected_payload(event["source"], latest)
 
 
@@ -201,7 +203,9 @@ def test_the_top_up_holds_the_recovered_sales_that_no_readable_message_delivered
     assert sorted(event["record_key"] for event in events if event["source"] == "sales") == sorted(
         {row["transaction_id"] for row in complete} - set(readable)
     )
-    repaired = [expected_payload("sales", {name: row[name] for name in SALES.fields}) for row in complete]
+    repaired = [
+        expected_payload("sales", {name: row[name] for name in SALES.fields}) for row in complete
+    ]
     delivered = usable_copies(data_dir)
     for event in events:
         payload = json.loads(event["payload_json"])
@@ -218,7 +222,8 @@ def test_the_state_report_counts_the_web_keys_ahead_of_the_watermark(result, dat
     forgotten_up_to = slowest - timedelta(minutes=20, microseconds=slowest.microsecond % 1000)
     web = [row for row in usable if row["source"] == "web" and row["timestamp"] > forgotten_up_to]
     report = {row["source"]: row for row in result.to_pylist()}
-    keys, expiries = {row["record_key"] for row in web}, [row["timestamp"] + LATENESS for row in web]
+    keys = {row["record_key"] for row in web}
+    expiries = [row["timestamp"] + LATENESS for row in web]
     assert 0 < report["web"].pop("fullest_partition_keys") <= len(keys)
     assert report["web"] == {
         "source": "web",

@@ -143,7 +143,9 @@ def test_repair_leaves_other_damage_alone(spark):
 
 
 def test_a_decimal_in_a_text_field_is_spelled_as_a_double(spark):
-    parsed = parse(messages(spark, ['{"user_id":12345678.5}', '{"user_id":12345678901234567890}']), SALES)
+    parsed = parse(
+        messages(spark, ['{"user_id":12345678.5}', '{"user_id":12345678901234567890}']), SALES
+    )
     assert values(parsed, "user_id") == ["1.23456785E7", "12345678901234567890"]
 
 

@@ -15,7 +15,7 @@ from tests.support import at, frame, landed, request, sale, values
 
 @pytest.fixture
 def judged(spark):
-    """Events that the model `m` gives 25%, 75% and 75%, with the labels 0, 0 and 1, and one more."""
+    """Events that model `m` gives 25%, 75% and 75%, labelled 0, 0 and 1, and one undecided."""
     payloads = ["fine", "bad", "BAD bad", "bad"]
     events = [
         {"event_id": n, "source": "web", "ingest_ts": at(), "payload_json": payload}

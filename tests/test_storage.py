@@ -16,7 +16,16 @@ from feedloom.storage.journal import Journal
 from feedloom.storage.keyed import KeyedTable
 from feedloom.storage.parquet import append_new, publish, read_published
 from feedloom.storage.workspace import new_folder, scratch_folder, shared_folder
-from tests.support import assert_same_rows, at, landed, messages, post, recorded_writes, sale, values
+from tests.support import (
+    assert_same_rows,
+    at,
+    landed,
+    messages,
+    post,
+    recorded_writes,
+    sale,
+    values,
+)
 
 
 def greatest(rows):
