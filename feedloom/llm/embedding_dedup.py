@@ -17,13 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import Forest, connected_components
-from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, bits_for_cells, tiled
+from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, bits_for_cells, fan_out, tiled
 from feedloom.llm.quantisation import WORD_BITS, Quantiser, fit_quantiser
 from feedloom.llm.relational import Store, intermediate_tables, lookup, sample_per_label
+from feedloom.llm.texts import as_list
 from feedloom.operators.joins import hint_by_size
 from feedloom.storage.workspace import materialise
 
@@ -53,8 +54,8 @@ def near_duplicate_vectors(
     by its smallest id, which settles all ties, and that vector is `kept`.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
-    not finite. Rows that repeat each other are copies like any other. Further columns are ignored,
-    and an empty table gives no rows.
+    not finite. Rows that repeat each other are copies like any other, and different vectors under
+    one id share a component. Further columns are ignored, and an empty table gives no rows.
 
     Args:
         embeddings: Rows of `vec_id`, `embedding` and `label`.
@@ -70,8 +71,10 @@ def near_duplicate_vectors(
     rows = _with_digests(embeddings)
     with intermediate_tables(embeddings.sparkSession) as store:
         distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", "embedding")
-        nodes = store(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-        kinds = store(nodes.groupBy(_kind(), F.size("embedding").alias("length")).count())
+        nodes = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        length = F.size("embedding")
+        nodes = store(nodes.withColumns({"kind": F.xxhash64("label", length), "length": length}))
+        kinds = nodes.groupBy("kind", "length").count()
         index = _fit_index(nodes, kinds, min_cosine, recall, max_sample, tile_rows, seed)
         found = store(_search(nodes, kinds, index, min_cosine, store))
 
@@ -86,7 +89,8 @@ def near_duplicate_vectors(
         results = materialise(results.where(F.col("n_links") > 0), "vector-groups")
 
     component = F.coalesce("component_id", "vec_id")
-    return lookup(rows.select("vec_id", "digest"), results, "digest", "vec_id").select(
+    digests = materialise(rows.select("vec_id", "digest"), "vector-digests")
+    return lookup(digests, results, "digest", "vec_id").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -106,6 +110,13 @@ class _Index:
     vectors: int
     tile_rows: int
 
+    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace each `embedding` by its `code`."""
+        for batch in filter(len, batches):
+            codes = self.quantiser.encode(_directions(batch["embedding"], len(self.quantiser.mean)))
+            packed = pa.array(list(map(bytes, codes)), pa.binary())
+            yield batch.drop_columns("embedding").append_column("code", packed)
+
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Enter and probe every vector in every table."""
         for batch in batches:
@@ -115,26 +126,25 @@ class _Index:
                 yield from self._route(batch.filter(needed == cell_bits), cell_bits)
 
     def _route(self, batch: pa.RecordBatch, cell_bits: int) -> Iterator[pa.RecordBatch]:
-        codes = self.quantiser.encode(_directions(batch["embedding"], len(self.quantiser.mean)))
-        packed = pa.array(list(map(bytes, codes)), pa.binary())
         kinds, radii = batch["kind"].to_numpy(), np.full(len(batch), self.radius)
         # The label picks the cell as far as the key need not, and leads the key within it.
         spare_bits = bits_for_cells(self.vectors, self.tile_rows) - cell_bits
         homes, marks = kinds % (1 << spare_bits) << cell_bits, kinds >> 32 << 32
-        for number, keys in enumerate(_keys(codes, self.width)[: self.tables]):
+        for number, keys in enumerate(_keys(_codes(batch), self.width)[: self.tables]):
             table = Table(number, self.width, cell_bits)
             for rows, columns in table.route(keys, radii, upwards=True):
+                # Labels that need other numbers of cells are kept in tables of their own.
                 columns["table"] += cell_bits * self.tables
                 columns["cell"] |= homes[rows]
                 columns["key"] |= marks[rows]
-                own = {"node": batch["node"].take(rows), "code": packed.take(rows)}
+                own = {name: batch[name].take(rows) for name in ("node", "code")}
                 yield pa.record_batch(own | columns)
 
     def candidates(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The tile's candidate pairs. Each is given once, by the first table that holds it."""
         cell_bits, number = divmod(tile["table"][0].as_py(), self.tables)
         table = Table(number, self.width, cell_bits)
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), "<u8").reshape(len(tile), -1)
+        codes = _codes(tile)
         keys = _keys(codes, self.width)
         _, nodes = np.unique(tile["node"].to_numpy(), return_inverse=True)
         order = keys[table.number].astype(np.int64) * len(tile) + nodes
@@ -177,11 +187,13 @@ class _Index:
 def _search(
     nodes: DataFrame, kinds: DataFrame, index: _Index, min_cosine: float, store: Store
 ) -> DataFrame:
-    """What `rerank` finds in all tiles."""
+    """What `rerank` finds in all tiles. A `kind` stands for a label and a length."""
     large = store(kinds.where(2 * F.col("count") >= index.tile_rows).drop("length"))
-    sized = nodes.select("node", "embedding", _kind()).join(hint_by_size(large), "kind", "left")
+    vectors = nodes.select("node", "kind", "embedding")
+    codes = store(vectors.mapInArrow(index.encode, "node bigint, kind bigint, code binary"))
+    sized = codes.join(hint_by_size(large), "kind", "left")
     schema = f"node bigint, code binary, {ROUTE_SCHEMA}"
-    routed = sized.fillna({"count": 0}).mapInArrow(index.route, schema)
+    routed = fan_out(sized.fillna({"count": 0})).mapInArrow(index.route, schema)
     tiles = tiled(routed, index.tile_rows, store)
     wanted = tiles.groupBy(*TILE).applyInArrow(lambda tile: index.screen(tile), tiles.schema)
     loaded = store(wanted).join(nodes.drop("digest"), "node")
@@ -190,9 +202,8 @@ def _search(
     )
 
 
-def _kind() -> Column:
-    """A hash of what two vectors must share to be compared."""
-    return F.xxhash64("label", F.size("embedding")).alias("kind")
+def _codes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(as_list(rows["code"])), "<u8").reshape(-1, _CODE_WORDS)
 
 
 def _keys(codes: np.ndarray, width: int) -> np.ndarray:

@@ -111,6 +111,12 @@ class Table:
                 yield from _pairs(probes[hit], firsts[found[hit]], sizes[found[hit]], entries)
 
 
+def fan_out(nodes: DataFrame) -> DataFrame:
+    """Spread rows over all tasks. Spark would size tasks by their few bytes, not their probes."""
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return nodes.repartition(partitions, "node")
+
+
 def tiled(routed: DataFrame, tile_rows: int, store: Store) -> DataFrame:
     """Add the columns of `TILE`. A tile has up to about `tile_rows` entries, and as many probes."""
     is_entry = F.col("radius") == ENTRY

@@ -38,7 +38,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns `doc_id`, `size` (the text's bytes and a separator), `text_crc32`, `law` (what is even:
     `rows`), `shard`, `slot` and `grown_shard`. The last is null, because a further shard would need
-    a new assignment. A null text counts as an empty one.
+    a new assignment. A null text counts as an empty one, and rows that repeat an id share a slot.
     """
     measured = read_corpus_table(spark, folder, "documents").select(
         "doc_id",

@@ -27,7 +27,7 @@ def judge_texts(docs: DataFrame, start: Callable[[], Judge], schema: str) -> Dat
 
     def process(batches: Iterator[pa.Array]) -> Iterator[Columns]:
         judge = start()
-        return (judge(texts.to_pylist()) for batch in batches for texts in slices(batch))
+        return (judge(as_list(texts)) for batch in batches for texts in slices(batch))
 
     return with_results(docs, process, schema)
 
@@ -56,6 +56,11 @@ def decode(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
+def as_list(texts: pa.Array) -> list[bytes]:
+    """Like `to_pylist`, without making an Arrow scalar of each value first."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> list[pa.Array]:
     """Runs of whole texts, of about `size` bytes each."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
