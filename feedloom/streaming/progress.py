@@ -45,7 +45,8 @@ class BatchWatcher:
         if newest is None or newest.timestamp == self._last_report:
             return []
         self._last_report = newest.timestamp
-        is_next = newest.batchId == (0 if seen is None else seen + 1)
+        due = 0 if seen is None else seen + 1
+        is_next = newest.batchId == due and "addBatch" in newest.durationMs
         reports = [
             report
             for report in ([newest] if is_next else self._query.recentProgress)
