@@ -3,7 +3,7 @@
 import random
 
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
 
 from feedloom.llm import jobs
 from feedloom.llm.decontamination import closest_passage, drop_contaminated, find_benchmark_items
@@ -28,7 +28,6 @@ def distances_by_end(pattern, text):
     return row
 
 
-@settings(deadline=None, database=None)
 @given(strategies.lists(WORDS, min_size=1, max_size=80), strategies.lists(WORDS, max_size=100))
 def test_bit_parallel_distance_equals_the_plain_table(pattern, text):
     row = distances_by_end(pattern, text)

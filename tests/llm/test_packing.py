@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
 from tokenizers import Tokenizer
 
 from feedloom.llm import jobs
@@ -35,7 +35,6 @@ def sequences_of(pieces, capacity):
     return sequences
 
 
-@settings(deadline=None, database=None)
 @given(strategies.integers(1, 20_000))
 def test_a_document_is_cut_until_it_causes_little_padding(tokens):
     lengths = list(Layout().piece_lengths(tokens))

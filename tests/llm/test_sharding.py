@@ -4,7 +4,7 @@ import random
 import zlib
 from collections import defaultdict
 
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
 
 from feedloom.llm import jobs
 from feedloom.llm.sharding import assign_shards, grant_moves, links_within_groups
@@ -36,7 +36,6 @@ def shard_of(rows, shards):
     return {row["doc_id"]: row["shard"] for row in rows}
 
 
-@settings(deadline=None, database=None)
 @given(
     strategies.dictionaries(ROUTES, strategies.integers(1, 9)),
     strategies.lists(strategies.integers(0, 4), min_size=4, max_size=4),

@@ -1,5 +1,6 @@
 """Token counts and the cut into pre-tokens, against the tokenizers' own libraries."""
 
+import string
 from functools import cache
 from itertools import chain
 
@@ -21,6 +22,7 @@ FRAGMENTS = strategies.one_of(
         [" ", " ", "  ", "\n", "▁", ".", ",", "'s", "the", "Été", "<|endoftext|>"]
     ),
     strategies.text(strategies.characters(max_codepoint=0x36F), max_size=4),
+    strategies.text(string.punctuation, max_size=3),
     strategies.text(max_size=2),
 )
 
@@ -39,7 +41,7 @@ def vocabulary(name):
 
 
 @pytest.mark.parametrize("name", FILES)
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(strategies.lists(FRAGMENTS, max_size=12).map("".join))
 def test_pre_tokens_encode_to_the_ids_of_their_text(name, text):
     cut = vocabulary(name).cut(pa.array([text], pa.binary())).flatten().cast(pa.binary())

@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
 
 from feedloom.llm import jobs
 from feedloom.llm.crf import fit_tagger, marginals
@@ -37,7 +37,6 @@ def model(spark):
     return fit_toxicity_model(docs.union(docs.limit(3)), labels.union(labels.limit(3)))
 
 
-@settings(deadline=None, database=None)
 @given(
     strategies.lists(strategies.sampled_from([0, 1e-9, 0.3, 1, 7, 1e9]), min_size=1, max_size=9),
     strategies.floats(-4, 4),
