@@ -4,8 +4,9 @@ A stream-stream join would make a row for every pair of a sale and a post, and t
 it could close only a whole look-back after the sale. So both streams meet in one keyed state, where
 a sale waits for the watermark and is then looked up among the sorted posts.
 
-The state is keyed by user and by a period as long as the look-back, so none holds more than two
-periods of one user's posts. The sales of hot users are also spread over several keys.
+Spark calls Python once per key, so a key stands for a bucket of users, in a period as long as the
+look-back. None holds more than two periods of posts. The sales of hot users are spread over several
+buckets.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from datetime import timedelta
 from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -29,10 +30,13 @@ from feedloom.storage.files import join
 from feedloom.storage.journal import Journal
 from feedloom.streaming.queries import StreamOptions, run_stream
 
+# Sales and posts alike are a user, an instant and an id. The state holds them by column.
+_Event = tuple[str, int, str]
 _STATE = (
-    "sale_times array<bigint>, sale_ids array<string>, post_times array<bigint>, "
-    "post_ids array<string>"
+    "buyers array<string>, sale_times array<bigint>, sale_ids array<string>, "
+    "authors array<string>, post_times array<bigint>, post_ids array<string>"
 )
+_BUCKETS_PER_PARTITION = 16
 _ATTRIBUTED = {
     "transaction_id": "string",
     "user_id": "string",
@@ -51,7 +55,6 @@ def run_attribution(
     look_back: timedelta = DAY,
     lateness: timedelta = LATENESS,
     hot_users: Sequence[str] = (),
-    salts: int = 32,
 ) -> DataFrame:
     """Append each sale once the watermark has passed it, with its buyer's recent posts.
 
@@ -65,25 +68,21 @@ def run_attribution(
         options: Checkpoint folder, trigger and name.
         look_back: How long before a sale a post still counts, both ends included.
         lateness: How far behind the slower stream's newest event a message may be.
-        hot_users: Buyers whose sales are spread over `salts` keys, each with a copy of their posts.
-            This never changes the result. The first run fixes both for the life of the checkpoint.
-        salts: The number of keys for each hot user.
+        hot_users: Buyers whose sales are spread over all buckets, each with a copy of their posts.
+            This never changes the result. The first run fixes it for the life of the checkpoint.
     """
-    journal = Journal(sales.sparkSession, join(options.checkpoints, "_spreading"))
-    if not journal.latest()[0]:
-        journal.add(1, {"hot_users": list(hot_users), "salts": salts})
-    spreading = journal.latest()[1]
-    keys = F.when(F.col("user_id").isin(spreading["hot_users"]), spreading["salts"]).otherwise(1)
+    buckets, hot_users = _spreading(sales.sparkSession, options, hot_users)
+    is_hot, home = F.col("user_id").isin(hot_users), F.pmod(F.xxhash64("user_id"), buckets)
+    own = F.array(F.when(is_hot, F.pmod(F.xxhash64("transaction_id"), buckets)).otherwise(home))
+    possible = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(home))
 
     span = micros(look_back)
     period = F.unix_micros(floor_time("timestamp", look_back))
-    own_key = F.array(F.pmod(F.hash("transaction_id"), keys))
-    every_key = F.sequence(F.lit(0), keys - 1)
-    both = _keyed(sales, SALES, lateness, [period], own_key).union(
-        _keyed(posts, SOCIAL, lateness, [period, period + span], every_key)
+    both = _keyed(sales, SALES, lateness, [period], own).union(
+        _keyed(posts, SOCIAL, lateness, [period, period + span], possible)
     )
-    attributed = both.groupBy("user_id", "period", "salt").applyInPandasWithState(
-        lambda key, batches, state: _attribute(key[0], int(key[1]), span, batches, state),
+    attributed = both.groupBy("period", "bucket").applyInPandasWithState(
+        lambda key, batches, state: _attribute(int(key[0]), span, batches, state),
         ", ".join(map(" ".join, _ATTRIBUTED.items())),
         _STATE,
         "append",
@@ -101,16 +100,29 @@ def run_attribution(
     return run_stream("attribution", rows, output, options)
 
 
+def _spreading(
+    spark: SparkSession, options: StreamOptions, hot_users: Sequence[str]
+) -> tuple[int, list[str]]:
+    """The number of buckets and the hot users, as the first run has stored them."""
+    journal = Journal(spark, join(options.checkpoints, "_spreading"))
+    _, stored = journal.latest()
+    if not stored:
+        partitions = options.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        stored = {"buckets": _BUCKETS_PER_PARTITION * partitions, "hot_users": list(hot_users)}
+        journal.add(1, stored)
+    return stored["buckets"], stored["hot_users"]
+
+
 def _keyed(
-    messages: DataFrame, feed: Feed, lateness: timedelta, periods: list[Column], salts: Column
+    messages: DataFrame, feed: Feed, lateness: timedelta, periods: list[Column], buckets: Column
 ) -> DataFrame:
     usable = classify(messages, feed).where(F.col("outcome") == USABLE)
-    timed = with_watermark(usable, lateness=lateness).withColumn("salt", F.explode(salts))
+    timed = with_watermark(usable, lateness=lateness).withColumn("bucket", F.explode(buckets))
     return timed.select(
-        "user_id",
         F.explode(F.array(*periods)).alias("period"),
-        "salt",
+        "bucket",
         F.lit(feed is SALES).alias("is_sale"),
+        "user_id",
         F.unix_micros("timestamp").alias("instant"),
         F.col(feed.key[0]).alias("id"),
         EVENT_CLOCK,
@@ -118,29 +130,28 @@ def _keyed(
 
 
 def _attribute(
-    user: str, period: int, span: int, batches: Iterable[pd.DataFrame], state: GroupState
+    period: int, span: int, batches: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Take in one key's new rows, release the sales that are due, and forget what cannot match."""
-    sale_times, sale_ids, post_times, post_ids = state.get if state.exists else [()] * 4
-    sales, posts = set(zip(sale_times, sale_ids)), set(zip(post_times, post_ids))
+    stored = state.get if state.exists else ()
+    sales, posts = set(zip(*stored[:3])), set(zip(*stored[3:]))
     for batch in () if state.hasTimedOut else batches:
-        for is_sale, instant, name in zip(batch["is_sale"], batch["instant"], batch["id"]):
-            (sales if is_sale else posts).add((instant, name))
+        events = zip(batch["user_id"], batch["instant"], batch["id"])
+        for is_sale, event in zip(batch["is_sale"], events):
+            (sales if is_sale else posts).add(event)
 
     # A watermark of 0 means that there is none yet.
-    watermark = state.getCurrentWatermarkMs() * 1000 or -math.inf
-    in_order, rows = sorted(posts), []
-    for instant, transaction in (sale for sale in sales if sale[0] < watermark):
-        end = bisect_right(in_order, instant, key=itemgetter(0))
-        recent = end - bisect_left(in_order, instant - span, key=itemgetter(0))
-        posted_at, post = in_order[end - 1] if recent else (0, None)
-        rows.append((transaction, user, instant, recent, post, posted_at))
-
-    waiting = [sale for sale in sales if sale[0] >= watermark]
-    useful = [post for post in in_order if min(post[0], period - 1) + span >= watermark]
+    watermark, in_order = state.getCurrentWatermarkMs() * 1000 or -math.inf, sorted(posts)
+    rows = [_looked_up(sale, in_order, span) for sale in sales if sale[1] < watermark]
+
+    def last_use(post: _Event) -> int:
+        return min(post[1], period - 1) + span
+
+    waiting = [sale for sale in sales if sale[1] >= watermark]
+    useful = [post for post in in_order if last_use(post) >= watermark]
     if waiting or useful:
         state.update((*_columns(waiting), *_columns(useful)))
-        next_change = min(waiting)[0] if waiting else min(useful[-1][0], period - 1) + span
+        next_change = min(sale[1] for sale in waiting) if waiting else max(map(last_use, useful))
         state.setTimeoutTimestamp(max(1, next_change // 1000))
     else:
         state.remove()
@@ -148,5 +159,13 @@ def _attribute(
         yield pd.DataFrame(rows, columns=list(_ATTRIBUTED))
 
 
-def _columns(pairs: list[tuple[int, str]]) -> tuple[list[int], list[str]]:
-    return [instant for instant, _ in pairs], [name for _, name in pairs]
+def _looked_up(sale: _Event, posts: list[_Event], span: int) -> tuple:
+    user, instant, transaction = sale
+    end = bisect_right(posts, (user, instant), key=itemgetter(0, 1))
+    recent = end - bisect_left(posts, (user, instant - span), key=itemgetter(0, 1))
+    _, posted_at, post = posts[end - 1] if recent else (user, 0, None)
+    return transaction, user, instant, recent, post, posted_at
+
+
+def _columns(events: list[_Event]) -> list[list]:
+    return [[event[field] for event in events] for field in range(3)]
