@@ -24,8 +24,8 @@ from feedloom.llm.tables import read_corpus_table
 from feedloom.llm.vocabulary import tokenizer_path
 from feedloom.storage.workspace import materialise
 
-# Low enough for a text of a few words, or one that mixes two or three languages.
-MIN_LANGUAGE_SCORE = 0.3
+# Low enough for a text that is half in one language and half in another.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
