@@ -70,6 +70,14 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, folder):
     ]
 
 
+def test_a_text_of_two_languages_stays_and_a_jumble_of_all_goes(spark, folder):
+    letters = ["abc", "def", "ghi", "jkl"]
+    texts = [prose(1, 400, own) for own in letters]
+    docs = documents(spark, [*texts, " ".join(texts[:2]), " ".join(texts)], [*letters, None, None])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert values(kept, "doc_id") == [0, 1, 2, 3, 4]
+
+
 def test_without_any_language_label_texts_with_a_letter_stay(spark, folder):
     kept = corpus_pipeline.keep_known_languages(spark, odd_documents(spark), folder)
     assert values(kept, "doc_id") == [None, 4, 4, 5, 7, 8, 9, 10, 11, 12]
