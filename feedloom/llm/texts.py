@@ -46,11 +46,18 @@ def with_results(
         for columns in process(batch.cast(pa.binary()) for batch in batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return with_fields(docs, F.arrow_udf(results, struct)(text))
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses a worker, which would else stay at its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def decode(text: bytes) -> str:
     """Read UTF-8. Damaged bytes become replacement characters."""
     return text.decode(errors="replace")

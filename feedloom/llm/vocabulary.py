@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import chain
@@ -20,15 +21,15 @@ from feedloom.llm.words import at_white_space, cut_between
 
 _SPACE = ord(" ")
 
-# Latin letters, and the marks that most often follow a word of them.
+# Latin letters, and the marks that may follow a word of them.
 _LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
-_ENDINGS = ("", ".", ",")
+_MARKS = string.punctuation.replace("'", "")
 
 # Texts on which a tokenizer shows whether it looks across white space.
 _PROBES = (
     " ",
     " a  b ",
-    "Straße, Été. ØY",
+    "Straße, Été.!) ØY " + " ".join(f"word{mark}" for mark in _MARKS),
     "It's 12 3.\n\n\tEnd\r\nof\vit\f",
     "e \N{COMBINING ACUTE ACCENT} \N{LATIN SMALL LIGATURE FI} \N{NO-BREAK SPACE} x  ",
 )
@@ -118,12 +119,11 @@ class JsonVocabulary:
         self._tokenizer = tokenizers.Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._merged = lru_cache(1 << 16)(self._merge)
-        self._endings = {ending: self._whole(ending) for ending in _ENDINGS}
+        self._whole = partial(_encode_text, self._tokenizer)
+        self._merged = partial(_merge_word, self._tokenizer.model)
+        self._ending = lru_cache(1 << 10)(self._whole)
         self._spelling = self._letter_spellings()
-        letters = "".join(map(chr, self._spelling))
-        plain = re.compile(f"([{letters}]+)([{''.join(_ENDINGS)}]?)") if letters else None
+        plain = self._plain_words()
 
         ways = [(_uncut, None)]
         if len(self._pre_tokens("of the")) == 2:
@@ -141,22 +141,16 @@ class JsonVocabulary:
         """The ids of each pre-token, without added special tokens."""
         for word in map(decode, pre_tokens):
             if plain := self._plain and self._plain.fullmatch(word):
-                yield self._merged(plain[1].translate(self._spelling)) + self._endings[plain[2]]
+                yield self._merged(plain[1].translate(self._spelling)) + self._ending(plain[2])
             else:
                 yield self._whole(word)
 
     def strings(self) -> list[bytes]:
         """Each entry of the vocabulary, decoded and without its end-of-word mark."""
-        suffix = getattr(self._model, "end_of_word_suffix", None) or ""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
         tokens = range(self._tokenizer.get_vocab_size())
         return [self._tokenizer.decode([token]).removesuffix(suffix).encode() for token in tokens]
 
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _merge(self, spelled: str) -> list[int]:
-        return [token.id for token in self._model.tokenize(spelled)]
-
     def _pre_tokens(self, text: str) -> list[str]:
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normaliser.normalize_str(text) if normaliser else text
@@ -165,11 +159,16 @@ class JsonVocabulary:
     def _letter_spellings(self) -> dict[int, str]:
         """What the model gets for each letter that stays inside its word."""
         inside = {ord(letter): self._pre_tokens(f"a{letter}a") for letter in _LETTERS}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(set(token.content) <= {*_LETTERS, *_ENDINGS} for token in added):
-            return {}
         return {code: words[0][1:-1] for code, words in inside.items() if len(words) == 1}
 
+    def _plain_words(self) -> re.Pattern[str] | None:
+        """Matches letters and then marks, unless an added token could hide in such a word."""
+        letters, marks = "".join(map(chr, self._spelling)), re.escape(_MARKS)
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if not letters or any(re.fullmatch(f"[{letters}]*[{marks}]*", token) for token in added):
+            return None
+        return re.compile(f"([{letters}]+)([{marks}]*)")
+
     def _keeps_ids(self) -> bool:
         cuts = self.cut(pa.array(_PROBES, pa.binary())).cast(pa.list_(pa.binary())).to_pylist()
         return all(
@@ -178,6 +177,14 @@ class JsonVocabulary:
         )
 
 
+def _encode_text(tokenizer: tokenizers.Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _merge_word(model: tokenizers.models.Model, spelled: str) -> list[int]:
+    return [token.id for token in model.tokenize(spelled)]
+
+
 def _before_spaces(texts: pa.Array) -> pa.ListArray:
     """Cut before each space that follows visible ASCII."""
     return cut_between(texts, lambda one, then: (one > _SPACE) & (one < 127) & (then == _SPACE))

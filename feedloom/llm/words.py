@@ -9,14 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedloom.llm.texts import Columns, decode, slices, with_results
+from feedloom.llm.texts import Columns, as_list, decode, release_memory, slices, with_results
 
 # A run of letters and digits. In scripts that are written without spaces, one character.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -48,9 +47,10 @@ class WordJudge:
     def results(self, texts: pa.Array) -> Iterator[Columns]:
         """Judge the texts, slice by slice."""
         parts, width = slices(texts), np.dtype(self.dtype).itemsize
-        distinct, occurrences = _distinct_words(list(map(self.cut, parts)))
-        batches = (words.to_pylist() for words in slices(distinct, _TRANSLATED_BYTES))
-        translations = pa.array(chain.from_iterable(map(self.translate, batches)), pa.binary())
+        distinct, occurrences = _distinct_words(map(self.cut, parts))
+        batches = map(self.translate, map(as_list, slices(distinct, _TRANSLATED_BYTES)))
+        translations = pa.chunked_array(batches, pa.binary()).combine_chunks()
+        release_memory()
         for part, (words, firsts) in zip(parts, occurrences):
             data, bounds = flattened(translations.take(words))
             yield self.judge(part, data.view(self.dtype), bounds[firsts] // width)
@@ -109,12 +109,19 @@ def _binary(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _distinct_words(
-    parts: list[pa.ListArray],
+    parts: Iterable[pa.ListArray],
 ) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
-    """The distinct words, and per part: its words as indexes of those, and each text's first."""
-    words = [part.values.view(pa.binary()) for part in parts]
-    encoded = pa.chunked_array([pa.array([b""]), *words]).dictionary_encode().chunks
-    indexes = np.concatenate([chunk.indices.to_numpy() for chunk in encoded])[1:]
-    by_part = np.split(indexes, np.cumsum(list(map(len, words))))
-    firsts = [part.offsets.to_numpy() for part in parts]
-    return encoded[0].dictionary, list(zip(by_part, firsts))
+    """The distinct words, and per part: its words as indexes of those, and each text's first.
+
+    Each part is reduced to its own distinct words first, so only one is ever held cut up.
+    """
+    own, occurrences, before = [], [], 0
+    for part in parts:
+        encoded = part.values.view(pa.binary()).dictionary_encode()
+        own.append(encoded.dictionary)
+        occurrences.append((encoded.indices.to_numpy() + before, part.offsets.to_numpy()))
+        before += len(encoded.dictionary)
+    shared = pa.concat_arrays(own).dictionary_encode()
+    for words, _ in occurrences:
+        words[:] = shared.indices.to_numpy()[words]
+    return shared.dictionary, occurrences
