@@ -55,7 +55,7 @@ def points_of_batches(batches: DataFrame) -> DataFrame:
 def store_points(polls: DataFrame, table: str) -> DataFrame:
     """Add the points of the polled batches that `table` lacks, and return the table.
 
-    It is partitioned by run, and only the polled runs are read to find out what is new.
+    It is clustered by run, and only the polled runs are read to find out what is new.
     """
     points = points_of_batches(first_reports(polls))
     return append_new(points, table, key=[*_BATCH, "metric_name"], cluster_by=_RUN)

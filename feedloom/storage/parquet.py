@@ -24,22 +24,23 @@ def read_written(
 
 
 def append_new(
-    rows: DataFrame, folder: str, key: Sequence[str], cluster_by: Sequence[str]
+    rows: DataFrame, folder: str, key: Sequence[str], cluster_by: Sequence[str], buckets: int = 8
 ) -> DataFrame:
     """Append the rows whose `key`, unique and never null, isn't stored yet. Returns the table.
 
-    The table has a folder for each value of `cluster_by`, a part of the key. Only the folders that
-    `rows` would go to are read.
+    The table is partitioned and sorted by a hash of `cluster_by`, a part of the key. Only the
+    partitions and row groups that hold a value of `rows` are read. A table keeps its `buckets`.
     """
-    # A hash makes a valid folder name of any value.
     spark, new = rows.sparkSession, rows.withColumn("cluster", F.xxhash64(*cluster_by))
+    new = new.withColumn("bucket", F.pmod("cluster", buckets))
     if Location(spark, folder).exists():
-        clusters = new.select("cluster").distinct().collect()
-        wanted = (join(folder, f"cluster={cluster}") for (cluster,) in clusters)
-        touched = [path for path in wanted if Location(spark, path).exists()]
-        stored_keys = spark.read.schema(rows.schema).parquet(*touched).select(*key)
+        clusters = [cluster for (cluster,) in new.select("cluster").distinct().collect()]
+        is_touched = F.col("bucket").isin({cluster % buckets for cluster in clusters})
+        stored = read_written(spark, folder, new.schema).where(is_touched)
+        stored_keys = stored.where(F.col("cluster").isin(clusters)).select(*key)
         new = new.join(stored_keys, list(key), "left_anti").select(*new.columns)
-    new.hint("rebalance", "cluster").write.mode("append").partitionBy("cluster").parquet(folder)
+    clustered = new.hint("rebalance", "bucket").sortWithinPartitions("bucket", "cluster")
+    clustered.write.mode("append").partitionBy("bucket").parquet(folder)
     return read_written(spark, folder, rows.schema)
 
 

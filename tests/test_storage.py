@@ -21,6 +21,7 @@ from tests.support import (
     at,
     landed,
     messages,
+    physical_plan,
     post,
     recorded_writes,
     sale,
@@ -83,12 +84,14 @@ def test_a_version_that_fails_its_check_is_not_published(spark, tmp_path):
     assert read_published(spark, str(tmp_path)).count() == 5
 
 
-def test_appending_again_adds_only_new_keys_and_reads_only_their_folders(spark, tmp_path):
+def test_appending_again_adds_only_new_keys_and_reads_only_their_clusters(spark, tmp_path):
     append_new(numbers(spark, 0, 2, value=1), str(tmp_path / "t"), ["id"], ["id"])
     with recorded_writes() as written:
         stored = append_new(numbers(spark, 1, 3, value=2), str(tmp_path / "t"), ["id"], ["id"])
     assert values(stored, "id", "value") == [(0, 1), (1, 1), (2, 2)]
-    assert values(spark.read.parquet(*written[0].inputFiles()), "id") == [1]
+    plan = physical_plan(written[0])
+    assert "PartitionFilters: [bucket" in plan
+    assert "PushedFilters: [In(cluster" in plan
 
 
 def test_an_upsert_reads_and_rewrites_no_stored_file(spark, tmp_path):
