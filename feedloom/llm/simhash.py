@@ -202,7 +202,8 @@ def _plan(nodes: DataFrame, max_distance: int, tile_rows: int) -> list[_Partitio
     def pair_counts(bits: np.ndarray) -> np.ndarray:
         return bits.T.astype(float) @ bits
 
-    tables = min(map(tables_of, range(2, max(2, max_distance + 1) + 1)), key=even_cost)
+    # With d + 1 partitions, passing over a crowded one would multiply a fingerprint's candidates.
+    tables = min(map(tables_of, range(2, max(2, max_distance) + 1)), key=even_cost)
     groups = group_correlated_bits(_summed(nodes, pair_counts), total, len(tables))
     blocks = [block for bits in groups for block in _blocks(bits)]
 
