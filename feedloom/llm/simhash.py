@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import Forest, connected_components
-from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, bits_for_cells, flips, tiled
+from feedloom.llm.hamming import ROUTE_SCHEMA, TILE, Table, bits_for_cells, fan_out, flips, tiled
 from feedloom.llm.relational import Store, intermediate_tables, lookup
 from feedloom.llm.texts import judge_texts
+from feedloom.operators.joins import join_group_summary
 from feedloom.storage.workspace import materialise
 
 BITS = 64
@@ -87,16 +88,12 @@ def group_fingerprints(prints: DataFrame, max_distance: int, tile_rows: int = 16
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must lie between 0 and {BITS - 1}")
     with intermediate_tables(prints.sparkSession) as store:
-        first = F.min("doc_id").alias("first_id")
-        nodes = store(prints.groupBy(F.col("fingerprint").alias("node")).agg(first))
+        by_print = prints.groupBy(F.col("fingerprint").alias("node"))
+        nodes = store(by_print.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
         links = _spanning_links(nodes.select("node"), max_distance, tile_rows, store)
-        members = nodes.join(connected_components(links, store), "node", "left")
-
-        rooted = store(members.withColumn("component", F.coalesce("component", "node")))
-        names = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-        named = lookup(rooted, names, "component", "node").withColumnRenamed("node", "fingerprint")
-        named = materialise(named.select("fingerprint", "component_id"), "groups")
-    return lookup(prints, named, "fingerprint", "doc_id").select(*prints.columns, "component_id")
+        named = materialise(_named(nodes, connected_components(links, store)), "groups")
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    return lookup(prints, named, "fingerprint", "doc_id").select(*prints.columns, component)
 
 
 def group_correlated_bits(together: np.ndarray, total: int, parts: int) -> list[np.ndarray]:
@@ -182,11 +179,23 @@ def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int, store:
         linked = distinct != distinct[forest.roots]
         return pa.table({"node": distinct[linked], "other": distinct[forest.roots[linked]]})
 
-    routed = nodes.repartition("node").mapInArrow(route, f"node bigint, {ROUTE_SCHEMA}")
+    routed = fan_out(nodes).mapInArrow(route, f"node bigint, {ROUTE_SCHEMA}")
     tiles = tiled(routed, tile_rows, store).groupBy(*TILE)
     return tiles.applyInArrow(verify, "node bigint, other bigint")
 
 
+def _named(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The `component_id` of each `fingerprint` that is shared or linked."""
+    roots = members.select(F.col("component").alias("node"), "component").distinct()
+    grouped = nodes.join(members.union(roots), "node", "left").where(
+        (F.col("copies") > 1) | F.col("component").isNotNull()
+    )
+    least = F.min("first_id").alias("least_id")
+    return join_group_summary(grouped, ["component"], ["node"], [least]).select(
+        F.col("node").alias("fingerprint"), F.coalesce("least_id", "first_id").alias("component_id")
+    )
+
+
 def _plan(nodes: DataFrame, max_distance: int, tile_rows: int) -> list[_Partition]:
     """Choose the partitions and describe them, from counts over all distinct fingerprints."""
     total = max(1, nodes.count())
