@@ -17,8 +17,7 @@ def field_profile(landed: PerFeed) -> DataFrame:
 
     A row that was loaded twice counts once. Every field has a row, even in an empty table.
     """
-    gaps, variety = union_feeds(landed, _gaps_by_field), union_feeds(landed, _variety_by_field)
-    return gaps.join(variety, ["source", "field"]).select(
+    return union_feeds(landed, _profile_fields).select(
         "source",
         "field",
         "row_count",
@@ -80,38 +79,33 @@ def _varies(name: str) -> Column:
     return partly_null | (F.min(name) != F.max(name))
 
 
-def _gaps_by_field(rows: DataFrame, feed: Feed) -> DataFrame:
-    # Repeats are removed after each value has shrunk to a flag: null, empty (true) or filled.
-    flags = rows.select(*LANDING_ORDER, *map(_is_empty, feed.schema)).distinct()
-    profiles = []
-    for name in feed.fields:
-        is_null = F.col(name).isNull()
+def _profile_fields(rows: DataFrame, feed: Feed) -> DataFrame:
+    # One shuffle leaves each field's distinct values, and each record once. A record travels with
+    # its values shrunk to flags: null, empty (true) or filled.
+    flagged = rows.withColumn("flags", F.struct(*map(_is_empty, feed.schema)))
+    record = [*LANDING_ORDER, "flags"]
+    sets = [record, *([name] for name in feed.fields)]
+    distinct = flagged.groupingSets(sets, *record, *feed.fields).count()
+    is_record = F.col("flags").isNotNull()
+
+    def profile(name: str) -> Column:
+        is_empty = F.col("flags")[name]
+        is_null = is_record & is_empty.isNull()
         first_null = F.min(F.when(is_null, F.struct(*LANDING_ORDER)))
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("field"),
-                F.count("*").alias("row_count"),
-                F.count_if(is_null).alias("null_count"),
-                F.count_if(name).alias("empty_count"),
-                first_null["record_id"].alias("first_null_record_id"),
-            )
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count_if(is_record).alias("row_count"),
+            F.count_if(is_null).alias("null_count"),
+            F.count_if(is_empty).alias("empty_count"),
+            F.count(name).alias("distinct_count"),
+            first_null["record_id"].alias("first_null_record_id"),
         )
-    return _one_row_each(flags, profiles)
-
 
-def _variety_by_field(rows: DataFrame, feed: Feed) -> DataFrame:
-    counts = [
-        F.struct(F.lit(name).alias("field"), F.count_distinct(name).alias("distinct_count"))
-        for name in feed.fields
-    ]
-    return _one_row_each(rows, counts)
+    profiles = F.array(*map(profile, feed.fields)).alias("profiles")
+    return distinct.agg(profiles).select(F.inline("profiles"))
 
 
 def _is_empty(field: StructField) -> Column:
     value = F.col(field.name)
     is_text = isinstance(field.dataType, StringType)
     return (value == "" if is_text else F.when(value.isNotNull(), False)).alias(field.name)
-
-
-def _one_row_each(rows: DataFrame, aggregates: list[Column]) -> DataFrame:
-    return rows.agg(F.array(*aggregates).alias("results")).select(F.inline("results"))

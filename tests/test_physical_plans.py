@@ -34,6 +34,7 @@ def test_cleaning_filters_in_the_scan_and_thins_copies_before_its_one_shuffle(sp
     ("name", "tables"),
     [
         ("approx_daily_actors", 3),
+        ("feed_field_profile", 3),
         ("hot_message_keys", 3),
         ("shared_watermark_timeline", 3),
         ("query_restart_report", 1),

@@ -8,6 +8,7 @@ from feedloom import SALES, WEB
 from feedloom.operators.envelope import union_feeds
 from feedloom.reports.lateness import delay_sweep, repeat_sweep
 from feedloom.reports.progress import hourly_health, restarts
+from feedloom.reports.quality import field_profile
 from feedloom.scoring.evaluation import calibration, compare_daily, evaluate
 from feedloom.sources.tables import POLL_SCHEMA, SCHEMAS
 from tests.support import at, frame, landed, request, sale, values
@@ -91,3 +92,13 @@ def test_a_restart_continues_repeats_or_resets_the_batch_numbers(spark):
         ("c", "repeated", 60_000),
         ("d", "reset", 300_000),
     ]
+
+
+def test_a_profile_counts_a_reloaded_row_once_and_both_zeros_as_one_value(spark):
+    cells = [(0.0, ""), (-0.0, ""), (math.nan, "EUR"), (math.nan, None), (None, None)]
+    rows = landed(spark, SALES, [{"price": price, "currency": code} for price, code in cells])
+    profile = field_profile({SALES: rows.union(rows)}).drop("source")
+    by_field = {field: figures for field, *figures in values(profile, *profile.columns)}
+    assert by_field["price"] == [5, 1, 0, 2, 4]
+    assert by_field["currency"] == [5, 2, 2, 2, 3]
+    assert by_field["quantity"] == [5, 5, 0, 0, 0]
