@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.feeds import FEEDS, SALES, SOCIAL, WEB
 from feedloom.functions.clock import utc_date
-from feedloom.operators.envelope import tag_source, union_feeds
+from feedloom.operators.envelope import union_feeds
 from feedloom.plans.backlog import by_day, draining
 from feedloom.plans.deploy import CURRENT, deploy
 from feedloom.reports.topics import hot_keys
@@ -125,13 +125,15 @@ def sales_post_attribution_stream(spark: SparkSession, data_dir: str) -> DataFra
     """
     tables, folder = Tables(spark, data_dir), new_folder(spark, "attribution")
     topics = TOPIC_TABLES[SALES], TOPIC_TABLES[SOCIAL]
-    # Sales are routed by their buyer, so the hot routing keys name the hot buyers without a parse.
-    hot = hot_keys(tag_source(tables.topic(SALES), SALES), share=0.05).select("msg_key")
+    # Both topics are routed by user, so the hot routing keys name the hot users without a parse.
+    messages = union_feeds({feed: tables.topic(feed) for feed in (SALES, SOCIAL)})
+    hot = hot_keys(messages, share=0.05).select("source", "msg_key").collect()
     return run_attribution(
         *map(tables.stream, topics),
         output=join(folder, "sales"),
         options=draining(tables, folder, *topics),
-        hot_users=[user for (user,) in hot.collect()],
+        hot_buyers=[user for source, user in hot if source == SALES.source],
+        hot_authors=[user for source, user in hot if source == SOCIAL.source],
     )
 
 

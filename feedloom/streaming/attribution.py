@@ -5,15 +5,17 @@ it could close only a whole look-back after the sale. So both streams meet in on
 a sale waits for the watermark and is then looked up among the sorted posts.
 
 Spark calls Python once per key, so a key stands for a bucket of users, in a period as long as the
-look-back. None holds more than two periods of posts. The sales of hot users are spread over several
-buckets.
+look-back. None holds more than two periods of posts. The sales of a hot buyer and the posts of a hot
+author are spread over many buckets, so that each sale still meets each post in exactly one.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
 from datetime import timedelta
 from operator import itemgetter
 
@@ -54,7 +56,8 @@ def run_attribution(
     options: StreamOptions,
     look_back: timedelta = DAY,
     lateness: timedelta = LATENESS,
-    hot_users: Sequence[str] = (),
+    hot_buyers: Sequence[str] = (),
+    hot_authors: Sequence[str] = (),
 ) -> DataFrame:
     """Append each sale once the watermark has passed it, with its buyer's recent posts.
 
@@ -68,18 +71,16 @@ def run_attribution(
         options: Checkpoint folder, trigger and name.
         look_back: How long before a sale a post still counts, both ends included.
         lateness: How far behind the slower stream's newest event a message may be.
-        hot_users: Buyers whose sales are spread over all buckets, each with a copy of their posts.
-            This never changes the result. The first run fixes it for the life of the checkpoint.
+        hot_buyers: Users with too many sales for one task.
+        hot_authors: Users with too many posts for one task. Neither list changes the result, and
+            the first run fixes both for the life of the checkpoint.
     """
-    buckets, hot_users = _spreading(sales.sparkSession, options, hot_users)
-    is_hot, home = F.col("user_id").isin(hot_users), F.pmod(F.xxhash64("user_id"), buckets)
-    own = F.array(F.when(is_hot, F.pmod(F.xxhash64("transaction_id"), buckets)).otherwise(home))
-    possible = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(home))
-
+    spreading = _stored_spreading(sales.sparkSession, options, hot_buyers, hot_authors)
+    sale_buckets, post_buckets = spreading.routes()
     span = micros(look_back)
     period = F.unix_micros(floor_time("timestamp", look_back))
-    both = _keyed(sales, SALES, lateness, [period], own).union(
-        _keyed(posts, SOCIAL, lateness, [period, period + span], possible)
+    both = _keyed(sales, SALES, lateness, [period], sale_buckets).union(
+        _keyed(posts, SOCIAL, lateness, [period, period + span], post_buckets)
     )
     attributed = both.groupBy("period", "bucket").applyInPandasWithState(
         lambda key, batches, state: _attribute(int(key[0]), span, batches, state),
@@ -88,6 +89,11 @@ def run_attribution(
         "append",
         GroupStateTimeout.EventTimeTimeout,
     )
+    if spreading.hot_authors:
+        # One watermark releases all copies of a sale in the same batch, so this needs no state.
+        bucket = F.pmod(F.xxhash64("transaction_id", "instant"), spreading.buckets)
+        by_sale = attributed.groupBy(F.floor(F.col("instant") / span), bucket)
+        attributed = by_sale.applyInPandas(_added_up, attributed.schema)
     posted_at = F.when(F.col("recent_posts") > 0, F.timestamp_micros("post_instant"))
     rows = attributed.select(
         "transaction_id",
@@ -100,17 +106,44 @@ def run_attribution(
     return run_stream("attribution", rows, output, options)
 
 
-def _spreading(
-    spark: SparkSession, options: StreamOptions, hot_users: Sequence[str]
-) -> tuple[int, list[str]]:
-    """The number of buckets and the hot users, as the first run has stored them."""
+@dataclass(frozen=True)
+class _Spreading:
+    """Each user has a grid of buckets, most of just one. Sales fill a row, and posts a column."""
+
+    buckets: int
+    hot_buyers: list[str]
+    hot_authors: list[str]
+
+    def routes(self) -> tuple[Column, Column]:
+        """The buckets that a sale goes to, and those that a post goes to."""
+        user = F.col("user_id")
+        buys, writes = user.isin(self.hot_buyers), user.isin(self.hot_authors)
+        side = F.when(buys & writes, math.isqrt(self.buckets)).otherwise(self.buckets)
+        rows, columns = (F.when(is_hot, side).otherwise(1) for is_hot in (buys, writes))
+        own_row = F.pmod(F.xxhash64("transaction_id", "timestamp"), rows)
+        own_column = F.pmod(F.xxhash64("post_id", "timestamp"), columns)
+
+        def bucket(row: Column, column: Column) -> Column:
+            return (F.pmod(F.xxhash64(user), self.buckets) + row * columns + column) % self.buckets
+
+        return (
+            F.transform(F.sequence(F.lit(0), columns - 1), lambda column: bucket(own_row, column)),
+            F.transform(F.sequence(F.lit(0), rows - 1), lambda row: bucket(row, own_column)),
+        )
+
+
+def _stored_spreading(
+    spark: SparkSession, options: StreamOptions, buyers: Sequence[str], authors: Sequence[str]
+) -> _Spreading:
+    """The spreading that the checkpoint's first run has chosen."""
     journal = Journal(spark, join(options.checkpoints, "_spreading"))
     _, stored = journal.latest()
-    if not stored:
-        partitions = options.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        stored = {"buckets": _BUCKETS_PER_PARTITION * partitions, "hot_users": list(hot_users)}
-        journal.add(1, stored)
-    return stored["buckets"], stored["hot_users"]
+    if stored:
+        return _Spreading(**stored)
+    partitions = options.state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spreading = _Spreading(_BUCKETS_PER_PARTITION * partitions, list(buyers), list(authors))
+    journal.add(1, asdict(spreading))
+    return spreading
 
 
 def _keyed(
@@ -167,5 +200,17 @@ def _looked_up(sale: _Event, posts: list[_Event], span: int) -> tuple:
     return transaction, user, instant, recent, post, posted_at
 
 
+def _added_up(copies: pd.DataFrame) -> pd.DataFrame:
+    """One row per sale, from what its copies found among their shares of the posts."""
+    by_sale = defaultdict(list)
+    for *sale, recent, post, posted_at in copies.itertuples(index=False):
+        by_sale[tuple(sale)].append((recent, posted_at, post))
+    rows = []
+    for sale, shares in by_sale.items():
+        posted_at, post = max((latest for recent, *latest in shares if recent), default=(0, None))
+        rows.append((*sale, sum(recent for recent, *_ in shares), post, posted_at))
+    return pd.DataFrame(rows, columns=list(_ATTRIBUTED))
+
+
 def _columns(events: list[_Event]) -> list[list]:
     return [[event[field] for event in events] for field in range(3)]
