@@ -35,11 +35,8 @@ ID = {name: doc_id for doc_id, name in enumerate(CASES)}
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    write_file(
-        tmp_path / "benchmark.parquet", [
-            {"item_id": 1, "text": ITEM}
-        ], "item_id bigint, text string"
-    )
+    items = [{"item_id": 1, "text": ITEM}]
+    write_file(tmp_path / "benchmark.parquet", items, "item_id bigint, text string")
     write_file(tmp_path / "documents.parquet", [], DOCUMENT_SCHEMA)
     return str(tmp_path)
 
