@@ -88,9 +88,8 @@ def test_the_job_keeps_equal_texts_together_natively(spark, sample_dir):
     with without_python() as frames:
         frames.append(jobs.document_shards(spark, sample_dir))
     rows = dicts(frames[-1])
-    shards, by_id, homes = shard_of(rows, 16), {row["doc_id"]: row for row in rows}, defaultdict(
-        set
-    )
+    shards, homes = shard_of(rows, 16), defaultdict(set)
+    by_id = {row["doc_id"]: row for row in rows}
     for doc in run_sql(sample_dir, "FROM documents").to_pylist():
         row, text = by_id.pop(doc["doc_id"]), doc["text"].encode()
         assert (row["size"], row["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
