@@ -147,10 +147,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Locate the credentials in every document, without repeating any.
 
     Returns `doc_id`, the counts `n_assign`, `n_access` and `n_hex`, the digest `base_sha256` of the
-    spans of these kinds, which no retraining changes, and all `spans` as `kind:start:end`.
+    spans of these kinds, which no retraining changes, and all `spans` as `kind:start:end`. An
+    `assign` span covers the whole assignment, from its name to the end of its value.
     """
     docs = read_corpus_table(spark, folder, "documents")
-    scanned = find_secrets(docs, fit_markov_models(samples_from_corpus(docs)))
+    models = fit_markov_models(samples_from_corpus(docs))
+    scanned = find_secrets(docs, models, whole_assignments=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

@@ -118,6 +118,7 @@ def find_secrets(
     min_length: int = 16,
     min_bits: float = 20.0,
     min_bits_per_character: float = 0.75,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add `secrets`: spans with a `kind`, sorted by `start` and, on a tie, as listed here.
 
@@ -126,6 +127,9 @@ def find_secrets(
     - `hex`: 24 or more lower-case hexadecimal digits
     - `random`: a token of `min_length` characters or more whose evidence reaches both limits
 
+    An `assign` span is the value alone, so that redaction leaves its name readable. With
+    `whole_assignments` it runs from that name, such as `token`, to the end of the value.
+
     Spans of different kinds may overlap. A null or empty text has none, and a text of any length is
     scanned whole. Repeated rows are each scanned, and an empty table gives no rows. Other columns
     pass through, null or not.
@@ -148,7 +152,7 @@ def find_secrets(
 
     def scan(text: Column) -> Column:
         by_kind = (
-            only_if(text.contains("=") | text.contains(":"), _assigned_values(text)),
+            only_if(text.contains("=") | text.contains(":"), _assignments(text, whole_assignments)),
             only_if(text.contains("AKIA"), find_all(text, _ACCESS_KEY)),
             find_all(text, _HEX),
             random_tokens(text),
@@ -173,13 +177,17 @@ def redact_secrets(scanned: DataFrame, replacement: str = REDACTED) -> DataFrame
     return scanned.withColumn("text", text)
 
 
-def _assigned_values(text: Column) -> Column:
-    def value_of(found: Column) -> Column:
-        length = F.length(F.regexp_extract(found["match"], _ASSIGNMENT, 2))
-        return F.struct((found["end"] - length).alias("start"), found["end"].alias("end"))
+def _assignments(text: Column, whole: bool) -> Column:
+    def value_length(found: Column) -> Column:
+        return F.length(F.regexp_extract(found["match"], _ASSIGNMENT, 2))
+
+    def span_of(found: Column) -> Column:
+        start = found["start"] if whole else found["end"] - value_length(found)
+        return F.struct(start.alias("start"), found["end"].alias("end"))
 
-    values = F.transform(find_all(text, _ASSIGNMENT), value_of)
-    return F.filter(values, lambda span: span["end"] - span["start"] >= _MIN_ASSIGNED_LENGTH)
+    matches = find_all(text, _ASSIGNMENT)
+    long_enough = F.filter(matches, lambda found: value_length(found) >= _MIN_ASSIGNED_LENGTH)
+    return F.transform(long_enough, span_of)
 
 
 def _ranked(spans: Column, rank: int) -> Column:

@@ -26,9 +26,9 @@ PATTERNS = ((ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24))
 SAMPLE_SCHEMA = "token string, is_random boolean"
 
 
-def pattern_spans(text):
+def pattern_spans(text, whole_matches=False):
     spans = sorted(
-        (match.start(group), rank, match.end(group))
+        (match.start(0 if whole_matches else group), rank, match.end(group))
         for rank, (pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -112,9 +112,30 @@ def test_the_job_digests_every_document_natively_and_flags_no_prose(spark, sampl
         frames.append(jobs.document_secrets(spark, sample_dir))
     rows = {row["doc_id"]: row for row in dicts(frames[-1])}
     for doc in run_sql(sample_dir, "FROM documents").to_pylist():
-        row, spans = rows.pop(doc["doc_id"]), pattern_spans(doc["text"])
+        row, spans = rows.pop(doc["doc_id"]), pattern_spans(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PATTERN_KINDS)
         assert re.sub(r",random:\d+:\d+", "", row["spans"]) == listed
     assert not rows
+
+
+def test_the_job_reports_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "token=abcdef": "assign:0:12",
+        "😀 my_API_KEY' : 'uvw.xyz', passwd:123456": "assign:5:24,assign:27:40",
+        f'secret = "{"0" * 24}"': "assign:0:34,hex:10:34",
+        f"token:AKIA{'Z' * 16}": "assign:0:26,access:6:26",
+        f"{'0' * 23}apikey=uvwxyz": "hex:0:24,assign:23:36",
+        "password = short": "",
+        "token:token: abcdefg": "",
+        "": "",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = dicts(jobs.document_secrets(spark, str(tmp_path)).orderBy("doc_id"))
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert re.sub(r",random:\d+:\d+", "", row["spans"]) == listed
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert all(row[f"n_{kind}"] == listed.count(kind) for kind in PATTERN_KINDS)
