Do less regular-expression work per text in the license scan

Symptom: The license_scan query (document_licenses) took 270 CPU seconds per GB for a scan without a shuffle.
Evidence: Its one stage used 136 s of JVM CPU on 0.51 GB. Timed apart, the costliest parts were the word count, whose character ranges Java tries in turn, and rules run over whole texts because of everyday keywords such as "only" and "mit".
Fix: List the word separators singly and count words by a split. Behind the keyword gate, skip a rule unless the text holds the plain letters of its pattern. All gates share one lower-cased text.
Effect: at 0.6 GB of input CPU 623 -> 303 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 56 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4758 -> 1728 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 118 -> 59 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 264 -> 221 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,12 +1,14 @@
 """Find license statements by ordered signature rules, with DataFrame functions only.
 
-One pass over a text's words finds its keywords, and only the rules of those keywords are run.
+One pass over a text's words finds its keywords, and only the rules of those keywords are run. As
+many keywords are everyday words, a rule is also skipped if the text lacks other letters it needs.
 Where detections overlap the stronger one stands, so that "Lesser General Public License, version 3"
 is not also reported as the GPL.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -28,9 +30,14 @@ BASE_PHRASES = {
 }
 _BASE_PRIORITY = 2
 
-_ASCII_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, because Java looks single characters up in a table but tries ranges in turn.
+_ASCII_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_ASCII_SEPARATORS}]+"
-_RULES = "array<struct<label: string, priority: int, keyword: string, regex: string, order: int>>"
+_RULES = (
+    "array<struct<label: string, priority: int, keyword: string, regex: string, "
+    "literals: array<array<string>>, order: int>>"
+)
+_INNERMOST_CLASS_OR_GROUP = re.compile(r"\[[^\[\]]*\]|\([^()\[\]]*\)")
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,23 @@ class Rule:
         spaced = self.pattern.replace("~", "(?: (?:version|ver|v))?(?: )?")
         return f"(?i)(?<![a-z0-9])(?:{spaced.replace(' ', '[^a-z0-9]+')})(?![a-z0-9])"
 
+    @property
+    def literals(self) -> list[list[str]]:
+        """For each top-level branch, runs of letters that all its matches hold, in lower case.
+
+        Groups, classes and optional letters are left out. Escapes, flags and stray brackets can
+        change what a letter means, so nothing is required for a pattern that has any.
+        """
+        plain = self.pattern
+        while _INNERMOST_CLASS_OR_GROUP.search(plain):
+            plain = _INNERMOST_CLASS_OR_GROUP.sub(" ", plain)
+        if "\\" in self.pattern or "(?" in self.pattern or set(plain) & set("()[]"):
+            return [[]]
+        return [
+            [letters.lower() for letters in re.findall(r"[A-Za-z]+(?![?*{])", branch)]
+            for branch in plain.split("|")
+        ]
+
 
 def read_rules(path: str | Path = Path(__file__).with_name("license_rules.txt")) -> list[Rule]:
     """The rules of a file, in their order. By default, those that come with the library."""
@@ -74,11 +98,13 @@ def scan_licenses(
     null or not.
     """
     text, rules = F.coalesce("text", F.lit("")), read_rules() if rules is None else rules
-    found = F.struct(
-        F.regexp_count(text, F.lit(_WORD)).cast("bigint").alias("n_words"),
-        _places(text, phrases).alias("places"),
-        let(_matches(text, rules), _standing).alias("detections"),
-    )
+
+    def scanned(lowered: Column) -> Column:
+        return F.struct(
+            (F.size(F.split(text, _WORD)) - 1).cast("bigint").alias("n_words"),
+            _places(text, lowered, phrases).alias("places"),
+            let(_matches(text, lowered, rules), _standing).alias("detections"),
+        )
 
     def summarised(found: Column) -> Column:
         places, detections = found["places"], found["detections"]
@@ -89,10 +115,10 @@ def scan_licenses(
         )
         return found.withField("labels", labels).withField("score", 1 - F.pow(0.5, strongest))
 
-    return with_fields(docs, let(found, summarised))
+    return with_fields(docs, let(let(F.lower(text), scanned), summarised))
 
 
-def _places(text: Column, phrases: Mapping[str, str]) -> Column:
+def _places(text: Column, lowered: Column, phrases: Mapping[str, str]) -> Column:
     def starts_of(words: Column, phrase: str) -> Column:
         def stands_at(at: Column) -> Column:
             parts = enumerate(phrase.split())
@@ -101,12 +127,12 @@ def _places(text: Column, phrases: Mapping[str, str]) -> Column:
         starts, label = F.filter(indexes(words), stands_at), F.lit(phrases[phrase]).alias("label")
         return F.transform(starts, lambda at: F.struct(at.cast("bigint").alias("word"), label))
 
-    def may_hold(lowered: Column, phrase: str) -> Column:
+    def may_hold(phrase: str) -> Column:
         parts = phrase.split()
         in_a_row = f"[{_ASCII_SEPARATORS}]+".join(parts)
         return lowered.contains(max(parts, key=len)) & lowered.rlike(in_a_row)
 
-    likely = let(F.lower(text), lambda low: reduce(or_, (may_hold(low, one) for one in phrases)))
+    likely = reduce(or_, map(may_hold, phrases))
     ascii_lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     places = let(
         F.regexp_extract_all(ascii_lowered, F.lit(_WORD), 0),
@@ -115,9 +141,12 @@ def _places(text: Column, phrases: Mapping[str, str]) -> Column:
     return only_if(likely, places)
 
 
-def _matches(text: Column, rules: Sequence[Rule]) -> Column:
+def _matches(text: Column, lowered: Column, rules: Sequence[Rule]) -> Column:
     """All matches of the rules whose keyword the text holds, sorted by `start`."""
-    records = [{**vars(rule), "regex": rule.regex, "order": at} for at, rule in enumerate(rules)]
+    records = [
+        {**vars(rule), "regex": rule.regex, "literals": rule.literals, "order": at}
+        for at, rule in enumerate(rules)
+    ]
     table = constant(records, _RULES)
     keywords = constant(sorted({rule.keyword for rule in rules}), "array<string>")
 
@@ -130,11 +159,15 @@ def _matches(text: Column, rules: Sequence[Rule]) -> Column:
             ),
         )
 
+    def may_match(rule: Column) -> Column:
+        return F.exists(rule["literals"], lambda branch: F.forall(branch, lowered.contains))
+
     def gated(present: Column) -> Column:
-        due = F.filter(table, lambda rule: F.array_contains(present, rule["keyword"]))
+        named = F.filter(table, lambda rule: F.array_contains(present, rule["keyword"]))
+        due = F.filter(named, may_match)
         return only_if(F.size(present) > 0, F.sort_array(F.flatten(F.transform(due, matches_of))))
 
-    return let(F.array_intersect(F.split(F.lower(text), "[^a-z]+"), keywords), gated)
+    return let(F.array_intersect(F.split(lowered, "[^a-z]+"), keywords), gated)
 
 
 def _standing(matches: Column) -> Column:

@@ -9,7 +9,7 @@ import pytest
 from feedloom.llm import jobs
 from feedloom.llm.licenses import BASE_PHRASES, Rule, read_rules, scan_licenses
 from tests.llm.support import documents, judged_odd_rows, without_python
-from tests.support import dicts, run_sql, values
+from tests.support import dicts, physical_plan, run_sql, values
 
 LOWER_ASCII = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 NOTICES = {
@@ -95,6 +95,51 @@ def test_gating_and_suppression_give_what_running_everything_gives(spark, own_ru
         )
 
 
+def test_a_rule_is_not_run_on_a_text_that_has_its_keyword_but_lacks_its_other_words(spark):
+    fails_if_run = Rule("broken", 2, "only", "research only 0{2,1}")
+    scanned = scan_licenses(documents(spark, ["the only one"]), [fails_if_run])
+    assert values(scanned, "labels") == [[]]
+
+
+@pytest.mark.parametrize(
+    ("pattern", "text", "literals"),
+    [
+        ("Key licen[cs]es?", "KEY LICENCE", [["key", "licen", "e"]]),
+        ("key one|two key", "two key", [["key", "one"], ["two", "key"]]),
+        ("(the (old|new) )?key~2 ab*c{0,2}d+e", "key v2 adde", [["key", "a", "d", "e"]]),
+        ("key[|(]or[)]", "key(or)", [["key", "or"]]),
+        ("key[^]x]", "key!", [[]]),
+        (r"key\sone", "key one", [[]]),
+        ("(?u)key as", "key a\N{LATIN SMALL LETTER LONG S}", [[]]),
+    ],
+)
+def test_a_rule_needs_only_the_letters_that_all_its_matches_hold(spark, pattern, text, literals):
+    rule = Rule("found", 2, "key", pattern)
+    assert values(scan_licenses(documents(spark, [text]), [rule]), "labels") == [["found"]]
+    assert rule.literals == literals
+
+
+def test_a_text_is_lower_cased_once(spark):
+    assert physical_plan(scan_licenses(documents(spark, NOTICES))).count("lower(") == 1
+
+
+def test_words_are_cut_at_every_ascii_separator_and_at_no_other_character(spark):
+    texts = [text for sign in map(chr, range(300)) for text in (sign, f"{sign}a{sign}{sign}b")]
+    for row in dicts(scan_licenses(documents(spark, texts))):
+        assert row["n_words"] == len(words_of(row["text"]))
+
+
+def test_repeated_rows_and_rows_without_an_id_or_a_text_are_each_scanned(spark):
+    docs = documents(spark, ["MIT license"] * 3 + [None, ""], ids=[None, 1, 1, 2, 3])
+    assert values(scan_licenses(docs), "doc_id", "n_words", "labels") == [
+        (None, 2, ["mit"]),
+        (1, 2, ["mit"]),
+        (1, 2, ["mit"]),
+        (2, 0, []),
+        (3, 0, []),
+    ]
+
+
 def test_base_phrases_are_counted_in_ascii_words_and_are_never_suppressed(spark):
     texts = [
         "CC_BY cc cc-by ALL\x00RIGHTS...reserved",
