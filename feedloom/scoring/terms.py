Sort one row per known term when scoring events with several models

Symptom: prediction_daily_monitor spilled 380 MB to disk on 2.2 million events (0.20 GB).
Evidence: All of it came from the scan stage. Collecting an event's weights falls back to a sort there, which held a row for every unknown word and, for every known word, a row per model.
Fix: Join each term once to the weights of all models, and drop unknown words before grouping. The bias row keeps every event, weights are still added in sorted order, and a large model is still shuffled instead of broadcast. model_evaluation and model_calibration share this code; their cost was not measured.
Effect: at 1 GB of input CPU 370 -> 272 s, shuffle 0.12 -> 0.12 GB, spill 0.30 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 926 -> 618 s, shuffle 0.70 -> 0.70 GB, spill 2.29 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 52 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 376 -> 274 s, shuffle 0.12 -> 0.12 GB, spill 0.30 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,7 +18,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, SQLTransformer
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.joins import hint_by_size
@@ -94,13 +94,20 @@ def log_odds_by_model(events: DataFrame, weights: DataFrame, names: Sequence[str
     """Replace `payload_json` by `log_odds`: a map from each of the model `names` to its score.
 
     `weights` has `model_name`, `term` and `weight`. The other columns of `events` must tell its
-    rows apart; they are shuffled once, with the weights that were found.
+    rows apart; they are shuffled once, with the weights that were found. To collect those, a task
+    sorts all its rows, so it keeps only one for each term that some model knows.
     """
     chosen = weights.where(F.col("model_name").isin(*names))
     terms = F.explode(F.array_append(F.array_distinct(F.expr(_TERMS)), BIAS)).alias("term")
     others = events.drop("payload_json").columns
-    found = events.select(*others, terms).join(hint_by_size(chosen), "term", "left")
-    own = (F.when(F.col("model_name") == name, F.col("weight")) for name in names)
+    own = {f"_weight_{n}": F.col("_weights")[name] for n, name in enumerate(names)}
+    found = (
+        _weights_by_term(hint_by_size(chosen))
+        .join(events.select(*others, terms), "term", "right")
+        # The bias stays even without a weight, so that every event keeps a row.
+        .where(F.col("_weights").isNotNull() | (F.col("term") == BIAS))
+        .withColumns(own)
+    )
     sums = [_total(F.collect_list(weight)) for weight in own]
     log_odds = F.map_from_arrays(F.lit(list(names)), F.array(*sums)).cast("map<string, double>")
     return found.groupBy(*others).agg(log_odds.alias("log_odds"))
@@ -111,6 +118,14 @@ def probability(log_odds: str) -> Column:
     return 1 / (1 + F.exp(-F.col(log_odds)))
 
 
+def _weights_by_term(weights: DataFrame) -> DataFrame:
+    """Each `term` with a map of its `_weights` by model. A model's repeats of it get more rows."""
+    repeat = F.row_number().over(Window.partitionBy("term", "model_name").orderBy("weight"))
+    by_model = F.map_from_entries(F.collect_list(F.struct("model_name", "weight")))
+    numbered = weights.withColumn("repeat", repeat)
+    return numbered.groupBy("term", "repeat").agg(by_model.alias("_weights")).drop("repeat")
+
+
 def _total(weights: Column) -> Column:
     """Added in sorted order, so that the same terms always give exactly the same sum."""
     return F.aggregate(F.sort_array(weights), F.lit(0.0), lambda total, weight: total + weight)

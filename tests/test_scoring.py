@@ -6,6 +6,7 @@ import string
 import sys
 import threading
 from itertools import islice, product
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -17,9 +18,9 @@ from feedloom.scoring.endpoint import Endpoint, _Client, retry_failed, score_wit
 from feedloom.scoring.models import load_model, score_with_model
 from feedloom.scoring.prices import PriceModel, train_price_model
 from feedloom.scoring.refit import NotConvergedError, refit
-from feedloom.scoring.terms import BIAS, TermModel
+from feedloom.scoring.terms import BIAS, TermModel, log_odds_by_model
 from feedloom.sources.tables import SCHEMAS
-from tests.support import dicts, frame, run_sql, values
+from tests.support import dicts, frame, physical_plan, run_sql, values
 
 PRICE_SCHEMA = "product_id string, currency string, price double"
 
@@ -34,6 +35,11 @@ def labels_of(spark, labels):
     return frame(spark, rows, SCHEMAS["event_labels"])
 
 
+def models_of(spark, *weights):
+    rows = [{"model_name": name, "term": term, "weight": weight} for name, term, weight in weights]
+    return frame(spark, rows, SCHEMAS["model_terms"])
+
+
 def newton_fit(features, labels):
     """The optimum of the refit's objective. The first feature is the unpenalised constant."""
     ridge = np.diag([0.0] + [0.01] * (features.shape[1] - 1))
@@ -79,6 +85,42 @@ def test_a_model_of_over_a_million_terms_is_scored_without_growing_the_plan(spar
     assert len(scored._jdf.queryExecution().analyzed().toString()) < 10_000
 
 
+def test_scores_are_collected_from_one_row_per_known_term_and_one_for_the_bias(spark):
+    events = events_of(spark, ["one bad word among many unknown words"])
+    models = models_of(spark, *product("ab", ["bad", BIAS], [1.0]))
+    kind = type(events)
+    with mock.patch.object(kind, "groupBy", autospec=True, side_effect=kind.groupBy) as group_by:
+        scored = log_odds_by_model(events, models, ["a", "b"])
+    assert group_by.call_args.args[0].count() == 2
+    assert values(scored, "log_odds.a", "log_odds.b") == [(2, 2)]
+
+
+@pytest.mark.parametrize(
+    ("hint", "join"), [("broadcast", "BroadcastHashJoin"), ("merge", "SortMergeJoin")]
+)
+def test_odd_events_and_weights_are_scored_alike_by_either_join(spark, monkeypatch, hint, join):
+    monkeypatch.setattr("feedloom.scoring.terms.hint_by_size", lambda rows: rows.hint(hint))
+    payloads = [(None, "x"), (0, None), (1, ""), (2, "new void"), (3, "twice"), (4, "x y z")]
+    rows = [{"event_id": n, "payload_json": text} for n, text in [*payloads, (5, "x"), (5, "x")]]
+    models = models_of(
+        spark,
+        *[("a", "x", 0.1), ("a", "y", 0.2), ("a", "z", -0.3), ("a", "void", None)],
+        *[("a", "twice", 2.0), ("a", "twice", 2.0), ("b", "twice", 3.0), ("b", BIAS, 1.0)],
+        *[("a", None, 9.0), (None, "x", 9.0), ("other", "x", 9.0)],
+    )
+    scored = log_odds_by_model(frame(spark, rows, SCHEMAS["stored_events"]), models, ["a", "b"])
+    assert join in physical_plan(scored)
+    assert values(scored, "event_id", "log_odds.a", "log_odds.b") == [
+        (None, 0.1, 1),
+        (0, 0, 1),
+        (1, 0, 1),
+        (2, 0, 1),
+        (3, 4, 4),
+        (4, -0.3 + 0.1 + 0.2, 1),
+        (5, 0.2, 2),
+    ]
+
+
 @pytest.mark.parametrize(("attempts", "replies"), [(1, [None, None, "C"]), (3, ["A", "B", "C"])])
 def test_a_scorer_that_is_down_at_first_is_connected_to_later(spark, attempts, replies):
     refusals = [ConnectionRefusedError(), ConnectionRefusedError()]
