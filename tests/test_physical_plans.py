@@ -4,6 +4,7 @@ import pytest
 
 from feedloom import WEB
 from feedloom.plans.catalog import PLANS
+from feedloom.reports.audience import session_summary
 from feedloom.sources.tables import Tables
 from feedloom.streaming.resume import unread_messages
 from tests.support import frame, physical_plan, recorded_writes, values
@@ -45,6 +46,22 @@ def test_a_report_scans_each_table_once(spark, odd_dir, name, tables):
     assert steps(spark, odd_dir, name).count("FileScan") == tables
 
 
+def test_ordinary_sessions_are_cleaned_and_summarised_in_one_narrow_shuffle(spark, odd_dir):
+    plan = steps(spark, odd_dir, "web_session_summary")
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
+    assert "Join" not in plan
+    assert "user_agent" not in plan
+
+
+def test_large_sessions_get_a_second_scan_and_are_spread_by_time(spark, odd_dir):
+    summary = session_summary(Tables(spark, odd_dir).landed(WEB), large_rows=20)
+    summary.collect()
+    plan = physical_plan(summary)
+    assert plan.count("FileScan") == 2
+    assert "Exchange hashpartitioning(timestamp" in plan
+    assert "REBALANCE" in plan
+
+
 def test_the_repeat_sweep_joins_on_a_stored_copy_instead_of_the_tables(spark, odd_dir):
     scanned = PLANS["repeat_delay_sweep"](spark, odd_dir).inputFiles()
     assert scanned

@@ -6,6 +6,7 @@ import pytest
 
 from feedloom import SALES, WEB
 from feedloom.operators.envelope import union_feeds
+from feedloom.reports.audience import session_summary
 from feedloom.reports.lateness import delay_sweep, repeat_sweep
 from feedloom.reports.progress import hourly_health, restarts
 from feedloom.reports.quality import field_profile
@@ -102,3 +103,28 @@ def test_a_profile_counts_a_reloaded_row_once_and_both_zeros_as_one_value(spark)
     assert by_field["price"] == [5, 1, 0, 2, 4]
     assert by_field["currency"] == [5, 2, 2, 2, 3]
     assert by_field["quantity"] == [5, 5, 0, 0, 0]
+
+
+@pytest.mark.parametrize(("large_rows", "most_large"), [(1, 9), (1, 1), (5, 9), (99, 9)])
+def test_odd_sessions_are_summarised_alike_whether_large_or_not(
+    spark, monkeypatch, large_rows, most_large
+):
+    monkeypatch.setattr("feedloom.reports.audience._MOST_LARGE_SESSIONS", most_large)
+    requests = [
+        request(0, url="/replaced", status=500),
+        request(0, url="/in", status=399),
+        request(0, url="/incomplete", ip=None),
+        request(30, url="/in", status=599),
+        request(timestamp=at(60, micros=1), url=""),
+        request(timestamp=None),
+        request(5, session="", status=400),
+        request(5, session=None),
+        request(5, session="no page", url=None),
+    ]
+    rows = landed(spark, WEB, requests)
+    summary = session_summary(rows.union(rows), large_rows=large_rows)
+    assert values(summary, *summary.columns) == [
+        ("", at(5), at(5), "/", "/", 1, 1, 1, 1),
+        ("s", at(0), at(60, micros=1), "/in", "", 3, 2, 1, 2),
+    ]
+    assert session_summary(landed(spark, WEB, []), large_rows=large_rows).collect() == []
